@@ -96,5 +96,8 @@ DEFAULT_TASK = Task()
 # The cross-case studies ignore recordings too short to say anything about a model.
 STUDY_TASK = Task(min_rows=200)
 
+# The light cascade stamps a resampled second with the mean time of its readings.
+LIGHT_STUDY_TASK = Task(min_rows=200, mean_bin_time=True)
+
 # Personal models learn from a recording at its native rate.
 PERSONAL_TASK = Task(dense_below_ms=0, count_zero_steps=True)

@@ -30,6 +30,11 @@ def desaturations(samples: DataFrame, task: Task = DEFAULT_TASK) -> DataFrame:
     )
 
 
+def alarms(rows: DataFrame, windows: Windows, alert: Column) -> DataFrame:
+    """Every run of alerts with its peak score. It is a ``false_alarm`` if no drop was coming."""
+    return runs(rows, windows, alert, peak_score=F.max("score"), false_alarm=F.max("y") == 0)
+
+
 def lead_times(rows: DataFrame, windows: Windows, alert: Column, task: Task) -> DataFrame:
     """For each onset of a drop, the warnings within the horizon before it and the earliest's lead.
 

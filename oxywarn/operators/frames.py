@@ -126,8 +126,15 @@ class Frames:
 
     def rows_until(self, condition: Column) -> Column:
         """The distance to the next row that meets ``condition``: 0 for this row, null for none."""
-        onward = self._ordered(self.row.desc()).rowsBetween(Window.unboundedPreceding, 0)
-        return F.min(F.when(condition, self.row)).over(onward) - self.row
+        return F.min(F.when(condition, self.row)).over(self._onward()) - self.row
+
+    def rows_left(self) -> Column:
+        """How many rows follow the current one."""
+        return F.max(self.row).over(self._onward()) - self.row
+
+    def _onward(self) -> WindowSpec:
+        """This row and all later ones, as a running frame: a following one would be quadratic."""
+        return self._ordered(self.row.desc()).rowsBetween(Window.unboundedPreceding, 0)
 
     def _ordered(self, order: Column) -> WindowSpec:
         return Window.partitionBy(*self.partition).orderBy(order)

@@ -12,7 +12,7 @@ A key's current rows are those of the latest change that covers it. One writer a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oxywarn.operators.skew import attach
@@ -84,6 +84,11 @@ class KeyedTable:
         )
         return latest.where(F.col("n_rows") > 0)
 
+    def changed_by(self, tag: str) -> DataFrame:
+        """The keys of the groups that the change with ``tag`` covered."""
+        version = next(version for version, name in self._commits().items() if name == tag)
+        return self.spark.read.parquet(self._at("index", str(version))).select(self.keys)
+
     def _commit(self, rows: DataFrame, cleared: DataFrame | None, tag: str) -> None:
         version = max(self._commits(), default=-1) + 1
         folder = self._at("rows", f"version={version}")
@@ -115,7 +120,7 @@ class KeyedTable:
         folders = [self._at("rows", f"version={version}") for version in versions]
         return self.spark.read.option("basePath", self._at("rows")).parquet(*folders)
 
-    def _key_range(self, groups: DataFrame):
+    def _key_range(self, groups: DataFrame) -> Column:
         """A filter on the span of keys in ``groups``, with which Parquet skips row groups."""
         keys = [key for key in self.keys if key in groups.columns]
         spans = groups.agg(*[F.array(F.min(key), F.max(key)) for key in keys]).first()
