@@ -88,7 +88,10 @@ class Frames:
     def trailing(
         self, rows: DataFrame, length: Column | int, statistics: Mapping[str, Statistic]
     ) -> DataFrame:
-        """Add statistics of the last ``length`` rows; the length is constant within a series."""
+        """Add statistics of the last ``length`` rows; the length is constant within a series.
+
+        The tail is fetched from the row just before the window, so this looks ``length`` rows back.
+        """
         if not statistics:
             return rows
         window = Sliding()
@@ -114,7 +117,11 @@ class Frames:
         self, rows: DataFrame, length: Column | int, statistics: Mapping[str, Statistic]
     ) -> DataFrame:
         """Add statistics of the next ``length`` rows, starting with the current one."""
-        return Frames(self.partition, -self.row).trailing(rows, length, statistics)
+        if not statistics:
+            return rows
+        from_the_end = Frames(self.partition, F.col("_rows_left"))
+        counted = rows.withColumn("_rows_left", self.rows_left())
+        return from_the_end.trailing(counted, length, statistics).drop("_rows_left")
 
     def over_last(self, aggregate: Column, length: int) -> Column:
         """``aggregate`` over a plain row frame, which is the cheaper way for a few rows."""

@@ -36,6 +36,8 @@ def build_session(app_name: str, master: str | None = None, **conf: str) -> Spar
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
+            # The feature plan alone generates more classes than the default cache holds.
+            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **conf,
         }
