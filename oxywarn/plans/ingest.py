@@ -82,6 +82,18 @@ def ingest_files(files: CaseFiles, output: str) -> DataFrame:
     return store.read()
 
 
+def revise_and_refresh(revisions: DataFrame, folder: str, task: Task = DEFAULT_TASK) -> DataFrame:
+    """Upsert revisions into the samples in ``folder``, and rebuild those cases' model rows.
+
+    If the job stops between the two steps, running it again completes it.
+    """
+    samples = SampleStore(revisions.sparkSession, folder)
+    table = ModelTableStore(revisions.sparkSession, folder, task)
+    samples.revise(revisions)
+    table.refresh(samples, revisions)
+    return table.read()
+
+
 def load_with_quarantine(files: CaseFiles, output: str) -> DataFrame:
     """Write over-long lines to ``quarantine``, which is returned, and the rest to ``accepted``."""
     records = files.records()

@@ -7,7 +7,7 @@ from oxywarn.config import ALL_FEATURES, LONG_FEATURES
 from oxywarn.operators import approximate, cleaning, coverage, episodes, folds, profiling, series
 from oxywarn.operators.features import feature_table, model_rows
 from oxywarn.operators.skew import attach
-from oxywarn.plans.ingest import ModelTableStore, SampleStore
+from oxywarn.plans.ingest import ModelTableStore, SampleStore, revise_and_refresh
 from oxywarn.runtime import scratch_path
 from oxywarn.sources.tables import read_table
 
@@ -110,14 +110,10 @@ def sample_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model table after the cases in ``sample_revisions`` have been rebuilt."""
-    folder = scratch_path(spark, "refresh")
-    samples, table = SampleStore(spark, folder), ModelTableStore(spark, folder)
-    samples.load(_samples(spark, data_dir))
-    table.build(samples.read())
-    revisions = read_table(spark, data_dir, "sample_revisions")
-    samples.revise(revisions)
-    table.refresh(samples, revisions)
-    return table.read()
+    samples, folder = _samples(spark, data_dir), scratch_path(spark, "refresh")
+    SampleStore(spark, folder).load(samples)
+    ModelTableStore(spark, folder).build(samples)
+    return revise_and_refresh(read_table(spark, data_dir, "sample_revisions"), folder)
 
 
 def feature_set_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

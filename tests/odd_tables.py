@@ -4,6 +4,8 @@ import math
 import random
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -43,6 +45,13 @@ def write_all(folder: Path) -> None:
         write(folder, table.__name__, rows)
 
 
+def write_files(folder: Path, lines: Iterable[tuple], line_end: str = "\n") -> None:
+    """Turn the rows of a line table into real files."""
+    for path, rows in groupby(sorted(lines), key=itemgetter(0)):
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes("".join(text + line_end for _, _, text in rows).encode())
+
+
 def recording(case_id: int, times: Sequence[float], fault_rate: float = 0.0) -> list[tuple]:
     """Samples in which heart rate is raised for five minutes before each drop, every 15 minutes."""
     rng = random.Random(case_id)
@@ -113,7 +122,7 @@ def trend_lines() -> list[tuple]:
     junk = ["--", "NaN", "inf", "72d", "0x48", "1e999", "1_000", '"72,5"', "７２", ".", "-", "1e", ""]
     numbers = ["+72", " 72\t", '" 72 "', "72.", ".5", "-0", "7.2E+1", "007"]
     ragged = [
-        '﻿"Remark",SpO2,"HR",RelativeTimeMilliseconds,HR',
+        '\ufeff"Remark",SpO2,"HR",RelativeTimeMilliseconds,HR',
         *(f"ok,99,{text},{1000 * i},1" for i, text in enumerate(junk + numbers)),
         '"probe off, refitted",98,70,30000',
         '"turned, ""left"" side",98,"7""0",31000,1,extra',
