@@ -6,9 +6,10 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from oxywarn.runtime import build_session
+from oxywarn.sources.tables import read_table
 from tests import odd_tables
 
 
@@ -36,6 +37,18 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def ward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("ward")
+    odd_tables.write_ward(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def ward(spark: SparkSession, ward_dir: str) -> DataFrame:
+    return read_table(spark, ward_dir, "vital_samples")
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Groups of a few hundred rows count as heavy, and no table is small enough to broadcast."""

@@ -45,6 +45,20 @@ def write_all(folder: Path) -> None:
         write(folder, table.__name__, rows)
 
 
+def write_ward(folder: Path) -> None:
+    """Five cases to learn from; then one without drops, a short one, a stuck one, a broken file."""
+    cases = {case: recording(case, steady(5000, 700 + 30 * case), 0.002) for case in range(1, 6)}
+    cases[6] = [(*row[:4], 99.0) for row in recording(6, steady(5000, 210))]
+    cases[7] = recording(7, steady(5000, 199))
+    cases[8] = recording(8, [0] * 220)
+    lines = [line for case, samples in cases.items() for line in file_lines(case, samples)]
+    lines += _numbered("case09/case09_trenddata.csv", ["RelativeTimeMilliseconds,HR", "0,70"])
+    write(folder, "vital_samples", [row for samples in cases.values() for row in samples])
+    write(folder, "trend_lines", lines)
+    write(folder, "monitor_feed", prompt_messages(recording(41, steady(5000, 500))))
+    write(folder, "case_list", [(41, "live", 5000)])
+
+
 def write_files(folder: Path, lines: Iterable[tuple], line_end: str = "\n") -> None:
     """Turn the rows of a line table into real files."""
     for path, rows in groupby(sorted(lines), key=itemgetter(0)):
@@ -155,6 +169,14 @@ def trend_lines() -> list[tuple]:
     return rows
 
 
+def prompt_messages(samples: Iterable[tuple]) -> list[tuple]:
+    """``samples`` as monitor messages that arrive the moment they are measured."""
+    return [
+        (case, seq, *[START + timedelta(milliseconds=t_ms)] * 2, hr, spo2)
+        for case, seq, t_ms, hr, spo2 in samples
+    ]
+
+
 def monitor_feed() -> list[tuple]:
     rng = random.Random(2)
     clocks = {

@@ -2,7 +2,6 @@
 
 import random
 import shutil
-from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -88,16 +87,11 @@ def test_score_jobs_survive_disorder_and_a_crash(spark, inbox, tmp_path, monkeyp
 
 
 def test_a_late_row_rewrites_only_the_slots_it_can_reach(spark, inbox, tmp_path):
-    def message(sample: tuple) -> tuple:
-        case, seq, t_ms, hr, spo2 = sample
-        at = odd_tables.START + timedelta(milliseconds=t_ms)
-        return case, seq, at, at, hr, spo2
-
     def drain():
         feed, cases = stream_table(spark, inbox, "monitor_feed"), read_table(spark, inbox, "case_list")
         return monitors.features(feed, cases, tmp_path / "out").drain()
 
-    messages = [message(row) for row in odd_tables.recording(41, odd_tables.steady(5000, 1200))]
+    messages = odd_tables.prompt_messages(odd_tables.recording(41, odd_tables.steady(5000, 1200)))
     late = messages.pop(595)
     deliver(inbox, "monitor_feed", messages)
     drain()
