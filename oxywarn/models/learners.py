@@ -3,11 +3,11 @@
 import math
 import random
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -105,7 +105,7 @@ class Boosted(Learner):
             stepSize=self.learning_rate,
             seed=self.seed,
         )
-        return [_assembler(training.features), classifier]
+        return [*_tree_inputs(training.features), classifier]
 
 
 @dataclass(frozen=True)
@@ -120,10 +120,9 @@ class Logistic(Learner):
 
     def _stages(self, training: TrainingSet) -> list:
         scaled = {
-            f"{name}_scaled": f"({name} - {center!r}D) / {scale!r}D"
+            name: f"({name} - {center!r}D) / {scale!r}D"
             for name, (center, scale) in training.scaling.items()
         }
-        columns = ", ".join(f"{expression} AS {name}" for name, expression in scaled.items())
         classifier = LogisticRegression(
             labelCol="y",
             weightCol="weight",
@@ -133,8 +132,7 @@ class Logistic(Learner):
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        scaler = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
-        return [scaler, _assembler(list(scaled)), classifier]
+        return [*_inputs(scaled), classifier]
 
 
 @dataclass(frozen=True)
@@ -175,7 +173,7 @@ class Forest(Learner):
             seed=self.seed,
             cacheNodeIds=True,
         )
-        return [_assembler(training.features), classifier]
+        return [*_tree_inputs(training.features), classifier]
 
 
 @dataclass(frozen=True)
@@ -217,5 +215,19 @@ def without_scores(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.drop(*features).withColumn("score", F.lit(None).cast("double")).where(F.lit(False))
 
 
-def _assembler(features: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(features), outputCol="features")
+def _inputs(expressions: Mapping[str, str]) -> list[Transformer]:
+    """Stages that turn one SQL expression per feature into the vector that MLlib wants."""
+    columns = ", ".join(f"{expression} AS {name}_input" for name, expression in expressions.items())
+    return [
+        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"{name}_input" for name in expressions], outputCol="features"),
+    ]
+
+
+def _tree_inputs(features: Sequence[str]) -> list[Transformer]:
+    """Features in single precision.
+
+    Equal windows can give statistics that differ in the last bit of a double. A tree would split
+    between them, and a live score would then depend on where a micro-batch happened to begin.
+    """
+    return _inputs({name: f"CAST({name} AS FLOAT)" for name in features})

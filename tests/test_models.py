@@ -54,8 +54,8 @@ def test_the_logistic_baseline_is_at_its_optimum(spark, small_dir):
 def test_the_boosted_model_is_saved_and_learns_the_warning_sign(ward, tmp_path):
     path = str(tmp_path / "model")
     scores = training.holdout_scores(ward, Boosted(), ALL_FEATURES, path).toPandas()
-    assembler, trees = PipelineModel.load(path).stages
-    assert tuple(assembler.getInputCols()) == ALL_FEATURES
+    _, assembler, trees = PipelineModel.load(path).stages
+    assert assembler.getInputCols() == [f"{name}_input" for name in ALL_FEATURES]
     assert (trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize()) == (100, 3, 0.1)
     assert scores.score.between(0, 1).all()
     assert (scores.prediction == (scores.score > 0.5)).all()
