@@ -45,7 +45,7 @@ def study(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def personal(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train a model on the start of each recording and test it on the rest."""
-    task = _task(args, config.PERSONAL_TASK)
+    task = _task(args, config.NATIVE_RATE_TASK)
     results = studies.within_case_holdout(_files(spark, args).readings, task)
     return write_json(results, args.output, "personal_results")
 
@@ -167,7 +167,7 @@ def _task_options(job: argparse.ArgumentParser) -> None:
 def _fold_options(job: argparse.ArgumentParser) -> None:
     folds = job.add_mutually_exclusive_group()
     folds.add_argument("--folds", type=int, default=config.N_FOLDS)
-    folds.add_argument("--fold-per-case", action="store_true", help="hold out each of --cases alone")
+    folds.add_argument("--fold-per-case", action="store_true", help="hold out each of --cases")
 
 
 def _recall_option(job: argparse.ArgumentParser) -> None:

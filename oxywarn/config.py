@@ -99,5 +99,5 @@ STUDY_TASK = Task(min_rows=200)
 # The light cascade stamps a resampled second with the mean time of its readings.
 LIGHT_STUDY_TASK = Task(min_rows=200, mean_bin_time=True)
 
-# Personal models learn from a recording at its native rate.
-PERSONAL_TASK = Task(dense_below_ms=0, count_zero_steps=True)
+# Recordings as they were logged, however dense. Personal models learn from these.
+NATIVE_RATE_TASK = Task(dense_below_ms=0, count_zero_steps=True)

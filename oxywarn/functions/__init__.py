@@ -1 +1 @@
-"""Column expressions shared by the operators. Nothing here runs a Spark job."""
+"""Column expressions and array functions for the operators. Nothing here runs a Spark job."""

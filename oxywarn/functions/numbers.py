@@ -34,7 +34,11 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def stable_sum(value: Column) -> Column:
+    """A sum taken in decimals, so that it does not depend on the order the rows arrive in."""
+    return F.sum(value.cast("decimal(38, 18)")).cast("double")
+
+
 def stable_mean(column: str) -> Column:
-    """A mean summed in decimals, so that it does not depend on the order the rows arrive in."""
-    total = F.sum(F.col(column).cast("decimal(38, 18)")).cast("double")
-    return F.try_divide(total, F.count(column))
+    """The mean from a ``stable_sum``."""
+    return F.try_divide(stable_sum(F.col(column)), F.count(column))

@@ -3,19 +3,19 @@
 import math
 import random
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oxywarn.config import SEED
-from oxywarn.functions.numbers import stable_mean
+from oxywarn.functions.numbers import stable_sum
 from oxywarn.functions.reshape import union_all
 from oxywarn.operators.cleaning import SAMPLE_KEY
 from oxywarn.runtime import checkpoint_folder, materialize, run_concurrently
@@ -24,6 +24,10 @@ from oxywarn.runtime import checkpoint_folder, materialize, run_concurrently
 _MIN_PARTITION_ROWS = 100_000
 _MAX_PARTITION_ROWS = 1_000_000
 
+# Trees choose their splits among a few values per feature, which are placed from about this many
+# rows. Every row then takes part in the fit.
+_SPLIT_PROBE_ROWS = 20_000
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -54,22 +58,26 @@ class TrainingSet:
 
     @cached_property
     def arranged(self) -> DataFrame:
-        """The rows with a ``weight`` that balances the labels, in an order set by their keys.
+        """The rows in a fixed order, with a ``weight`` that balances the labels."""
+        n_alike = F.when(F.col("y") == 1, self.n_pos).otherwise(self.n_rows - self.n_pos)
+        weight = (self.n_rows / 2 / n_alike).alias("weight")
+        return _arranged(self.rows, SAMPLE_KEY, self.n_rows).select(*self.features, "y", weight)
+
+    def bin_edges(self, n_bins: int) -> list[list[float]]:
+        """For each feature, the edges of at most ``n_bins`` bins of about equal frequency.
 
-        MLlib draws its random numbers by position. A fixed arrangement gives the same model for
-        any file layout, and the same draws when a lost partition is computed again.
+        They are thinned from finer quantiles, so that one very common value cannot use them up.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        n_partitions = max(
-            math.ceil(self.n_rows / _MAX_PARTITION_ROWS),
-            min(cores, math.ceil(self.n_rows / _MIN_PARTITION_ROWS)),
-        )
-        n_alike = F.when(F.col("y") == 1, self.n_pos).otherwise(self.n_rows - self.n_pos)
-        return (
-            self.rows.repartition(n_partitions, *SAMPLE_KEY)
-            .sortWithinPartitions(*SAMPLE_KEY)
-            .select(*self.features, "y", (self.n_rows / 2 / n_alike).alias("weight"))
-        )
+        levels = F.lit([step / (4 * n_bins) for step in range(1, 4 * n_bins)])
+        stride = math.ceil(self.n_rows / _SPLIT_PROBE_ROWS)
+        probe = self.rows.where(F.pmod(F.xxhash64(*SAMPLE_KEY), F.lit(stride)) == 0)
+        quantiles = [F.percentile(F.col(name).cast("float"), levels) for name in self.features]
+        edges = []
+        for values in probe.agg(*quantiles).first():
+            distinct = sorted(set(filter(math.isfinite, values))) or [0.0]
+            inner = {distinct[len(distinct) * step // n_bins] for step in range(1, n_bins)}
+            edges.append([-math.inf, *sorted(inner), math.inf])
+        return edges
 
 
 class Learner(ABC):
@@ -77,35 +85,55 @@ class Learner(ABC):
 
     def fit(self, training: TrainingSet) -> PipelineModel:
         """Fit a pipeline that knows its feature order and can be saved."""
+        # MLlib cuts the lineage of a long fit only if Spark has a checkpoint folder.
         checkpoint_folder(training.rows.sparkSession)
-        return Pipeline(stages=self._stages(training)).fit(training.arranged)
+        return self._fit(training)
 
-    def members(self, training: TrainingSet) -> Sequence["Learner"]:
-        """Independent learners whose mean score is this learner's score."""
-        return [self]
+    def members(self, training: TrainingSet) -> Mapping["Learner", float]:
+        """Independent learners, each with the share that its score has in this learner's."""
+        return {self: 1.0}
 
     @abstractmethod
-    def _stages(self, training: TrainingSet) -> list: ...
+    def _fit(self, training: TrainingSet) -> PipelineModel: ...
 
 
 @dataclass(frozen=True)
 class Boosted(Learner):
-    """Gradient-boosted trees with log loss, without class weights or subsampling."""
+    """Gradient-boosted trees with log loss, without class weights or subsampling.
+
+    MLlib's trees see only which bin a feature falls in. Rows that agree in all bins and in their
+    label are therefore counted first, and the hundreds of passes of a fit run over those *cells*,
+    each weighing as much as its rows. Cells grow ever more slowly as rows are added.
+    """
 
     n_trees: int = 100
     depth: int = 3
     learning_rate: float = 0.1
+    n_bins: int = 32
     seed: int = SEED
 
-    def _stages(self, training: TrainingSet) -> list:
+    def _fit(self, training: TrainingSet) -> PipelineModel:
+        bins = [f"{name}_bin" for name in training.features]
+        rounding = _single_precision(training.features)
+        binning = Bucketizer(
+            inputCols=_input_names(training.features),
+            outputCols=bins,
+            splitsArray=training.bin_edges(self.n_bins),
+        )
+        binned = binning.transform(rounding.transform(training.rows))
+        cells = materialize(binned.groupBy(*bins, "y").count(), "cells")
         classifier = GBTClassifier(
             labelCol="y",
+            weightCol="count",
             maxIter=self.n_trees,
             maxDepth=self.depth,
+            maxBins=self.n_bins,
             stepSize=self.learning_rate,
             seed=self.seed,
         )
-        return [*_tree_inputs(training.features), classifier]
+        assembler = _assembler(bins)
+        trees = classifier.fit(assembler.transform(_arranged(cells, [*bins, "y"], cells.count())))
+        return PipelineModel([rounding, binning, assembler, trees])
 
 
 @dataclass(frozen=True)
@@ -118,7 +146,7 @@ class Logistic(Learner):
     max_iterations: int = 2000
     tolerance: float = 1e-8
 
-    def _stages(self, training: TrainingSet) -> list:
+    def _fit(self, training: TrainingSet) -> PipelineModel:
         scaled = {
             name: f"({name} - {center!r}D) / {scale!r}D"
             for name, (center, scale) in training.scaling.items()
@@ -132,7 +160,8 @@ class Logistic(Learner):
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        return [*_inputs(scaled), classifier]
+        stages = [_inputs(scaled), _assembler(_input_names(training.features)), classifier]
+        return Pipeline(stages=stages).fit(training.arranged)
 
 
 @dataclass(frozen=True)
@@ -150,19 +179,23 @@ class Forest(Learner):
     seed: int = SEED
     max_tree_leaves: int = 1_000_000
     max_grove_leaves: int = 4_000_000
-    max_grove_trees: int = 20
+    max_grove_trees: int = 40
 
-    def members(self, training: TrainingSet) -> Sequence[Learner]:
+    def members(self, training: TrainingSet) -> Mapping[Learner, float]:
         tree_leaves = math.ceil(training.n_rows / self._leaf_rows(training))
         most = max(1, min(self.max_grove_trees, self.max_grove_leaves // tree_leaves))
-        size = max(size for size in range(1, most + 1) if self.n_trees % size == 0)
-        seeds = random.Random(self.seed).sample(range(2**31), self.n_trees // size)
-        return [replace(self, n_trees=size, seed=seed) for seed in seeds]
+        n_groves = math.ceil(self.n_trees / most)
+        seeds = random.Random(self.seed).sample(range(2**31), n_groves)
+        groves = [
+            replace(self, n_trees=(self.n_trees + number) // n_groves, seed=seed)
+            for number, seed in enumerate(seeds)
+        ]
+        return {grove: grove.n_trees / self.n_trees for grove in groves}
 
     def _leaf_rows(self, training: TrainingSet) -> int:
         return max(self.min_leaf_rows, math.ceil(training.n_rows / self.max_tree_leaves))
 
-    def _stages(self, training: TrainingSet) -> list:
+    def _fit(self, training: TrainingSet) -> PipelineModel:
         classifier = RandomForestClassifier(
             labelCol="y",
             weightCol="weight",
@@ -173,7 +206,9 @@ class Forest(Learner):
             seed=self.seed,
             cacheNodeIds=True,
         )
-        return [*_tree_inputs(training.features), classifier]
+        features = training.features
+        stages = [_single_precision(features), _assembler(_input_names(features)), classifier]
+        return Pipeline(stages=stages).fit(training.arranged)
 
 
 @dataclass(frozen=True)
@@ -198,16 +233,17 @@ def fit_and_score(learner: Learner, splits: Sequence[tuple[TrainingSet, DataFram
     model is released as soon as its scores are stored.
     """
 
-    def run(job: tuple[Learner, TrainingSet, DataFrame]) -> DataFrame:
-        member, training, rows = job
+    def run(job: tuple[Learner, float, TrainingSet, DataFrame]) -> DataFrame:
+        member, share, training, rows = job
         scored = with_score(rows, member.fit(training)).drop(*training.features)
-        return materialize(scored, "scores")
+        return materialize(scored, "scores").withColumn("share", F.lit(share))
 
-    jobs = [(member, *split) for split in splits for member in learner.members(split[0])]
+    jobs = [(*member, *split) for split in splits for member in learner.members(split[0]).items()]
     scores = union_all(run_concurrently(splits[0][1].sparkSession, run, jobs))
     if len(jobs) == len(splits):
-        return scores
-    return scores.groupBy(scores.drop("score").columns).agg(stable_mean("score").alias("score"))
+        return scores.drop("share")
+    mean = stable_sum(F.col("score") * F.col("share")) / stable_sum(F.col("share"))
+    return scores.groupBy(scores.drop("score", "share").columns).agg(mean.alias("score"))
 
 
 def without_scores(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -215,19 +251,34 @@ def without_scores(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.drop(*features).withColumn("score", F.lit(None).cast("double")).where(F.lit(False))
 
 
-def _inputs(expressions: Mapping[str, str]) -> list[Transformer]:
-    """Stages that turn one SQL expression per feature into the vector that MLlib wants."""
-    columns = ", ".join(f"{expression} AS {name}_input" for name, expression in expressions.items())
-    return [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"{name}_input" for name in expressions], outputCol="features"),
-    ]
+def _arranged(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
+    """``rows`` in partitions and in an order that depend only on their unique ``key``.
 
+    MLlib draws its random numbers by position. A fixed arrangement gives the same model for any
+    file layout, and the same draws when a lost partition is computed again.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(
+        math.ceil(n_rows / _MAX_PARTITION_ROWS), min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS))
+    )
+    return rows.repartition(n_partitions, *key).sortWithinPartitions(*key)
 
-def _tree_inputs(features: Sequence[str]) -> list[Transformer]:
-    """Features in single precision.
 
-    Equal windows can give statistics that differ in the last bit of a double. A tree would split
-    between them, and a live score would then depend on where a micro-batch happened to begin.
-    """
+def _input_names(features: Iterable[str]) -> list[str]:
+    return [f"{name}_input" for name in features]
+
+
+def _inputs(expressions: Mapping[str, str]) -> SQLTransformer:
+    """A stage that adds the ``_input_names`` columns from one SQL expression per feature."""
+    pairs = zip(expressions.values(), _input_names(expressions))
+    columns = ", ".join(f"{expression} AS {name}" for expression, name in pairs)
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+
+
+def _single_precision(features: Sequence[str]) -> SQLTransformer:
+    """Rounds features, so that no tree splits between values that differ by a rounding error."""
     return _inputs({name: f"CAST({name} AS FLOAT)" for name in features})
+
+
+def _assembler(columns: list[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=columns, outputCol="features")

@@ -15,9 +15,10 @@ from oxywarn.functions.numbers import flag
 from oxywarn.functions.reshape import stacked
 from oxywarn.operators import thresholds
 from oxywarn.operators.curves import pr_curve, roc_auc
+from oxywarn.operators.episodes import alarm_starts
 from oxywarn.operators.folds import has_both_labels
 from oxywarn.operators.metrics import METRICS, Rule, reaches, rule_metrics, when_ok
-from oxywarn.operators.ordered import TIME_ORDER, Calculation, per_group
+from oxywarn.operators.ordered import TIME_ORDER, Calculation, Windows, per_group
 from oxywarn.operators.skew import attach
 from oxywarn.operators.thresholds import Target, or_default
 from oxywarn.operators.votes import with_votes
@@ -49,7 +50,8 @@ class ScoredFolds:
     def operating_points(self, targets: Sequence[float]) -> DataFrame:
         """Per fold and recall target, the most precise training point; nulls if there is none."""
         points = F.array(*map(thresholds.most_precise, targets)).alias("points")
-        found = pr_curve(self.train, self.fold_keys).groupBy(*self.fold_keys).agg(points)
+        curves = thresholds.contenders(pr_curve(self.train, self.fold_keys), min(targets))
+        found = curves.groupBy(*self.fold_keys).agg(points)
         by_target = stacked(
             {"target_recall": float(target), "point": F.col("points")[number]}
             for number, target in enumerate(targets)
@@ -90,6 +92,17 @@ class ScoredFolds:
         voted = self.along_timelines(target_recall, partial(with_votes, alert=alert, votes=votes))
         return voted.withColumn("alert", flag(alert))
 
+    def alarms_by_vote(self, target_recall: float, votes: Sequence[Vote]) -> DataFrame:
+        """The ``alarm_starts`` of each held-out case under the ``tuned`` rule and each vote."""
+        variants = {"tuned": "alert"} | {vote.name: vote.name for vote in votes}
+        alert = reaches("threshold")
+
+        def count(rows: DataFrame, windows: Windows) -> DataFrame:
+            voted = with_votes(rows, windows, alert, votes).withColumn("alert", flag(alert))
+            return alarm_starts(windows.settled(voted), windows, variants)
+
+        return self.along_timelines(target_recall, count)
+
     def with_roc_auc(self, results: DataFrame) -> DataFrame:
         """Add each held-out case's ROC area to its results."""
         areas = roc_auc(self.test, self.case_keys).select(*self.case_keys, "roc_auc")
@@ -154,8 +167,9 @@ class ScoredFolds:
                 F.lit(DEFAULT_THRESHOLD).alias("default"),
             )
         )
-        on_grid = thresholds.top_grid_points(self.train, keys, target_recall, top=1)
-        chosen = on_curve.join(on_grid.select(*keys, F.col("threshold").alias("grid")), keys, "left")
+        best_step = thresholds.top_grid_points(self.train, keys, target_recall, top=1)
+        on_grid = best_step.select(*keys, F.col("threshold").alias("grid"))
+        chosen = on_curve.join(on_grid, keys, "left")
         names = chosen.columns[len(keys) :]
         rules = [Rule(reaches(name), rule=name, threshold=F.col(name)) for name in names]
         results = rule_metrics(self.test_with(chosen), [*keys, *names], rules)

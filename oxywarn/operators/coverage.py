@@ -7,17 +7,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oxywarn.config import ALL_FEATURES, DEFAULT_TASK, FEATURE_SETS, Task
+from oxywarn.functions import rolling
 from oxywarn.functions.time import horizon_rows
-from oxywarn.operators.features import drop_ahead, feature_table, is_complete
+from oxywarn.operators.features import drop_ahead, feature_table, is_complete, witnesses
 from oxywarn.operators.folds import has_both_labels, label_counts, n_classes, n_training_rows
-from oxywarn.operators.frames import Frames
+from oxywarn.operators.frames import Frames, Statistic
+from oxywarn.operators.ordered import Windows
 from oxywarn.operators.profiling import row_counts
 from oxywarn.operators.series import per_series
 
 
+def model_row_counts(samples: DataFrame, task: Task = DEFAULT_TASK) -> DataFrame:
+    """The ``label_counts`` of every case that has a cadence, with all features required."""
+    return label_counts(feature_table(samples, ["y", *witnesses(ALL_FEATURES)], task), ALL_FEATURES)
+
+
 def case_yield(samples: DataFrame, task: Task = DEFAULT_TASK) -> DataFrame:
     """``row_counts`` and ``label_counts`` of every case; zeros where a case drops out."""
-    counts = label_counts(feature_table(samples, ["y", *ALL_FEATURES], task), ALL_FEATURES)
+    counts = model_row_counts(samples, task)
     return row_counts(samples).join(counts, "case_id", "left").fillna(0, counts.columns[1:])
 
 
@@ -59,7 +66,7 @@ def feature_set_coverage(samples: DataFrame, task: Task = DEFAULT_TASK) -> DataF
         )
         for name, features in FEATURE_SETS.items()
     ]
-    table = feature_table(samples, ["y", *ALL_FEATURES], task)
+    table = feature_table(samples, ["y", *witnesses(ALL_FEATURES)], task)
     cases = table.groupBy("case_id").agg(F.array(*coverage).alias("coverage"))
     return cases.select("case_id", F.inline("coverage"))
 
@@ -72,15 +79,25 @@ def label_grid(
 ) -> DataFrame:
     """The event rate and the number of two-label cases for each oxygen limit and horizon."""
     grid = {f"y{number}": pair for number, pair in enumerate(product(limits, horizons_sec))}
+    lengths = {f"rows_{sec}": horizon_rows(F.col("dt_ms"), sec) for sec in horizons_sec}
+    minima = {
+        f"min_{sec}": Statistic(rolling.minimum_ahead, f"rows_{sec}", ["spo2"])
+        for sec in horizons_sec
+    }
 
-    def label(rows: DataFrame, frames: Frames) -> DataFrame:
-        return rows.withColumns({name: drop_ahead(frames, *pair) for name, pair in grid.items()})
+    def add_minima(rows: DataFrame, frames: Frames) -> DataFrame:
+        return frames.rolling(rows, minima, **lengths)
 
-    reach = horizon_rows(F.col("dt_ms"), max(horizons_sec))
-    labels = per_series(samples, task, lambda rows, windows: windows.sliding(rows, label, 0, reach))
-    cases = labels.groupBy("case_id").agg(
-        F.count("*").alias("n_rows"), *[F.sum(name).alias(name) for name in grid]
-    )
+    def look_ahead(series: DataFrame, windows: Windows) -> DataFrame:
+        oxygen = series.select("case_id", "t_ms", "seq", "spo2", "dt_ms")
+        return windows.sliding(oxygen, add_minima, after=lengths[f"rows_{max(horizons_sec)}"])
+
+    positives = [
+        F.sum(drop_ahead(F.col(f"min_{sec}"), limit)).alias(name)
+        for name, (limit, sec) in grid.items()
+    ]
+    outlooks = per_series(samples, task, look_ahead)
+    cases = outlooks.groupBy("case_id").agg(F.count("*").alias("n_rows"), *positives)
     outcomes = [
         F.struct(
             F.lit(limit).alias("spo2_limit"),

@@ -20,12 +20,9 @@ def pr_curve(
     ``n_pos`` and ``n_neg``. Scores are never binned. For ``census`` see ``per_group``.
     """
 
-    def accumulate(scored: DataFrame, windows: Windows) -> DataFrame:
-        tallies = scored.groupBy(*keys, "threshold").agg(
-            F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")
-        )
+    def accumulate(tallies: DataFrame, windows: Windows) -> DataFrame:
         alerts = windows.running(
-            windows.settled(tallies),
+            tallies,
             reverse=True,
             tp=(F.sum, F.col("pos")),
             fp=(F.sum, F.col("neg")),
@@ -35,8 +32,11 @@ def pr_curve(
             alerts, n_pos=F.sum("pos"), n_neg=F.sum("neg"), n_points=F.count("threshold")
         )
 
-    scored = rows.select(*keys, F.col(score).alias("threshold"), "y")
-    points = per_group(scored, keys, ["threshold"], accumulate, census).dropna(subset="threshold")
+    tallies = rows.groupBy(*keys, F.col(score).alias("threshold")).agg(
+        F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")
+    )
+    curves = per_group(tallies, keys, ["threshold"], accumulate, rows if census is None else census)
+    points = curves.dropna(subset="threshold")
     tp, fp = F.col("tp"), F.col("fp")
     position = F.col("n_points") - F.col("n_at_or_above")
     return points.withColumns(quality(tp, fp, F.col("n_pos") - tp) | {"position": position})

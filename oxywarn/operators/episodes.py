@@ -1,13 +1,19 @@
 """From samples to events: runs of low oxygen, runs of alerts, and how early an alert came."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oxywarn.config import DEFAULT_TASK, Task
-from oxywarn.functions.numbers import flag
-from oxywarn.functions.reshape import aliased
+from oxywarn.functions.numbers import flag, stable_mean
+from oxywarn.functions.reshape import aliased, stacked
 from oxywarn.operators.cleaning import timed
-from oxywarn.operators.ordered import Windows, per_case
+from oxywarn.operators.ordered import TIME_ORDER, Windows, per_case
+
+# A drop is short or medium if its first and last reading are less than this far apart.
+SHORT_DROP_MS = 15_000
+MEDIUM_DROP_MS = 60_000
 
 
 def runs(rows: DataFrame, windows: Windows, active: Column, **summaries: Column) -> DataFrame:
@@ -35,6 +41,20 @@ def alarms(rows: DataFrame, windows: Windows, alert: Column) -> DataFrame:
     return runs(rows, windows, alert, peak_score=F.max("score"), false_alarm=F.max("y") == 0)
 
 
+def alarm_starts(rows: DataFrame, windows: Windows, variants: Mapping[str, str]) -> DataFrame:
+    """Per group and ``variant``, how often its 0/1 column turns on, and how often falsely so."""
+    earlier = windows.previous(rows, **{f"was_{name}": F.col(name) for name in variants.values()})
+    counts, records = {}, []
+    for variant, name in variants.items():
+        starts = F.col(name) > F.zeroifnull(f"was_{name}")
+        counts[f"{name}_all"] = F.count_if(starts)
+        counts[f"{name}_false"] = F.count_if(starts & (F.col("y") == 0))
+        totals = {"n_alarms": F.col(f"{name}_all"), "n_false_starts": F.col(f"{name}_false")}
+        records.append({"variant": variant, **totals})
+    groups = earlier.groupBy(*windows.keys).agg(*aliased(counts))
+    return groups.select(*windows.keys, stacked(records))
+
+
 def lead_times(rows: DataFrame, windows: Windows, alert: Column, task: Task) -> DataFrame:
     """For each onset of a drop, the warnings within the horizon before it and the earliest's lead.
 
@@ -67,3 +87,24 @@ def lead_times(rows: DataFrame, windows: Windows, alert: Column, task: Task) ->
         n_warnings.alias("n_warnings"),
         F.when(n_warnings > 0, F.col("onset_ms") - F.min("next_ms")).alias("lead_ms"),
     )
+
+
+def warned_drops(rows: DataFrame, windows: Windows, alert: Column, task: Task) -> DataFrame:
+    """``lead_times`` with the ``duration_ms`` of the drop that each onset begins."""
+    low = F.col("spo2") < task.event_threshold
+    drops = runs(rows, windows, low, seq=F.min_by("seq", F.struct(*TIME_ORDER)))
+    onset = [*windows.keys, "seq"]
+    durations = drops.select(*onset, (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"))
+    return lead_times(rows, windows, alert, task).join(durations, onset)
+
+
+def warnings_by_length(drops: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, how many short, medium and long ``warned_drops`` had a warning, and how early."""
+    duration = F.col("duration_ms")
+    length = F.when(duration < SHORT_DROP_MS, "short").when(duration < MEDIUM_DROP_MS, "medium")
+    return drops.groupBy(*keys, length.otherwise("long").alias("drop_length")).agg(
+        F.count("*").alias("n_drops"),
+        F.count("lead_ms").alias("n_warned"),
+        (F.count("lead_ms") / F.count("*")).alias("warned_share"),
+        stable_mean("lead_ms").alias("mean_lead_ms"),
+    )

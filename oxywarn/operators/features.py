@@ -4,18 +4,19 @@ Lengths are row counts derived from the ``dt_ms`` column, so windows ignore gaps
 """
 
 import re
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oxywarn.config import ALL_FEATURES, DEFAULT_TASK, SIGNALS, Task
+from oxywarn.functions import rolling
 from oxywarn.functions.numbers import flag
 from oxywarn.functions.time import horizon_rows, short_window_rows, window_rows
 from oxywarn.operators.cleaning import SAMPLE_COLUMNS
-from oxywarn.operators.frames import Frames, Sliding, Statistic
+from oxywarn.operators.frames import Frames, Statistic
 from oxywarn.operators.ordered import Windows
 from oxywarn.operators.series import per_series
 
@@ -32,13 +33,12 @@ def lookahead_rows(task: Task) -> Column:
     return horizon_rows(F.col("dt_ms"), task.horizon_sec) - 1
 
 
-def drop_ahead(frames: Frames, event_threshold: float, horizon_sec: int) -> Column:
-    """The label: 1 if this sample or a later one within the horizon is under the threshold.
+def drop_ahead(future_min: Column, event_threshold: float) -> Column:
+    """The label: 1 if the lowest oxygen within the horizon is under the threshold.
 
     Missing readings are no drop, and the horizon shrinks at the end of a recording.
     """
-    distance = frames.rows_until(F.col("spo2") < event_threshold)
-    return flag(distance < horizon_rows(F.col("dt_ms"), horizon_sec))
+    return flag(future_min < event_threshold)
 
 
 def with_features(
@@ -46,49 +46,54 @@ def with_features(
 ) -> DataFrame:
     """Add the named columns to every sample of ``series``.
 
-    ``names`` may hold any model feature, ``spo2_min_partial``, the label ``y``, and ``future_min``,
-    the lowest oxygen within the horizon.
+    Besides the model features, ``names`` may hold the label ``y``, the lowest oxygen within the
+    horizon (``future_min``), the time of the horizon's last sample if it has been recorded
+    (``horizon_end_ms``), and the short-term minimum of an incomplete window (``spo2_min_partial``).
     """
-
-    def wanted(known: dict) -> dict:
-        return {name: known[name] for name in names if name in known}
+    needed = {"future_min" if name == "y" else name for name in names}
+    statistics = {name: recipe for name, recipe in _statistics(task).items() if name in needed}
+    window = window_rows(F.col("dt_ms"), task.window_sec)
 
     def calculate(rows: DataFrame, frames: Frames) -> DataFrame:
-        spo2, window = F.col("spo2"), window_rows(F.col("dt_ms"), task.window_sec)
-        future = {"future_min": partial(Sliding.min, column="spo2")}
-        if "spo2_diff_5" in names:
-            rows = rows.withColumn("spo2_diff_5", spo2 - frames.lag(spo2, DIFF_ROWS))
-        rows = frames.leading(rows, horizon_rows(F.col("dt_ms"), task.horizon_sec), wanted(future))
-        rows = frames.trailing(rows, short_window_rows(window), wanted(_fast_drop(task)))
-        rows = frames.trailing(rows, window, wanted(_long_term()))
-        # The label's window comes last. It keeps Spark from fusing the statistics with the
-        # caller's filters into one generated method too long for the JIT compiler.
-        if "y" in names:
-            rows = rows.withColumn("y", drop_ahead(frames, task.event_threshold, task.horizon_sec))
-        return rows
-
-    return windows.sliding(series, calculate, lookback_rows(task), lookahead_rows(task))
+        return frames.rolling(
+            rows,
+            statistics,
+            window=window,
+            short_window=short_window_rows(window),
+            diff_rows=DIFF_ROWS,
+            horizon=horizon_rows(F.col("dt_ms"), task.horizon_sec),
+        )
+
+    table = windows.sliding(series, calculate, lookback_rows(task), lookahead_rows(task))
+    if "y" in names:
+        table = table.withColumn("y", drop_ahead(F.col("future_min"), task.event_threshold))
+    return table.select(*series.columns, *names)
 
 
 def feature_table(samples: DataFrame, names: Sequence[str], task: Task = DEFAULT_TASK) -> DataFrame:
     """Every prepared sample with the columns ``names`` of ``with_features``, complete or not."""
 
     def calculate(series: DataFrame, windows: Windows) -> DataFrame:
-        return with_features(series, windows, task, names).select(*SAMPLE_COLUMNS, *names)
+        return with_features(series.select(*SAMPLE_COLUMNS, "dt_ms"), windows, task, names)
 
-    return per_series(samples, task, calculate)
+    return per_series(samples, task, calculate).drop("dt_ms")
 
 
-def is_complete(features: Sequence[str]) -> Column:
-    """Whether a sample has all of ``features``.
+def witnesses(features: Sequence[str]) -> list[str]:
+    """The fewest of ``features`` that tell whether a sample has them all.
 
     The four statistics of a signal are missing together, so one speaks for them. A job that only
-    counts complete samples then never computes the other three.
+    counts complete samples need not compute the other three.
     """
-    witnesses: dict[str, str] = {}
+    by_input: dict[str, str] = {}
     for name in features:
-        witnesses.setdefault(re.sub("_(mean|std|min|max)$", "", name), name)
-    return reduce(and_, [F.col(name).isNotNull() for name in witnesses.values()])
+        by_input.setdefault(re.sub("_(mean|std|min|max)$", "", name), name)
+    return list(by_input.values())
+
+
+def is_complete(features: Sequence[str]) -> Column:
+    """Whether a sample has all of ``features``."""
+    return reduce(and_, [F.col(name).isNotNull() for name in witnesses(features)])
 
 
 def model_rows(
@@ -101,32 +106,27 @@ def model_rows(
     return feature_table(samples, ["y", *features], task).where(is_complete(features))
 
 
-def _long_term() -> dict[str, Statistic]:
-    """Level, spread, range and trend of both signals over the feature window."""
-    statistics = {}
+def _statistics(task: Task) -> dict[str, Statistic]:
+    """How each column that ``with_features`` offers is computed."""
+    long_term = {}
     for signal in SIGNALS:
-        for statistic in (Sliding.mean, Sliding.std, Sliding.min, Sliding.max):
-            statistics[f"{signal}_{statistic.__name__}"] = partial(_if_full, statistic, signal)
-        statistics[f"{signal}_slope"] = partial(_slope, signal)
-    return statistics
-
-
-def _fast_drop(task: Task) -> dict[str, Statistic]:
-    """Short-term oxygen features, for drops too sudden to move the long-term statistics."""
-    lenient = partial(Sliding.min, column="spo2")
-    strict = partial(_if_full, Sliding.min, "spo2")
-    return {
-        "spo2_min_short": lenient if task.partial_short_min else strict,
-        "spo2_min_partial": lenient,
-        "spo2_slope_short": partial(_slope, "spo2"),
+        long_term |= {
+            f"{signal}_mean": Statistic(rolling.mean, "window", [signal]),
+            f"{signal}_std": Statistic(rolling.deviation, "window", [signal]),
+            f"{signal}_min": Statistic(rolling.minimum, "window", [signal]),
+            f"{signal}_max": Statistic(rolling.maximum, "window", [signal]),
+            f"{signal}_slope": Statistic(rolling.slope, "window", [signal, "t_ms"]),
+        }
+    # These catch drops too sudden to move the long-term statistics.
+    short_minimum = rolling.minimum_of_present if task.partial_short_min else rolling.minimum
+    fast_drop = {
+        "spo2_diff_5": Statistic(rolling.change, "diff_rows", ["spo2"]),
+        "spo2_min_short": Statistic(short_minimum, "short_window", ["spo2"]),
+        "spo2_min_partial": Statistic(rolling.minimum_of_present, "short_window", ["spo2"]),
+        "spo2_slope_short": Statistic(rolling.slope, "short_window", ["spo2", "t_ms"]),
     }
-
-
-def _if_full(statistic: Callable[[Sliding, str], Column], signal: str, window: Sliding) -> Column:
-    return F.when(window.is_full(signal), statistic(window, signal))
-
-
-def _slope(signal: str, window: Sliding) -> Column:
-    """Change per millisecond since the row before the window; null if no time has passed."""
-    change = F.col(signal) - window.preceding(signal)
-    return F.try_divide(change, F.col("t_ms") - window.preceding("t_ms"))
+    outlook = {
+        "future_min": Statistic(rolling.minimum_ahead, "horizon", ["spo2"]),
+        "horizon_end_ms": Statistic(rolling.last_ahead, "horizon", ["t_ms"]),
+    }
+    return long_term | fast_drop | outlook

@@ -52,8 +52,9 @@ def chronological_split(
     """Model rows with their position ``idx`` and a ``split``: the earliest ``share`` trains."""
 
     def split(series: DataFrame, windows: Windows) -> DataFrame:
-        table = with_features(series, windows, task, ["y", *features])
-        complete = table.where(is_complete(features)).select(*SAMPLE_COLUMNS, "y", *features)
+        readings = series.select(*SAMPLE_COLUMNS, "dt_ms")
+        table = with_features(readings, windows, task, ["y", *features])
+        complete = table.where(is_complete(features)).drop("dt_ms")
         numbered = windows.totals(windows.numbered(windows.settled(complete)), n=F.count("*"))
         early = F.col("idx") < n_training_rows(F.col("n"), share)
         return numbered.withColumn("split", F.when(early, "train").otherwise("test")).drop("n")

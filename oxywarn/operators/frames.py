@@ -1,147 +1,112 @@
-"""Sliding windows whose length in rows differs from one recording to the next.
+"""Sliding windows over ordered rows, of a fixed length or of one that differs by recording."""
 
-Spark wants literal frame bounds, but a 60-second window is 60 rows in one recording and 12 in
-another. It also aggregates a sliding frame afresh for every row. Cutting the series into blocks of
-one window length avoids both (van Herk 1992; Gil and Werman 1993): a trailing window is the *head*
-of the current block plus the *tail* of the block before, and each is a running aggregate. The cost
-per row therefore does not depend on the length.
-"""
-
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from oxywarn.functions import rolling
 
-class Sliding:
-    """Builds null-skipping statistics of a window, and notes the partial results they need."""
-
-    def __init__(self) -> None:
-        self.partials: dict[str, Column] = {}
-        self.carried: set[str] = set()
-
-    def preceding(self, column: str) -> Column:
-        """The value on the row just outside the window, one window length away."""
-        self.carried.add(column)
-        return F.col(f"_tail.{column}")
-
-    def count(self, column: str) -> Column:
-        return self._added(F.count, column)
+# Lets the statistics run on executors that do not have this package installed.
+cloudpickle.register_pickle_by_value(rolling)
 
-    def is_full(self, column: str) -> Column:
-        """Whether the window has its whole length and ``column`` is present throughout."""
-        return self.count(column) == F.col("_length")
+Batches = Iterator[pa.RecordBatch]
 
-    def min(self, column: str) -> Column:
-        return F.least(*self._parts(F.min, column))
 
-    def max(self, column: str) -> Column:
-        return F.greatest(*self._parts(F.max, column))
-
-    def mean(self, column: str) -> Column:
-        return F.try_divide(self._added(F.sum, column), self.count(column))
-
-    def std(self, column: str) -> Column:
-        """The sample deviation, exactly 0 for a constant window.
-
-        Head and tail are merged by their means and squared deviations (Chan, Golub and LeVeque
-        1979), which loses no precision to a large common level.
-        """
-        n_tail, n_head = self._parts(F.count, column)
-        sum_tail, sum_head = self._parts(F.sum, column)
-        var_tail, var_head = self._parts(F.var_pop, column)
-        n = self.count(column)
-        shift = sum_head / n_head - sum_tail / n_tail
-        within_tail, within_head = var_tail * n_tail, var_head * n_head
-        merged = within_tail + within_head + shift * shift * n_tail * n_head / n
-        variance = F.coalesce(merged, within_head, within_tail) / (n - 1)
-        varies = self.min(column) < self.max(column)
-        return F.when(varies, F.sqrt(variance)).when(n > 1, 0.0)
+class Statistic(NamedTuple):
+    """A function of ``functions.rolling``, the name of its length, and its input columns."""
 
-    def _parts(self, aggregate: Callable[[str], Column], column: str) -> tuple[Column, Column]:
-        name = f"{column}_{aggregate.__name__}"
-        if name not in self.partials:
-            self.partials[name] = aggregate(column)
-        return F.col(f"_tail.{name}"), F.col(f"_head_{name}")
-
-    def _added(self, aggregate: Callable[[str], Column], column: str) -> Column:
-        tail, head = self._parts(aggregate, column)
-        return F.coalesce(tail + head, head, tail)
-
-
-Statistic = Callable[[Sliding], Column]
+    function: Callable[..., np.ndarray]
+    length: str
+    inputs: Sequence[str]
 
 
 @dataclass(frozen=True)
 class Frames:
-    """Consecutively numbered rows that windows can slide over.
+    """The stretches of consecutive rows that windows slide over; see ``Windows.sliding``.
 
     Attributes:
-        partition: The columns that separate one series from another.
-        row: Each row's position in its series, a long.
+        partition: The columns that separate one stretch from another. A stretch is a whole light
+            group or a chunk of a heavy one.
+        order: The columns that order the rows of a stretch.
     """
 
     partition: Sequence[str]
-    row: Column
-
-    def trailing(
-        self, rows: DataFrame, length: Column | int, statistics: Mapping[str, Statistic]
-    ) -> DataFrame:
-        """Add statistics of the last ``length`` rows; the length is constant within a series.
-
-        The tail is fetched from the row just before the window, so this looks ``length`` rows back.
-        """
-        if not statistics:
-            return rows
-        window = Sliding()
-        results = {name: statistic(window) for name, statistic in statistics.items()}
-        offset = F.pmod(self.row, F.lit(length))
-        layout = {"_length": F.lit(length), "_offset": offset, "_block": self.row - offset}
-        block = Window.partitionBy(*self.partition, "_block")
-        head = block.orderBy("_offset").rowsBetween(Window.unboundedPreceding, 0)
-        tail = block.orderBy(F.desc("_offset")).rowsBetween(Window.unboundedPreceding, -1)
-        same_offset = Window.partitionBy(*self.partition, "_offset").orderBy("_block")
-        tails = [partial.over(tail).alias(name) for name, partial in window.partials.items()]
-        heads = {f"_head_{name}": partial.over(head) for name, partial in window.partials.items()}
-        return (
-            rows.withColumns(layout)
-            .withColumn("_tail", F.struct(*tails, *sorted(window.carried)))
-            .withColumn("_tail", F.lag("_tail").over(same_offset))
-            .withColumns(heads)
-            .withColumns(results)
-            .drop(*layout, "_tail", *heads)
-        )
-
-    def leading(
-        self, rows: DataFrame, length: Column | int, statistics: Mapping[str, Statistic]
-    ) -> DataFrame:
-        """Add statistics of the next ``length`` rows, starting with the current one."""
-        if not statistics:
-            return rows
-        from_the_end = Frames(self.partition, F.col("_rows_left"))
-        counted = rows.withColumn("_rows_left", self.rows_left())
-        return from_the_end.trailing(counted, length, statistics).drop("_rows_left")
+    order: Sequence[str]
 
     def over_last(self, aggregate: Column, length: int) -> Column:
-        """``aggregate`` over a plain row frame, which is the cheaper way for a few rows."""
-        return aggregate.over(self._ordered(self.row).rowsBetween(1 - length, 0))
+        """``aggregate`` of the last ``length`` rows; null until there are that many."""
+        frame = self._window.rowsBetween(1 - length, 0)
+        return F.when(F.row_number().over(self._window) >= length, aggregate.over(frame))
 
     def lag(self, value: Column, distance: int) -> Column:
         """``value`` as it was a fixed number of rows earlier."""
-        return F.lag(value, distance).over(self._ordered(self.row))
+        return F.lag(value, distance).over(self._window)
 
-    def rows_until(self, condition: Column) -> Column:
-        """The distance to the next row that meets ``condition``: 0 for this row, null for none."""
-        return F.min(F.when(condition, self.row)).over(self._onward()) - self.row
-
-    def rows_left(self) -> Column:
-        """How many rows follow the current one."""
-        return F.max(self.row).over(self._onward()) - self.row
-
-    def _onward(self) -> WindowSpec:
-        """This row and all later ones, as a running frame: a following one would be quadratic."""
-        return self._ordered(self.row.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    def rolling(
+        self, rows: DataFrame, statistics: Mapping[str, Statistic], **lengths: Column | int
+    ) -> DataFrame:
+        """Add ``statistics`` of windows whose ``lengths`` are constant only within a stretch.
 
-    def _ordered(self, order: Column) -> WindowSpec:
-        return Window.partitionBy(*self.partition).orderBy(order)
+        All of them take one Arrow pass. It needs no shuffle or sort of its own after other windows
+        over the same stretches. Spark cannot prune columns through it, so select those first.
+        """
+        if not statistics:
+            return rows
+        used = sorted({statistic.length for statistic in statistics.values()})
+        sized = rows.withColumns({name: F.lit(lengths[name]) for name in used})
+        lined_up = sized.repartition(*self.partition).sortWithinPartitions(
+            *self.partition, *self.order
+        )
+        schema = StructType([*rows.schema, *(StructField(x, DoubleType()) for x in statistics)])
+        return lined_up.mapInArrow(_rolling_task(self.partition, used, statistics), schema)
+
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.partition).orderBy(*self.order)
+
+
+def _rolling_task(
+    partition: Sequence[str], lengths: list[str], statistics: Mapping[str, Statistic]
+) -> Callable[[Batches], Batches]:
+    """What a task does with its sorted rows. It is a closure so that it travels by value."""
+    recipes = {name: tuple(statistic) for name, statistic in statistics.items()}
+
+    def stretch_starts(rows: pa.Table) -> np.ndarray:
+        keys = [rows[name].to_numpy() for name in partition]
+        changes = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+        return np.append(0, np.flatnonzero(changes) + 1)
+
+    def with_statistics(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        starts = stretch_starts(rows)
+        spans = {name: rolling.Span(rows[name].to_numpy(), starts) for name in lengths}
+        result = rows.drop_columns(lengths)
+        for name, (function, length, inputs) in recipes.items():
+            values = function(spans[length], *[rows[column].to_numpy() for column in inputs])
+            result = result.append_column(name, pa.array(values, from_pandas=True))
+        return result
+
+    def run(batches: Batches) -> Batches:
+        # A stretch may go on in the next batch. Its last rows wait for that, together with the
+        # finished rows that their windows reach, so memory does not grow with the stretch.
+        waiting, n_finished = [], 0
+        for batch in batches:
+            rows = pa.Table.from_batches([*waiting, batch])
+            last_start = stretch_starts(rows)[-1]
+            reach = max(rows[name][-1].as_py() for name in lengths)
+            n_ready = max(last_start, len(rows) - reach)
+            if n_ready > n_finished:
+                yield from with_statistics(rows)[n_finished:n_ready].to_batches()
+            n_released = max(last_start, n_ready - reach)
+            waiting, n_finished = rows[n_released:].to_batches(), n_ready - n_released
+        if waiting:
+            yield from with_statistics(pa.Table.from_batches(waiting))[n_finished:].to_batches()
+
+    return run

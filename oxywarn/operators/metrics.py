@@ -133,6 +133,21 @@ def summarize_valid(results: DataFrame, keys: Sequence[str], target_recall: floa
     )
 
 
+def recall_shortfall(results: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and recall target, how many cases stay below the target, and by how much."""
+    shortfall = F.greatest(F.col("target_recall") - F.col("recall"), F.lit(0.0))
+    return (
+        results.withColumn("shortfall", shortfall)
+        .groupBy(*keys, "target_recall")
+        .agg(
+            F.count("*").alias("n_cases"),
+            F.count_if(F.col("shortfall") > 0).alias("n_below"),
+            stable_mean("shortfall").alias("mean_shortfall"),
+            F.min("recall").alias("worst_recall"),
+        )
+    )
+
+
 def when_ok(*names: str) -> list[Column]:
     """The named columns, blanked on rows whose ``status`` is not ``ok``."""
     return [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in names]

@@ -17,7 +17,6 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from oxywarn.config import SEED
 from oxywarn.functions.numbers import flag, quotient
@@ -105,7 +104,7 @@ class Windows:
 
         It may look at most ``before`` rows back and ``after`` rows ahead.
         """
-        return calculate(self.numbered(rows, "_row"), Frames(self.keys, F.col("_row"))).drop("_row")
+        return calculate(rows, Frames(self.keys, self.order))
 
 
 class PiecewiseWindows(Windows):
@@ -120,12 +119,10 @@ class PiecewiseWindows(Windows):
         self._rows = rows
         smallest = setting(rows.sparkSession, "pieceRows")
         self._piece_rows = max(smallest, math.ceil(n_rows / MAX_PIECES))
+        self._n_pieces = math.ceil(n_rows / self._piece_rows)
 
     def reordered(self, rows: DataFrame, *order: str) -> Windows:
-        n_rows = rows.count()
-        if n_rows <= setting(rows.sparkSession, "heavyGroupRows"):
-            return Windows(self.keys, order)
-        return PiecewiseWindows(self.keys, order, rows, n_rows)
+        return _windows_for(rows, self.keys, order)
 
     def settled(self, rows: DataFrame) -> DataFrame:
         return materialize(rows, "heavy-groups")
@@ -134,7 +131,7 @@ class PiecewiseWindows(Windows):
         return not rows.where(condition).isEmpty()
 
     def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
-        pieces = rows.withColumn("_piece", self._piece)
+        pieces = self._with_piece(rows)
         last = F.max_by(F.struct(*aliased(values)), F.struct(*self.order))
         handed_over = F.lag("_last").over(Window.partitionBy(*self.keys).orderBy("_piece"))
         carried = self._carry(pieces, {"_last": last}, handed_over)
@@ -149,7 +146,7 @@ class PiecewiseWindows(Windows):
     def running(
         self, rows: DataFrame, *, reverse: bool = False, strict: bool = False, **specs: Accumulation
     ) -> DataFrame:
-        pieces = rows.withColumn("_piece", self._piece)
+        pieces = self._with_piece(rows)
         passed = _so_far(self.keys, ["_piece"], reverse, strict=True)
         carried = self._carry(
             pieces,
@@ -186,38 +183,44 @@ class PiecewiseWindows(Windows):
     ) -> DataFrame:
         """Rows are dealt into equal chunks, and copied into the chunks whose frames reach them."""
         row = F.col("_row")
-        size = F.greatest(F.lit(self._piece_rows), F.lit(before), F.lit(after))
+        size = F.greatest(*map(F.lit, (setting(rows.sparkSession, "pieceRows"), before, after)))
         home, offset = quotient(row, size), F.pmod(row, size)
         first = home - flag((home > 0) & (offset < after))
         last = home + flag(size - offset <= before)
         numbered = self.numbered(rows, "_row")
         copies = numbered.withColumn("_chunk", F.explode(F.sequence(first, last)))
-        computed = calculate(copies, Frames([*self.keys, "_chunk"], row))
+        computed = calculate(copies, Frames([*self.keys, "_chunk"], ["_row"]))
         return computed.where(F.col("_chunk") == home).drop("_row", "_chunk")
 
     @cached_property
-    def _piece(self) -> Column:
-        """The number of cut points at or before a row, by binary search."""
-        located = self._rows.select(*self.keys, *self.order)
-        location = F.struct(*located.columns)
+    def _cuts(self) -> DataFrame:
+        """One row per group with ``_cuts``, the sorted points at which its pieces start."""
+        located = self._rows.select(*self.keys, F.struct(*self.order).alias("location"))
         probes = located.sample(min(1.0, _PROBES_PER_PIECE / self._piece_rows), SEED)
-        rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
-        n_cuts, cuts_json = (
+        rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("location"))
+        cuts = (
             probes.withColumn("_piece", quotient(rank, min(_PROBES_PER_PIECE, self._piece_rows)))
             .where(F.col("_piece") > 0)
             .groupBy(*self.keys, "_piece")
-            .agg(F.min(location).alias("cut"))
-            .agg(F.count("cut"), F.to_json(F.sort_array(F.collect_list("cut"))))
-            .first()
+            .agg(F.min("location").alias("start"))
+            .groupBy(*self.keys)
+            .agg(F.sort_array(F.collect_list("start")).alias("_cuts"))
         )
-        cuts = F.from_json(F.lit(cuts_json), ArrayType(located.schema))
-        strides = F.lit([2**power for power in range(n_cuts.bit_length(), -1, -1)])
+        return materialize(cuts, "cuts")
 
-        def advance(piece: Column, stride: Column) -> Column:
-            passed = F.try_element_at(cuts, piece + stride) <= location
-            return F.when(passed, piece + stride).otherwise(piece)
+    def _with_piece(self, rows: DataFrame) -> DataFrame:
+        """Add ``_piece``, the number of cut points at or before a row, found by binary search.
 
-        return F.aggregate(strides, F.lit(0), advance)
+        The search is unrolled because Spark compiles plain expressions but interprets lambdas.
+        """
+        piece, location = F.col("_piece"), F.col("_location")
+        start = {"_piece": F.lit(0), "_location": F.struct(*self.order)}
+        found = rows.join(F.broadcast(self._cuts), self.keys, "left").withColumns(start)
+        for power in range(self._n_pieces.bit_length(), -1, -1):
+            passed = F.get("_cuts", piece.bitwiseOR(2**power - 1)) <= location
+            further = F.when(passed, piece.bitwiseOR(2**power)).otherwise(piece)
+            found = found.withColumn("_piece", further)
+        return found.drop("_cuts", "_location")
 
     def _carry(self, pieces: DataFrame, summary: Mapping[str, Column], carry: Column) -> DataFrame:
         """Add ``_carry``, a window over one ``summary`` row per piece, to the piece's rows."""
@@ -239,13 +242,13 @@ def per_group(
     """Run ``calculate(rows, windows)`` so that no task receives a heavy group whole.
 
     ``rows`` is read more than once, so pass a scan or a materialized table. Groups are sized on
-    ``census`` if given, a table with the same keys and rows that is cheaper to read.
+    ``census`` if given: a table that is cheaper to read and has at least as many rows per group.
     """
     heavy = find_heavy_groups(rows if census is None else census, keys)
     if heavy is None:
         return calculate(rows, Windows(keys, order))
-    heavy_rows = heavy.select(rows)
-    piecewise = calculate(heavy_rows, PiecewiseWindows(keys, order, heavy_rows, heavy.n_rows))
+    heavy_rows = materialize(heavy.select(rows), "heavy-groups")
+    piecewise = calculate(heavy_rows, _windows_for(heavy_rows, keys, order))
     return calculate(heavy.exclude(rows), Windows(keys, order)).unionByName(piecewise)
 
 
@@ -254,6 +257,14 @@ def per_case(samples: DataFrame, calculate: Calculation) -> DataFrame:
     return per_group(samples, ["case_id"], TIME_ORDER, calculate)
 
 
+def _windows_for(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Windows:
+    """The windows that suit a stored table of heavy groups, which aggregation may have shrunk."""
+    n_rows, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    if not n_rows or largest <= setting(rows.sparkSession, "heavyGroupRows"):
+        return Windows(keys, order)
+    return PiecewiseWindows(keys, order, rows, n_rows)
+
+
 def _so_far(keys: Sequence[str], order: Sequence[str], reverse: bool, strict: bool) -> WindowSpec:
     direction = F.desc if reverse else F.asc
     window = Window.partitionBy(*keys).orderBy(*map(direction, order))

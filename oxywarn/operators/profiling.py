@@ -1,22 +1,22 @@
 """Getting to know recordings: how complete they are, how they are sampled, what they look like."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oxywarn.config import DEFAULT_TASK, SIGNALS, STUDY_TASK, Task
+from oxywarn.functions import rolling
 from oxywarn.functions.reshape import stacked
 from oxywarn.functions.time import horizon_rows, minutes, short_window_rows, window_rows
 from oxywarn.operators.cleaning import (
     MEASURES,
+    SAMPLE_COLUMNS,
     implausible,
     mask_implausible,
     normalized,
     plausible_value,
     timed,
 )
-from oxywarn.operators.frames import Frames, Sliding
+from oxywarn.operators.frames import Frames, Statistic
 from oxywarn.operators.ordered import TIME_ORDER, Windows, per_case
 from oxywarn.operators.series import positive_step, thin_dense_cases, with_steps
 from oxywarn.operators.skew import attach
@@ -174,12 +174,12 @@ def histograms(samples: DataFrame, bins: int = 30) -> DataFrame:
 
 def smoothed_trend(samples: DataFrame, length: int = 60) -> DataFrame:
     """Masked signals against minutes, each with the mean of what its last ``length`` rows hold."""
+    means = {f"{x}_roll": Statistic(rolling.mean_of_present, "window", [x]) for x in SIGNALS}
 
     def smooth(rows: DataFrame, frames: Frames) -> DataFrame:
-        means = {f"{name}_roll": partial(Sliding.mean, column=name) for name in SIGNALS}
-        return frames.trailing(rows, length, means)
+        return frames.rolling(rows, means, window=length)
 
-    masked = mask_implausible(timed(samples))
+    masked = mask_implausible(timed(samples)).select(*SAMPLE_COLUMNS)
     smoothed = per_case(masked, lambda rows, windows: windows.sliding(rows, smooth, before=length))
     t_min = minutes(F.col("t_ms")).alias("t_min")
     return smoothed.select("case_id", "seq", t_min, *SIGNALS, "hr_roll", "spo2_roll")

@@ -6,6 +6,7 @@ number of rules and targets. Each yields a struct of the chosen ``threshold`` an
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,7 @@ from oxywarn.functions.reshape import aliased
 from oxywarn.operators.curves import pr_curve
 from oxywarn.operators.metrics import RATIOS, Rule, reaches, rule_metrics
 from oxywarn.operators.skew import attach
-from oxywarn.runtime import materialize
+from oxywarn.runtime import materialize, run_concurrently
 
 # The fixed thresholds of a sweep: 0.05 to 0.95.
 GRID = tuple(0.05 + step * 0.05 for step in range(19))
@@ -50,17 +51,28 @@ def or_default(threshold: Column) -> Column:
     return F.coalesce(threshold, F.lit(DEFAULT_THRESHOLD))
 
 
+def contenders(curve: DataFrame, least_recall: float = 0.0) -> DataFrame:
+    """The points of ``pr_curve`` that can be the most precise or have the best F1.
+
+    A point that adds no positive loses to the one above it. The lowest point always stays, so that
+    no group disappears.
+    """
+    promising = (F.col("pos") > 0) & (F.col("recall") >= least_recall)
+    return curve.where(promising | (F.col("position") == 0))
+
+
 def tune(train: DataFrame, keys: Sequence[str], **targets: Target) -> DataFrame:
     """One row per group, with a ``most_precise`` threshold column for each named target."""
-    scores = sorted({target.score for target in targets.values()})
-    by_model = train.unpivot([*keys, "y"], scores, "_model", "_score")
-    curves = pr_curve(by_model, [*keys, "_model"], "_score").groupBy(*keys, "_model")
-    points = curves.agg(*aliased({name: most_precise(t.recall) for name, t in targets.items()}))
-    chosen = {
-        name: or_default(F.max(F.when(F.col("_model") == target.score, F.col(name).threshold)))
-        for name, target in targets.items()
-    }
-    return points.groupBy(*keys).agg(*aliased(chosen))
+
+    def tune_on(score: str) -> DataFrame:
+        recalls = {name: target.recall for name, target in targets.items() if target.score == score}
+        chosen = {name: or_default(most_precise(x).threshold) for name, x in recalls.items()}
+        points = contenders(pr_curve(train, keys, score), min(recalls.values()))
+        return points.groupBy(*keys).agg(*aliased(chosen))
+
+    scores = dict.fromkeys(target.score for target in targets.values())
+    tuned = run_concurrently(train.sparkSession, tune_on, scores)
+    return reduce(lambda left, right: left.join(right, list(keys)), tuned)
 
 
 def tune_cascade(

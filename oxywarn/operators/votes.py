@@ -11,7 +11,9 @@ from oxywarn.operators.frames import Frames
 from oxywarn.operators.ordered import Windows
 
 
-def with_votes(rows: DataFrame, windows: Windows, alert: Column, votes: Sequence[Vote]) -> DataFrame:
+def with_votes(
+    rows: DataFrame, windows: Windows, alert: Column, votes: Sequence[Vote]
+) -> DataFrame:
     """Add a 0/1 column per vote, under the vote's name. No vote passes before its window fills."""
 
     def count(rows: DataFrame, frames: Frames) -> DataFrame:
@@ -34,5 +36,4 @@ def transitions(rows: DataFrame, windows: Windows, alert: Column, vote: Vote) ->
 
 
 def _passes(frames: Frames, alert: Column, vote: Vote) -> Column:
-    in_favour = frames.over_last(F.count_if(alert), vote.window)
-    return flag((frames.row >= vote.window - 1) & (in_favour >= vote.needed))
+    return flag(frames.over_last(F.count_if(alert), vote.window) >= vote.needed)

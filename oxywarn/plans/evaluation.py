@@ -37,7 +37,8 @@ def evaluate(
     measured = measured.withColumnRenamed("n_rows", "n_test").drop("fold")
     cases = experiment.cases.select("case_id", "fold", "status").join(measured, "case_id", "left")
     outcome = when_ok("n_test", "n_pos", "target_recall", "threshold", "roc_auc", *METRICS)
-    results = write_json(cases.select("case_id", "fold", "status", *outcome), output, "case_results")
+    by_case = cases.select("case_id", "fold", "status", *outcome)
+    results = write_json(by_case, output, "case_results")
     summary = summarize_valid(results, [], target_recall)
     write_reports({"summary": summary, "skipped": experiment.skipped()}, output)
     return results

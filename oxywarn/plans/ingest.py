@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from oxywarn.config import ALL_FEATURES, DEFAULT_TASK, Task
 from oxywarn.functions.numbers import quotient
 from oxywarn.operators import profiling
-from oxywarn.operators.cleaning import timed
+from oxywarn.operators.cleaning import SAMPLE_KEY, timed
 from oxywarn.operators.features import feature_table, is_complete, model_rows
 from oxywarn.operators.file_checks import well_formedness
 from oxywarn.operators.folds import label_counts
 from oxywarn.operators.revisions import apply_revisions, unrevised
 from oxywarn.operators.skew import attach
-from oxywarn.runtime import materialize
+from oxywarn.runtime import materialize, run_concurrently
 from oxywarn.sources import filesystem
 from oxywarn.sources.case_files import FILE_NOT_FOUND, SCAN_COLUMNS, CaseFiles, is_overlong
 from oxywarn.sources.keyed_table import KeyedTable
@@ -32,7 +32,8 @@ class SampleStore:
     def load(self, samples: DataFrame, cases: DataFrame | None = None) -> None:
         """Replace all rows of ``cases``, by default the cases in ``samples``."""
         scope = samples.select("case_id").distinct() if cases is None else cases.select("case_id")
-        self.table.replace(_with_segment(unrevised(samples)), scope)
+        in_order = samples.sortWithinPartitions(*SAMPLE_KEY)
+        self.table.replace(_with_segment(unrevised(in_order)), scope)
 
     def revise(self, revisions: DataFrame) -> None:
         """Upsert revisions, reading and writing only the segments that they touch."""
@@ -148,9 +149,16 @@ def write_model_table(files: CaseFiles, output: str, task: Task = DEFAULT_TASK)
 def explore(files: CaseFiles, output: str) -> DataFrame:
     """Write ``histograms``, ``trends``, ``failed_files`` and the returned ``profile``."""
     write_json(files.roster().dropna(subset="problem"), output, "failed_files")
-    write_parquet(profiling.histograms(files.readings), output, "histograms")
-    write_parquet(profiling.smoothed_trend(files.readings), output, "trends")
-    return write_parquet(profiling.signal_profile(files.readings), output, "profile")
+    readings = files.readings
+    views = {
+        "profile": profiling.signal_profile,
+        "histograms": profiling.histograms,
+        "trends": profiling.smoothed_trend,
+    }
+    profile, *_ = run_concurrently(
+        files.spark, lambda name: write_parquet(views[name](readings), output, name), views
+    )
+    return profile
 
 
 def _with_segment(rows: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def recall_target_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's most precise threshold with a training recall of 0.80, or the fallback 0.5."""
     found = F.col("threshold")
     points = _logged(spark, data_dir).operating_points([TARGET_RECALL]).drop("target_recall")
-    return points.withColumns({"threshold": thresholds.or_default(found), "fallback": found.isNull()})
+    chosen = {"threshold": thresholds.or_default(found), "fallback": found.isNull()}
+    return points.withColumns(chosen)
 
 
 def approx_recall_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def top_operating_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's threshold with the best training F1."""
-    points = curves.pr_curve(_logged(spark, data_dir).train, FOLD)
+    points = thresholds.contenders(curves.pr_curve(_logged(spark, data_dir).train, FOLD))
     return points.groupBy(*FOLD).agg(thresholds.best_f1().alias("best")).select(*FOLD, "best.*")
 
 
@@ -154,7 +155,8 @@ def cascade_case_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     scored, output = _logged(spark, data_dir).with_both_scores(), scratch_path(spark, "cascade")
     valid = scored.cascade_results(scored.cascade_thresholds()).where(has_both_labels())
     results = write_json(valid.select(*CASE, "variant", *METRICS), output, "results")
-    write_json(metrics.summarize(results, ["study_id", "variant"], ERROR_METRICS), output, "summary")
+    summary = metrics.summarize(results, ["study_id", "variant"], ERROR_METRICS)
+    write_json(summary, output, "summary")
     return results
 
 
@@ -182,6 +184,12 @@ def recall_cost_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.rank_targets_by_cost(results, ["study_id"])
 
 
+def recall_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each study's held-out cases fall short of the recall tuned for in training."""
+    results = _logged(spark, data_dir).results_by_target(RECALL_SWEEP).where(has_both_labels())
+    return metrics.recall_shortfall(results, ["study_id"])
+
+
 def event_alert_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of each held-out timeline where a drop is coming or an alert fires."""
     timelines = _logged(spark, data_dir).timelines(TARGET_RECALL)
@@ -196,12 +204,26 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _logged(spark, data_dir).along_timelines(TARGET_RECALL, alarms)
 
 
+def alarms_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many separate alarms the tuned rule and each vote raise in each study."""
+    cases = _logged(spark, data_dir).alarms_by_vote(HIGH_RECALL, VOTES)
+    totals = {name: F.sum(name) for name in ("n_alarms", "n_false_starts")}
+    return cases.groupBy("study_id", "variant").agg(F.count("*").alias("n_cases"), *aliased(totals))
+
+
 def alert_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every drop in a held-out case, how many warnings came before it and how early."""
     leads = partial(episodes.lead_times, alert=reaches("threshold"), task=DEFAULT_TASK)
     return _logged(spark, data_dir).along_timelines(TARGET_RECALL, leads)
 
 
+def warnings_by_drop_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's share of short, medium and long drops that were warned of, and the mean lead."""
+    warned = partial(episodes.warned_drops, alert=reaches("threshold"), task=DEFAULT_TASK)
+    drops = _logged(spark, data_dir).along_timelines(TARGET_RECALL, warned)
+    return episodes.warnings_by_length(drops, ["study_id"])
+
+
 def early_warning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's metrics apart for samples already low (detection) and not yet low (warning)."""
     low = F.col("spo2") < DEFAULT_TASK.event_threshold

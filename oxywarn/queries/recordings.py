@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from oxywarn.config import ALL_FEATURES, LONG_FEATURES
 from oxywarn.operators import approximate, cleaning, coverage, episodes, folds, profiling, series
-from oxywarn.operators.features import feature_table, model_rows
+from oxywarn.operators.features import feature_table, model_rows, witnesses
 from oxywarn.operators.skew import attach
 from oxywarn.plans.ingest import ModelTableStore, SampleStore, revise_and_refresh
-from oxywarn.runtime import scratch_path
+from oxywarn.runtime import run_concurrently, scratch_path
 from oxywarn.sources.tables import read_table
 
 
@@ -111,8 +111,8 @@ def sample_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model table after the cases in ``sample_revisions`` have been rebuilt."""
     samples, folder = _samples(spark, data_dir), scratch_path(spark, "refresh")
-    SampleStore(spark, folder).load(samples)
-    ModelTableStore(spark, folder).build(samples)
+    first_loads = (SampleStore(spark, folder).load, ModelTableStore(spark, folder).build)
+    run_concurrently(spark, lambda load: load(samples), first_loads)
     return revise_and_refresh(read_table(spark, data_dir, "sample_revisions"), folder)
 
 
@@ -138,7 +138,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's model rows, the first 80% marked for training and the rest for testing."""
-    rows = folds.chronological_split(_samples(spark, data_dir))
+    rows = folds.chronological_split(_samples(spark, data_dir), features=witnesses(ALL_FEATURES))
     return rows.select("case_id", "seq", "idx", "t_ms", "y", "split")
 
 
@@ -146,12 +146,12 @@ def fold_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listed stored cases can be evaluated leave-one-case-out, before any training."""
     listed = read_table(spark, data_dir, "case_list").where(F.col("origin") == "store")
     samples = attach(_samples(spark, data_dir), listed.select("case_id"), ["case_id"], "left_semi")
-    return folds.leave_one_out_status(_label_counts(samples), listed)
+    return folds.leave_one_out_status(coverage.model_row_counts(samples), listed)
 
 
 def fold_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each held-out case, the size of its training pools and their balancing weights."""
-    return folds.leave_one_out_weights(_label_counts(_samples(spark, data_dir)))
+    return folds.leave_one_out_weights(coverage.model_row_counts(_samples(spark, data_dir)))
 
 
 def fold_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,3 @@ def fold_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vital_samples")
-
-
-def _label_counts(samples: DataFrame) -> DataFrame:
-    return folds.label_counts(feature_table(samples, ["y", *ALL_FEATURES]), ALL_FEATURES)

@@ -23,6 +23,9 @@ SETTINGS = {
     "concurrentJobs": 8,
 }
 
+# Readings compress so well that a row group of the default size would be too much for one task.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "200000"}
+
 _scratch_folder = ContextVar("scratch_folder", default=f"oxywarn-{uuid.uuid4().hex}")
 
 Item = TypeVar("Item")
@@ -36,7 +39,9 @@ def build_session(app_name: str, master: str | None = None, **conf: str) -> Spar
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
-            # The feature plan alone generates more classes than the default cache holds.
+            # Case files are small and tables compress well, so bytes understate a split's work.
+            "spark.sql.files.openCostInBytes": "256k",
+            # One job generates more classes than the default cache holds.
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **conf,
@@ -94,7 +99,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     pushdown and true size statistics.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

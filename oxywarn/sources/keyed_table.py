@@ -7,7 +7,7 @@ Here a change only ever adds files::
     index/N/          the keys that the change covers, and how many rows each now has
     commits/N.TAG     written last; until it exists, readers do not see the change
 
-A key's current rows are those of the latest change that covers it. One writer at a time is assumed.
+A key's current rows are those of the latest change that covers it. There is one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -18,30 +18,36 @@ from pyspark.sql import functions as F
 from oxywarn.operators.skew import attach
 from oxywarn.runtime import materialize
 from oxywarn.sources import filesystem
+from oxywarn.sources.sinks import write_parquet
 
 # The tag of a change that holds the whole table, so that earlier ones need not be read.
 _SNAPSHOT = "snapshot"
 
+# Every so many changes the index repeats all earlier entries that still count. A stream can then
+# commit for months and never has to open more than this many index folders.
+FULL_INDEX_EVERY = 16
+
 
 class KeyedTable:
     """The table at ``path``, whose unit of replacement is a group of rows with equal ``keys``.
 
     Several methods take a ``scope``: a DataFrame of some of the key columns, which selects all the
-    groups that match one of its rows.
+    groups that match one of its rows. Scoped reads skip most when rows are written in key order.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self._known_tags: list[str] = []
 
     def exists(self) -> bool:
         """Whether any change has been committed."""
-        return self.has("*")
+        return bool(self._tags())
 
     def has(self, tag: str) -> bool:
         """Whether a change was committed under ``tag``."""
-        return filesystem.exists(self.spark, self._at("commits", f"*.{tag}"))
+        return tag in self._tags()
 
     def replace(
         self, rows: DataFrame, scope: DataFrame | None = None, tag: str | None = None
@@ -76,45 +82,58 @@ class KeyedTable:
 
     def index(self, scope: DataFrame | None = None) -> DataFrame:
         """One row per non-empty group: its keys, the ``version`` that holds it, and ``n_rows``."""
-        entries = self.spark.read.parquet(*[self._at("index", str(n)) for n in self._versions()])
+        versions = self._versions()
+        since_full_index = versions[-(versions[-1] % FULL_INDEX_EVERY) - 1 :]
+        entries = self.spark.read.parquet(*[self._at("index", str(n)) for n in since_full_index])
         if scope is not None:
             entries = entries.where(self._key_range(scope)).join(scope, scope.columns, "left_semi")
-        latest = entries.groupBy(*self.keys).agg(
-            F.max("version").alias("version"), F.max_by("n_rows", "version").alias("n_rows")
-        )
+        latest = entries if len(since_full_index) == 1 else self._latest(entries)
         return latest.where(F.col("n_rows") > 0)
 
     def changed_by(self, tag: str) -> DataFrame:
         """The keys of the groups that the change with ``tag`` covered."""
-        version = next(version for version, name in self._commits().items() if name == tag)
-        return self.spark.read.parquet(self._at("index", str(version))).select(self.keys)
+        version = self._tags().index(tag)
+        entries = self.spark.read.parquet(self._at("index", str(version)))
+        return entries.where(F.col("version") == version).select(self.keys)
 
     def _commit(self, rows: DataFrame, cleared: DataFrame | None, tag: str) -> None:
-        version = max(self._commits(), default=-1) + 1
-        folder = self._at("rows", f"version={version}")
-        rows.sortWithinPartitions(*self.keys).write.mode("overwrite").parquet(folder)
-        written = self.spark.read.schema(rows.schema).parquet(folder)
+        version = len(self._tags())
+        written = write_parquet(rows, self._at("rows"), f"version={version}")
         entries = written.select(*self.keys, F.lit(1).alias("n_rows"))
         if cleared is not None:
             entries = entries.unionByName(cleared.select(*self.keys, F.lit(0).alias("n_rows")))
         index = entries.groupBy(*self.keys).agg(
             F.lit(version).alias("version"), F.sum("n_rows").alias("n_rows")
         )
-        index.write.mode("overwrite").parquet(self._at("index", str(version)))
+        if version and version % FULL_INDEX_EVERY == 0 and tag != _SNAPSHOT:
+            index = self._latest(index.unionByName(self.index()))
+        write_parquet(index, self._at("index"), str(version))
         filesystem.touch(self.spark, self._at("commits", f"{version}.{tag}"))
 
-    def _commits(self) -> dict[int, str]:
-        markers = filesystem.glob(self.spark, self._at("commits", "[0-9]*"))
-        names = [marker.rsplit("/", 1)[1].split(".", 1) for marker in markers]
+    def _latest(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*self.keys).agg(
+            F.max("version").alias("version"), F.max_by("n_rows", "version").alias("n_rows")
+        )
+
+    def _tags(self) -> list[str]:
+        """The tag of every committed version. Only markers not seen before are looked up."""
+        known = self._known_tags
+        while markers := self._markers(f"{len(known)}.*" if known else "[0-9]*"):
+            known += [markers[version] for version in sorted(markers)]
+        return known
+
+    def _markers(self, pattern: str) -> dict[int, str]:
+        paths = filesystem.glob(self.spark, self._at("commits", pattern))
+        names = [path.rsplit("/", 1)[1].split(".", 1) for path in paths]
         return {int(version): tag for version, tag in names}
 
-    def _versions(self) -> list[int]:
+    def _versions(self) -> range:
         """The committed versions from the latest snapshot on."""
-        commits = self._commits()
-        if not commits:
+        tags = self._tags()
+        if not tags:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        start = max((version for version, tag in commits.items() if tag == _SNAPSHOT), default=0)
-        return sorted(version for version in commits if version >= start)
+        start = max((version for version, tag in enumerate(tags) if tag == _SNAPSHOT), default=0)
+        return range(start, len(tags))
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
         folders = [self._at("rows", f"version={version}") for version in versions]

@@ -4,14 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from oxywarn.runtime import run_concurrently
+from oxywarn.runtime import PARQUET_OPTIONS, run_concurrently
 from oxywarn.sources import filesystem
 
 
 def write_parquet(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store a large table as ``folder/name``."""
     path = filesystem.join(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -43,7 +43,7 @@ class SlotLog:
             known = self.table.read(fresh.select(self.slot_keys).distinct())
             fresh = fresh.join(known, [*self.keys, "seq"], "left_anti").select(rows.columns)
         stamped = fresh.withColumn("batch", F.lit(batch_id).cast("long"))
-        self.table.replace(stamped, tag=batch_tag(batch_id))
+        self.table.replace(stamped.sortWithinPartitions(self.slot_keys), tag=batch_tag(batch_id))
 
     def read(self, slots: DataFrame | None = None) -> DataFrame:
         """The rows in ``slots``, by default all."""
@@ -85,15 +85,18 @@ def maintained(
     columns: Sequence[str],
     before: Column | int = 0,
     after: Column | int = 0,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamJob:
     """A job that keeps ``folder/output`` equal to ``calculate`` of all rows received so far.
 
     Args:
-        stream: Rows with ``keys``, ``seq`` and ``t_ms``; exact copies count once.
+        stream: Rows with ``seq`` and ``t_ms``; exact copies count once.
+        keys: The columns that name a row's series.
         calculate: A batch transformation that passes ``keys`` and ``slot`` through.
         columns: The columns of the result.
         before: How many rows back ``calculate`` looks, a number or an expression over ``keys``.
         after: How many rows ahead it looks.
+        prepare: Applied to each micro-batch before its rows are kept.
     """
     spark = stream.sparkSession
     log = SlotLog(spark, filesystem.join(folder, "history"), keys)
@@ -102,7 +105,7 @@ def maintained(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
-        log.add(batch, batch_id)
+        log.add(prepare(batch), batch_id)
         if not output.exists():
             output.replace(calculate(log.read()).select(stored), tag=tag)
         elif not output.has(tag):

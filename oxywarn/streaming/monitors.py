@@ -1,5 +1,6 @@
 """Jobs on the live feed of bedside monitors."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,17 +11,11 @@ from oxywarn.functions.numbers import finite, flag
 from oxywarn.functions.reshape import aliased
 from oxywarn.models.alert_model import AlertModel
 from oxywarn.operators.cleaning import implausible
-from oxywarn.operators.features import (
-    drop_ahead,
-    is_complete,
-    lookahead_rows,
-    lookback_rows,
-    with_features,
-)
-from oxywarn.operators.frames import Frames
-from oxywarn.operators.ordered import TIME_ORDER, Calculation, per_group
+from oxywarn.operators.features import is_complete, lookahead_rows, lookback_rows, with_features
+from oxywarn.operators.ordered import TIME_ORDER, per_group
 from oxywarn.operators.series import bin_summary
-from oxywarn.runtime import materialize, run_concurrently
+from oxywarn.operators.skew import attach
+from oxywarn.runtime import run_concurrently
 from oxywarn.sources import filesystem
 from oxywarn.streaming.incremental import SLOT_MS, SlotLog, maintained, with_slot
 from oxywarn.streaming.job import StreamJob
@@ -95,31 +90,22 @@ def signal_quality(feed: DataFrame, folder: str) -> StreamJob:
     return maintained(_timely(feed), folder, ["case_id"], measure, columns)
 
 
-def features(feed: DataFrame, cases: DataFrame, folder: str, task: Task = DEFAULT_TASK) -> StreamJob:
+def features(
+    feed: DataFrame, cases: DataFrame, folder: str, task: Task = DEFAULT_TASK
+) -> StreamJob:
     """Keep the model's features for every sample of the ``cases`` that have a ``period_ms``."""
-    return maintained(
-        _monitored(feed, cases),
-        folder,
-        _MONITOR,
-        lambda rows: _with_all_features(rows, task),
-        [*_SAMPLE, *ALL_FEATURES],
-        before=lookback_rows(task),
-    )
+    calculate = partial(_with_features, task=task)
+    return _per_monitor(feed, cases, folder, calculate, ALL_FEATURES, before=lookback_rows(task))
 
 
 def labels(feed: DataFrame, cases: DataFrame, folder: str, task: Task = DEFAULT_TASK) -> StreamJob:
     """Label a sample 1 as soon as a drop follows it, and 0 once its horizon passes without one."""
-    ahead = lookahead_rows(task)
-
-    def outcome(rows: DataFrame, frames: Frames) -> DataFrame:
-        y = drop_ahead(frames, task.event_threshold, task.horizon_sec)
-        return rows.withColumn("y", F.when((y == 1) | (frames.rows_left() >= ahead), y))
 
     def decided(rows: DataFrame) -> DataFrame:
-        labelled = _per_monitor(rows, lambda rows, windows: windows.sliding(rows, outcome, 0, ahead))
-        return labelled.dropna(subset="y")
+        outlook = _with_features(rows, task, ["y", "horizon_end_ms"])
+        return outlook.where((F.col("y") == 1) | F.col("horizon_end_ms").isNotNull())
 
-    return maintained(_monitored(feed, cases), folder, _MONITOR, decided, [*_SAMPLE, "y"], 0, ahead)
+    return _per_monitor(feed, cases, folder, decided, ["y"], after=lookahead_rows(task))
 
 
 def alerts(
@@ -128,21 +114,39 @@ def alerts(
     """Score every live sample that has all features, and alert at the model's threshold."""
 
     def score(rows: DataFrame) -> DataFrame:
-        table = materialize(_with_all_features(rows, task), "features")
-        return model.alerts(table.where(is_complete(ALL_FEATURES)))
+        return model.alerts(_with_features(rows, task).where(is_complete(ALL_FEATURES)))
 
-    columns = [*_SAMPLE, "score", "threshold", "alert"]
-    return maintained(_monitored(feed, cases), folder, _MONITOR, score, columns, lookback_rows(task))
+    columns = ["score", "threshold", "alert"]
+    return _per_monitor(feed, cases, folder, score, columns, before=lookback_rows(task))
 
 
 def _timely(feed: DataFrame) -> DataFrame:
     return routed(feed).where(F.col("route") == "ok").select(*_SAMPLE, *SIGNALS)
 
 
-def _monitored(feed: DataFrame, cases: DataFrame) -> DataFrame:
-    """Timely samples with the period set on their monitor, since a median would look ahead."""
+def _per_monitor(
+    feed: DataFrame,
+    cases: DataFrame,
+    folder: str,
+    calculate: Callable[[DataFrame], DataFrame],
+    columns: Sequence[str],
+    **reach: Column,
+) -> StreamJob:
+    """Maintain ``columns`` for the timely samples of each monitor.
+
+    The cadence is the period set on the monitor, since a median of its steps would look ahead.
+    """
     periods = cases.where(F.col("period_ms") > 0).selectExpr("case_id", "period_ms AS dt_ms")
-    return _timely(feed).join(periods, "case_id")
+    with_period = partial(attach, facts=periods, keys=["case_id"])
+    return maintained(
+        _timely(feed),
+        folder,
+        _MONITOR,
+        calculate,
+        [*_SAMPLE, *columns],
+        prepare=with_period,
+        **reach,
+    )
 
 
 def _bin_start(bin_ms: int) -> Column:
@@ -151,9 +155,5 @@ def _bin_start(bin_ms: int) -> Column:
     return F.col("t_ms") - F.pmod("t_ms", F.lit(bin_ms))
 
 
-def _per_monitor(rows: DataFrame, calculate: Calculation) -> DataFrame:
-    return per_group(rows, _MONITOR, TIME_ORDER, calculate)
-
-
-def _with_all_features(rows: DataFrame, task: Task) -> DataFrame:
-    return _per_monitor(rows, partial(with_features, task=task, names=ALL_FEATURES))
+def _with_features(rows: DataFrame, task: Task, names: Sequence[str] = ALL_FEATURES) -> DataFrame:
+    return per_group(rows, _MONITOR, TIME_ORDER, partial(with_features, task=task, names=names))

@@ -25,7 +25,9 @@ def running_metrics(
     """
     table = KeyedTable(scores.sparkSession, filesystem.join(folder, "metrics"), keys)
     totals = alert_metrics(scores, keys, reaches(threshold))
-    return StreamJob(totals, folder, lambda changed, _: table.replace(changed), table.read, "update")
+    return StreamJob(
+        totals, folder, lambda changed, _: table.replace(changed), table.read, output_mode="update"
+    )
 
 
 def alarms(

@@ -1,9 +1,11 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
+import json
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -22,6 +24,13 @@ def run_sql(name: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql.statement(name)).arrow())
 
 
+def report(folder: Path, *names: str) -> pd.DataFrame:
+    """A JSON report that a job wrote below ``folder``, read without Spark."""
+    files = folder.joinpath(*names).glob("*.json")
+    lines = [line for file in files for line in file.read_text("utf-8").splitlines()]
+    return pd.DataFrame(map(json.loads, lines))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types, nulls and values in any row order; doubles may differ by rounding."""
     actual, expected = _sorted(actual), _sorted(expected)

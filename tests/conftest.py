@@ -1,8 +1,8 @@
 """The shared session, the input tables, and settings that make small tables take large paths."""
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pytest
@@ -56,12 +56,17 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def settings(spark: SparkSession, **values: int) -> AbstractContextManager:
+    """Change some of the package's own settings for the length of a block."""
+    return spark_conf(spark, {f"spark.oxywarn.{name}": value for name, value in values.items()})
+
+
 @contextmanager
-def settings(spark: SparkSession, **values: int) -> Iterator[None]:
+def spark_conf(spark: SparkSession, values: Mapping[str, int | str]) -> Iterator[None]:
     for name, value in values.items():
-        spark.conf.set(f"spark.oxywarn.{name}", value)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
         for name in values:
-            spark.conf.unset(f"spark.oxywarn.{name}")
+            spark.conf.unset(name)

@@ -39,7 +39,8 @@ def write(folder: Path, name: str, rows: Iterable[tuple]) -> None:
 
 
 def write_all(folder: Path) -> None:
-    for table in (case_list, trend_lines, vital_samples, sample_revisions, monitor_feed, fold_scores):
+    tables = (case_list, trend_lines, vital_samples, sample_revisions, monitor_feed, fold_scores)
+    for table in tables:
         rows = table()
         random.Random(0).shuffle(rows)
         write(folder, table.__name__, rows)
@@ -164,7 +165,8 @@ def trend_lines() -> list[tuple]:
         "notes.txt": ["call the ward"],
     }
     rows = [row for path, lines in files.items() for row in _numbered(path, lines)]
-    for case, times in {0: steady(6000, 300), 100: steady(200, 450), BIG_ID: steady(9000, 99)}.items():
+    clocks = {0: steady(6000, 300), 100: steady(200, 450), BIG_ID: steady(9000, 99)}
+    for case, times in clocks.items():
         rows += file_lines(case, recording(case, times, 0.006))
     return rows
 

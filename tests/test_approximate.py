@@ -43,7 +43,8 @@ def test_roc_area(spark, scores):
         if found.n_neg == 0:
             assert found.roc_auc is None
         else:
-            assert found.roc_auc == pytest.approx(brute_force.roc_auc(rows.y, rows.score), abs=0.005)
+            exact = brute_force.roc_auc(rows.y, rows.score)
+            assert found.roc_auc == pytest.approx(exact, abs=0.005)
 
 
 def test_recall_threshold(spark, scores):

@@ -3,13 +3,15 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from oxywarn.config import ALL_FEATURES, LONG_FEATURES, PERSONAL_TASK
+from oxywarn.config import ALL_FEATURES, BASIC_FEATURES, LONG_FEATURES, NATIVE_RATE_TASK
 from oxywarn.models import newton
 from oxywarn.models.alert_model import AlertModel
-from oxywarn.models.learners import Boosted, Forest, TrainingSet
+from oxywarn.models.learners import Boosted, Forest, TrainingSet, with_score
 from oxywarn.models.personal import personal_scores
+from oxywarn.operators.features import model_rows
 from oxywarn.operators.folds import chronological_split
 from oxywarn.plans import training
 from oxywarn.queries import models
@@ -54,8 +56,8 @@ def test_the_logistic_baseline_is_at_its_optimum(spark, small_dir):
 def test_the_boosted_model_is_saved_and_learns_the_warning_sign(ward, tmp_path):
     path = str(tmp_path / "model")
     scores = training.holdout_scores(ward, Boosted(), ALL_FEATURES, path).toPandas()
-    _, assembler, trees = PipelineModel.load(path).stages
-    assert assembler.getInputCols() == [f"{name}_input" for name in ALL_FEATURES]
+    *_, assembler, trees = PipelineModel.load(path).stages
+    assert assembler.getInputCols() == [f"{name}_bin" for name in ALL_FEATURES]
     assert (trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize()) == (100, 3, 0.1)
     assert scores.score.between(0, 1).all()
     assert (scores.prediction == (scores.score > 0.5)).all()
@@ -63,13 +65,32 @@ def test_the_boosted_model_is_saved_and_learns_the_warning_sign(ward, tmp_path):
     assert held_out_auc(scores) > 0.85
 
 
-def test_a_forest_of_groves_learns_and_ignores_held_out_rows(ward):
-    forest = Forest(n_trees=12, max_grove_trees=5)
-    scores = training.holdout_scores(ward, forest, LONG_FEATURES)
+def test_boosting_on_cells_equals_boosting_on_every_row(ward):
+    rows = materialize(model_rows(ward, features=BASIC_FEATURES), "rows")
+    model = Boosted(n_trees=5, n_bins=8).fit(TrainingSet.of(rows, BASIC_FEATURES))
+    *preparation, _ = model.stages
+    prepared = PipelineModel(preparation).transform(rows)
+    assert prepared.select("features", "y").distinct().count() < rows.count() / 2
+
+    unweighted = GBTClassifier(labelCol="y", maxIter=5, maxDepth=3).fit(prepared)
+    on_every_row = PipelineModel([*preparation, unweighted])
+    assert_same_rows(with_score(rows, model), with_score(rows, on_every_row))
+
+
+def test_a_constant_feature_does_not_stop_boosting(ward):
+    paced = ward.withColumn("hr", F.lit(70.0))
+    scores = training.holdout_scores(paced, Boosted(n_trees=2), BASIC_FEATURES).toPandas()
+    assert scores.score.between(0, 1).all() and scores.score.nunique() > 1
+
+
+@pytest.mark.parametrize("learner", [Forest(n_trees=12, max_grove_trees=5), Boosted(n_trees=3)])
+def test_trees_learn_and_ignore_held_out_rows(ward, learner):
+    scores = training.holdout_scores(ward, learner, LONG_FEATURES)
     assert held_out_auc(scores.toPandas()) > 0.85
 
     hr = F.when(F.col("case_id") == 5, 250 - F.col("hr")).otherwise(F.col("hr"))
-    altered = training.holdout_scores(ward.withColumn("hr", hr).repartition(3), forest, LONG_FEATURES)
+    mirrored = ward.withColumn("hr", hr).repartition(3)
+    altered = training.holdout_scores(mirrored, learner, LONG_FEATURES)
     assert_same_rows(altered.where("split = 'train'"), scores.where("split = 'train'"))
 
 
@@ -79,7 +100,9 @@ def test_groves_add_up_to_the_forest_and_stay_bounded(n_rows):
     groves = forest.members(TrainingSet(None, LONG_FEATURES, n_rows, 1))
     assert sum(grove.n_trees for grove in groves) == 300
     assert len({grove.seed for grove in groves}) == len(groves)
-    assert groves[0].n_trees * min(n_rows / 2, forest.max_tree_leaves) <= forest.max_grove_leaves
+    for grove, share in groves.items():
+        assert share == grove.n_trees / 300
+        assert grove.n_trees * min(n_rows / 2, forest.max_tree_leaves) <= forest.max_grove_leaves
 
 
 def test_nothing_is_fitted_without_both_labels(ward):
@@ -91,7 +114,7 @@ def test_nothing_is_fitted_without_both_labels(ward):
 
 @pytest.fixture(scope="module")
 def personal_rows(ward):
-    rows = chronological_split(ward.where("case_id <= 3"), PERSONAL_TASK, LONG_FEATURES)
+    rows = chronological_split(ward.where("case_id <= 3"), NATIVE_RATE_TASK, LONG_FEATURES)
     return materialize(rows.select("case_id", "seq", "split", "y", *LONG_FEATURES), "rows")
 
 
@@ -133,7 +156,8 @@ def saved_model(ward, tmp_path_factory):
 
 
 def live_alerts(spark, data_dir, model, folder):
-    feed, cases = stream_table(spark, data_dir, "monitor_feed"), read_table(spark, data_dir, "case_list")
+    feed = stream_table(spark, data_dir, "monitor_feed")
+    cases = read_table(spark, data_dir, "case_list")
     return monitors.alerts(feed, cases, model, folder).drain()
 
 
@@ -141,7 +165,8 @@ def test_live_alerts_from_the_reloaded_model_equal_batch_alerts(
     spark, ward, saved_model, odd_dir, tmp_path
 ):
     folder, trained = saved_model
-    streamed = live_alerts(spark, odd_dir, AlertModel.load_or_train(ward.limit(0), folder), tmp_path)
+    reloaded = AlertModel.load_or_train(ward.limit(0), folder)
+    streamed = live_alerts(spark, odd_dir, reloaded, tmp_path)
     complete = spark.createDataFrame(run_sql("stream_rolling_features", odd_dir)).dropna()
     assert_same_rows(streamed, trained.alerts(complete).drop(*ALL_FEATURES))
 

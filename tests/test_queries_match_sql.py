@@ -33,6 +33,7 @@ SPLIT_QUERIES = [
     "vote_filter_alerts",
     "alert_episodes",
     "alert_lead_times",
+    "alarms_by_rule",
     "stream_delayed_labels",
     "stream_vote_filter",
 ]

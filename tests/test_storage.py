@@ -7,7 +7,7 @@ import pytest
 
 from oxywarn.plans.ingest import SampleStore
 from oxywarn.runtime import checkpoint_folder, materialize, run_concurrently, scratch_scope
-from oxywarn.sources import filesystem
+from oxywarn.sources import filesystem, keyed_table
 from oxywarn.sources.keyed_table import KeyedTable
 from oxywarn.sources.sinks import write_json
 from oxywarn.sources.tables import read_table
@@ -63,6 +63,20 @@ def test_compaction_keeps_the_rows_and_removes_the_join(table, rows):
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=2"}
 
 
+def test_a_long_history_is_read_from_its_latest_index_folders(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FULL_INDEX_EVERY", 2)
+    table.replace(rows((4, "e")), scope=rows((2, "")).select("case_id"))
+    table.replace(rows((5, "f")), scope=rows((3, "")).select("case_id"), tag="full")
+    table.replace(rows((4, "g")))
+
+    reopened = KeyedTable(spark, table.path, table.keys)
+    assert notes(reopened) == "abfg"
+    assert {Path(file).parent.name for file in reopened.index().inputFiles()} == {"2", "3"}
+    assert {row.case_id for row in reopened.changed_by("full").collect()} == {3, 5}
+    reopened.overwrite(rows((9, "z")))
+    assert notes(table) == "z"
+
+
 def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, tmp_path, ["case_id"]).read()

@@ -88,7 +88,8 @@ def test_score_jobs_survive_disorder_and_a_crash(spark, inbox, tmp_path, monkeyp
 
 def test_a_late_row_rewrites_only_the_slots_it_can_reach(spark, inbox, tmp_path):
     def drain():
-        feed, cases = stream_table(spark, inbox, "monitor_feed"), read_table(spark, inbox, "case_list")
+        feed = stream_table(spark, inbox, "monitor_feed")
+        cases = read_table(spark, inbox, "case_list")
         return monitors.features(feed, cases, tmp_path / "out").drain()
 
     messages = odd_tables.prompt_messages(odd_tables.recording(41, odd_tables.steady(5000, 1200)))
