@@ -5,7 +5,7 @@ another. These functions fill that gap inside the tasks of ``Frames.rolling``. E
 and one array per input column, with NaN for a missing value, and returns one value per row.
 
 A window is put together from parts of 1, 2, 4, ... rows, so its cost grows with the logarithm of
-its length. A result depends on the window's values alone, not on where a chunk or a batch began.
+its length. A result depends on the window's values alone, not on where a piece or a batch began.
 
 This module depends on NumPy only and travels with the tasks that use it.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oxywarn.config import ALL_FEATURES, DEFAULT_TASK, TARGET_RECALL, Task
-from oxywarn.operators.cleaning import timed
+from oxywarn.operators.cleaning import clock
 from oxywarn.operators.curves import pr_curve
 from oxywarn.operators.ordered import per_case
 from oxywarn.operators.series import with_steps
@@ -22,7 +22,7 @@ def approximate_cadences(
     samples: DataFrame, rank_error: float = 0.01, task: Task = DEFAULT_TASK
 ) -> DataFrame:
     """Each case's median positive step to within ``rank_error``, and whether that is dense."""
-    steps = per_case(timed(samples), with_steps).where(F.col("step_ms") > 0)
+    steps = per_case(clock(samples), with_steps).where(F.col("step_ms") > 0)
     median = F.percentile_approx("step_ms", 0.5, _accuracy(rank_error))
     cases = steps.groupBy("case_id").agg(F.count("*").alias("n_steps"), median.alias("dt_ms"))
     return cases.withColumn("dense", F.col("dt_ms") < task.dense_below_ms)

@@ -36,6 +36,11 @@ def timed(samples: DataFrame) -> DataFrame:
     return normalized(samples).where(F.col("t_ms").isNotNull())
 
 
+def clock(samples: DataFrame) -> DataFrame:
+    """The ``timed`` samples without their signals, for calculations on time alone."""
+    return timed(samples).drop(*SIGNALS)
+
+
 def implausible(signal: str) -> Column:
     """Whether the signal holds a physically impossible value; a missing one is not."""
     return F.coalesce(~F.col(signal).between(*PLAUSIBLE_RANGE[signal]), F.lit(False))

@@ -19,7 +19,8 @@ from oxywarn.operators.series import per_series
 
 def model_row_counts(samples: DataFrame, task: Task = DEFAULT_TASK) -> DataFrame:
     """The ``label_counts`` of every case that has a cadence, with all features required."""
-    return label_counts(feature_table(samples, ["y", *witnesses(ALL_FEATURES)], task), ALL_FEATURES)
+    features = witnesses(ALL_FEATURES)
+    return label_counts(feature_table(samples, ["y", *features], task), features)
 
 
 def case_yield(samples: DataFrame, task: Task = DEFAULT_TASK) -> DataFrame:
@@ -57,14 +58,15 @@ def stage_counts(samples: DataFrame, task: Task = DEFAULT_TASK) -> DataFrame:
 
 def feature_set_coverage(samples: DataFrame, task: Task = DEFAULT_TASK) -> DataFrame:
     """Per case and feature set, the samples that have all its features, and their positives."""
+    complete_in = {name: is_complete(witnesses(names)) for name, names in FEATURE_SETS.items()}
     coverage = [
         F.struct(
             F.lit(name).alias("feature_set"),
             F.count("*").alias("n_series"),
-            F.count_if(is_complete(features)).alias("n_complete"),
-            F.count_if(is_complete(features) & (F.col("y") == 1)).alias("n_pos"),
+            F.count_if(complete).alias("n_complete"),
+            F.count_if(complete & (F.col("y") == 1)).alias("n_pos"),
         )
-        for name, features in FEATURE_SETS.items()
+        for name, complete in complete_in.items()
     ]
     table = feature_table(samples, ["y", *witnesses(ALL_FEATURES)], task)
     cases = table.groupBy("case_id").agg(F.array(*coverage).alias("coverage"))
@@ -89,7 +91,7 @@ def label_grid(
         return frames.rolling(rows, minima, **lengths)
 
     def look_ahead(series: DataFrame, windows: Windows) -> DataFrame:
-        oxygen = series.select("case_id", "t_ms", "seq", "spo2", "dt_ms")
+        oxygen = series.drop("hr", "resampled")
         return windows.sliding(oxygen, add_minima, after=lengths[f"rows_{max(horizons_sec)}"])
 
     positives = [

@@ -21,6 +21,8 @@ def pr_curve(
     """
 
     def accumulate(tallies: DataFrame, windows: Windows) -> DataFrame:
+        # Tied scores can shrink a heavy group so far that it need not be cut up after all.
+        tallies, windows = windows.reordered(tallies, "threshold")
         alerts = windows.running(
             tallies,
             reverse=True,

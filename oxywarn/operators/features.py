@@ -15,7 +15,6 @@ from oxywarn.config import ALL_FEATURES, DEFAULT_TASK, SIGNALS, Task
 from oxywarn.functions import rolling
 from oxywarn.functions.numbers import flag
 from oxywarn.functions.time import horizon_rows, short_window_rows, window_rows
-from oxywarn.operators.cleaning import SAMPLE_COLUMNS
 from oxywarn.operators.frames import Frames, Statistic
 from oxywarn.operators.ordered import Windows
 from oxywarn.operators.series import per_series
@@ -74,7 +73,7 @@ def feature_table(samples: DataFrame, names: Sequence[str], task: Task = DEFAULT
     """Every prepared sample with the columns ``names`` of ``with_features``, complete or not."""
 
     def calculate(series: DataFrame, windows: Windows) -> DataFrame:
-        return with_features(series.select(*SAMPLE_COLUMNS, "dt_ms"), windows, task, names)
+        return with_features(series.drop("resampled"), windows, task, names)
 
     return per_series(samples, task, calculate).drop("dt_ms")
 
@@ -93,7 +92,7 @@ def witnesses(features: Sequence[str]) -> list[str]:
 
 def is_complete(features: Sequence[str]) -> Column:
     """Whether a sample has all of ``features``."""
-    return reduce(and_, [F.col(name).isNotNull() for name in witnesses(features)])
+    return reduce(and_, [F.col(name).isNotNull() for name in features])
 
 
 def model_rows(

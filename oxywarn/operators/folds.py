@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from oxywarn.config import ALL_FEATURES, DEFAULT_TASK, TRAIN_SHARE, Task
 from oxywarn.functions.numbers import flag
 from oxywarn.functions.reshape import stacked
-from oxywarn.operators.cleaning import SAMPLE_COLUMNS
 from oxywarn.operators.features import is_complete, with_features
 from oxywarn.operators.ordered import Windows, per_group
 from oxywarn.operators.series import per_series
@@ -52,8 +51,7 @@ def chronological_split(
     """Model rows with their position ``idx`` and a ``split``: the earliest ``share`` trains."""
 
     def split(series: DataFrame, windows: Windows) -> DataFrame:
-        readings = series.select(*SAMPLE_COLUMNS, "dt_ms")
-        table = with_features(readings, windows, task, ["y", *features])
+        table = with_features(series.drop("resampled"), windows, task, ["y", *features])
         complete = table.where(is_complete(features)).drop("dt_ms")
         numbered = windows.totals(windows.numbered(windows.settled(complete)), n=F.count("*"))
         early = F.col("idx") < n_training_rows(F.col("n"), share)

@@ -33,7 +33,7 @@ class Frames:
 
     Attributes:
         partition: The columns that separate one stretch from another. A stretch is a whole light
-            group or a chunk of a heavy one.
+            group or a piece of a heavy one.
         order: The columns that order the rows of a stretch.
     """
 

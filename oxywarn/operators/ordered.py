@@ -5,20 +5,20 @@ a whole chain of windows share one shuffle, but not the patient who holds a thir
 ``per_group`` therefore runs a calculation in two ways and unions the results:
 
 * light groups get a ``Windows``, whose methods are plain window functions;
-* heavy groups get a ``PiecewiseWindows``, which cuts each group into consecutive pieces, runs the
-  same windows per piece, and corrects them with a small table of what earlier pieces held.
+* heavy groups get a ``PiecewiseWindows``, which numbers their rows in one distributed sort and runs
+  the same windows on consecutive pieces. A piece either borrows the nearest rows of its neighbours
+  or is corrected by the totals of the pieces before it.
 
 Operators are written once against the methods of ``Windows`` and give the same result either way.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from oxywarn.config import SEED
 from oxywarn.functions.numbers import flag, quotient
 from oxywarn.functions.reshape import aliased
 from oxywarn.operators.frames import Frames
@@ -27,9 +27,14 @@ from oxywarn.runtime import materialize, setting
 
 TIME_ORDER = ("t_ms", "seq")
 
-# Pieces grow rather than exceed this number, which bounds the cut points and the carry tables.
+# Pieces grow rather than exceed this number, which bounds everything that is kept per piece.
 MAX_PIECES = 20_000
-_PROBES_PER_PIECE = 32
+
+# The column in which a row of a heavy group carries its number from one calculation to the next.
+_POSITION = "_position"
+
+# ``monotonically_increasing_id`` counts the rows of partition N from N times this.
+_IDS_PER_PARTITION = 2**33
 
 # How the running value of earlier pieces combines with that of the current one.
 _COMBINE = {
@@ -39,35 +44,54 @@ _COMBINE = {
 }
 
 Accumulation = tuple[Callable[[Column], Column], Column]
+Calculation = Callable[[DataFrame, "Windows"], DataFrame]
 FrameCalculation = Callable[[DataFrame, Frames], DataFrame]
 
 
 class Windows:
     """Ordered calculations within groups that each fit one task.
 
-    Every method returns its input with more columns. ``order`` must not have ties within a group.
+    Each calculation returns its input with more columns. ``order`` must not have ties within a
+    group. Rows that a filter has thinned must be ``settled`` before their neighbours matter again,
+    that is, before ``previous``, ``numbered`` or ``sliding``.
     """
 
     def __init__(self, keys: Sequence[str], order: Sequence[str]) -> None:
         self.keys = list(keys)
         self.order = list(order)
 
-    def reordered(self, rows: DataFrame, *order: str) -> "Windows":
-        """The same groups, ordered by other columns of ``rows``."""
-        return Windows(self.keys, order)
-
     def settled(self, rows: DataFrame) -> DataFrame:
-        """Mark a costly intermediate result that further ordered calculations will build on."""
+        """Make an intermediate result the starting point of further calculations."""
         return rows
 
+    def reordered(self, rows: DataFrame, *order: str) -> tuple[DataFrame, "Windows"]:
+        """Start anew on a table derived from the groups, which has another order or fewer rows."""
+        return rows, Windows(self.keys, order)
+
     def may_hold(self, rows: DataFrame, condition: Column) -> bool:
         """False only if no row meets ``condition``; looked up where that can save shuffles."""
         return True
 
+    def sliding(
+        self,
+        rows: DataFrame,
+        calculate: FrameCalculation,
+        before: Column | int = 0,
+        after: Column | int = 0,
+    ) -> DataFrame:
+        """Apply ``calculate(rows, frames)``, which adds columns computed from nearby rows.
+
+        It may look at most ``before`` rows back and ``after`` rows ahead.
+        """
+        return calculate(rows, Frames(self.keys, self.order))
+
     def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add each value as it was one row earlier, null on a group's first row."""
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        return rows.withColumns({name: F.lag(value).over(window) for name, value in values.items()})
+
+        def shift(rows: DataFrame, frames: Frames) -> DataFrame:
+            return rows.withColumns({name: frames.lag(value, 1) for name, value in values.items()})
+
+        return self.sliding(rows, shift, before=1)
 
     def running(
         self, rows: DataFrame, *, reverse: bool = False, strict: bool = False, **specs: Accumulation
@@ -79,94 +103,107 @@ class Windows:
         frame = _so_far(self.keys, self.order, reverse, strict)
         return rows.withColumns({name: agg(x).over(frame) for name, (agg, x) in specs.items()})
 
-    def numbered(self, rows: DataFrame, name: str = "idx") -> DataFrame:
-        """Add each row's position in its group, from 0."""
-        counted = self.running(rows, **{name: (F.sum, F.lit(1))})
-        return counted.withColumn(name, F.col(name) - 1)
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add ``idx``, each row's position in its group, from 0."""
+        return self.running(rows, idx=(F.sum, F.lit(1))).withColumn("idx", F.col("idx") - 1)
 
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of the whole group to each of its rows."""
         group = Window.partitionBy(*self.keys)
         return rows.withColumns({name: total.over(group) for name, total in aggregates.items()})
 
-    def median(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the group's exact median of the non-null ``value``."""
-        return self.totals(rows, **{name: F.median(value)})
-
-    def sliding(
-        self,
-        rows: DataFrame,
-        calculate: FrameCalculation,
-        before: Column | int = 0,
-        after: Column | int = 0,
-    ) -> DataFrame:
-        """Apply ``calculate(rows, frames)``, which adds columns computed from nearby rows.
+    def median(self, rows: DataFrame, name: str, value: Column, derive: Calculation) -> DataFrame:
+        """Add the group's exact median of the non-null ``value``.
 
-        It may look at most ``before`` rows back and ``after`` rows ahead.
+        ``derive`` adds the columns that ``value`` needs. They are not kept.
         """
-        return calculate(rows, Frames(self.keys, self.order))
+        measured = self.totals(derive(rows, self), **{name: F.median(value)})
+        return measured.select(*rows.columns, name)
 
 
 class PiecewiseWindows(Windows):
     """The calculations of ``Windows`` for a bounded number of groups of unbounded size.
 
-    The cut points come from a random probe of ``rows``. They only balance the work: any cut points
-    give the same result, so they also serve tables derived from ``rows``.
+    Args:
+        n_rows: About how many rows the groups hold together; it only sizes the pieces.
     """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str], rows: DataFrame, n_rows: int):
+    def __init__(self, keys: Sequence[str], order: Sequence[str], n_rows: int) -> None:
         super().__init__(keys, order)
-        self._rows = rows
-        smallest = setting(rows.sparkSession, "pieceRows")
-        self._piece_rows = max(smallest, math.ceil(n_rows / MAX_PIECES))
-        self._n_pieces = math.ceil(n_rows / self._piece_rows)
-
-    def reordered(self, rows: DataFrame, *order: str) -> Windows:
-        return _windows_for(rows, self.keys, order)
+        self._n_rows = n_rows
 
     def settled(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows, "heavy-groups")
+        """Store the rows sorted across many tasks, and number them without gaps."""
+        spark, location = rows.sparkSession, [*self.keys, *self.order]
+        enough = math.ceil(self._n_rows / setting(spark, "heavyGroupRows"))
+        n_ranges = min(max(enough, spark.sparkContext.defaultParallelism), MAX_PIECES)
+        ranges = rows.repartitionByRange(n_ranges, *location).sortWithinPartitions(*location)
+        stored = materialize(ranges.withColumn(_POSITION, F.monotonically_increasing_id()), "heavy")
+
+        own_range = quotient(F.col(_POSITION), _IDS_PER_PARTITION).cast("int")
+        sizes = dict(stored.groupBy(own_range).count().collect())
+        starts = F.lit(np.cumsum([0, *(sizes.get(number, 0) for number in range(n_ranges))]))
+        position = F.get(starts, own_range) + F.col(_POSITION) % _IDS_PER_PARTITION
+        return stored.withColumn(_POSITION, position)
+
+    def reordered(self, rows: DataFrame, *order: str) -> tuple[DataFrame, Windows]:
+        stored = materialize(rows.drop(_POSITION), "derived")
+        heavy = find_heavy_groups(stored, self.keys)
+        if heavy is None:
+            return stored, Windows(self.keys, order)
+        return stored, PiecewiseWindows(self.keys, order, stored.count())
 
     def may_hold(self, rows: DataFrame, condition: Column) -> bool:
         return not rows.where(condition).isEmpty()
 
-    def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
-        pieces = self._with_piece(rows)
-        last = F.max_by(F.struct(*aliased(values)), F.struct(*self.order))
-        handed_over = F.lag("_last").over(Window.partitionBy(*self.keys).orderBy("_piece"))
-        carried = self._carry(pieces, {"_last": last}, handed_over)
-        window = Window.partitionBy(*self.keys, "_piece").orderBy(*self.order)
-        inside = F.row_number().over(window) > 1
-        earlier = {
-            name: F.when(inside, F.lag(value).over(window)).otherwise(F.col("_carry")[name])
-            for name, value in values.items()
-        }
-        return carried.withColumns(earlier).drop("_piece", "_carry")
+    def sliding(
+        self,
+        rows: DataFrame,
+        calculate: FrameCalculation,
+        before: Column | int = 0,
+        after: Column | int = 0,
+    ) -> DataFrame:
+        """A row is also copied into the neighbouring pieces whose frames reach it."""
+        size = F.greatest(*map(F.lit, (setting(rows.sparkSession, "pieceRows"), before, after)))
+        home, offset = quotient(F.col(_POSITION), size), F.col(_POSITION) % size
+        reached = F.sequence(home - flag(offset < after), home + flag(size - offset <= before))
+        copies = self._positioned(rows).withColumn("_piece", F.explode(reached))
+        computed = calculate(copies, Frames([*self.keys, "_piece"], [_POSITION]))
+        return computed.where(F.col("_piece") == home).drop("_piece")
 
     def running(
         self, rows: DataFrame, *, reverse: bool = False, strict: bool = False, **specs: Accumulation
     ) -> DataFrame:
-        pieces = self._with_piece(rows)
+        size = max(setting(rows.sparkSession, "pieceRows"), math.ceil(self._n_rows / MAX_PIECES))
+        pieces = self._positioned(rows).withColumn("_piece", quotient(F.col(_POSITION), size))
+        piece_keys = [*self.keys, "_piece"]
+        aggregates = {name: agg(x) for name, (agg, x) in specs.items()}
+
         passed = _so_far(self.keys, ["_piece"], reverse, strict=True)
-        carried = self._carry(
-            pieces,
-            {name: agg(x) for name, (agg, x) in specs.items()},
-            F.struct(*[agg(name).over(passed).alias(name) for name, (agg, _) in specs.items()]),
-        )
-        frame = _so_far([*self.keys, "_piece"], self.order, reverse, strict)
+        carry = F.struct(*[agg(name).over(passed).alias(name) for name, (agg, _) in specs.items()])
+        summaries = pieces.groupBy(*piece_keys).agg(*aliased(aggregates))
+        carries = summaries.select(*piece_keys, carry.alias("_carry"))
+
+        frame = _so_far(piece_keys, [_POSITION], reverse, strict)
         combined = {
-            name: _COMBINE[agg](F.col("_carry")[name], agg(x).over(frame))
-            for name, (agg, x) in specs.items()
+            name: _COMBINE[agg](F.col("_carry")[name], aggregates[name].over(frame))
+            for name, (agg, _) in specs.items()
         }
+        carried = _join_bounded(pieces, carries, piece_keys)
         return carried.withColumns(combined).drop("_piece", "_carry")
 
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        from_first = self.totals(rows, idx=F.min(_POSITION))
+        return from_first.withColumn("idx", F.col(_POSITION) - F.col("idx"))
+
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        rows = self._positioned(rows)
         return _join_bounded(rows, rows.groupBy(*self.keys).agg(*aliased(aggregates)), self.keys)
 
-    def median(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        present = rows.select(*self.keys, value.alias("value")).dropna(subset="value")
-        tallies = self.settled(present.groupBy(*self.keys, "value").count())
-        by_value = self.reordered(tallies, "value")
+    def median(self, rows: DataFrame, name: str, value: Column, derive: Calculation) -> DataFrame:
+        rows = self._positioned(rows)
+        present = derive(rows, self).select(*self.keys, value.alias("value")).dropna(subset="value")
+        tallies, by_value = self.reordered(present.groupBy(*self.keys, "value").count(), "value")
         sized = by_value.totals(tallies, n=F.sum("count"))
         ranked = by_value.running(sized, rank=(F.sum, F.col("count")))
         lower = F.min(F.when(2 * F.col("rank") >= F.col("n"), F.col("value")))
@@ -174,62 +211,8 @@ class PiecewiseWindows(Windows):
         medians = ranked.groupBy(*self.keys).agg(((lower + upper) / 2).alias(name))
         return _join_bounded(rows, medians, self.keys)
 
-    def sliding(
-        self,
-        rows: DataFrame,
-        calculate: FrameCalculation,
-        before: Column | int = 0,
-        after: Column | int = 0,
-    ) -> DataFrame:
-        """Rows are dealt into equal chunks, and copied into the chunks whose frames reach them."""
-        row = F.col("_row")
-        size = F.greatest(*map(F.lit, (setting(rows.sparkSession, "pieceRows"), before, after)))
-        home, offset = quotient(row, size), F.pmod(row, size)
-        first = home - flag((home > 0) & (offset < after))
-        last = home + flag(size - offset <= before)
-        numbered = self.numbered(rows, "_row")
-        copies = numbered.withColumn("_chunk", F.explode(F.sequence(first, last)))
-        computed = calculate(copies, Frames([*self.keys, "_chunk"], ["_row"]))
-        return computed.where(F.col("_chunk") == home).drop("_row", "_chunk")
-
-    @cached_property
-    def _cuts(self) -> DataFrame:
-        """One row per group with ``_cuts``, the sorted points at which its pieces start."""
-        located = self._rows.select(*self.keys, F.struct(*self.order).alias("location"))
-        probes = located.sample(min(1.0, _PROBES_PER_PIECE / self._piece_rows), SEED)
-        rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("location"))
-        cuts = (
-            probes.withColumn("_piece", quotient(rank, min(_PROBES_PER_PIECE, self._piece_rows)))
-            .where(F.col("_piece") > 0)
-            .groupBy(*self.keys, "_piece")
-            .agg(F.min("location").alias("start"))
-            .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_list("start")).alias("_cuts"))
-        )
-        return materialize(cuts, "cuts")
-
-    def _with_piece(self, rows: DataFrame) -> DataFrame:
-        """Add ``_piece``, the number of cut points at or before a row, found by binary search.
-
-        The search is unrolled because Spark compiles plain expressions but interprets lambdas.
-        """
-        piece, location = F.col("_piece"), F.col("_location")
-        start = {"_piece": F.lit(0), "_location": F.struct(*self.order)}
-        found = rows.join(F.broadcast(self._cuts), self.keys, "left").withColumns(start)
-        for power in range(self._n_pieces.bit_length(), -1, -1):
-            passed = F.get("_cuts", piece.bitwiseOR(2**power - 1)) <= location
-            further = F.when(passed, piece.bitwiseOR(2**power)).otherwise(piece)
-            found = found.withColumn("_piece", further)
-        return found.drop("_cuts", "_location")
-
-    def _carry(self, pieces: DataFrame, summary: Mapping[str, Column], carry: Column) -> DataFrame:
-        """Add ``_carry``, a window over one ``summary`` row per piece, to the piece's rows."""
-        keys = [*self.keys, "_piece"]
-        summaries = pieces.groupBy(*keys).agg(*aliased(summary))
-        return _join_bounded(pieces, summaries.select(*keys, carry.alias("_carry")), keys)
-
-
-Calculation = Callable[[DataFrame, Windows], DataFrame]
+    def _positioned(self, rows: DataFrame) -> DataFrame:
+        return rows if _POSITION in rows.columns else self.settled(rows)
 
 
 def per_group(
@@ -247,9 +230,9 @@ def per_group(
     heavy = find_heavy_groups(rows if census is None else census, keys)
     if heavy is None:
         return calculate(rows, Windows(keys, order))
-    heavy_rows = materialize(heavy.select(rows), "heavy-groups")
-    piecewise = calculate(heavy_rows, _windows_for(heavy_rows, keys, order))
-    return calculate(heavy.exclude(rows), Windows(keys, order)).unionByName(piecewise)
+    light = calculate(heavy.exclude(rows), Windows(keys, order))
+    piecewise = calculate(heavy.select(rows), PiecewiseWindows(keys, order, heavy.n_rows))
+    return light.unionByName(piecewise.drop(_POSITION))
 
 
 def per_case(samples: DataFrame, calculate: Calculation) -> DataFrame:
@@ -257,14 +240,6 @@ def per_case(samples: DataFrame, calculate: Calculation) -> DataFrame:
     return per_group(samples, ["case_id"], TIME_ORDER, calculate)
 
 
-def _windows_for(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Windows:
-    """The windows that suit a stored table of heavy groups, which aggregation may have shrunk."""
-    n_rows, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    if not n_rows or largest <= setting(rows.sparkSession, "heavyGroupRows"):
-        return Windows(keys, order)
-    return PiecewiseWindows(keys, order, rows, n_rows)
-
-
 def _so_far(keys: Sequence[str], order: Sequence[str], reverse: bool, strict: bool) -> WindowSpec:
     direction = F.desc if reverse else F.asc
     window = Window.partitionBy(*keys).orderBy(*map(direction, order))

@@ -10,6 +10,7 @@ from oxywarn.functions.time import horizon_rows, minutes, short_window_rows, win
 from oxywarn.operators.cleaning import (
     MEASURES,
     SAMPLE_COLUMNS,
+    clock,
     implausible,
     mask_implausible,
     normalized,
@@ -18,7 +19,7 @@ from oxywarn.operators.cleaning import (
 )
 from oxywarn.operators.frames import Frames, Statistic
 from oxywarn.operators.ordered import TIME_ORDER, Windows, per_case
-from oxywarn.operators.series import positive_step, thin_dense_cases, with_steps
+from oxywarn.operators.series import thin_dense_cases, with_cadence, with_steps
 from oxywarn.operators.skew import attach
 from oxywarn.runtime import materialize
 
@@ -87,12 +88,12 @@ def cadences(samples: DataFrame, task: Task = DEFAULT_TASK) -> DataFrame:
     """
 
     def measure(rows: DataFrame, windows: Windows) -> DataFrame:
-        steps = windows.median(with_steps(rows, windows), "dt_ms", positive_step())
-        steps = windows.median(steps, "dt_all_ms", F.col("step_ms"))
-        return steps.groupBy("case_id").agg(*_constants("dt_ms", "dt_all_ms"))
+        rows = with_cadence(rows, windows, "dt_ms")
+        rows = with_cadence(rows, windows, "dt_all_ms", count_zero_steps=True)
+        return rows.groupBy("case_id").agg(*_constants("dt_ms", "dt_all_ms"))
 
     window = window_rows(F.col("dt_ms"), task.window_sec)
-    cases = row_counts(samples).join(per_case(timed(samples), measure), "case_id", "left")
+    cases = row_counts(samples).join(per_case(clock(samples), measure), "case_id", "left")
     return cases.select(
         "case_id",
         "n_timed",
@@ -127,8 +128,9 @@ def step_profile(samples: DataFrame) -> DataFrame:
     def profile(rows: DataFrame, windows: Windows) -> DataFrame:
         step = F.col("step_ms")
         gap = F.when(step > GAP_PERIODS * F.col("dt_ms"), step)
-        steps = windows.median(with_steps(rows, windows), "dt_ms", positive_step())
-        as_logged = windows.reordered(rows, "seq").running(steps, newest_ms=(F.max, F.col("t_ms")))
+        steps = with_steps(with_cadence(rows, windows, "dt_ms"), windows)
+        steps, by_seq = windows.reordered(steps, "seq")
+        as_logged = by_seq.running(steps, newest_ms=(F.max, F.col("t_ms")))
         return as_logged.groupBy("case_id").agg(
             F.count(step).alias("n_steps"),
             F.count_if(step == 0).alias("n_zero"),
@@ -139,7 +141,7 @@ def step_profile(samples: DataFrame) -> DataFrame:
             F.count_if(F.col("t_ms") < F.col("newest_ms")).alias("n_late"),
         )
 
-    return per_case(timed(samples), profile)
+    return per_case(clock(samples), profile)
 
 
 def histograms(samples: DataFrame, bins: int = 30) -> DataFrame:

@@ -3,6 +3,8 @@
 Windows count rows, so each recording needs a *cadence*: the median step between its times.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +20,17 @@ def with_steps(rows: DataFrame, windows: Windows) -> DataFrame:
     return shifted.withColumn("step_ms", F.col("t_ms") - F.col("previous_ms")).drop("previous_ms")
 
 
-def positive_step() -> Column:
-    """``step_ms`` where time advanced, so that repeated readings cannot change a cadence."""
-    return F.when(F.col("step_ms") > 0, F.col("step_ms"))
-
+def with_cadence(
+    rows: DataFrame, windows: Windows, name: str, count_zero_steps: bool = False
+) -> DataFrame:
+    """Add the case's cadence under ``name``; null where the case has no step.
 
-def with_cadence(rows: DataFrame, windows: Windows, name: str, task: Task) -> DataFrame:
-    """Add the case's cadence under ``name``; null where the case has no step."""
-    step = F.col("step_ms") if task.count_zero_steps else positive_step()
-    return windows.median(with_steps(rows, windows), name, step).drop("step_ms")
+    Steps of zero are normally left out, so that repeated readings cannot change a cadence.
+    """
+    step = F.col("step_ms")
+    if not count_zero_steps:
+        step = F.when(step > 0, step)
+    return windows.median(rows, name, step, derive=with_steps)
 
 
 def bin_summary() -> list[Column]:
@@ -49,13 +53,14 @@ def resample(samples: DataFrame, bin_ms: int = DEFAULT_TASK.bin_ms) -> DataFrame
 def thin_dense_cases(rows: DataFrame, windows: Windows, task: Task) -> DataFrame:
     """Average the dense cases into bins, leave the others as they are, and measure both.
 
-    Every sample gets the number of readings it stands for (``n_rows``), its case's cadence before
-    (``dt_raw_ms``) and after (``dt_ms``), either of which may be null, and ``resampled``.
+    Every sample gets its case's cadence before (``dt_raw_ms``) and after (``dt_ms``), either of
+    which may be null, and whether the case was ``resampled``.
     """
     dense = F.coalesce(F.col("dt_raw_ms") < task.dense_below_ms, F.lit(False))
-    measured = with_cadence(rows, windows, "dt_raw_ms", task).withColumn("resampled", dense)
+    measure = partial(with_cadence, windows=windows, count_zero_steps=task.count_zero_steps)
+    measured = measure(rows, name="dt_raw_ms").withColumn("resampled", dense)
     if not task.dense_below_ms or not windows.may_hold(measured, F.col("resampled")):
-        return measured.withColumns({"n_rows": F.lit(1), "dt_ms": F.col("dt_raw_ms")})
+        return measured.withColumn("dt_ms", F.col("dt_raw_ms"))
 
     # A sample of a sparse case is a bin of its own, so all cases share one pass and one shuffle.
     facts = ["dt_raw_ms", "resampled"]
@@ -64,22 +69,22 @@ def thin_dense_cases(rows: DataFrame, windows: Windows, task: Task) -> DataFrame
     merged = measured.groupBy("case_id", *facts, t_bin, alone).agg(*bin_summary())
     if task.mean_bin_time:
         merged = merged.withColumn("t_ms", F.col("t_mean_ms"))
-    merged = windows.settled(merged.select(*SAMPLE_COLUMNS, "n_rows", *facts))
-    return with_cadence(merged, windows, "dt_ms", task)
+    return measure(merged.select(*SAMPLE_COLUMNS, *facts), name="dt_ms")
 
 
 def per_series(samples: DataFrame, task: Task, calculate: Calculation) -> DataFrame:
     """Run ``calculate(series, windows)`` on the recordings as ``task`` prepares them.
 
-    ``series`` is the output of ``thin_dense_cases`` for the cases that are long enough and have a
-    cadence. Preparation and calculation share a single shuffle for all but the heavy cases.
+    ``series`` holds the samples, ``dt_ms`` and ``resampled`` of the cases that are long enough and
+    have a cadence. Preparation and calculation share one shuffle for all but the heavy cases.
     """
 
     def prepare_and_calculate(rows: DataFrame, windows: Windows) -> DataFrame:
         if task.min_rows:
             counted = windows.totals(rows, n_timed=F.count("*"))
             rows = counted.where(F.col("n_timed") >= task.min_rows).drop("n_timed")
-        return calculate(thin_dense_cases(rows, windows, task).where(F.col("dt_ms") > 0), windows)
+        series = thin_dense_cases(rows, windows, task).where(F.col("dt_ms") > 0)
+        return calculate(series.drop("dt_raw_ms"), windows)
 
     readings = timed(samples)
     if task.mask_implausible:

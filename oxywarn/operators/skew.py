@@ -15,9 +15,10 @@ MAX_HEAVY_GROUPS = 10_000
 
 @dataclass(frozen=True)
 class HeavyGroups:
-    """The keys of a table's largest groups, at most ``MAX_HEAVY_GROUPS`` of them."""
+    """The keys of a table's largest groups, at most ``MAX_HEAVY_GROUPS``, and their total size."""
 
     members: DataFrame
+    n_rows: int
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to a heavy group."""
@@ -40,10 +41,12 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | Non
         .where(F.col("count") > setting(spark, "heavyGroupRows"))
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HEAVY_GROUPS)
-        .select(*keys)
         .toArrow()
     )
-    return HeavyGroups(spark.createDataFrame(largest)) if largest.num_rows else None
+    if largest.num_rows == 0:
+        return None
+    members = spark.createDataFrame(largest.select(list(keys)))
+    return HeavyGroups(members, sum(largest["count"].to_pylist()))
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -12,7 +12,7 @@ A key's current rows are those of the latest change that covers it. There is one
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from oxywarn.operators.skew import attach
@@ -75,8 +75,8 @@ class KeyedTable:
         if scope is None and len(versions) == 1:
             return self._scan(versions).drop("version")
         current = materialize(self.index(scope).drop("n_rows"), "index")
-        holding = [row.version for row in current.select("version").distinct().collect()]
-        rows = self._scan(holding or versions[-1:]).where(self._key_range(current))
+        holding, spans = current.agg(F.collect_set("version"), _spans(self.keys)).first()
+        rows = self._scan(holding or versions[-1:]).where(_within(spans))
         wanted = attach(rows, current, [*self.keys, "version"], "left_semi")
         return wanted.select(rows.drop("version").columns)
 
@@ -86,7 +86,8 @@ class KeyedTable:
         since_full_index = versions[-(versions[-1] % FULL_INDEX_EVERY) - 1 :]
         entries = self.spark.read.parquet(*[self._at("index", str(n)) for n in since_full_index])
         if scope is not None:
-            entries = entries.where(self._key_range(scope)).join(scope, scope.columns, "left_semi")
+            (spans,) = scope.agg(_spans(scope.columns)).first()
+            entries = entries.where(_within(spans)).join(scope, scope.columns, "left_semi")
         latest = entries if len(since_full_index) == 1 else self._latest(entries)
         return latest.where(F.col("n_rows") > 0)
 
@@ -139,14 +140,18 @@ class KeyedTable:
         folders = [self._at("rows", f"version={version}") for version in versions]
         return self.spark.read.option("basePath", self._at("rows")).parquet(*folders)
 
-    def _key_range(self, groups: DataFrame) -> Column:
-        """A filter on the span of keys in ``groups``, with which Parquet skips row groups."""
-        keys = [key for key in self.keys if key in groups.columns]
-        spans = groups.agg(*[F.array(F.min(key), F.max(key)) for key in keys]).first()
-        inside = F.lit(True)
-        for key, (least, greatest) in zip(keys, spans):
-            inside &= F.col(key).between(F.lit(least), F.lit(greatest))
-        return inside
-
     def _at(self, *names: str) -> str:
         return filesystem.join(self.path, *names)
+
+
+def _spans(keys: Sequence[str]) -> Column:
+    """An aggregate of the least and the greatest value of each key."""
+    return F.struct(*[F.array(F.min(key), F.max(key)).alias(key) for key in keys])
+
+
+def _within(spans: Row) -> Column:
+    """A filter on such spans, with which Parquet skips row groups."""
+    inside = F.lit(True)
+    for key, (least, greatest) in spans.asDict().items():
+        inside &= F.col(key).between(F.lit(least), F.lit(greatest))
+    return inside
