@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from oxywarn.config import ALL_FEATURES, DEFAULT_TASK, TARGET_RECALL, Task
 from oxywarn.functions.numbers import flag
-from oxywarn.models.learners import Boosted, Learner, TrainingSet, with_score
+from oxywarn.models.learners import Boosted, Learner, with_score
+from oxywarn.models.training_set import TrainingSet
 from oxywarn.operators.features import model_rows
 from oxywarn.operators.folds import has_both_labels, label_counts
 from oxywarn.operators.metrics import reaches

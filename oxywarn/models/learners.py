@@ -5,7 +5,6 @@ import random
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -15,69 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oxywarn.config import SEED
-from oxywarn.functions.numbers import stable_sum
 from oxywarn.functions.reshape import union_all
-from oxywarn.operators.cleaning import SAMPLE_KEY
+from oxywarn.models.training_set import TrainingSet, arranged, few_tasks, many_tasks
 from oxywarn.runtime import checkpoint_folder, materialize, run_concurrently
 
-# A fit passes over its rows hundreds of times, so its tasks should be neither tiny nor huge.
-_MIN_PARTITION_ROWS = 100_000
-_MAX_PARTITION_ROWS = 1_000_000
-
-# Trees choose their splits among a few values per feature, which are placed from about this many
-# rows. Every row then takes part in the fit.
-_SPLIT_PROBE_ROWS = 20_000
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Model rows to learn from, with their counts."""
-
-    rows: DataFrame
-    features: Sequence[str]
-    n_rows: int
-    n_pos: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str]) -> "TrainingSet":
-        n_rows, n_pos = rows.agg(F.count("*"), F.count_if(F.col("y") == 1)).first()
-        return cls(rows, features, n_rows, n_pos)
-
-    @property
-    def has_both_labels(self) -> bool:
-        return 0 < self.n_pos < self.n_rows
-
-    @cached_property
-    def scaling(self) -> dict[str, tuple[float, float]]:
-        """Each feature's mean and population deviation; a constant feature is only centred."""
-        moments = [
-            F.struct(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(1.0))
-            for x in self.features
-        ]
-        return dict(zip(self.features, map(tuple, self.arranged.agg(*moments).first())))
-
-    @cached_property
-    def arranged(self) -> DataFrame:
-        """The rows in a fixed order, with a ``weight`` that balances the labels."""
-        n_alike = F.when(F.col("y") == 1, self.n_pos).otherwise(self.n_rows - self.n_pos)
-        weight = (self.n_rows / 2 / n_alike).alias("weight")
-        return _arranged(self.rows, SAMPLE_KEY, self.n_rows).select(*self.features, "y", weight)
-
-    def bin_edges(self, n_bins: int) -> list[list[float]]:
-        """For each feature, the edges of at most ``n_bins`` bins of about equal frequency.
-
-        They are thinned from finer quantiles, so that one very common value cannot use them up.
-        """
-        levels = F.lit([step / (4 * n_bins) for step in range(1, 4 * n_bins)])
-        stride = math.ceil(self.n_rows / _SPLIT_PROBE_ROWS)
-        probe = self.rows.where(F.pmod(F.xxhash64(*SAMPLE_KEY), F.lit(stride)) == 0)
-        quantiles = [F.percentile(F.col(name).cast("float"), levels) for name in self.features]
-        edges = []
-        for values in probe.agg(*quantiles).first():
-            distinct = sorted(set(filter(math.isfinite, values))) or [0.0]
-            inner = {distinct[len(distinct) * step // n_bins] for step in range(1, n_bins)}
-            edges.append([-math.inf, *sorted(inner), math.inf])
-        return edges
+# Scores are averaged in whole multiples of one over this, so their order cannot change the mean.
+_SCORE_UNITS = 2**48
 
 
 class Learner(ABC):
@@ -89,9 +31,13 @@ class Learner(ABC):
         checkpoint_folder(training.rows.sparkSession)
         return self._fit(training)
 
-    def members(self, training: TrainingSet) -> Mapping["Learner", float]:
-        """Independent learners, each with the share that its score has in this learner's."""
-        return {self: 1.0}
+    def score(self, training: TrainingSet, rows: DataFrame) -> DataFrame:
+        """Fit on ``training``, and give ``rows`` a ``score`` for their features."""
+        return with_score(rows, self.fit(training)).drop(*training.features)
+
+    def members(self, training: TrainingSet) -> Mapping["Learner", int]:
+        """Independent learners, each with the weight that its score has in this learner's."""
+        return {self: 1}
 
     @abstractmethod
     def _fit(self, training: TrainingSet) -> PipelineModel: ...
@@ -132,7 +78,8 @@ class Boosted(Learner):
             seed=self.seed,
         )
         assembler = _assembler(bins)
-        trees = classifier.fit(assembler.transform(_arranged(cells, [*bins, "y"], cells.count())))
+        laid_out = arranged(cells, [*bins, "y"], many_tasks(cells, cells.count()))
+        trees = classifier.fit(assembler.transform(laid_out))
         return PipelineModel([rounding, binning, assembler, trees])
 
 
@@ -161,39 +108,70 @@ class Logistic(Learner):
             tol=self.tolerance,
         )
         stages = [_inputs(scaled), _assembler(_input_names(training.features)), classifier]
-        return Pipeline(stages=stages).fit(training.arranged)
+        n_tasks = many_tasks(training.rows, training.n_rows)
+        return Pipeline(stages=stages).fit(training.weighted(n_tasks))
 
 
 @dataclass(frozen=True)
 class Forest(Learner):
     """A class-balanced random forest that tries the square root of the features at each split.
 
-    Deep trees grow with their data. The forest is therefore fitted and applied as independent
-    groves of at most ``max_grove_leaves`` leaves, and the least leaf size rises above
-    ``min_leaf_rows`` once a tree could otherwise exceed ``max_tree_leaves``.
+    Deep trees grow with their data, so the forest is fitted and applied as independent *groves*.
+    Each grove of a small forest draws its bootstrap samples from all rows. A large training set is
+    dealt out among the groves instead (Chawla et al. 2004): every row still trains the forest, but
+    not every grove has to pass over every row.
+
+    Attributes:
+        min_part_rows: Rows are dealt only into parts of at least this size.
+        max_tree_leaves: Where a tree could exceed this, its leaves outgrow ``min_leaf_rows``.
+        max_grove_leaves: With ``max_grove_trees``, the most that one fit has to keep in memory.
+        part: For a grove, which of the ``n_parts`` parts of the rows it learns from.
     """
 
     n_trees: int = 300
     depth: int = 30
     min_leaf_rows: int = 2
     seed: int = SEED
+    min_part_rows: int = 100_000
     max_tree_leaves: int = 1_000_000
     max_grove_leaves: int = 4_000_000
     max_grove_trees: int = 40
-
-    def members(self, training: TrainingSet) -> Mapping[Learner, float]:
-        tree_leaves = math.ceil(training.n_rows / self._leaf_rows(training))
-        most = max(1, min(self.max_grove_trees, self.max_grove_leaves // tree_leaves))
-        n_groves = math.ceil(self.n_trees / most)
+    part: int = 0
+    n_parts: int = 1
+
+    def score(self, training: TrainingSet, rows: DataFrame) -> DataFrame:
+        # Every task loads its own copy of the trees.
+        return super().score(training, rows.coalesce(few_tasks(training.n_rows)))
+
+    def members(self, training: TrainingSet) -> Mapping[Learner, int]:
+        for n_groves in range(math.ceil(self.n_trees / self.max_grove_trees), self.n_trees + 1):
+            groves = self._groves(n_groves, training)
+            if groves[-1].most_leaves(training) <= self.max_grove_leaves:
+                break
+        return {grove: grove.n_trees for grove in groves}
+
+    def most_leaves(self, training: TrainingSet) -> float:
+        """How many leaves the trees can have together."""
+        return self.n_trees * training.n_rows / self.n_parts / self._leaf_rows(training)
+
+    def _groves(self, n_groves: int, training: TrainingSet) -> list["Forest"]:
+        """``n_groves`` groves that make up the forest, the largest last."""
+        n_parts = max(1, min(n_groves, training.n_rows // self.min_part_rows))
         seeds = random.Random(self.seed).sample(range(2**31), n_groves)
-        groves = [
-            replace(self, n_trees=(self.n_trees + number) // n_groves, seed=seed)
+        return [
+            replace(
+                self,
+                n_trees=(self.n_trees + number) // n_groves,
+                seed=seed,
+                part=number % n_parts,
+                n_parts=n_parts,
+            )
             for number, seed in enumerate(seeds)
         ]
-        return {grove: grove.n_trees / self.n_trees for grove in groves}
 
     def _leaf_rows(self, training: TrainingSet) -> int:
-        return max(self.min_leaf_rows, math.ceil(training.n_rows / self.max_tree_leaves))
+        part_rows = training.n_rows / self.n_parts
+        return max(self.min_leaf_rows, math.ceil(part_rows / self.max_tree_leaves))
 
     def _fit(self, training: TrainingSet) -> PipelineModel:
         classifier = RandomForestClassifier(
@@ -208,7 +186,9 @@ class Forest(Learner):
         )
         features = training.features
         stages = [_single_precision(features), _assembler(_input_names(features)), classifier]
-        return Pipeline(stages=stages).fit(training.arranged)
+        # Every task reports on every open node, and deep trees have many.
+        n_tasks = few_tasks(training.n_rows / self.n_parts)
+        return Pipeline(stages=stages).fit(training.weighted(n_tasks, self.part, self.n_parts))
 
 
 @dataclass(frozen=True)
@@ -233,17 +213,18 @@ def fit_and_score(learner: Learner, splits: Sequence[tuple[TrainingSet, DataFram
     model is released as soon as its scores are stored.
     """
 
-    def run(job: tuple[Learner, float, TrainingSet, DataFrame]) -> DataFrame:
-        member, share, training, rows = job
-        scored = with_score(rows, member.fit(training)).drop(*training.features)
-        return materialize(scored, "scores").withColumn("share", F.lit(share))
+    def run(job: tuple[Learner, int, TrainingSet, DataFrame]) -> DataFrame:
+        member, weight, training, rows = job
+        stored = materialize(member.score(training, rows), "scores")
+        return stored.withColumn("weight", F.lit(weight))
 
     jobs = [(*member, *split) for split in splits for member in learner.members(split[0]).items()]
     scores = union_all(run_concurrently(splits[0][1].sparkSession, run, jobs))
     if len(jobs) == len(splits):
-        return scores.drop("share")
-    mean = stable_sum(F.col("score") * F.col("share")) / stable_sum(F.col("share"))
-    return scores.groupBy(scores.drop("score", "share").columns).agg(mean.alias("score"))
+        return scores.drop("weight")
+    units = F.floor(F.col("score") * _SCORE_UNITS)
+    mean = F.sum(units * F.col("weight")) / F.sum("weight") / _SCORE_UNITS
+    return scores.groupBy(scores.drop("score", "weight").columns).agg(mean.alias("score"))
 
 
 def without_scores(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -251,19 +232,6 @@ def without_scores(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.drop(*features).withColumn("score", F.lit(None).cast("double")).where(F.lit(False))
 
 
-def _arranged(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
-    """``rows`` in partitions and in an order that depend only on their unique ``key``.
-
-    MLlib draws its random numbers by position. A fixed arrangement gives the same model for any
-    file layout, and the same draws when a lost partition is computed again.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_partitions = max(
-        math.ceil(n_rows / _MAX_PARTITION_ROWS), min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS))
-    )
-    return rows.repartition(n_partitions, *key).sortWithinPartitions(*key)
-
-
 def _input_names(features: Iterable[str]) -> list[str]:
     return [f"{name}_input" for name in features]
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oxywarn.models import newton
-from oxywarn.models.learners import Logistic, TrainingSet, fit_and_score, without_scores
+from oxywarn.models.learners import Logistic, fit_and_score, without_scores
+from oxywarn.models.training_set import TrainingSet
 from oxywarn.operators.skew import find_heavy_groups
 
 # Lets the solver run on executors that do not have this package installed.

@@ -55,7 +55,11 @@ class SlotLog:
         If a result looks ``before`` rows back and ``after`` rows ahead, a slot is ``stale`` when it
         can see a slot that the batch added to, and is needed when a stale slot can see it.
         """
-        index = self.table.index(self.table.changed_by(batch_tag(batch_id)).select(self.keys))
+        added = self.table.changed_by(batch_tag(batch_id))
+        if all(isinstance(reach, int) and reach == 0 for reach in (before, after)):
+            return added.select(*self.slot_keys, F.lit(True).alias("stale"))
+
+        index = self.table.index(added.select(self.keys))
         slots = index.groupBy(self.slot_keys).agg(
             F.sum("n_rows").alias("n_rows"), (F.max("batch") == batch_id).alias("touched")
         )

@@ -7,10 +7,12 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from oxywarn.config import ALL_FEATURES, BASIC_FEATURES, LONG_FEATURES, NATIVE_RATE_TASK
+from oxywarn.functions.reshape import union_all
 from oxywarn.models import newton
 from oxywarn.models.alert_model import AlertModel
-from oxywarn.models.learners import Boosted, Forest, TrainingSet, with_score
+from oxywarn.models.learners import Boosted, Forest, with_score
 from oxywarn.models.personal import personal_scores
+from oxywarn.models.training_set import TrainingSet
 from oxywarn.operators.features import model_rows
 from oxywarn.operators.folds import chronological_split
 from oxywarn.plans import training
@@ -83,7 +85,14 @@ def test_a_constant_feature_does_not_stop_boosting(ward):
     assert scores.score.between(0, 1).all() and scores.score.nunique() > 1
 
 
-@pytest.mark.parametrize("learner", [Forest(n_trees=12, max_grove_trees=5), Boosted(n_trees=3)])
+@pytest.mark.parametrize(
+    "learner",
+    [
+        Forest(n_trees=12, max_grove_trees=5),
+        Forest(n_trees=12, max_grove_trees=5, min_part_rows=1000),
+        Boosted(n_trees=3),
+    ],
+)
 def test_trees_learn_and_ignore_held_out_rows(ward, learner):
     scores = training.holdout_scores(ward, learner, LONG_FEATURES)
     assert held_out_auc(scores.toPandas()) > 0.85
@@ -100,9 +109,21 @@ def test_groves_add_up_to_the_forest_and_stay_bounded(n_rows):
     groves = forest.members(TrainingSet(None, LONG_FEATURES, n_rows, 1))
     assert sum(grove.n_trees for grove in groves) == 300
     assert len({grove.seed for grove in groves}) == len(groves)
-    for grove, share in groves.items():
-        assert share == grove.n_trees / 300
-        assert grove.n_trees * min(n_rows / 2, forest.max_tree_leaves) <= forest.max_grove_leaves
+    for grove, weight in groves.items():
+        assert weight == grove.n_trees
+        tree_leaves = min(n_rows / grove.n_parts / 2, forest.max_tree_leaves)
+        assert grove.n_trees * tree_leaves <= forest.max_grove_leaves
+        assert (grove.n_parts == 1) == (n_rows < 2 * forest.min_part_rows)
+
+
+def test_every_row_reaches_a_grove_when_rows_are_dealt_out(ward):
+    rows = materialize(model_rows(ward, features=BASIC_FEATURES), "rows")
+    everything = TrainingSet.of(rows, BASIC_FEATURES)
+    groves = Forest(min_part_rows=1000).members(everything)
+    parts = {(grove.part, grove.n_parts) for grove in groves}
+    assert len(parts) > 1
+    dealt = union_all(everything.weighted(1, *part) for part in parts)
+    assert_same_rows(dealt, everything.weighted(1))
 
 
 def test_nothing_is_fitted_without_both_labels(ward):
