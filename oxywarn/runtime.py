@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -113,3 +115,18 @@ def run_concurrently(
             for item in items
         ]
         return [future.result() for future in futures]
+
+
+def once(method: Callable[..., Result]) -> Callable[..., Result]:
+    """Run a method once per object and arguments. Concurrent callers wait for the first."""
+
+    @wraps(method)
+    def shared(self: object, *arguments: Hashable) -> Result:
+        calls = vars(self).setdefault(f"_{method.__name__}_calls", {})
+        lock, results = calls.setdefault(arguments, (Lock(), []))
+        with lock:
+            if not results:
+                results.append(method(self, *arguments))
+        return results[0]
+
+    return shared
