@@ -91,7 +91,7 @@ def lead_times(rows: DataFrame, windows: Windows, alert: Column, task: Task) ->
 
 def warned_drops(rows: DataFrame, windows: Windows, alert: Column, task: Task) -> DataFrame:
     """``lead_times`` with the ``duration_ms`` of the drop that each onset begins."""
-    low = F.col("spo2") < task.event_threshold
+    rows, low = windows.settled(rows), F.col("spo2") < task.event_threshold
     drops = runs(rows, windows, low, seq=F.min_by("seq", F.struct(*TIME_ORDER)))
     onset = [*windows.keys, "seq"]
     durations = drops.select(*onset, (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"))

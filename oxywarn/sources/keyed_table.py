@@ -41,6 +41,12 @@ class KeyedTable:
         self.keys = list(keys)
         self._known_tags: list[str] = []
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """The table that a job wrote to ``path``, with the keys that its index names."""
+        index = spark.read.parquet(filesystem.join(path, "index", "0"))
+        return cls(spark, path, index.drop("version", "n_rows").columns)
+
     def exists(self) -> bool:
         """Whether any change has been committed."""
         return bool(self._tags())
@@ -120,7 +126,8 @@ class KeyedTable:
         """The tag of every committed version. Only markers not seen before are looked up."""
         known = self._known_tags
         while markers := self._markers(f"{len(known)}.*" if known else "[0-9]*"):
-            known += [markers[version] for version in sorted(markers)]
+            known = known + [markers[version] for version in sorted(markers)]
+        self._known_tags = known
         return known
 
     def _markers(self, pattern: str) -> dict[int, str]:

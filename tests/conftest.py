@@ -49,13 +49,6 @@ def ward(spark: SparkSession, ward_dir: str) -> DataFrame:
     return read_table(spark, ward_dir, "vital_samples")
 
 
-@pytest.fixture
-def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Groups of a few hundred rows count as heavy, and no table is small enough to broadcast."""
-    with settings(spark, heavyGroupRows=150, pieceRows=40, broadcastValues=0):
-        yield
-
-
 def settings(spark: SparkSession, **values: int) -> AbstractContextManager:
     """Change some of the package's own settings for the length of a block."""
     return spark_conf(spark, {f"spark.oxywarn.{name}": value for name, value in values.items()})

@@ -6,7 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from oxywarn import cli
+from oxywarn.models.alert_model import AlertModel
+from oxywarn.models.learners import Boosted
 from oxywarn.plans.ingest import ModelTableStore, SampleStore
+from oxywarn.sources.keyed_table import KeyedTable
 from tests import odd_tables
 from tests.compare import assert_same_rows, report, run_sql
 
@@ -52,6 +55,14 @@ def test_loading_building_and_revising_share_a_folder(spark, exports, ward_dir,
     assert_same_rows(table.where("NOT refreshed").drop("refreshed"), before.where("case_id <> 6"))
 
 
+def test_watching_monitors_reuses_the_saved_model(spark, ward, ward_dir, tmp_path):
+    saved = AlertModel.load_or_train(ward, tmp_path / "model", learner=Boosted(n_trees=1))
+    run("watch-monitors", "--tables", ward_dir, "--output", tmp_path)
+    alerts = KeyedTable.open(spark, tmp_path / "output").read().toPandas()
+    assert set(alerts.threshold) == {saved.threshold}
+    assert set(alerts.alert) == {0, 1}
+
+
 def test_one_fold_per_case_needs_a_case_list(exports, tmp_path):
     with pytest.raises(SystemExit, match="needs --cases"):
         run("evaluate", "--exports", exports, "--fold-per-case", "--output", tmp_path)

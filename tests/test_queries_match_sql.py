@@ -1,11 +1,15 @@
 """Every query that SQL can state must return exactly what its SQL does."""
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
+from oxywarn.operators.folds import leave_one_out_scaling
 from oxywarn.queries import files, logged_scores, recordings, sql, streams
 from tests.compare import assert_same_rows, run_sql
+from tests.conftest import settings
 
 QUERIES = {
     name: query
@@ -34,21 +38,53 @@ SPLIT_QUERIES = [
     "alert_episodes",
     "alert_lead_times",
     "alarms_by_rule",
+    "warnings_by_drop_length",
+    "event_alert_markers",
     "stream_delayed_labels",
     "stream_vote_filter",
 ]
 
 
+def run_side_by_side(request, spark, data_dir) -> dict[str, Future]:
+    """The queries of the selected tests that use a fixture; one small query leaves cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir):
+    return run_side_by_side(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def results_as_if_huge(request, spark, odd_dir):
+    """Groups of a few hundred rows count as heavy, and no table is small enough to broadcast."""
+    with settings(spark, heavyGroupRows=150, pieceRows=40, broadcastValues=0):
+        return run_side_by_side(request, spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_tables(spark, odd_dir, name):
+def test_on_odd_tables(results, odd_dir, name):
     expected = run_sql(name, odd_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", SPLIT_QUERIES)
-def test_with_heavy_groups_split(spark, odd_dir, as_if_huge, name):
-    assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(name, odd_dir))
+def test_with_heavy_groups_split(results_as_if_huge, odd_dir, name):
+    assert_same_rows(results_as_if_huge[name].result(), run_sql(name, odd_dir))
+
+
+def test_scaling_pools_when_the_cases_do_not_fit_one_task(spark, odd_dir):
+    rows = spark.createDataFrame(run_sql("model_table", odd_dir))
+    with settings(spark, heavyGroupRows=5, pieceRows=3):
+        assert_same_rows(leave_one_out_scaling(rows), run_sql("fold_scaler_stats", odd_dir))
 
 
 @pytest.mark.parametrize(

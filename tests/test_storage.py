@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from oxywarn.plans.ingest import SampleStore
-from oxywarn.runtime import checkpoint_folder, materialize, run_concurrently, scratch_scope
+from oxywarn.runtime import checkpoint_folder, materialize, once, run_concurrently, scratch_scope
 from oxywarn.sources import filesystem, keyed_table
 from oxywarn.sources.keyed_table import KeyedTable
 from oxywarn.sources.sinks import write_json
@@ -69,7 +69,7 @@ def test_a_long_history_is_read_from_its_latest_index_folders(spark, table, rows
     table.replace(rows((5, "f")), scope=rows((3, "")).select("case_id"), tag="full")
     table.replace(rows((4, "g")))
 
-    reopened = KeyedTable(spark, table.path, table.keys)
+    reopened = KeyedTable.open(spark, table.path)
     assert notes(reopened) == "abfg"
     assert {Path(file).parent.name for file in reopened.index().inputFiles()} == {"2", "3"}
     assert {row.case_id for row in reopened.changed_by("full").collect()} == {3, 5}
@@ -107,3 +107,17 @@ def test_a_scratch_scope_removes_its_own_tables_only(spark):
         assert len(list(shared.glob("*/passing-*"))) == 2
     assert not list(shared.glob("*/passing-*"))
     assert kept.count() == 3
+
+
+def test_concurrent_callers_share_one_run_of_a_costly_step(spark):
+    class Job:
+        runs = 0
+
+        @once
+        def count(self, n_rows: int) -> int:
+            self.runs += 1
+            return spark.range(n_rows).count()
+
+    job = Job()
+    assert run_concurrently(spark, job.count, [3, 5, 3, 3]) == [3, 5, 3, 3]
+    assert job.runs == 2
