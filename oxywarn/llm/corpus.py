@@ -1,5 +1,6 @@
 """The corpus tables, the identity of their rows, and bounded samples of them."""
 
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oxywarn.llm.batches import whole_text
 from oxywarn.operators.cleaning import require_columns
+from oxywarn.operators.skew import attach
 from oxywarn.runtime import materialize
 from oxywarn.sources import filesystem
 
@@ -45,6 +47,16 @@ def row_key() -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), digest)
 
 
+def only_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``row_key`` is a ``key`` of a stored table; few keys cost no shuffle."""
+    return _by_key(docs, keys, "left_semi")
+
+
+def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows but the ``only_rows``."""
+    return _by_key(docs, keys, "left_anti")
+
+
 def draw(purpose: str) -> Column:
     """A pseudo-random number for each ``doc_id``, the same on every run and for any layout."""
     return F.xxhash64(F.lit(purpose), F.col("doc_id").cast("long"))
@@ -78,3 +90,9 @@ def collect_sample(sample: DataFrame, max_bytes: int) -> pa.Table:
     taken = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_bytes]
     wanted = F.col("draw") <= int(taken[-1]) if len(taken) else F.lit(False)
     return fitting.where(wanted).toArrow().sort_by("draw").select(sample.columns)
+
+
+def _by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    name = f"key_{uuid.uuid4().hex}"
+    keyed = docs.withColumn(name, row_key())
+    return attach(keyed, keys.select(F.col("key").alias(name)), [name], how).drop(name)

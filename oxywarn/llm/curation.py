@@ -1,15 +1,51 @@
 """The steps from raw documents to packed training sequences.
 
 Each step takes the session, the documents that the step before it kept, and the folder of the
-other tables.
+other tables. It judges just those documents. All but the last return some of the rows unchanged,
+with every column that they came with, whatever its name. No step fails on nulls, repeated rows or
+an empty table; the operators that they call say what becomes of each.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oxywarn.llm.corpus import read_corpus
+from oxywarn.llm.decontamination import drop_contaminated
+from oxywarn.llm.language import fit_language_identifier
+from oxywarn.llm.near_duplicates import drop_near_duplicates
 from oxywarn.llm.packing import pack
 from oxywarn.llm.shingles import copy_cluster
 from oxywarn.llm.tokenizing import TextEncoder
+from oxywarn.llm.toxicity import ClassifierChain, fit_chain
+
+# A document is toxic from this probability on.
+MIN_TOXICITY = 0.5
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ClassifierChain:
+    """The chain that the ``labels`` table supports: first ``spam`` (low quality), then ``toxic``."""
+    return fit_chain(docs, labels.withColumn("spam", 1 - F.col("quality")), ["spam", "toxic"])
+
+
+def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop what a chain, fitted on the labelled ``docs``, calls toxic. Null and empty texts stay."""
+    chain = fit_toxicity(docs, read_corpus(spark, data_dir, "labels"))
+    return docs.where(chain.predict("text")["toxic"] < MIN_TOXICITY)
+
+
+def remove_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop texts that fit none of the languages of ``docs``, are null, or have no letter."""
+    return docs.where(~fit_language_identifier(docs).identify("text")["rejected"])
+
+
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one row of each group of near duplicates or repeated rows. Wordless texts all stay."""
+    return drop_near_duplicates(docs)
+
+
+def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop texts of which 5% or more stands in the ``benchmark`` table. Wordless texts stay."""
+    return drop_contaminated(docs, read_corpus(spark, data_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

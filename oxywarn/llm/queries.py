@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from oxywarn.llm import curation
 from oxywarn.llm.corpus import is_held_out, read_corpus
+from oxywarn.llm.decontamination import benchmark_overlap
 from oxywarn.llm.html_text import main_text
+from oxywarn.llm.language import fit_language_identifier
 from oxywarn.llm.licenses import scan_notices
+from oxywarn.llm.near_duplicates import near_duplicate_groups
 from oxywarn.llm.quality import fit_quality_model
 from oxywarn.llm.token_store import write_token_store
 from oxywarn.llm.tokenizing import TextEncoder
@@ -19,6 +22,11 @@ MIN_QUALITY = 0.3
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, at least 75% alike."""
+    return near_duplicate_groups(read_corpus(spark, data_dir))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 2,048 tokens."""
     return curation.pack_sequences(spark, read_corpus(spark, data_dir), data_dir)
@@ -40,6 +48,46 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned without the held-out labels."""
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    chain = curation.fit_toxicity(docs, labels.where(~is_held_out()))
+    return docs.select("doc_id", chain.predict().alias("chances")).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("chances.spam").alias("spam_score"),
+        F.col("chances.toxic").alias("score"),
+        (F.col("chances.toxic") >= curation.MIN_TOXICITY).alias("toxic"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, learned without the held-out documents."""
+    docs = read_corpus(spark, data_dir)
+    identifier = fit_language_identifier(docs.where(~is_held_out()))
+    return docs.select("doc_id", identifier.identify().alias("verdict")).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("verdict.lang").alias("lang_pred"),
+        "verdict.score",
+        "verdict.bits",
+        "verdict.rejected",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 13-word passages of the benchmark, and of which items."""
+    docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    return benchmark_overlap(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page."""
     pages = read_corpus(spark, data_dir, "pages")
