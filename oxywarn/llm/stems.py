@@ -1,11 +1,13 @@
 """Texts as the sets of their word beginnings, and sparse logistic models over such sets.
 
 A *stem* is the beginning of a lower-case word, or of a run of symbols; a whole word ends in a
-space. Only the presence of a stem counts, so one slur weighs as much in a book as in a line, and
-inflected forms share their evidence.
+space. Inflected forms thus share their evidence. A stem gives three 0/1 *features*: it is present,
+it is repeated, it is dense. So one slur can weigh as much in a book as in a line, while a word that
+also has harmless uses can count only where it abounds.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,10 @@ import pyarrow.compute as pc
 from oxywarn.llm.calibration import sigmoid
 
 STEM_LENGTHS = (4, 5, 6, 8, 32)
+FEATURES_PER_STEM = 3
+
+# A stem is dense in a text if it begins one in this many words.
+_DENSE_WORDS = 250
 
 _MAX_SWEEPS = 200
 _TOLERANCE = 1e-2
@@ -21,23 +27,24 @@ _TOLERANCE = 1e-2
 
 @dataclass(frozen=True)
 class Presence:
-    """A sparse 0/1 matrix: text ``rows[n]`` has the stem with number ``stems[n]``."""
+    """A sparse 0/1 matrix: text ``rows[n]`` has the feature with number ``features[n]``."""
 
     n_rows: int
     rows: np.ndarray
-    stems: np.ndarray
+    features: np.ndarray
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A logistic model over numbered stems and a few dense inputs."""
+    """A logistic model over numbered features and a few dense inputs."""
 
-    stem_weights: np.ndarray
+    feature_weights: np.ndarray
     input_weights: np.ndarray
     intercept: float
 
     def probability(self, presence: Presence, inputs: np.ndarray) -> np.ndarray:
-        evidence = np.bincount(presence.rows, self.stem_weights[presence.stems], presence.n_rows)
+        weights = self.feature_weights[presence.features]
+        evidence = np.bincount(presence.rows, weights, presence.n_rows)
         return sigmoid(evidence + (inputs * self.input_weights).sum(axis=1) + self.intercept)
 
 
@@ -45,16 +52,20 @@ def distinct_stems(texts: pa.Array) -> pa.ListArray:
     """The stems of each text."""
     rows, words, stems = _split(texts)
     coded = pc.dictionary_encode(stems)
-    found = _presence(len(texts), rows, words, coded.indices.to_numpy())
-    bounds = found.rows.searchsorted(np.arange(len(texts) + 1))
-    return pa.ListArray.from_arrays(bounds, coded.dictionary.take(found.stems))
+    rows, numbers, _ = _tally(rows, words, coded.indices.to_numpy())
+    bounds = rows.searchsorted(np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(bounds, coded.dictionary.take(numbers))
 
 
-def known_stems(texts: pa.Array, vocabulary: list[str]) -> Presence:
-    """Which texts have which stems of a ``vocabulary``."""
+def stem_features(texts: pa.Array, vocabulary: list[str]) -> Presence:
+    """Which texts have which features of the stems in ``vocabulary``."""
     rows, words, stems = _split(texts)
-    numbers = pc.index_in(stems, pa.array(vocabulary, stems.type)).fill_null(-1)
-    return _presence(len(texts), rows, words, numbers.to_numpy())
+    n_words = np.bincount(rows, minlength=len(texts))
+    known = pc.index_in(stems, pa.array(vocabulary, stems.type)).fill_null(-1)
+    rows, numbers, counts = _tally(rows, words, known.to_numpy())
+    holds = np.column_stack([counts > 0, counts > 1, counts * _DENSE_WORDS >= n_words[rows]])
+    entries, kinds = np.nonzero(holds)
+    return Presence(len(texts), rows[entries], numbers[entries] * FEATURES_PER_STEM + kinds)
 
 
 def fit_linear_model(
@@ -62,38 +73,38 @@ def fit_linear_model(
 ) -> LinearModel:
     """Minimise the log loss plus ``penalty`` times the absolute weights, by coordinate descent.
 
-    Stems can only raise the probability, so harmless text cannot outweigh them. Without a positive
-    label, the probability is always 0.
+    Features can only raise the probability, so harmless text cannot outweigh them. Without a
+    positive label, the probability is always 0.
 
     Args:
         labels: 0 or 1 for each row, or NaN for a row not to learn from.
-        usable: For each stem, whether it may get a weight.
+        usable: For each feature, whether it may get a weight.
     """
-    n_stems, labelled = len(usable), np.flatnonzero(~np.isnan(labels))
+    n_sparse, labelled = len(usable), np.flatnonzero(~np.isnan(labels))
     if not (labels == 1).any():
-        return LinearModel(np.zeros(n_stems), np.zeros(inputs.shape[1]), -np.inf)
-    counts = usable[presence.stems] & ~np.isnan(labels[presence.rows])
-    by_stem = np.argsort(presence.stems[counts], kind="stable")
-    rows, stems = presence.rows[counts][by_stem], presence.stems[counts][by_stem]
-    bounds = stems.searchsorted(np.arange(n_stems + 1))
-    columns = [(rows[a:z], np.ones(z - a)) for a, z in zip(bounds, bounds[1:])]
+        return LinearModel(np.zeros(n_sparse), np.zeros(inputs.shape[1]), -np.inf)
+    counts = usable[presence.features] & ~np.isnan(labels[presence.rows])
+    by_feature = np.argsort(presence.features[counts], kind="stable")
+    rows, features = presence.rows[counts][by_feature], presence.features[counts][by_feature]
+    bounds = features.searchsorted(np.arange(n_sparse + 1))
+    columns = [(rows[first:last], np.ones(last - first)) for first, last in pairwise(bounds)]
     columns += [(labelled, values) for values in (*inputs[labelled].T, np.ones(len(labelled)))]
 
     weights, margins = np.zeros(len(columns)), np.zeros(len(labels))
     for _ in range(_MAX_SWEEPS):
-        pull = np.bincount(stems, (labels - sigmoid(margins))[rows], n_stems)
-        active = np.flatnonzero((weights[:n_stems] > 0) | (pull > penalty))
+        pull = np.bincount(features, (labels - sigmoid(margins))[rows], n_sparse)
+        active = np.flatnonzero((weights[:n_sparse] > 0) | (pull > penalty))
         before = weights.copy()
-        for number in [*reversed(range(n_stems, len(columns))), *active]:
+        for number in [*reversed(range(n_sparse, len(columns))), *active]:
             members, values = columns[number]
             cost = penalty if number < len(columns) - 1 else 0.0
             moved = _newton_step(weights[number], margins[members], labels[members], values, cost)
-            moved = max(moved, 0.0) if number < n_stems else moved
+            moved = max(moved, 0.0) if number < n_sparse else moved
             margins[members] += (moved - weights[number]) * values
             weights[number] = moved
         if np.abs(weights - before).max() < _TOLERANCE:
             break
-    return LinearModel(weights[:n_stems], weights[n_stems:-1], float(weights[-1]))
+    return LinearModel(weights[:n_sparse], weights[n_sparse:-1], float(weights[-1]))
 
 
 def _newton_step(
@@ -121,11 +132,11 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return rows[real], words[real], stems
 
 
-def _presence(n_rows: int, rows: np.ndarray, words: np.ndarray, numbers: np.ndarray) -> Presence:
-    """The distinct pairs of text and stem, given a number (or -1) for each stem of ``_split``."""
+def _tally(rows: np.ndarray, words: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, stem and count of each pair of them, given a number or -1 for each stem of ``_split``."""
     numbers = numbers.reshape(len(STEM_LENGTHS), len(numbers) // len(STEM_LENGTHS))
     matters = (numbers >= 0).any(axis=0)[words]
     stems = numbers[:, words[matters]]
-    pairs = np.sort((rows[matters].astype(np.int64) << 32 | stems)[stems >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return Presence(n_rows, pairs >> 32, pairs & 0xFFFFFFFF)
+    paired = (rows[matters].astype(np.int64) << 32 | stems)[stems >= 0]
+    pairs, counts = np.unique(paired, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from oxywarn.llm.batches import per_text, struct_of
 from oxywarn.llm.corpus import agreed_labels, draw, sample_texts
-from oxywarn.llm.stems import LinearModel, Presence, distinct_stems, fit_linear_model, known_stems
+from oxywarn.llm.stems import (
+    FEATURES_PER_STEM,
+    LinearModel,
+    Presence,
+    distinct_stems,
+    fit_linear_model,
+    stem_features,
+)
 
 # A stem is considered only if it goes with a category by this many standard deviations.
 _MIN_ASSOCIATION = 3.0
@@ -57,7 +64,7 @@ class ClassifierChain:
         result = pa.struct([(category, pa.float64()) for category in self.categories])
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            presence, earlier = known_stems(texts, self.vocabulary), np.empty((len(texts), 0))
+            presence, earlier = stem_features(texts, self.vocabulary), np.empty((len(texts), 0))
             for link in self.links:
                 earlier = np.column_stack([earlier, link.probability(presence, earlier)])
             return struct_of(result, *earlier.T)
@@ -89,6 +96,7 @@ def fit_chain(
     usable = np.zeros((len(names), training.n_folds + 1, len(vocabulary)), bool)
     for row in chosen:
         usable[row.category, row.left_out, numbers[row.stem]] = True
+    usable = usable.repeat(FEATURES_PER_STEM, axis=2)
 
     presence, table = _design(sample, vocabulary)
     folds, earlier, links = table["fold"].to_numpy(), np.empty((presence.n_rows, 0)), []
@@ -109,7 +117,7 @@ def out_of_fold(
     usable: np.ndarray,
     penalty: float,
 ) -> np.ndarray:
-    """Each row's probability by a model of the other folds, which has its own ``usable`` stems."""
+    """Each row's probability by a model of the other folds, which has ``usable`` features of its own."""
     predicted = np.zeros(presence.n_rows)
     for fold, stems in enumerate(usable):
         others = np.where(folds == fold, np.nan, labels)
@@ -150,14 +158,15 @@ def _screen(sample: DataFrame, names: Sequence[str], training: ChainTraining) ->
 
 
 def _design(sample: DataFrame, vocabulary: list[str]) -> tuple[Presence, pa.Table]:
-    """Which sampled documents have which stems, and the documents' other columns."""
+    """Which sampled documents have which features, and the documents' other columns."""
 
     def numbers(texts: pa.Array) -> pa.Array:
-        found = known_stems(texts, vocabulary)
-        return pa.ListArray.from_arrays(found.rows.searchsorted(range(len(texts) + 1)), found.stems)
+        found = stem_features(texts, vocabulary)
+        bounds = found.rows.searchsorted(np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(bounds, found.features)
 
-    listed = sample.withColumn("stems", per_text("text", numbers, pa.list_(pa.int32())))
+    listed = sample.withColumn("features", per_text("text", numbers, pa.list_(pa.int32())))
     table = listed.drop("text").toArrow().sort_by("doc_id")
-    stems = table["stems"].combine_chunks()
-    rows = pc.list_parent_indices(stems).to_numpy()
-    return Presence(len(table), rows, stems.flatten().to_numpy()), table
+    features = table["features"].combine_chunks()
+    rows = pc.list_parent_indices(features).to_numpy()
+    return Presence(len(table), rows, features.flatten().to_numpy()), table
