@@ -9,6 +9,8 @@ meet in a *bucket*. A bucket may hold a third of the corpus, so its pairs are ne
    Members with too few of those leave, which settles a bucket that only shares a passage.
 3. Members outside the largest component of a bucket that is still contested meet many more probes
    in the next pass, and at last all other members. So no link that would merge two groups is lost.
+   A meeting compares two small bitmaps (Sandes, Teodoro and Melo 2020), which rule out nearly all
+   pairs below the threshold and none above it. Whole sets are fetched only for the rest.
 
 Hot buckets, shingles and components meet only in aggregations that combine before the shuffle, and
 in plain joins, which adaptive execution splits.
@@ -33,11 +35,14 @@ _LONGS = pa.list_(pa.int64())
 _SKETCH = pa.struct([("size", pa.int64()), ("digest", pa.binary()), ("bands", _LONGS)])
 
 # Each pass has this many times the probes of the one before.
-_PROBE_GROWTH = 16
+_PROBE_GROWTH = 32
 
 # A bucket with at most this many members per probe is finished in that pass.
 _MEMBERS_PER_PROBE = 4
 
+# The 64-bit words of a member's bitmap.
+_BITMAP_WORDS = 8
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -136,16 +141,18 @@ def _merge(members: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     """The components that the links within all buckets make.
 
     A member's ``reach`` is the most shingles that it can have in common with another component.
+    Each of those flips one bit of its ``bitmap``, which is not known in the first pass.
     """
-    members = members.withColumns({"component": F.col("node"), "reach": F.col("size")})
-    members, links, n_probes = _contested(members, rule), [], 1
+    unknown = F.lit(None).cast("array<bigint>")
+    alone = {"component": F.col("node"), "reach": F.col("size"), "bitmap": unknown}
+    members, links, n_probes = _contested(members.withColumns(alone), rule), [], 1
     while True:
         links.append(materialize(_confirmed(_pairs(members, n_probes, rule), sets, rule), "links"))
         components = connected_components(union_all(links))
         unfinished = members.where(~_finishes(n_probes)).select("bucket", "node", "size")
         if unfinished.isEmpty():
             return components
-        members = _contested(_with_reach(unfinished, components, sets), rule)
+        members = _contested(_with_reach(unfinished, components, sets, rule), rule)
         if members.isEmpty():
             return components
         n_probes *= _PROBE_GROWTH
@@ -178,18 +185,28 @@ def _contested(members: DataFrame, rule: Resemblance) -> DataFrame:
 
 
 def _pairs(members: DataFrame, n_probes: int, rule: Resemblance) -> DataFrame:
-    """Each guest with its bucket's probes, as distinct nodes ``a`` and ``b``, the smaller set."""
-    member = F.struct("size", "node", "component", "reach")
+    """The guests and probes that may be linked, as distinct nodes ``a`` and ``b``.
+
+    Probes are the members with the fewest shingles of their own, which link to the most others.
+    """
+    own = (F.col("size") - F.col("reach")).alias("own")
+    member = F.struct(own, "size", "node", "component", "reach", "bitmap")
     dealt = F.pmod(F.xxhash64("node"), F.lit(n_probes))
     lane = F.when(_finishes(n_probes), F.col("node")).otherwise(dealt)
     probes = members.groupBy("bucket", lane).agg(F.min(member).alias("probe"))
     guests = members.where("is_guest").select("bucket", member.alias("guest"))
 
     guest, probe = F.col("guest"), F.col("probe")
-    hopeful = rule.links(F.least(guest.reach, probe.reach), guest["size"], probe["size"])
+    hopeful = rule.links(_most_in_common(guest, probe), guest["size"], probe["size"])
     met = guests.join(probes, "bucket").where((guest.component != probe.component) & hopeful)
-    larger, smaller = F.greatest(guest, probe), F.least(guest, probe)
-    return met.select(larger.node.alias("a"), smaller.node.alias("b")).distinct()
+    outer, central = F.greatest(guest, probe), F.least(guest, probe)
+    return met.select(outer.node.alias("a"), central.node.alias("b")).distinct()
+
+
+def _most_in_common(a: Column, b: Column) -> Column:
+    """Each bit in which two members differ stands for a shingle that only one of them has."""
+    differing = sum(F.bit_count(a.bitmap[n].bitwiseXOR(b.bitmap[n])) for n in range(_BITMAP_WORDS))
+    return F.least(a.reach, b.reach, F.shiftright(a.reach + b.reach - differing, 1))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
@@ -199,13 +216,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFram
     return both.where(rule.links(overlap, F.size("of_a"), F.size("of_b"))).select("a", "b")
 
 
-def _with_reach(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add each member's ``component`` and ``reach``; one that shares no shingle is left out."""
+def _with_reach(
+    members: DataFrame, components: DataFrame, sets: DataFrame, rule: Resemblance
+) -> DataFrame:
+    """Add ``component``, ``reach`` and ``bitmap`` to the members that reach far enough to link."""
     involved = sets.join(members, "node", "left_semi").withColumn("component", F.col("node"))
     held = renamed(involved, "component", components).select(
         "node", "component", F.explode("shingles").alias("shingle")
     )
     is_shared = (F.min("component") < F.max("component")).alias("is_shared")
     shared = materialize(held.groupBy("shingle").agg(is_shared).where("is_shared"), "shared")
-    reaches = held.join(shared, "shingle", "left_semi").groupBy("node", "component").count()
-    return materialize(members.join(reaches.withColumnRenamed("count", "reach"), "node"), "members")
+
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    words = [F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_BITMAP_WORDS)]
+    by_node = held.join(shared, "shingle", "left_semi").groupBy("node", "component")
+    reaches = by_node.agg(F.count("*").alias("reach"), F.array(*words).alias("bitmap"))
+    hopeful = rule.links(F.col("reach"), F.col("size"), F.col("reach"))
+    return materialize(members.join(reaches, "node").where(hopeful), "members")
