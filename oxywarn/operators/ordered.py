@@ -14,6 +14,7 @@ Operators are written once against the methods of ``Windows`` and give the same
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from oxywarn.functions.numbers import flag, quotient
 from oxywarn.functions.reshape import aliased
 from oxywarn.operators.frames import Frames
-from oxywarn.operators.skew import find_heavy_groups
+from oxywarn.operators.skew import HeavyGroups, find_heavy_groups
 from oxywarn.runtime import materialize, setting
 
 TIME_ORDER = ("t_ms", "seq")
@@ -122,15 +123,12 @@ class Windows:
 
 
 class PiecewiseWindows(Windows):
-    """The calculations of ``Windows`` for a bounded number of groups of unbounded size.
+    """The calculations of ``Windows`` for the ``heavy`` groups, which may have any size."""
 
-    Args:
-        n_rows: About how many rows the groups hold together; it only sizes the pieces.
-    """
-
-    def __init__(self, keys: Sequence[str], order: Sequence[str], n_rows: int) -> None:
+    def __init__(self, keys: Sequence[str], order: Sequence[str], heavy: HeavyGroups) -> None:
         super().__init__(keys, order)
-        self._n_rows = n_rows
+        self._heavy = heavy
+        self._n_rows = heavy.n_rows
 
     def settled(self, rows: DataFrame) -> DataFrame:
         """Store the rows sorted across many tasks, and number them without gaps."""
@@ -148,10 +146,10 @@ class PiecewiseWindows(Windows):
 
     def reordered(self, rows: DataFrame, *order: str) -> tuple[DataFrame, Windows]:
         stored = materialize(rows.drop(_POSITION), "derived")
-        heavy = find_heavy_groups(stored, self.keys)
-        if heavy is None:
+        if find_heavy_groups(stored, self.keys) is None:
             return stored, Windows(self.keys, order)
-        return stored, PiecewiseWindows(self.keys, order, stored.count())
+        resized = replace(self._heavy, n_rows=stored.count())
+        return stored, PiecewiseWindows(self.keys, order, resized)
 
     def may_hold(self, rows: DataFrame, condition: Column) -> bool:
         return not rows.where(condition).isEmpty()
@@ -189,7 +187,7 @@ class PiecewiseWindows(Windows):
             name: _COMBINE[agg](F.col("_carry")[name], aggregates[name].over(frame))
             for name, (agg, _) in specs.items()
         }
-        carried = _join_bounded(pieces, carries, piece_keys)
+        carried = self._with_facts(pieces, carries, "_piece")
         return carried.withColumns(combined).drop("_piece", "_carry")
 
     def numbered(self, rows: DataFrame) -> DataFrame:
@@ -198,7 +196,7 @@ class PiecewiseWindows(Windows):
 
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         rows = self._positioned(rows)
-        return _join_bounded(rows, rows.groupBy(*self.keys).agg(*aliased(aggregates)), self.keys)
+        return self._with_facts(rows, rows.groupBy(*self.keys).agg(*aliased(aggregates)))
 
     def median(self, rows: DataFrame, name: str, value: Column, derive: Calculation) -> DataFrame:
         rows = self._positioned(rows)
@@ -209,11 +207,18 @@ class PiecewiseWindows(Windows):
         lower = F.min(F.when(2 * F.col("rank") >= F.col("n"), F.col("value")))
         upper = F.min(F.when(2 * F.col("rank") > F.col("n"), F.col("value")))
         medians = ranked.groupBy(*self.keys).agg(((lower + upper) / 2).alias(name))
-        return _join_bounded(rows, medians, self.keys)
+        return self._with_facts(rows, medians)
 
     def _positioned(self, rows: DataFrame) -> DataFrame:
         return rows if _POSITION in rows.columns else self.settled(rows)
 
+    def _with_facts(self, rows: DataFrame, facts: DataFrame, *also_on: str) -> DataFrame:
+        """Join ``facts``, which has at most one row per heavy group or per piece.
+
+        Storing it first keeps the plan of ``rows`` from doubling with every chained calculation.
+        """
+        return self._heavy.join(rows, materialize(facts, "carry"), "left", *also_on)
+
 
 def per_group(
     rows: DataFrame,
@@ -231,7 +236,7 @@ def per_group(
     if heavy is None:
         return calculate(rows, Windows(keys, order))
     light = calculate(heavy.exclude(rows), Windows(keys, order))
-    piecewise = calculate(heavy.select(rows), PiecewiseWindows(keys, order, heavy.n_rows))
+    piecewise = calculate(heavy.select(rows), PiecewiseWindows(keys, order, heavy))
     return light.unionByName(piecewise.drop(_POSITION))
 
 
@@ -244,11 +249,3 @@ def _so_far(keys: Sequence[str], order: Sequence[str], reverse: bool, strict: bo
     direction = F.desc if reverse else F.asc
     window = Window.partitionBy(*keys).orderBy(*map(direction, order))
     return window.rowsBetween(Window.unboundedPreceding, -1 if strict else 0)
-
-
-def _join_bounded(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Broadcast ``facts``, which has at most one row per heavy group or per piece.
-
-    Storing it first keeps the plan of ``rows`` from doubling with every chained calculation.
-    """
-    return rows.join(F.broadcast(materialize(facts, "carry")), list(keys), "left")

@@ -1,69 +1,81 @@
-"""Finding the few groups that are too large for one task, and joining around them."""
+"""Finding the groups that are too large for one task, and joining around them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from oxywarn.runtime import setting
+from oxywarn.runtime import materialize, setting
 
-# Bounds every broadcast of facts about heavy groups. A group that misses the list holds less than
-# one ten-thousandth of the rows and is processed, just as exactly, with the light groups.
-MAX_HEAVY_GROUPS = 10_000
+# Facts about up to this many heavy groups are broadcast. More are joined on a salted key.
+MAX_BROADCAST_GROUPS = 10_000
+
+# A salted join spreads each group over this many tasks; adaptive execution splits them further.
+_SALTS = 64
 
 
 @dataclass(frozen=True)
 class HeavyGroups:
-    """The keys of a table's largest groups, at most ``MAX_HEAVY_GROUPS``, and their total size."""
+    """The keys of all heavy groups of a table, how many they are, and their total size."""
 
     members: DataFrame
+    n_groups: int
     n_rows: int
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to a heavy group."""
-        return self._filter(rows, "left_semi")
+        return self.join(rows, self.members, "left_semi").select(rows["*"])
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows of all other groups."""
-        return self._filter(rows, "left_anti")
+        return self.join(rows, self.members, "left_anti").select(rows["*"])
 
-    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.members), self.members.columns, how).select(rows.columns)
+    def join(self, rows: DataFrame, facts: DataFrame, how: str = "inner", *also_on: str) -> DataFrame:
+        """Join ``facts``, about one row per heavy group, without bringing a group into one task."""
+        keys = [*self.members.columns, *also_on]
+        if self.n_groups <= MAX_BROADCAST_GROUPS:
+            return rows.join(F.broadcast(facts), keys, how)
+        # A salt made of the row's content is the same when a lost task is run again.
+        salt = F.pmod(F.hash(F.to_json(F.struct("*"))), F.lit(_SALTS))
+        copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | None:
-    """The groups above ``spark.oxywarn.heavyGroupRows``, from one scan of the key columns."""
+    """All groups above ``spark.oxywarn.heavyGroupRows``, from a scan of the key columns."""
     spark = rows.sparkSession
-    largest = (
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > setting(spark, "heavyGroupRows"))
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HEAVY_GROUPS)
-        .toArrow()
-    )
-    if largest.num_rows == 0:
+    heavy = rows.groupBy(*keys).count().where(F.col("count") > setting(spark, "heavyGroupRows"))
+    few = heavy.limit(MAX_BROADCAST_GROUPS + 1).toArrow()
+    if few.num_rows == 0:
         return None
-    members = spark.createDataFrame(largest.select(list(keys)))
-    return HeavyGroups(members, sum(largest["count"].to_pylist()))
+    if few.num_rows <= MAX_BROADCAST_GROUPS:
+        members = spark.createDataFrame(few.select(list(keys)))
+        return HeavyGroups(members, few.num_rows, sum(few["count"].to_pylist()))
+    stored = materialize(heavy, "heavy-groups")
+    return HeavyGroups(stored.select(*keys), *stored.agg(F.count("*"), F.sum("count")).first())
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join each group's facts, such as a fold's threshold, onto all rows of the group.
 
     ``facts`` has one row of short values per key and is read more than once, so pass a stored
-    table. It is broadcast when its counted size allows. Otherwise only the facts of the heavy
-    groups are, so that their rows stay spread out while the light groups take a shuffle join.
+    table. It is broadcast when its counted size allows. Otherwise the light groups take a shuffle
+    join, while the rows of the heavy groups stay spread out.
 
     Args:
         how: ``"inner"``, ``"left"``, ``"left_semi"`` or ``"left_anti"``.
     """
     keys = list(keys)
-    if facts.count() * len(facts.columns) <= setting(rows.sparkSession, "broadcastValues"):
+    if facts.count() * _n_values(facts.schema) <= setting(rows.sparkSession, "broadcastValues"):
         return rows.join(F.broadcast(facts), keys, how)
     heavy = find_heavy_groups(rows, keys)
     if heavy is None:
         return rows.join(facts, keys, how)
-    spread = heavy.select(rows).join(F.broadcast(heavy.select(facts)), keys, how)
+    spread = heavy.join(heavy.select(rows), heavy.select(facts), how)
     return heavy.exclude(rows).join(facts, keys, how).unionByName(spread)
+
+
+def _n_values(kind: DataType) -> int:
+    return sum(_n_values(field.dataType) for field in kind) if isinstance(kind, StructType) else 1
