@@ -45,8 +45,14 @@ def maximum(span: Span, values: np.ndarray) -> np.ndarray:
 
 
 def mean(span: Span, values: np.ndarray) -> np.ndarray:
-    """The mean of the trailing window, which must be full and have no gaps."""
-    return span.if_full(_sum(span, values) / span.length)
+    """The mean of the trailing window, which must be full and have no gaps.
+
+    A constant window gives exactly its value. A sum would round differently for each length, and a
+    model would take those differences for a signal.
+    """
+    last_change = np.maximum.accumulate(np.where(values != np.roll(values, 1), span.rows, 0))
+    is_constant = span.rows - last_change >= span.length - 1
+    return span.if_full(np.where(is_constant, values, _sum(span, values) / span.length))
 
 
 def deviation(span: Span, values: np.ndarray) -> np.ndarray:
@@ -75,11 +81,6 @@ def minimum_of_present(span: Span, values: np.ndarray) -> np.ndarray:
     return _extreme(np.fmin, span.n_behind, values)
 
 
-def mean_of_present(span: Span, values: np.ndarray) -> np.ndarray:
-    """The mean of whatever the trailing window holds."""
-    return _divided(_sum(span, np.nan_to_num(values)), _sum(span, 1.0 - np.isnan(values)))
-
-
 def change(span: Span, values: np.ndarray) -> np.ndarray:
     """Each value minus the one a window length earlier."""
     earlier = values.take(span.rows - span.length, mode="clip")

@@ -42,8 +42,12 @@ class Frames:
 
     def over_last(self, aggregate: Column, length: int) -> Column:
         """``aggregate`` of the last ``length`` rows; null until there are that many."""
-        frame = self._window.rowsBetween(1 - length, 0)
-        return F.when(F.row_number().over(self._window) >= length, aggregate.over(frame))
+        is_full = F.row_number().over(self._window) >= length
+        return F.when(is_full, self.over_at_most(aggregate, length))
+
+    def over_at_most(self, aggregate: Column, length: int) -> Column:
+        """``aggregate`` of the last ``length`` rows, or of as many as there are."""
+        return aggregate.over(self._window.rowsBetween(1 - length, 0))
 
     def lag(self, value: Column, distance: int) -> Column:
         """``value`` as it was a fixed number of rows earlier."""

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oxywarn.config import DEFAULT_TASK, SIGNALS, STUDY_TASK, Task
-from oxywarn.functions import rolling
 from oxywarn.functions.reshape import stacked
 from oxywarn.functions.time import horizon_rows, minutes, short_window_rows, window_rows
 from oxywarn.operators.cleaning import (
@@ -17,7 +16,7 @@ from oxywarn.operators.cleaning import (
     plausible_value,
     timed,
 )
-from oxywarn.operators.frames import Frames, Statistic
+from oxywarn.operators.frames import Frames
 from oxywarn.operators.ordered import TIME_ORDER, Windows, per_case
 from oxywarn.operators.series import thin_dense_cases, with_cadence, with_steps
 from oxywarn.operators.skew import attach
@@ -176,10 +175,10 @@ def histograms(samples: DataFrame, bins: int = 30) -> DataFrame:
 
 def smoothed_trend(samples: DataFrame, length: int = 60) -> DataFrame:
     """Masked signals against minutes, each with the mean of what its last ``length`` rows hold."""
-    means = {f"{x}_roll": Statistic(rolling.mean_of_present, "window", [x]) for x in SIGNALS}
 
     def smooth(rows: DataFrame, frames: Frames) -> DataFrame:
-        return frames.rolling(rows, means, window=length)
+        means = {f"{name}_roll": frames.over_at_most(F.avg(name), length) for name in SIGNALS}
+        return rows.withColumns(means)
 
     masked = mask_implausible(timed(samples)).select(*SAMPLE_COLUMNS)
     smoothed = per_case(masked, lambda rows, windows: windows.sliding(rows, smooth, before=length))

@@ -40,7 +40,7 @@ def bin_summary() -> list[Column]:
         F.count("*").alias("n_rows"),
         F.min("t_ms").alias("t_ms"),
         F.avg("t_ms").alias("t_mean_ms"),
-        *[F.avg(signal).alias(signal) for signal in SIGNALS],
+        *[_mean(signal).alias(signal) for signal in SIGNALS],
     ]
 
 
@@ -97,3 +97,8 @@ def prepared_series(samples: DataFrame, task: Task = DEFAULT_TASK) -> DataFrame:
     return per_series(
         samples, task, lambda series, _: series.select(*SAMPLE_COLUMNS, "dt_ms", "resampled")
     )
+
+
+def _mean(signal: str) -> Column:
+    """An average that gives equal readings back exactly, however many they are."""
+    return F.when(F.min(signal) == F.max(signal), F.min(signal)).otherwise(F.avg(signal))

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from oxywarn.operators import skew
 from oxywarn.operators.ordered import per_case
 from oxywarn.operators.skew import attach
 from oxywarn.queries import logged_scores, recordings
@@ -63,6 +64,11 @@ def test_grids_and_pairings_need_no_cross_join(spark, small_dir, plan_of, query)
     assert not used & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
+def test_a_window_of_fixed_length_needs_no_python(spark, small_dir, plan_of):
+    used = operators(plan_of(recordings.smoothed_trend(spark, small_dir)))
+    assert "Window" in used and "MapInArrow" not in used
+
+
 def test_a_preview_is_cut_before_the_shuffle(spark, small_dir, plan_of):
     used = operators(plan_of(recordings.series_head_tail(spark, small_dir)))
     assert used.index("WindowGroupLimit") < used.index("Exchange")
@@ -79,6 +85,20 @@ def test_no_task_receives_a_heavy_case_whole(spark, skewed):
     assert heavy.task.value_counts(normalize=True).max() < 0.35
 
 
+def test_heavy_groups_too_many_to_broadcast_are_all_split(spark, skewed, monkeypatch, plan_of):
+    def number(rows, windows):
+        return windows.numbered(rows).withColumn("way", F.lit(type(windows).__name__))
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", 3)
+    no_automatic = spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    with settings(spark, heavyGroupRows=100), no_automatic:
+        numbered = per_case(skewed, number)
+        assert "BroadcastHashJoin" not in operators(plan_of(numbered))
+        rows = numbered.toPandas()
+    assert set(rows.way) == {"PiecewiseWindows"} and len(rows) == skewed.count()
+    assert (rows.idx == rows.groupby("case_id").seq.rank() - 1).all()
+
+
 def test_facts_too_large_to_broadcast_are_broadcast_for_heavy_groups_only(spark, skewed, plan_of):
     facts = materialize(skewed.groupBy("case_id").count(), "facts")
     no_automatic = spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})

@@ -46,7 +46,6 @@ ROW_BY_ROW = {
     rolling.mean: full(statistics.mean),
     rolling.deviation: full(statistics.stdev),
     rolling.minimum_of_present: lenient(min),
-    rolling.mean_of_present: lenient(statistics.mean),
     rolling.change: lambda x, row, n: x[row] - x[row - n] if row >= n else math.nan,
     rolling.minimum_ahead: lambda x, row, n: min(present(x[row : row + n]), default=math.nan),
     rolling.last_ahead: lambda x, row, n: x[row + n - 1] if row + n <= len(x) else math.nan,
@@ -64,6 +63,12 @@ def test_a_batch_of_series_equals_row_by_row(function, batch):
     np.testing.assert_allclose(actual, expected, rtol=1e-11)
 
 
+def test_the_mean_of_a_constant_window_is_exact_for_every_length():
+    for length in range(3, 130):
+        span = rolling.Span(np.full(length, length), np.array([0]))
+        assert rolling.mean(span, np.full(length, 98.6))[-1] == 98.6
+
+
 def test_a_slope_is_missing_where_the_clock_stood_still():
     span = rolling.Span(np.full(4, 2), np.array([0]))
     slopes = rolling.slope(span, np.array([1.0, 2, 3, 8]), np.array([5, 5, 5, 8]))

@@ -114,3 +114,21 @@ def test_alert_changes_between_two_models(scored):
     switched = metrics.changes(reaches(0.3), reaches(0.5, "score2"))
     counts = scored.agg(*aliased(switched)).first().asDict()
     assert counts == {"added": 2, "removed": 2, "recovered": 0, "lost": 1}
+
+
+def test_the_summary_of_a_five_case_evaluation(spark):
+    # ROC area, tn, fp, fn and tp of four evaluated cases; a fifth has one label only.
+    cases = [
+        (1, 0.8494328598, 4664, 677, 421, 1349),
+        (3, 0.8148707507, 9798, 1716, 933, 909),
+        (4, 0.6478732332, 2207, 2420, 1279, 2340),
+        (5, 0.779759516, 9765, 53, 792, 10),
+    ]
+    cells = [(*case[:2], *divmod(n, 2), size) for case in cases for n, size in enumerate(case[2:])]
+    counted = spark.createDataFrame(cells, ["case_id", "roc_auc", "y", "alert", "size"])
+    samples = counted.withColumn("seq", F.explode(F.sequence(F.lit(1), "size")))
+    results = metrics.alert_metrics(samples, ["case_id", "roc_auc"], F.col("alert") == 1)
+    skipped = spark.sql("SELECT 2L AS case_id, 'one_class_test' AS status")
+    every = results.withColumn("status", F.lit("ok")).unionByName(skipped, allowMissingColumns=True)
+    expected = [0.7729840899, 0.4156141348, 0.4786721294, 0.4248483254, 1216.5, 856.25, 4, 5, 0.8]
+    assert list(metrics.summarize_valid(every, [], 0.8).first()) == pytest.approx(expected, abs=1e-9)
