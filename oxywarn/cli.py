@@ -3,18 +3,19 @@
 import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from typing import get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from oxywarn import config
-from oxywarn.config import Task
+from oxywarn.config import StudySettings, Task, Vote
 from oxywarn.models.alert_model import AlertModel
 from oxywarn.models.cross_case import fold_per_case, folds_by_remainder
 from oxywarn.operators import file_checks
 from oxywarn.plans import evaluation, full_run, ingest, studies
 from oxywarn.runtime import build_session, scratch_scope
 from oxywarn.sources import filesystem
-from oxywarn.sources.case_files import DEFAULT_LAYOUT, CaseFiles, FileLayout
+from oxywarn.sources.case_files import DEFAULT_LAYOUT, CaseFiles, FileLayout, OverlongPolicy
 from oxywarn.sources.sinks import write_json
 from oxywarn.sources.tables import read_table, stream_table
 from oxywarn.streaming import exports, monitors
@@ -39,14 +40,22 @@ def timeline(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def study(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the cross-case studies; a rerun resumes from the fits already stored."""
-    task = _task(args, config.STUDY_TASK)
-    return full_run.run_studies(_files(spark, args), args.output, args.only, _fold(args), task)
+    settings = StudySettings(
+        args.target_recall,
+        args.high_recall,
+        args.final_recall,
+        tuple(args.recall_sweep),
+        tuple(args.votes),
+        args.max_checks,
+    )
+    files, task = _files(spark, args), _task(args, config.STUDY_TASK)
+    return full_run.run_studies(files, args.output, args.only, _fold(args), task, settings=settings)
 
 
 def personal(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train a model on the start of each recording and test it on the rest."""
     task = _task(args, config.NATIVE_RATE_TASK)
-    results = studies.within_case_holdout(_files(spark, args).readings, task)
+    results = studies.within_case_holdout(_files(spark, args).readings, task, args.target_recall)
     return write_json(results, args.output, "personal_results")
 
 
@@ -94,7 +103,7 @@ def watch_monitors(spark: SparkSession, args: Arguments) -> DataFrame:
         raise SystemExit("no stored case has both labels, so there is nothing to train on")
     feed = stream_table(spark, args.tables, "monitor_feed")
     cases = read_table(spark, args.tables, "case_list")
-    return _run(monitors.alerts(feed, cases, model, args.output, task), args)
+    return _run(monitors.alerts(feed, cases, model, args.output), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -115,10 +124,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(timeline, *from_files, _task_options, _fold_options, _recall_option).add_argument(
         "--show", type=int, nargs="+", metavar="ID", help="cases to show (default: all)"
     )
-    add(study, *from_files, _task_options, _fold_options).add_argument(
-        "--only", nargs="+", choices=full_run.STUDIES, default=list(full_run.STUDIES)
+    add(study, *from_files, _task_options, _fold_options, _recall_option, _study_options)
+    add(personal, *from_files, _task_options, _recall_option).set_defaults(
+        target_recall=config.HIGH_RECALL
     )
-    add(personal, *from_files, _task_options)
     add(diagnose, *from_files)
     add(explore, *from_files)
     add(load, *from_files)
@@ -150,6 +159,12 @@ def _source_options(job: argparse.ArgumentParser) -> None:
 
 def _case_options(job: argparse.ArgumentParser) -> None:
     job.add_argument("--cases", type=int, nargs="+", metavar="ID", help="(default: all)")
+    job.add_argument(
+        "--on-overlong",
+        choices=get_args(OverlongPolicy),
+        default="truncate",
+        help="what to do with a line that has more fields than its header (default: %(default)s)",
+    )
 
 
 def _table_option(job: argparse.ArgumentParser) -> None:
@@ -174,15 +189,29 @@ def _recall_option(job: argparse.ArgumentParser) -> None:
     job.add_argument("--target-recall", type=float, default=config.TARGET_RECALL)
 
 
+def _study_options(job: argparse.ArgumentParser) -> None:
+    def vote(text: str) -> Vote:
+        needed, window = text.split("/")
+        return Vote(int(needed), int(window))
+
+    defaults = StudySettings()
+    job.add_argument("--only", nargs="+", choices=full_run.STUDIES, default=full_run.STUDIES)
+    job.add_argument("--high-recall", type=float, default=defaults.high_recall)
+    job.add_argument("--final-recall", type=float, default=defaults.final_recall)
+    job.add_argument("--recall-sweep", type=float, nargs="+", default=defaults.recall_sweep)
+    job.add_argument("--votes", type=vote, nargs="+", default=defaults.votes, metavar="K/N")
+    job.add_argument("--max-checks", type=int, help="second-stage thresholds to try (default: all)")
+
+
 def _trigger_option(job: argparse.ArgumentParser) -> None:
     job.add_argument("--every", help='keep running, e.g. "30 seconds" (default: catch up and stop)')
 
 
 def _files(spark: SparkSession, args: Arguments) -> CaseFiles:
-    layout = FileLayout(args.file_pattern)
+    options = (args.cases, FileLayout(args.file_pattern), args.on_overlong)
     if args.exports:
-        return CaseFiles.from_folder(spark, args.exports, args.cases, layout)
-    return CaseFiles(read_table(spark, args.tables, "trend_lines"), args.cases, layout)
+        return CaseFiles.from_folder(spark, args.exports, *options)
+    return CaseFiles(read_table(spark, args.tables, "trend_lines"), *options)
 
 
 def _task(args: Arguments, base: Task = config.DEFAULT_TASK) -> Task:

@@ -57,6 +57,25 @@ class Vote:
 VOTES = (Vote(5, 7), Vote(6, 7), Vote(7, 10))
 
 
+@dataclass(frozen=True)
+class StudySettings:
+    """What the cross-case studies tune for and try out.
+
+    Attributes:
+        target_recall: For a cascade's first stage, the ablation and the model comparison.
+        high_recall: For the logistic model's studies, and the model comparison's second target.
+        final_recall: What a cascade must keep, or what its independent second stage must reach.
+        max_checks: Try only about this many second-stage thresholds; by default all.
+    """
+
+    target_recall: float = TARGET_RECALL
+    high_recall: float = HIGH_RECALL
+    final_recall: float = CASCADE_FINAL_RECALL
+    recall_sweep: tuple[float, ...] = RECALL_SWEEP
+    votes: tuple[Vote, ...] = VOTES
+    max_checks: int | None = None
+
+
 @dataclass(frozen=True)
 class Task:
     """The prediction task, and how a recording becomes rows to learn it from.

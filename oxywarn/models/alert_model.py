@@ -17,6 +17,7 @@ from oxywarn.operators.skew import attach
 from oxywarn.operators.thresholds import Target, tune
 from oxywarn.runtime import materialize
 from oxywarn.sources import filesystem
+from oxywarn.sources.saved_task import keep_to_task, load_task, save_task
 from oxywarn.sources.sinks import write_json
 
 _SAVED_MARKER = "_SAVED"
@@ -24,10 +25,14 @@ _SAVED_MARKER = "_SAVED"
 
 @dataclass(frozen=True)
 class AlertModel:
-    """Alerts on a sample when ``classifier`` scores its features at ``threshold`` or above."""
+    """Alerts on a sample when ``classifier`` scores its features at ``threshold`` or above.
+
+    The features must be those of ``task``, which is therefore saved with the model.
+    """
 
     classifier: PipelineModel
     threshold: float
+    task: Task
 
     @classmethod
     def train(
@@ -47,7 +52,7 @@ class AlertModel:
         classifier = learner.fit(training)
         scores = with_score(rows, classifier).select(F.lit(0).alias("pool"), "y", "score")
         tuned = tune(materialize(scores, "scores"), ["pool"], threshold=Target(target_recall))
-        return cls(classifier, tuned.first().threshold)
+        return cls(classifier, tuned.first().threshold, task)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "AlertModel | None":
@@ -56,13 +61,19 @@ class AlertModel:
             return None
         tuned = spark.read.json(filesystem.join(folder, "threshold"), "threshold double")
         classifier = PipelineModel.load(filesystem.join(folder, "classifier"))
-        return cls(classifier, tuned.first().threshold)
+        return cls(classifier, tuned.first().threshold, load_task(spark, folder))
 
     @classmethod
-    def load_or_train(cls, samples: DataFrame, folder: str, **options) -> "AlertModel | None":
-        """The model in ``folder``, trained and saved first if need be, so a restart reuses it."""
-        model = cls.load(samples.sparkSession, folder)
-        if model is None and (model := cls.train(samples, **options)):
+    def load_or_train(
+        cls, samples: DataFrame, folder: str, task: Task = DEFAULT_TASK, **options
+    ) -> "AlertModel | None":
+        """The model in ``folder``, trained and saved first if need be, so a restart reuses it.
+
+        A model that was saved for another ``task`` raises ``TaskMismatchError``.
+        """
+        if model := cls.load(samples.sparkSession, folder):
+            keep_to_task(samples.sparkSession, folder, task)
+        elif model := cls.train(samples, task=task, **options):
             model.save(samples.sparkSession, folder)
         return model
 
@@ -70,6 +81,7 @@ class AlertModel:
         self.classifier.write().overwrite().save(filesystem.join(folder, "classifier"))
         tuned = spark.range(1, numPartitions=1).select(F.lit(self.threshold).alias("threshold"))
         write_json(tuned, folder, "threshold")
+        save_task(spark, folder, self.task)
         filesystem.touch(spark, filesystem.join(folder, _SAVED_MARKER))
 
     def alerts(self, rows: DataFrame) -> DataFrame:

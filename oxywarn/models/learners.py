@@ -3,23 +3,25 @@
 import math
 import random
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oxywarn.config import SEED
-from oxywarn.functions.reshape import union_all
-from oxywarn.models.training_set import TrainingSet, arranged, few_tasks, many_tasks
-from oxywarn.runtime import checkpoint_folder, materialize, run_concurrently
+from oxywarn.models.training_set import TrainingSet
+from oxywarn.models.tree_arrays import TreeArrays, as_arrays, mean_probability
+from oxywarn.runtime import checkpoint_folder, run_concurrently
 
-# Scores are averaged in whole multiples of one over this, so their order cannot change the mean.
-_SCORE_UNITS = 2**48
+# Adds a fitted model's probability of a coming drop to some rows, under the given name.
+Scorer = Callable[[DataFrame, str], DataFrame]
 
 
 class Learner(ABC):
@@ -29,28 +31,19 @@ class Learner(ABC):
         """Fit a pipeline that knows its feature order and can be saved."""
         # MLlib cuts the lineage of a long fit only if Spark has a checkpoint folder.
         checkpoint_folder(training.rows.sparkSession)
-        return self._fit(training)
+        return Pipeline(stages=self._stages(training)).fit(training.weighted())
 
-    def score(self, training: TrainingSet, rows: DataFrame) -> DataFrame:
-        """Fit on ``training``, and give ``rows`` a ``score`` for their features."""
-        return with_score(rows, self.fit(training)).drop(*training.features)
-
-    def members(self, training: TrainingSet) -> Mapping["Learner", int]:
-        """Independent learners, each with the weight that its score has in this learner's."""
-        return {self: 1}
+    def scorers(self, spark: SparkSession, trainings: Sequence[TrainingSet]) -> list[Scorer]:
+        """Fit on each training set. One fit is a chain of short jobs, so several run at once."""
+        return [partial(_scored, model) for model in run_concurrently(spark, self.fit, trainings)]
 
     @abstractmethod
-    def _fit(self, training: TrainingSet) -> PipelineModel: ...
+    def _stages(self, training: TrainingSet) -> list: ...
 
 
 @dataclass(frozen=True)
 class Boosted(Learner):
-    """Gradient-boosted trees with log loss, without class weights or subsampling.
-
-    MLlib's trees see only which bin a feature falls in. Rows that agree in all bins and in their
-    label are therefore counted first, and the hundreds of passes of a fit run over those *cells*,
-    each weighing as much as its rows. Cells grow ever more slowly as rows are added.
-    """
+    """Gradient-boosted trees with log loss, without class weights or subsampling."""
 
     n_trees: int = 100
     depth: int = 3
@@ -58,29 +51,16 @@ class Boosted(Learner):
     n_bins: int = 32
     seed: int = SEED
 
-    def _fit(self, training: TrainingSet) -> PipelineModel:
-        bins = [f"{name}_bin" for name in training.features]
-        rounding = _single_precision(training.features)
-        binning = Bucketizer(
-            inputCols=_input_names(training.features),
-            outputCols=bins,
-            splitsArray=training.bin_edges(self.n_bins),
-        )
-        binned = binning.transform(rounding.transform(training.rows))
-        cells = materialize(binned.groupBy(*bins, "y").count(), "cells")
+    def _stages(self, training: TrainingSet) -> list:
         classifier = GBTClassifier(
             labelCol="y",
-            weightCol="count",
             maxIter=self.n_trees,
             maxDepth=self.depth,
             maxBins=self.n_bins,
             stepSize=self.learning_rate,
             seed=self.seed,
         )
-        assembler = _assembler(bins)
-        laid_out = arranged(cells, [*bins, "y"], many_tasks(cells, cells.count()))
-        trees = classifier.fit(assembler.transform(laid_out))
-        return PipelineModel([rounding, binning, assembler, trees])
+        return [*_single_precision(training.features), classifier]
 
 
 @dataclass(frozen=True)
@@ -93,7 +73,7 @@ class Logistic(Learner):
     max_iterations: int = 2000
     tolerance: float = 1e-8
 
-    def _fit(self, training: TrainingSet) -> PipelineModel:
+    def _stages(self, training: TrainingSet) -> list:
         scaled = {
             name: f"({name} - {center!r}D) / {scale!r}D"
             for name, (center, scale) in training.scaling.items()
@@ -107,88 +87,60 @@ class Logistic(Learner):
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        stages = [_inputs(scaled), _assembler(_input_names(training.features)), classifier]
-        n_tasks = many_tasks(training.rows, training.n_rows)
-        return Pipeline(stages=stages).fit(training.weighted(n_tasks))
+        return [*_inputs(scaled), classifier]
 
 
 @dataclass(frozen=True)
 class Forest(Learner):
     """A class-balanced random forest that tries the square root of the features at each split.
 
-    Deep trees grow with their data, so the forest is fitted and applied as independent *groves*.
-    Each grove of a small forest draws its bootstrap samples from all rows. A large training set is
-    dealt out among the groves instead (Chawla et al. 2004): every row still trains the forest, but
-    not every grove has to pass over every row.
+    Every tree draws its bootstrap sample from all training rows, however many there are. Trees are
+    independent, so they are fitted a *grove* at a time, and each grove is kept only as compact
+    arrays. Deep trees still grow with their data: for very large tables, choose a smaller ``depth``
+    or more ``min_leaf_rows``.
 
     Attributes:
-        min_part_rows: Rows are dealt only into parts of at least this size.
-        max_tree_leaves: Where a tree could exceed this, its leaves outgrow ``min_leaf_rows``.
-        max_grove_leaves: With ``max_grove_trees``, the most that one fit has to keep in memory.
-        part: For a grove, which of the ``n_parts`` parts of the rows it learns from.
+        max_grove_trees: The most trees that one MLlib fit has to keep in memory.
     """
 
     n_trees: int = 300
     depth: int = 30
     min_leaf_rows: int = 2
     seed: int = SEED
-    min_part_rows: int = 100_000
-    max_tree_leaves: int = 1_000_000
-    max_grove_leaves: int = 4_000_000
     max_grove_trees: int = 40
-    part: int = 0
-    n_parts: int = 1
-
-    def score(self, training: TrainingSet, rows: DataFrame) -> DataFrame:
-        # Every task loads its own copy of the trees.
-        return super().score(training, rows.coalesce(few_tasks(training.n_rows)))
-
-    def members(self, training: TrainingSet) -> Mapping[Learner, int]:
-        for n_groves in range(math.ceil(self.n_trees / self.max_grove_trees), self.n_trees + 1):
-            groves = self._groves(n_groves, training)
-            if groves[-1].most_leaves(training) <= self.max_grove_leaves:
-                break
-        return {grove: grove.n_trees for grove in groves}
-
-    def most_leaves(self, training: TrainingSet) -> float:
-        """How many leaves the trees can have together."""
-        return self.n_trees * training.n_rows / self.n_parts / self._leaf_rows(training)
-
-    def _groves(self, n_groves: int, training: TrainingSet) -> list["Forest"]:
-        """``n_groves`` groves that make up the forest, the largest last."""
-        n_parts = max(1, min(n_groves, training.n_rows // self.min_part_rows))
+
+    def groves(self) -> list["Forest"]:
+        """Smaller forests, each with a seed of its own, that together make up this one."""
+        n_groves = math.ceil(self.n_trees / self.max_grove_trees)
         seeds = random.Random(self.seed).sample(range(2**31), n_groves)
         return [
-            replace(
-                self,
-                n_trees=(self.n_trees + number) // n_groves,
-                seed=seed,
-                part=number % n_parts,
-                n_parts=n_parts,
-            )
+            replace(self, n_trees=(self.n_trees + number) // n_groves, seed=seed)
             for number, seed in enumerate(seeds)
         ]
 
-    def _leaf_rows(self, training: TrainingSet) -> int:
-        part_rows = training.n_rows / self.n_parts
-        return max(self.min_leaf_rows, math.ceil(part_rows / self.max_tree_leaves))
+    def scorers(self, spark: SparkSession, trainings: Sequence[TrainingSet]) -> list[Scorer]:
+        def grow(job: tuple[Forest, TrainingSet]) -> TreeArrays:
+            grove, training = job
+            return as_arrays(spark, grove.fit(training).stages[-1])
+
+        grown = run_concurrently(spark, grow, product(self.groves(), trainings))
+        return [
+            partial(_scored_by_trees, grown[number :: len(trainings)], training.features)
+            for number, training in enumerate(trainings)
+        ]
 
-    def _fit(self, training: TrainingSet) -> PipelineModel:
+    def _stages(self, training: TrainingSet) -> list:
         classifier = RandomForestClassifier(
             labelCol="y",
             weightCol="weight",
             numTrees=self.n_trees,
             maxDepth=self.depth,
-            minInstancesPerNode=self._leaf_rows(training),
+            minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=str(math.isqrt(len(training.features))),
             seed=self.seed,
             cacheNodeIds=True,
         )
-        features = training.features
-        stages = [_single_precision(features), _assembler(_input_names(features)), classifier]
-        # Every task reports on every open node, and deep trees have many.
-        n_tasks = few_tasks(training.n_rows / self.n_parts)
-        return Pipeline(stages=stages).fit(training.weighted(n_tasks, self.part, self.n_parts))
+        return [*_single_precision(training.features), classifier]
 
 
 @dataclass(frozen=True)
@@ -202,51 +154,41 @@ class Learners:
 
 def with_score(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``score``, the model's probability of a coming drop."""
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(rows).select(*rows.columns, probability.alias("score"))
+    return _scored(model, rows, "score")
 
 
-def fit_and_score(learner: Learner, splits: Sequence[tuple[TrainingSet, DataFrame]]) -> DataFrame:
-    """Fit on each split's training set, and give its other rows a ``score`` for their features.
-
-    One fit is a long chain of short jobs that cannot fill a cluster, so several run at once. Each
-    model is released as soon as its scores are stored.
-    """
+def without_scores(rows: DataFrame, features: Sequence[str], *names: str) -> DataFrame:
+    """No rows, with the named scores in place of the features, for when nothing can be learned."""
+    scores = dict.fromkeys(names or ["score"], F.lit(None).cast("double"))
+    return rows.drop(*features).withColumns(scores).where(F.lit(False))
 
-    def run(job: tuple[Learner, int, TrainingSet, DataFrame]) -> DataFrame:
-        member, weight, training, rows = job
-        stored = materialize(member.score(training, rows), "scores")
-        return stored.withColumn("weight", F.lit(weight))
 
-    jobs = [(*member, *split) for split in splits for member in learner.members(split[0]).items()]
-    scores = union_all(run_concurrently(splits[0][1].sparkSession, run, jobs))
-    if len(jobs) == len(splits):
-        return scores.drop("weight")
-    units = F.floor(F.col("score") * _SCORE_UNITS)
-    mean = F.sum(units * F.col("weight")) / F.sum("weight") / _SCORE_UNITS
-    return scores.groupBy(scores.drop("score", "weight").columns).agg(mean.alias("score"))
+def _scored(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+    probability = vector_to_array(F.col("probability"))[1]
+    return model.transform(rows).select(*rows.columns, probability.alias(name))
 
 
-def without_scores(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The empty result of ``fit_and_score``, for when there is nothing to learn from."""
-    return rows.drop(*features).withColumn("score", F.lit(None).cast("double")).where(F.lit(False))
+def _scored_by_trees(
+    groves: Sequence[TreeArrays], features: Sequence[str], rows: DataFrame, name: str
+) -> DataFrame:
+    inputs = [F.col(feature).cast("float") for feature in features]
+    return rows.withColumn(name, mean_probability(groves, inputs))
 
 
 def _input_names(features: Iterable[str]) -> list[str]:
     return [f"{name}_input" for name in features]
 
 
-def _inputs(expressions: Mapping[str, str]) -> SQLTransformer:
-    """A stage that adds the ``_input_names`` columns from one SQL expression per feature."""
-    pairs = zip(expressions.values(), _input_names(expressions))
-    columns = ", ".join(f"{expression} AS {name}" for expression, name in pairs)
-    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+def _inputs(expressions: Mapping[str, str]) -> list:
+    """The stages that make MLlib's feature vector from one SQL expression per feature."""
+    names = _input_names(expressions)
+    columns = ", ".join(f"{sql} AS {name}" for sql, name in zip(expressions.values(), names))
+    return [
+        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+        VectorAssembler(inputCols=names, outputCol="features"),
+    ]
 
 
-def _single_precision(features: Sequence[str]) -> SQLTransformer:
+def _single_precision(features: Sequence[str]) -> list:
     """Rounds features, so that no tree splits between values that differ by a rounding error."""
     return _inputs({name: f"CAST({name} AS FLOAT)" for name in features})
-
-
-def _assembler(columns: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=columns, outputCol="features")

@@ -1,9 +1,11 @@
-"""The model of ``learners.Logistic`` for one short recording, solved inside a single task.
+"""Newton's method for the model of ``learners.Logistic``, for when every case needs its own.
 
-This module depends on NumPy and Arrow only and travels with the tasks that use it.
+A step needs only three sums over the rows, so it is the same whether one task holds a case or
+Spark adds them up. This module depends on NumPy and Arrow only and travels with the tasks.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,26 @@ MAX_STEPS = 200
 TOLERANCE = 1e-12
 
 
+class Search(NamedTuple):
+    """The ``coefficients`` to try next (the intercept last), a ``step`` from the ``best`` so far."""
+
+    coefficients: np.ndarray
+    step: np.ndarray
+    best: float
+    done: bool
+
+    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> "Search":
+        """Go on, given the weighted log loss and its derivatives at ``coefficients``."""
+        penalty = np.append(np.ones(len(gradient) - 1), 0.0)
+        objective = loss + penalty @ self.coefficients**2 / 2
+        if objective > self.best:
+            return Search(self.coefficients + self.step / 2, self.step / 2, self.best, False)
+        gradient = gradient + penalty * self.coefficients
+        step = np.linalg.solve(hessian + np.diag(penalty), gradient)
+        done = bool(gradient @ step <= TOLERANCE * objective)
+        return Search(self.coefficients - step, step, objective, done)
+
+
 def score_case(case: pa.Table, features: Sequence[str]) -> pa.Table:
     """Fit on the case's ``train`` rows and give all its rows a ``score`` for their features."""
     case = case.sort_by("seq")
@@ -28,25 +50,22 @@ def score_case(case: pa.Table, features: Sequence[str]) -> pa.Table:
 def fit(design: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Minimise the balanced, penalised log loss. The last column of ``design`` is the intercept."""
     weights = len(y) / (2 * np.bincount(y)[y])
-    penalty = np.append(np.ones(design.shape[1] - 1), 0.0)
+    search = Search(*np.zeros((2, design.shape[1])), np.inf, False)
+    for _ in range(MAX_STEPS):
+        search = search.advance(*sums(design, y, weights, search.coefficients))
+        if search.done:
+            break
+    return search.coefficients
 
-    def objective(coefficients: np.ndarray) -> float:
-        margins = design @ coefficients
-        return weights @ (np.logaddexp(0, margins) - y * margins) + penalty @ coefficients**2 / 2
 
-    coefficients = np.zeros(design.shape[1])
-    for _ in range(MAX_STEPS):
-        p = _sigmoid(design @ coefficients)
-        gradient = design.T @ (weights * (p - y)) + penalty * coefficients
-        hessian = (design.T * (weights * p * (1 - p))) @ design + np.diag(penalty)
-        step = np.linalg.solve(hessian, gradient)
-        current = objective(coefficients)
-        if gradient @ step <= TOLERANCE * current:
-            return coefficients - step
-        while objective(coefficients - step) > current:
-            step /= 2
-        coefficients -= step
-    return coefficients
+def sums(
+    design: np.ndarray, y: np.ndarray, weights: np.ndarray, coefficients: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The weighted log loss of some rows, its gradient and its Hessian."""
+    margins = design @ coefficients
+    p = _sigmoid(margins)
+    loss = weights @ (np.logaddexp(0, margins) - y * margins)
+    return loss, design.T @ (weights * (p - y)), (design.T * (weights * p * (1 - p))) @ design
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -1,25 +1,31 @@
 """One logistic model per case, each fitted on that case's own earlier rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oxywarn.models import newton
-from oxywarn.models.learners import Logistic, fit_and_score, without_scores
-from oxywarn.models.training_set import TrainingSet
-from oxywarn.operators.skew import find_heavy_groups
+from oxywarn.models.learners import without_scores
+from oxywarn.models.training_set import balanced_weight, center_and_scale
+from oxywarn.operators.skew import HeavyGroups, find_heavy_groups
+from oxywarn.runtime import materialize
 
 # Lets the solver run on executors that do not have this package installed.
 cloudpickle.register_pickle_by_value(newton)
 
+_SEARCH = "case_id long, coefficients array<double>, step array<double>, best double, done boolean"
+
 
 def personal_scores(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Give ``rows`` a ``score`` for their features. Each case needs both labels to ``train`` on.
 
-    Ordinary cases are far too many and too small for an MLlib fit each, so they are solved inside
-    the tasks. The few heavy ones are too large for a task, and get a distributed fit each.
+    Cases are far too many for an MLlib fit each. An ordinary one is solved inside a task. The heavy
+    ones take the same Newton steps all together, with one pass over their rows per step.
     """
     schema = without_scores(rows, features).schema
 
@@ -30,11 +36,66 @@ def personal_scores(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     heavy = find_heavy_groups(rows, ["case_id"])
     if heavy is None:
         return in_tasks(rows)
+    designed = materialize(_with_design(heavy.select(rows), features, heavy), "design")
+    fitted = heavy.join(designed, _search(designed, len(features) + 1, heavy))
+    products = F.zip_with("design", "coefficients", lambda value, weight: value * weight)
+    margin = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    scored = fitted.withColumn("score", 1 / (1 + F.exp(-margin))).select(schema.names)
+    return in_tasks(heavy.exclude(rows)).unionByName(scored)
+
+
+def _with_design(rows: DataFrame, features: Sequence[str], heavy: HeavyGroups) -> DataFrame:
+    """Replace the features by a standardised ``design`` array, and add the balancing ``weight``."""
+    scalings = F.array(*map(center_and_scale, features)).alias("scalings")
+    by_case = rows.where(F.col("split") == "train").groupBy("case_id")
+    moments = by_case.agg(scalings, F.count("*").alias("n_rows"), F.sum("y").alias("n_pos"))
+    scaled = [
+        (F.col(name) - F.col("scalings")[number].center) / F.col("scalings")[number].scale
+        for number, name in enumerate(features)
+    ]
+    return heavy.join(rows, materialize(moments, "moments")).select(
+        *rows.drop(*features).columns,
+        F.array(*scaled, F.lit(1.0)).alias("design"),
+        balanced_weight(F.col("n_rows"), F.col("n_pos")).alias("weight"),
+    )
+
+
+def _search(designed: DataFrame, width: int, heavy: HeavyGroups) -> DataFrame:
+    """The ``coefficients`` of every heavy case."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cases = batch["case_id"].to_numpy()
+            for case_id in np.unique(cases):
+                rows = batch.filter(cases == case_id)
+                design = rows["design"].flatten().to_numpy().reshape(-1, width)
+                y, weights = rows["y"].to_numpy(), rows["weight"].to_numpy()
+                sums = newton.sums(design, y, weights, rows["coefficients"][0].values.to_numpy())
+                terms = np.concatenate(sums, axis=None)
+                columns = [np.full(len(terms), int(case_id)), np.arange(len(terms)), terms]
+                yield pa.record_batch(columns, names=["case_id", "term", "value"])
+
+    def advance(state: pa.Table, totals: pa.Table) -> pa.Table:
+        if totals.num_rows == 0:
+            return state
+        (case,), terms = state.to_pylist(), totals.sort_by("term")["value"].to_numpy()
+        search = newton.Search(*(np.array(case[name]) for name in newton.Search._fields))
+        hessian = terms[1 + width :].reshape(width, width)
+        advanced = search.advance(terms[0], terms[1 : 1 + width], hessian)._asdict()
+        fields = {name: np.asarray(value).tolist() for name, value in advanced.items()}
+        return pa.Table.from_pylist([case | fields], state.schema)
 
-    trains = F.col("split") == "train"
-    sizes = heavy.select(rows).where(trains).groupBy("case_id").agg(F.count("*"), F.sum("y"))
-    splits = []
-    for case_id, n_rows, n_pos in sizes.collect():
-        case = rows.where(F.col("case_id") == case_id)
-        splits.append((TrainingSet(case.where(trains), features, n_rows, n_pos), case))
-    return in_tasks(heavy.exclude(rows)).unionByName(fit_and_score(Logistic(), splits))
+    zeros = F.array_repeat(F.lit(0.0), width)
+    start = dict(zip(newton.Search._fields, (zeros, zeros, F.lit(math.inf), F.lit(False))))
+    cases = heavy.members.select(F.col("case_id").cast("long"))
+    searches = materialize(cases.withColumns(start), "searches")
+    train = designed.where(F.col("split") == "train").select("case_id", "design", "y", "weight")
+    for _ in range(newton.MAX_STEPS):
+        trials = searches.where(~F.col("done")).select("case_id", "coefficients")
+        if trials.isEmpty():
+            break
+        parts = heavy.join(train, trials).mapInArrow(add_up, "case_id long, term long, value double")
+        totals = parts.groupBy("case_id", "term").agg(F.sum("value").alias("value"))
+        paired = searches.groupBy("case_id").cogroup(totals.groupBy("case_id"))
+        searches = materialize(paired.applyInArrow(advance, _SEARCH), "searches")
+    return searches.select("case_id", "coefficients")

@@ -41,12 +41,6 @@ class ScoredFolds:
         """Only the samples that a second model scored too, so that both are judged alike."""
         return ScoredFolds(self.scores.where(F.col("score2").isNotNull()), self.fold_keys)
 
-    def paired_with(self, other: "ScoredFolds") -> "ScoredFolds":
-        """The samples of both, matched by key, with the other's score as ``score2``."""
-        keys = [*self.case_keys, "seq"]
-        second = other.scores.select(*keys, F.col("score").alias("score2"))
-        return ScoredFolds(materialize(self.scores.join(second, keys), "pairs"), self.fold_keys)
-
     def operating_points(self, targets: Sequence[float]) -> DataFrame:
         """Per fold and recall target, the most precise training point; nulls if there is none."""
         points = F.array(*map(thresholds.most_precise, targets)).alias("points")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oxywarn.operators.cleaning import SAMPLE_KEY
@@ -14,10 +14,6 @@ from oxywarn.operators.cleaning import SAMPLE_KEY
 _MIN_TASK_ROWS = 100_000
 _MAX_TASK_ROWS = 1_000_000
 
-# Trees choose their splits among a few values per feature, which are placed from about this many
-# rows. Every row then takes part in the fit.
-_SPLIT_PROBE_ROWS = 20_000
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -37,57 +33,36 @@ class TrainingSet:
     def has_both_labels(self) -> bool:
         return 0 < self.n_pos < self.n_rows
 
+    @property
+    def n_tasks(self) -> int:
+        """Enough tasks to use every core, unless they would be tiny."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        least, most = (math.ceil(self.n_rows / size) for size in (_MAX_TASK_ROWS, _MIN_TASK_ROWS))
+        return max(least, min(cores, most))
+
     @cached_property
     def scaling(self) -> dict[str, tuple[float, float]]:
-        """Each feature's mean and population deviation; a constant feature is only centred."""
-        moments = [
-            F.struct(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(1.0))
-            for x in self.features
-        ]
-        rows = self.weighted(many_tasks(self.rows, self.n_rows))
-        return dict(zip(self.features, map(tuple, rows.agg(*moments).first())))
-
-    def weighted(self, n_tasks: int, part: int = 0, n_parts: int = 1) -> DataFrame:
-        """The rows, or one ``_part``, ``arranged`` and with a label-balancing ``weight``."""
-        n_alike = F.when(F.col("y") == 1, self.n_pos).otherwise(self.n_rows - self.n_pos)
-        weight = (self.n_rows / 2 / n_alike).alias("weight")
-        rows = arranged(self._part(part, n_parts), SAMPLE_KEY, n_tasks)
-        return rows.select(*self.features, "y", weight)
+        """Each feature's ``center_and_scale``."""
+        moments = self.weighted().agg(*map(center_and_scale, self.features)).first()
+        return dict(zip(self.features, map(tuple, moments)))
 
-    def bin_edges(self, n_bins: int) -> list[list[float]]:
-        """For each feature, the edges of at most ``n_bins`` bins of about equal frequency.
+    def weighted(self) -> DataFrame:
+        """All rows with a label-balancing ``weight``, in an arrangement that only their keys decide.
 
-        They are thinned from finer quantiles, so that one very common value cannot use them up.
+        MLlib draws its random numbers by position. A fixed arrangement gives the same model for any
+        file layout, and the same draws when a lost partition is computed again.
         """
-        levels = F.lit([step / (4 * n_bins) for step in range(1, 4 * n_bins)])
-        probe = self._part(0, math.ceil(self.n_rows / _SPLIT_PROBE_ROWS))
-        quantiles = [F.percentile(F.col(name).cast("float"), levels) for name in self.features]
-        edges = []
-        for values in probe.agg(*quantiles).first():
-            distinct = sorted(set(filter(math.isfinite, values))) or [0.0]
-            inner = {distinct[len(distinct) * step // n_bins] for step in range(1, n_bins)}
-            edges.append([-math.inf, *sorted(inner), math.inf])
-        return edges
-
-    def _part(self, part: int, n_parts: int) -> DataFrame:
-        """One of ``n_parts`` random parts of the rows, the same on every run."""
-        return self.rows.where(F.pmod(F.xxhash64(*SAMPLE_KEY), F.lit(n_parts)) == part)
-
-
-def few_tasks(n_rows: float) -> int:
-    return math.ceil(n_rows / _MAX_TASK_ROWS)
-
+        weight = balanced_weight(F.lit(self.n_rows), F.lit(self.n_pos)).alias("weight")
+        rows = self.rows.repartition(self.n_tasks, *SAMPLE_KEY).sortWithinPartitions(*SAMPLE_KEY)
+        return rows.select(*self.features, "y", weight)
 
-def many_tasks(rows: DataFrame, n_rows: int) -> int:
-    """Enough tasks to use every core, unless they would be tiny."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(few_tasks(n_rows), min(cores, math.ceil(n_rows / _MIN_TASK_ROWS)))
 
+def center_and_scale(feature: str) -> Column:
+    """An aggregate of a feature's mean and population deviation; a constant one is only centred."""
+    scale = F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature)).otherwise(1.0)
+    return F.struct(F.avg(feature).alias("center"), scale.alias("scale"))
 
-def arranged(rows: DataFrame, key: Sequence[str], n_tasks: int) -> DataFrame:
-    """``rows`` in partitions and in an order that depend only on their unique ``key``.
 
-    MLlib draws its random numbers by position. A fixed arrangement gives the same model for any
-    file layout, and the same draws when a lost partition is computed again.
-    """
-    return rows.repartition(n_tasks, *key).sortWithinPartitions(*key)
+def balanced_weight(n_rows: Column, n_pos: Column) -> Column:
+    """The weight of a row that makes both labels weigh the same."""
+    return n_rows / 2 / F.when(F.col("y") == 1, n_pos).otherwise(n_rows - n_pos)

@@ -69,11 +69,20 @@ def with_features(
     return table.select(*series.columns, *names)
 
 
-def feature_table(samples: DataFrame, names: Sequence[str], task: Task = DEFAULT_TASK) -> DataFrame:
-    """Every prepared sample with the columns ``names`` of ``with_features``, complete or not."""
+def feature_table(
+    samples: DataFrame,
+    names: Sequence[str],
+    task: Task = DEFAULT_TASK,
+    mark_resampled: bool = False,
+) -> DataFrame:
+    """Every prepared sample with the columns ``names`` of ``with_features``, complete or not.
+
+    With ``mark_resampled``, a column says whether its case was ``resampled``.
+    """
 
     def calculate(series: DataFrame, windows: Windows) -> DataFrame:
-        return with_features(series.drop("resampled"), windows, task, names)
+        kept = series if mark_resampled else series.drop("resampled")
+        return with_features(kept, windows, task, names)
 
     return per_series(samples, task, calculate).drop("dt_ms")
 

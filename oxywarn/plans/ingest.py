@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oxywarn.config import ALL_FEATURES, DEFAULT_TASK, Task
+from oxywarn.config import DEFAULT_TASK, Task
 from oxywarn.functions.numbers import quotient
 from oxywarn.operators import profiling
 from oxywarn.operators.cleaning import SAMPLE_KEY, timed
-from oxywarn.operators.features import feature_table, is_complete, model_rows
+from oxywarn.operators.features import model_rows
 from oxywarn.operators.file_checks import well_formedness
-from oxywarn.operators.folds import label_counts
 from oxywarn.operators.revisions import apply_revisions, unrevised
+from oxywarn.operators.series import prepared_series
 from oxywarn.operators.skew import attach
 from oxywarn.runtime import materialize, run_concurrently
 from oxywarn.sources import filesystem
 from oxywarn.sources.case_files import FILE_NOT_FOUND, SCAN_COLUMNS, CaseFiles, is_overlong
 from oxywarn.sources.keyed_table import KeyedTable
+from oxywarn.sources.saved_task import keep_to_task, save_task
 from oxywarn.sources.sinks import write_json, write_parquet
 
 # Samples are replaced in runs of this many sequence numbers, so that correcting one reading of a
@@ -46,26 +47,34 @@ class SampleStore:
 
 
 class ModelTableStore:
-    """The model rows kept in ``folder/model_table``, rebuilt case by case."""
+    """The model rows kept in ``folder/model_table``, rebuilt case by case.
+
+    The table remembers its task. Changing only some cases under another raises
+    ``TaskMismatchError``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, task: Task = DEFAULT_TASK) -> None:
         self.table = KeyedTable(spark, filesystem.join(folder, "model_table"), ["case_id"])
         self.task = task
 
+    def check_task(self) -> None:
+        """Fail unless the table is new or was made for this task."""
+        keep_to_task(self.table.spark, self.table.path, self.task)
+
     def build(self, samples: DataFrame) -> None:
         """Replace the whole table by the model rows of ``samples``."""
-        self.overwrite(model_rows(samples, self.task))
+        self.table.overwrite(model_rows(samples, self.task).withColumn("refreshed", F.lit(False)))
+        save_task(self.table.spark, self.table.path, self.task)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table by finished model rows."""
-        self.table.overwrite(rows.withColumn("refreshed", F.lit(False)))
-
-    def add(self, rows: DataFrame, cases: DataFrame, tag: str | None = None) -> None:
-        """Make finished model ``rows`` the only rows of ``cases``."""
-        self.table.replace(rows.withColumn("refreshed", F.lit(False)), cases.select("case_id"), tag)
+    def add(self, samples: DataFrame, cases: DataFrame, tag: str | None = None) -> None:
+        """Make the model rows of ``samples`` the only rows of ``cases``."""
+        self.check_task()
+        rows = model_rows(samples, self.task).withColumn("refreshed", F.lit(False))
+        self.table.replace(rows, cases.select("case_id"), tag)
 
     def refresh(self, store: SampleStore, cases: DataFrame) -> None:
         """Rebuild ``cases`` as a whole, since one revision can change a case's cadence."""
+        self.check_task()
         cases = cases.select("case_id").distinct()
         rebuilt = model_rows(materialize(store.read(cases), "samples"), self.task)
         self.table.replace(rebuilt.withColumn("refreshed", F.lit(True)), scope=cases)
@@ -76,9 +85,12 @@ class ModelTableStore:
 
 
 def ingest_files(files: CaseFiles, output: str) -> DataFrame:
-    """Store the timed samples of the usable files, and list the others in ``failed_files``."""
+    """Store the timed samples of the usable files, and list the others in ``failed_files``.
+
+    A file replaces all earlier rows of its case, even if it is unusable.
+    """
     store = SampleStore(files.spark, output)
-    store.load(timed(files.readings), files.headers.where("usable"))
+    store.load(timed(files.readings), files.headers.dropna(subset="case_id"))
     write_json(files.roster().dropna(subset="problem"), output, "failed_files")
     return store.read()
 
@@ -90,6 +102,7 @@ def revise_and_refresh(revisions: DataFrame, folder: str, task: Task = DEFAULT_T
     """
     samples = SampleStore(revisions.sparkSession, folder)
     table = ModelTableStore(revisions.sparkSession, folder, task)
+    table.check_task()
     samples.revise(revisions)
     table.refresh(samples, revisions)
     return table.read()
@@ -115,13 +128,17 @@ def load_strictly(files: CaseFiles, output: str) -> DataFrame:
     return verdicts
 
 
-def build_from_files(files: CaseFiles, task: Task = DEFAULT_TASK) -> tuple[DataFrame, DataFrame]:
-    """The model rows of ``files``, and one row per case with its status and what it yielded."""
-    table = materialize(feature_table(files.readings, ["y", *ALL_FEATURES], task), "features")
+def case_report(files: CaseFiles, rows: DataFrame, task: Task = DEFAULT_TASK) -> DataFrame:
+    """One row per case of ``files``, with its status and what its stored model ``rows`` hold."""
+    tallied = rows.groupBy("case_id").agg(F.count("*").alias("n_model"), F.sum("y").alias("n_pos"))
+    counts = materialize(tallied, "cases")
+    # Only a case without model rows can lack a cadence, so only those are measured again.
+    rowless = attach(files.readings, counts.select("case_id"), ["case_id"], "left_anti")
     cases = (
         files.roster()
         .join(profiling.row_counts(files.readings), "case_id", "left")
-        .join(label_counts(table, ALL_FEATURES), "case_id", "left")
+        .join(counts, "case_id", "left")
+        .join(prepared_series(rowless, task).groupBy("case_id").count(), "case_id", "left")
         .fillna(0)
     )
     problem = F.col("problem")
@@ -129,21 +146,20 @@ def build_from_files(files: CaseFiles, task: Task = DEFAULT_TASK) -> tuple[DataF
         F.when(problem == FILE_NOT_FOUND, "missing_file")
         .when(problem.isNotNull(), "missing_columns")
         .when(F.col("n_timed") < task.min_rows, "too_few_rows")
-        .when(F.col("n_series") == 0, "no_cadence")
+        .when(F.col("n_model") + F.col("count") == 0, "no_cadence")
         .otherwise("ok")
     )
-    n_model = F.col("n_rows").alias("n_model")
-    report = cases.select("case_id", status.alias("status"), "n_timed", n_model, "n_pos", problem)
-    return table.where(is_complete(ALL_FEATURES)), report
+    return cases.select("case_id", status.alias("status"), "n_timed", "n_model", "n_pos", problem)
 
 
 def write_model_table(files: CaseFiles, output: str, task: Task = DEFAULT_TASK) -> DataFrame:
     """Replace ``model_table`` by the model rows of ``files``, and list the ``unusable_cases``."""
-    rows, report = build_from_files(files, task)
-    write_json(report.where(F.col("status") != "ok"), output, "unusable_cases")
     store = ModelTableStore(files.spark, output, task)
-    store.overwrite(rows)
-    return store.read().drop("refreshed")
+    store.build(files.readings)
+    rows = store.read().drop("refreshed")
+    unusable = case_report(files, rows, task).where(F.col("status") != "ok")
+    write_json(unusable, output, "unusable_cases")
+    return rows
 
 
 def explore(files: CaseFiles, output: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few path operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +34,22 @@ def touch(spark: SparkSession, location: str) -> None:
     fs.create(path).close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    fs, path = _resolve(spark, location)
+    with closing(fs.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The content of a small UTF-8 file; ``None`` if there is none."""
+    fs, path = _resolve(spark, location)
+    if not fs.exists(path):
+        return None
+    with closing(fs.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def delete(spark: SparkSession, location: str) -> None:
     """Remove a folder with its contents, if it exists."""
     fs, path = _resolve(spark, location)

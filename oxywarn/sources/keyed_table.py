@@ -3,29 +3,45 @@
 Overwriting partitions in place loses data when a job stops half way, and cannot empty a partition.
 Here a change only ever adds files::
 
-    rows/version=N/   the new rows
-    index/N/          the keys that the change covers, and how many rows each now has
-    commits/N.TAG     written last; until it exists, readers do not see the change
+    rows/version=N/         the new rows
+    index/N/                the keys that the change covers, and how many rows each now has
+    commits/PAGE/N.BASE.TAG written last; until it exists, readers do not see the change
 
-A key's current rows are those of the latest change that covers it. There is one writer at a time.
+A key's current rows are those of the latest version that covers it; ``BASE`` is the latest that
+holds the whole table. There is one writer at a time.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from oxywarn.operators.skew import attach
-from oxywarn.runtime import materialize
+from oxywarn.runtime import PARQUET_OPTIONS, materialize
 from oxywarn.sources import filesystem
 from oxywarn.sources.sinks import write_parquet
 
-# The tag of a change that holds the whole table, so that earlier ones need not be read.
-_SNAPSHOT = "snapshot"
+# Every 8th version takes over what still counts of the 7 before it, every 64th of the 63 before it,
+# and so on. After a million changes, at most 50 versions count and a row has moved at most 6 times.
+FAN_IN = 8
 
-# Every so many changes the index repeats all earlier entries that still count. A stream can then
-# commit for months and never has to open more than this many index folders.
-FULL_INDEX_EVERY = 16
+
+class _Commit(NamedTuple):
+    version: int
+    base: int
+    tag: str
+
+    @property
+    def versions(self) -> list[int]:
+        """The versions that count once this one is committed, the latest first."""
+        counting, age, span = [], self.version - self.base, 1
+        while age:
+            while age % (span * FAN_IN) == 0:
+                span *= FAN_IN
+            counting.append(self.base + age)
+            age -= span
+        return [*counting, self.base]
 
 
 class KeyedTable:
@@ -33,115 +49,153 @@ class KeyedTable:
 
     Several methods take a ``scope``: a DataFrame of some of the key columns, which selects all the
     groups that match one of its rows. Scoped reads skip most when rows are written in key order.
+
+    A version that this object wrote is removed again ``FAN_IN`` changes after it stopped counting,
+    which leaves readers time to finish. Versions of earlier runs are never removed.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self._known_tags: list[str] = []
+        self._known: list[_Commit] = []
+        self._own_versions: set[int] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
         """The table that a job wrote to ``path``, with the keys that its index names."""
-        index = spark.read.parquet(filesystem.join(path, "index", "0"))
-        return cls(spark, path, index.drop("version", "n_rows").columns)
+        unkeyed = cls(spark, path, [])
+        entries = unkeyed._entries(unkeyed._versions()[:1])
+        return cls(spark, path, entries.drop("version", "n_rows", "moved").columns)
 
     def exists(self) -> bool:
         """Whether any change has been committed."""
-        return bool(self._tags())
+        return bool(self._recent())
 
     def has(self, tag: str) -> bool:
-        """Whether a change was committed under ``tag``."""
-        return tag in self._tags()
+        """Whether one of the last ``FAN_IN`` changes was committed under ``tag``."""
+        return any(commit.tag == tag for commit in self._recent())
 
     def replace(
         self, rows: DataFrame, scope: DataFrame | None = None, tag: str | None = None
     ) -> None:
         """Replace the groups found in ``rows``, and empty all other groups within ``scope``.
 
-        A change with a ``tag`` is applied only once, however often it is repeated.
+        A change is ignored if the table ``has`` its ``tag``, so a stopped job can simply repeat it.
         """
         if tag and self.has(tag):
             return
         cleared = self.index(scope) if scope is not None and self.exists() else None
-        self._commit(rows, cleared, tag or "change")
+        self._commit(rows, cleared, tag or "change", is_whole=not self.exists())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._commit(rows, None, _SNAPSHOT)
+        self._commit(rows, None, "snapshot", is_whole=True)
 
     def compact(self) -> None:
         """Fold all changes into one snapshot, after which a read is a plain scan again."""
         self.overwrite(self.read())
 
     def read(self, scope: DataFrame | None = None) -> DataFrame:
-        """The current rows. Changes that hold none of the wanted groups are not opened."""
+        """The current rows. Versions that hold none of the wanted groups are not opened."""
         versions = self._versions()
         if scope is None and len(versions) == 1:
             return self._scan(versions).drop("version")
-        current = materialize(self.index(scope).drop("n_rows"), "index")
-        holding, spans = current.agg(F.collect_set("version"), _spans(self.keys)).first()
-        rows = self._scan(holding or versions[-1:]).where(_within(spans))
-        wanted = attach(rows, current, [*self.keys, "version"], "left_semi")
-        return wanted.select(rows.drop("version").columns)
+        return self._rows_of(self.index(scope))
 
     def index(self, scope: DataFrame | None = None) -> DataFrame:
         """One row per non-empty group: its keys, the ``version`` that holds it, and ``n_rows``."""
         versions = self._versions()
-        since_full_index = versions[-(versions[-1] % FULL_INDEX_EVERY) - 1 :]
-        entries = self.spark.read.parquet(*[self._at("index", str(n)) for n in since_full_index])
+        entries = self._entries(versions).drop("moved")
         if scope is not None:
             (spans,) = scope.agg(_spans(scope.columns)).first()
             entries = entries.where(_within(spans)).join(scope, scope.columns, "left_semi")
-        latest = entries if len(since_full_index) == 1 else self._latest(entries)
+        latest = entries if len(versions) == 1 else self._latest(entries)
         return latest.where(F.col("n_rows") > 0)
 
     def changed_by(self, tag: str) -> DataFrame:
-        """The keys of the groups that the change with ``tag`` covered."""
-        version = self._tags().index(tag)
-        entries = self.spark.read.parquet(self._at("index", str(version)))
-        return entries.where(F.col("version") == version).select(self.keys)
-
-    def _commit(self, rows: DataFrame, cleared: DataFrame | None, tag: str) -> None:
-        version = len(self._tags())
+        """The keys of the groups that the recent change with ``tag`` covered."""
+        versions = {commit.tag: commit.version for commit in self._recent()}
+        return self._entries([versions[tag]]).where(~F.col("moved")).select(self.keys)
+
+    def _commit(self, rows: DataFrame, cleared: DataFrame | None, tag: str, is_whole: bool) -> None:
+        recent = self._recent()
+        version = recent[-1].version + 1 if recent else 0
+        commit = _Commit(version, version if is_whole else recent[-1].base, tag)
         written = write_parquet(rows, self._at("rows"), f"version={version}")
         entries = written.select(*self.keys, F.lit(1).alias("n_rows"))
         if cleared is not None:
             entries = entries.unionByName(cleared.select(*self.keys, F.lit(0).alias("n_rows")))
         index = entries.groupBy(*self.keys).agg(
-            F.lit(version).alias("version"), F.sum("n_rows").alias("n_rows")
+            F.sum("n_rows").alias("n_rows"), F.lit(False).alias("moved")
         )
-        if version and version % FULL_INDEX_EVERY == 0 and tag != _SNAPSHOT:
-            index = self._latest(index.unionByName(self.index()))
-        write_parquet(index, self._at("index"), str(version))
-        filesystem.touch(self.spark, self._at("commits", f"{version}.{tag}"))
+        if not is_whole and (absorbed := set(recent[-1].versions) - set(commit.versions)):
+            index = index.unionByName(self._take_over(sorted(absorbed), index, version))
+        write_parquet(index.withColumn("version", F.lit(version)), self._at("index"), str(version))
+        page = str(version // FAN_IN)
+        filesystem.touch(self.spark, self._at("commits", page, ".".join(map(str, commit))))
+        self._own_versions.add(version)
+        self._remove_own_dead_versions()
+
+    def _take_over(self, absorbed: Sequence[int], changed: DataFrame, version: int) -> DataFrame:
+        """Add the unchanged groups of ``absorbed`` to the rows of ``version``; their entries."""
+        unchanged = self._latest(self._entries(absorbed)).join(changed, self.keys, "left_anti")
+        moving = materialize(unchanged, "index")
+        rows = self._rows_of(moving).hint("rebalance", *self.keys).sortWithinPartitions(self.keys)
+        writer = rows.write.mode("append").options(**PARQUET_OPTIONS)
+        writer.parquet(self._at("rows", f"version={version}"))
+        return moving.drop("version").withColumn("moved", F.lit(True))
+
+    def _remove_own_dead_versions(self) -> None:
+        needed = {version for commit in self._recent() for version in commit.versions}
+        for version in self._own_versions - needed:
+            filesystem.delete(self.spark, self._at("rows", f"version={version}"))
+            filesystem.delete(self.spark, self._at("index", str(version)))
+        self._own_versions &= needed
+
+    def _rows_of(self, entries: DataFrame) -> DataFrame:
+        current = materialize(entries.select(*self.keys, "version"), "index")
+        holding, spans = current.agg(F.collect_set("version"), _spans(self.keys)).first()
+        rows = self._scan(holding or self._versions()[:1]).where(_within(spans))
+        wanted = attach(rows, current, [*self.keys, "version"], "left_semi")
+        return wanted.select(rows.drop("version").columns)
 
     def _latest(self, entries: DataFrame) -> DataFrame:
         return entries.groupBy(*self.keys).agg(
             F.max("version").alias("version"), F.max_by("n_rows", "version").alias("n_rows")
         )
 
-    def _tags(self) -> list[str]:
-        """The tag of every committed version. Only markers not seen before are looked up."""
-        known = self._known_tags
-        while markers := self._markers(f"{len(known)}.*" if known else "[0-9]*"):
-            known = known + [markers[version] for version in sorted(markers)]
-        self._known_tags = known
+    def _recent(self) -> list[_Commit]:
+        """The last ``FAN_IN`` commits. Only markers not seen before are looked up."""
+        known = self._known or self._markers(self._last_page() - 1, "[0-9]*")
+        following = known[-1].version + 1 if known else 0
+        while found := self._markers(following // FAN_IN, f"{following}.*"):
+            known, following = [*known, *found][-FAN_IN:], following + 1
+        self._known = known
         return known
 
-    def _markers(self, pattern: str) -> dict[int, str]:
-        paths = filesystem.glob(self.spark, self._at("commits", pattern))
-        names = [path.rsplit("/", 1)[1].split(".", 1) for path in paths]
-        return {int(version): tag for version, tag in names}
-
-    def _versions(self) -> range:
-        """The committed versions from the latest snapshot on."""
-        tags = self._tags()
-        if not tags:
+    def _last_page(self) -> int:
+        """The number of the last page of markers, found by doubling and halving the stride."""
+        page, stride = 0, 1
+        while stride:
+            if filesystem.exists(self.spark, self._at("commits", str(page + stride), "[0-9]*")):
+                page, stride = page + stride, 2 * stride
+            else:
+                stride //= 2
+        return page
+
+    def _markers(self, page: int, pattern: str) -> list[_Commit]:
+        paths = filesystem.glob(self.spark, self._at("commits", str(page), pattern))
+        names = [path.rsplit("/", 1)[1].split(".", 2) for path in paths]
+        return sorted(_Commit(int(version), int(base), tag) for version, base, tag in names)
+
+    def _versions(self) -> list[int]:
+        if not self.exists():
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        start = max((version for version, tag in enumerate(tags) if tag == _SNAPSHOT), default=0)
-        return range(start, len(tags))
+        return self._known[-1].versions
+
+    def _entries(self, versions: Sequence[int]) -> DataFrame:
+        return self.spark.read.parquet(*[self._at("index", str(version)) for version in versions])
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
         folders = [self._at("rows", f"version={version}") for version in versions]

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from oxywarn.config import DEFAULT_TASK, Task
-from oxywarn.plans.ingest import ModelTableStore, build_from_files
+from oxywarn.plans.ingest import ModelTableStore, case_report
 from oxywarn.sources import filesystem
 from oxywarn.sources.case_files import DEFAULT_LAYOUT, CaseFiles, FileLayout, read_lines
 from oxywarn.sources.keyed_table import KeyedTable
@@ -57,9 +57,9 @@ def _build_on_arrival(
     statuses = KeyedTable(stream.sparkSession, filesystem.join(folder, "case_status"), ["case_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        files = read(batch)
-        rows, report = build_from_files(files, task)
-        model_table.add(rows, files.roster(), batch_tag(batch_id))
-        statuses.replace(report, tag=batch_tag(batch_id))
+        files, tag = read(batch), batch_tag(batch_id)
+        cases = files.roster().select("case_id")
+        model_table.add(files.readings, cases, tag)
+        statuses.replace(case_report(files, model_table.read(cases), task), tag=tag)
 
     return StreamJob(stream, folder, process, statuses.read)

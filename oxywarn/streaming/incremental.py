@@ -19,6 +19,9 @@ from oxywarn.streaming.job import StreamJob, batch_tag
 
 SLOT_MS = 300_000
 
+# A batch looks this many slots back. Only series with too few rows there look at older ones.
+NEAR_SLOTS = 12
+
 
 def with_slot(rows: DataFrame, time_ms: str = "t_ms") -> DataFrame:
     """Add the ``slot`` that a row's time falls in."""
@@ -59,7 +62,7 @@ class SlotLog:
         if all(isinstance(reach, int) and reach == 0 for reach in (before, after)):
             return added.select(*self.slot_keys, F.lit(True).alias("stale"))
 
-        index = self.table.index(added.select(self.keys))
+        index = self._index_within_reach(added, batch_id, F.lit(before) + F.lit(after))
         slots = index.groupBy(self.slot_keys).agg(
             F.sum("n_rows").alias("n_rows"), (F.max("batch") == batch_id).alias("touched")
         )
@@ -80,6 +83,17 @@ class SlotLog:
             .select(*self.slot_keys, "stale")
         )
 
+    def _index_within_reach(self, added: DataFrame, batch_id: int, reach: Column) -> DataFrame:
+        """Index entries of the ``added`` series, from at least ``reach`` rows before the batch on."""
+        is_near = F.col("slot") >= (added.agg(F.min("slot")).first()[0] or 0) - NEAR_SLOTS
+        near = materialize(self.table.index(added.select(self.keys)).where(is_near), "index")
+        touched = F.when(F.col("batch") == batch_id, F.col("slot"))
+        is_earlier = F.col("slot") < F.min(touched).over(Window.partitionBy(self.keys))
+        earlier = near.withColumn("n_rows", F.when(is_earlier, F.col("n_rows")).otherwise(0))
+        history = earlier.groupBy(self.keys).agg(F.sum("n_rows").alias("n_rows"))
+        short = history.where(F.col("n_rows") < reach).select(self.keys)
+        return near.unionByName(self.table.index(short).where(~is_near))
+
 
 def maintained(
     stream: DataFrame,
@@ -90,6 +104,7 @@ def maintained(
     before: Column | int = 0,
     after: Column | int = 0,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    sparse: bool = False,
 ) -> StreamJob:
     """A job that keeps ``folder/output`` equal to ``calculate`` of all rows received so far.
 
@@ -101,10 +116,13 @@ def maintained(
         before: How many rows back ``calculate`` looks, a number or an expression over ``keys``.
         after: How many rows ahead it looks.
         prepare: Applied to each micro-batch before its rows are kept.
+        sparse: Few rows give a result, so results are replaced one by one instead of by slot, and
+            one that has not changed is not written again.
     """
     spark = stream.sparkSession
     log = SlotLog(spark, filesystem.join(folder, "history"), keys)
-    output = KeyedTable(spark, filesystem.join(folder, "output"), log.slot_keys)
+    output_keys = [*log.slot_keys, "seq"] if sparse else log.slot_keys
+    output = KeyedTable(spark, filesystem.join(folder, "output"), output_keys)
     stored = list(dict.fromkeys([*columns, *log.slot_keys]))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -116,7 +134,17 @@ def maintained(
             needed = materialize(log.affected_slots(batch_id, before, after), "slots")
             stale = needed.where("stale").drop("stale")
             context = materialize(log.read(needed.drop("stale")), "context")
-            renewed = attach(calculate(context), stale, log.slot_keys, "left_semi")
-            output.replace(renewed.select(stored), scope=stale, tag=tag)
+            renewed = attach(calculate(context), stale, log.slot_keys, "left_semi").select(stored)
+            if sparse:
+                renewed, stale = _differences(output, materialize(renewed, "results"), stale)
+            output.replace(renewed, scope=stale, tag=tag)
 
     return StreamJob(with_slot(stream), folder, process, lambda: output.read().select(*columns))
+
+
+def _differences(
+    output: KeyedTable, renewed: DataFrame, slots: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The ``renewed`` rows of ``slots`` that ``output`` lacks, and the keys that it must lose."""
+    current = output.read(slots)
+    return renewed.subtract(current), current.subtract(renewed).select(output.keys)

@@ -30,23 +30,33 @@ class StreamJob:
     output_mode: str = "append"
 
     def drain(self) -> DataFrame:
-        """Process whatever has arrived since the last run, stop, and return the current result."""
+        """Process whatever has arrived since the last run, stop, and return the current result.
+
+        If nothing has ever arrived, the job's tables are created empty.
+        """
+        spark = self.stream.sparkSession
         self._start(availableNow=True).awaitTermination()
+        if not filesystem.exists(spark, filesystem.join(self._checkpoint, "commits", "[0-9]*")):
+            self._process_and_tidy(spark.createDataFrame([], self.stream.schema), -1)
         return self.result()
 
     def follow(self, interval: str = "30 seconds") -> StreamingQuery:
         """Keep processing new input every ``interval`` until the returned query is stopped."""
         return self._start(processingTime=interval)
 
-    def _start(self, **trigger: bool | str) -> StreamingQuery:
-        def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(batch.sparkSession):
-                self.process(batch, batch_id)
+    @property
+    def _checkpoint(self) -> str:
+        return filesystem.join(self.folder, "checkpoint")
 
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            self.process(batch, batch_id)
+
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
         return (
             self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", filesystem.join(self.folder, "checkpoint"))
-            .foreachBatch(process_and_tidy)
+            .option("checkpointLocation", self._checkpoint)
+            .foreachBatch(self._process_and_tidy)
             .trigger(**trigger)
             .start()
         )

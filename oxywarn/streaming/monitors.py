@@ -10,13 +10,14 @@ from oxywarn.config import ALL_FEATURES, DEFAULT_TASK, SIGNALS, Task
 from oxywarn.functions.numbers import finite, flag
 from oxywarn.functions.reshape import aliased
 from oxywarn.models.alert_model import AlertModel
-from oxywarn.operators.cleaning import implausible
+from oxywarn.operators.cleaning import implausible, plausible_value
 from oxywarn.operators.features import is_complete, lookahead_rows, lookback_rows, with_features
 from oxywarn.operators.ordered import TIME_ORDER, per_group
 from oxywarn.operators.series import bin_summary
 from oxywarn.operators.skew import attach
 from oxywarn.runtime import run_concurrently
 from oxywarn.sources import filesystem
+from oxywarn.sources.saved_task import keep_to_task
 from oxywarn.streaming.incremental import SLOT_MS, SlotLog, maintained, with_slot
 from oxywarn.streaming.job import StreamJob
 
@@ -95,7 +96,8 @@ def features(
 ) -> StreamJob:
     """Keep the model's features for every sample of the ``cases`` that have a ``period_ms``."""
     calculate = partial(_with_features, task=task)
-    return _per_monitor(feed, cases, folder, calculate, ALL_FEATURES, before=lookback_rows(task))
+    reach = lookback_rows(task)
+    return _per_monitor(feed, cases, folder, task, calculate, ALL_FEATURES, before=reach)
 
 
 def labels(feed: DataFrame, cases: DataFrame, folder: str, task: Task = DEFAULT_TASK) -> StreamJob:
@@ -105,19 +107,18 @@ def labels(feed: DataFrame, cases: DataFrame, folder: str, task: Task = DEFAULT_
         outlook = _with_features(rows, task, ["y", "horizon_end_ms"])
         return outlook.where((F.col("y") == 1) | F.col("horizon_end_ms").isNotNull())
 
-    return _per_monitor(feed, cases, folder, decided, ["y"], after=lookahead_rows(task))
+    return _per_monitor(feed, cases, folder, task, decided, ["y"], after=lookahead_rows(task))
 
 
-def alerts(
-    feed: DataFrame, cases: DataFrame, model: AlertModel, folder: str, task: Task = DEFAULT_TASK
-) -> StreamJob:
+def alerts(feed: DataFrame, cases: DataFrame, model: AlertModel, folder: str) -> StreamJob:
     """Score every live sample that has all features, and alert at the model's threshold."""
+    task = model.task
 
     def score(rows: DataFrame) -> DataFrame:
         return model.alerts(_with_features(rows, task).where(is_complete(ALL_FEATURES)))
 
     columns = ["score", "threshold", "alert"]
-    return _per_monitor(feed, cases, folder, score, columns, before=lookback_rows(task))
+    return _per_monitor(feed, cases, folder, task, score, columns, before=lookback_rows(task))
 
 
 def _timely(feed: DataFrame) -> DataFrame:
@@ -128,6 +129,7 @@ def _per_monitor(
     feed: DataFrame,
     cases: DataFrame,
     folder: str,
+    task: Task,
     calculate: Callable[[DataFrame], DataFrame],
     columns: Sequence[str],
     **reach: Column,
@@ -136,6 +138,7 @@ def _per_monitor(
 
     The cadence is the period set on the monitor, since a median of its steps would look ahead.
     """
+    keep_to_task(feed.sparkSession, folder, task)
     periods = cases.where(F.col("period_ms") > 0).selectExpr("case_id", "period_ms AS dt_ms")
     with_period = partial(attach, facts=periods, keys=["case_id"])
     return maintained(
@@ -156,4 +159,6 @@ def _bin_start(bin_ms: int) -> Column:
 
 
 def _with_features(rows: DataFrame, task: Task, names: Sequence[str] = ALL_FEATURES) -> DataFrame:
+    if task.mask_implausible:
+        rows = rows.withColumns({signal: plausible_value(signal) for signal in SIGNALS})
     return per_group(rows, _MONITOR, TIME_ORDER, partial(with_features, task=task, names=names))

@@ -46,4 +46,5 @@ def alarms(
         lambda rows: per_group(rows, keys, TIME_ORDER, find),
         [*keys, "seq", "t_ms", "transition"],
         before=vote.window,
+        sparse=True,
     )

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from oxywarn import cli
+from oxywarn.config import StudySettings, Vote
 from oxywarn.models.alert_model import AlertModel
 from oxywarn.models.learners import Boosted
 from oxywarn.plans.ingest import ModelTableStore, SampleStore
@@ -41,6 +42,32 @@ def test_evaluate_passes_its_options_on(exports, tmp_path):
     assert list(report(tmp_path, "summary").target_recall) == [0.7]
 
 
+def test_studies_get_their_settings(spark, exports, tmp_path, monkeypatch):
+    calls = []
+
+    def note(*arguments, **options):
+        calls.append((arguments, options))
+        return spark.range(1)
+
+    monkeypatch.setattr(cli.full_run, "run_studies", note)
+    monkeypatch.setattr(cli.studies, "within_case_holdout", note)
+    source = ["--exports", exports, "--output", tmp_path]
+    run("study", *source, "--final-recall", 0.8, "--votes", "2/3", "--max-checks", 50)
+    run("personal", *source)
+    run("personal", *source, "--target-recall", 0.7)
+    settings = StudySettings(final_recall=0.8, votes=(Vote(2, 3),), max_checks=50)
+    assert calls[0][1] == {"settings": settings}
+    assert [arguments[-1] for arguments, _ in calls[1:]] == [0.9, 0.7]
+
+
+def test_over_long_lines_can_be_skipped_before_any_job(spark, odd_dir, tmp_path):
+    run("load", "--tables", odd_dir, "--on-overlong", "skip", "--output", tmp_path)
+    loaded = set(SampleStore(spark, tmp_path).read().select("case_id", "seq").collect())
+    timed, overlong = (run_sql(x, odd_dir) for x in ("clean_vitals_ingest", "overlong_row_quarantine"))
+    timed, overlong = (set(zip(x[0].to_pylist(), x[1].to_pylist())) for x in (timed, overlong))
+    assert timed & overlong and loaded == timed - overlong
+
+
 def test_loading_building_and_revising_share_a_folder(spark, exports, ward_dir, tmp_path):
     store = tmp_path / "store"
     odd_tables.write(tmp_path, "sample_revisions", [(1, 6, 99, 485_000, 70, 90, odd_tables.START)])

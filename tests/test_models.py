@@ -6,21 +6,21 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from oxywarn.config import ALL_FEATURES, BASIC_FEATURES, LONG_FEATURES, NATIVE_RATE_TASK
-from oxywarn.functions.reshape import union_all
-from oxywarn.models import newton
+from oxywarn.config import ALL_FEATURES, BASIC_FEATURES, LONG_FEATURES, NATIVE_RATE_TASK, Task
+from oxywarn.models import newton, personal, training_set
 from oxywarn.models.alert_model import AlertModel
 from oxywarn.models.learners import Boosted, Forest, with_score
 from oxywarn.models.personal import personal_scores
 from oxywarn.models.training_set import TrainingSet
 from oxywarn.operators.features import model_rows
-from oxywarn.operators.folds import chronological_split
+from oxywarn.operators.folds import chronological_split, leave_one_out_scaling
 from oxywarn.plans import training
 from oxywarn.queries import models
 from oxywarn.runtime import materialize
+from oxywarn.sources.saved_task import TaskMismatchError
 from oxywarn.sources.tables import read_table, stream_table
 from oxywarn.streaming import monitors
-from tests import brute_force
+from tests import brute_force, odd_tables
 from tests.compare import assert_same_rows, run_sql
 from tests.conftest import settings
 
@@ -59,7 +59,7 @@ def test_the_boosted_model_is_saved_and_learns_the_warning_sign(ward, tmp_path):
     path = str(tmp_path / "model")
     scores = training.holdout_scores(ward, Boosted(), ALL_FEATURES, path).toPandas()
     *_, assembler, trees = PipelineModel.load(path).stages
-    assert assembler.getInputCols() == [f"{name}_bin" for name in ALL_FEATURES]
+    assert assembler.getInputCols() == [f"{name}_input" for name in ALL_FEATURES]
     assert (trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize()) == (100, 3, 0.1)
     assert scores.score.between(0, 1).all()
     assert (scores.prediction == (scores.score > 0.5)).all()
@@ -67,16 +67,30 @@ def test_the_boosted_model_is_saved_and_learns_the_warning_sign(ward, tmp_path):
     assert held_out_auc(scores) > 0.85
 
 
-def test_boosting_on_cells_equals_boosting_on_every_row(ward):
-    rows = materialize(model_rows(ward, features=BASIC_FEATURES), "rows")
-    model = Boosted(n_trees=5, n_bins=8).fit(TrainingSet.of(rows, BASIC_FEATURES))
+def test_boosting_learns_from_every_row_without_weights(ward):
+    everything = TrainingSet.of(materialize(model_rows(ward), "rows"), BASIC_FEATURES)
+    model = Boosted(n_trees=5).fit(everything)
     *preparation, _ = model.stages
-    prepared = PipelineModel(preparation).transform(rows)
-    assert prepared.select("features", "y").distinct().count() < rows.count() / 2
+    prepared = PipelineModel(preparation).transform(everything.weighted()).drop("weight")
+    assert prepared.count() == everything.n_rows
 
-    unweighted = GBTClassifier(labelCol="y", maxIter=5, maxDepth=3).fit(prepared)
+    unweighted = GBTClassifier(labelCol="y", maxIter=5, maxDepth=3, seed=42).fit(prepared)
     on_every_row = PipelineModel([*preparation, unweighted])
-    assert_same_rows(with_score(rows, model), with_score(rows, on_every_row))
+    assert_same_rows(with_score(everything.rows, model), with_score(everything.rows, on_every_row))
+
+
+def test_a_constant_signal_is_only_centred_whatever_the_cadences(spark):
+    cadences = {1: 1024, 2: 2500, 3: 7000, 4: 140}
+    samples = [
+        (*row[:3], 98.6, row[4])
+        for case, period in cadences.items()
+        for row in odd_tables.recording(case, odd_tables.steady(period, 700))
+    ]
+    paced = spark.createDataFrame(odd_tables.as_arrow("vital_samples", samples))
+    terms = training.logistic_terms(paced).where("term LIKE 'hr%'").toPandas()
+    assert set(terms.scale) == {1} and terms.coefficient.abs().max() < 1e-9
+    scales = leave_one_out_scaling(model_rows(paced)).where("feature LIKE 'hr%'").toPandas()
+    assert set(scales.train_scale) == {1}
 
 
 def test_a_constant_feature_does_not_stop_boosting(ward):
@@ -85,14 +99,7 @@ def test_a_constant_feature_does_not_stop_boosting(ward):
     assert scores.score.between(0, 1).all() and scores.score.nunique() > 1
 
 
-@pytest.mark.parametrize(
-    "learner",
-    [
-        Forest(n_trees=12, max_grove_trees=5),
-        Forest(n_trees=12, max_grove_trees=5, min_part_rows=1000),
-        Boosted(n_trees=3),
-    ],
-)
+@pytest.mark.parametrize("learner", [Forest(n_trees=12, max_grove_trees=5), Boosted(n_trees=3)])
 def test_trees_learn_and_ignore_held_out_rows(ward, learner):
     scores = training.holdout_scores(ward, learner, LONG_FEATURES)
     assert held_out_auc(scores.toPandas()) > 0.85
@@ -103,27 +110,35 @@ def test_trees_learn_and_ignore_held_out_rows(ward, learner):
     assert_same_rows(altered.where("split = 'train'"), scores.where("split = 'train'"))
 
 
-@pytest.mark.parametrize("n_rows", [10, 10**6, 10**12])
-def test_groves_add_up_to_the_forest_and_stay_bounded(n_rows):
-    forest = Forest()
-    groves = forest.members(TrainingSet(None, LONG_FEATURES, n_rows, 1))
+def test_groves_add_up_to_the_forest():
+    groves = Forest().groves()
     assert sum(grove.n_trees for grove in groves) == 300
     assert len({grove.seed for grove in groves}) == len(groves)
-    for grove, weight in groves.items():
-        assert weight == grove.n_trees
-        tree_leaves = min(n_rows / grove.n_parts / 2, forest.max_tree_leaves)
-        assert grove.n_trees * tree_leaves <= forest.max_grove_leaves
-        assert (grove.n_parts == 1) == (n_rows < 2 * forest.min_part_rows)
+    assert {(grove.depth, grove.min_leaf_rows) for grove in groves} == {(30, 2)}
+
+
+@pytest.mark.parametrize("claimed", [1, 10**9])
+def test_every_tree_draws_from_all_rows_at_any_size(spark, ward, tmp_path, monkeypatch, claimed):
+    true = TrainingSet.of(materialize(model_rows(ward), "rows"), LONG_FEATURES)
+    huge = TrainingSet(true.rows, true.features, claimed * true.n_rows, claimed * true.n_pos)
+    for limit in ("_MIN_TASK_ROWS", "_MAX_TASK_ROWS"):
+        monkeypatch.setattr(training_set, limit, claimed * 1500)
+    assert huge.n_tasks == 3
+    Forest(n_trees=4).groves()[0].fit(huge).stages[-1].save(str(tmp_path / "trees"))
+    nodes = spark.read.parquet(str(tmp_path / "trees" / "data")).select("nodeData.*").toPandas()
+    np.testing.assert_allclose(nodes.query("id == 0").rawCount, true.n_rows, rtol=0.08)
+    assert nodes.rawCount.min() == 2
 
 
-def test_every_row_reaches_a_grove_when_rows_are_dealt_out(ward):
-    rows = materialize(model_rows(ward, features=BASIC_FEATURES), "rows")
-    everything = TrainingSet.of(rows, BASIC_FEATURES)
-    groves = Forest(min_part_rows=1000).members(everything)
-    parts = {(grove.part, grove.n_parts) for grove in groves}
-    assert len(parts) > 1
-    dealt = union_all(everything.weighted(1, *part) for part in parts)
-    assert_same_rows(dealt, everything.weighted(1))
+def test_the_forest_scores_as_its_mllib_groves_do(spark, ward):
+    everything = TrainingSet.of(materialize(model_rows(ward), "rows"), LONG_FEATURES)
+    forest = Forest(n_trees=5, depth=8, max_grove_trees=3)
+    (scorer,) = forest.scorers(spark, [everything])
+    rows = scorer(everything.rows, "whole")
+    for number, grove in enumerate(forest.groves()):
+        rows = with_score(rows, grove.fit(everything)).withColumnRenamed("score", f"grove{number}")
+    scores = rows.toPandas()
+    np.testing.assert_allclose(scores.whole, (2 * scores.grove0 + 3 * scores.grove1) / 5, atol=1e-12)
 
 
 def test_nothing_is_fitted_without_both_labels(ward):
@@ -139,12 +154,22 @@ def personal_rows(ward):
     return materialize(rows.select("case_id", "seq", "split", "y", *LONG_FEATURES), "rows")
 
 
-def test_a_heavy_case_gets_the_same_personal_model(spark, personal_rows):
-    in_tasks = personal_scores(personal_rows, LONG_FEATURES).toPandas()
-    with settings(spark, heavyGroupRows=int(in_tasks.case_id.value_counts().max()) - 1):
+def test_heavy_cases_get_the_same_personal_models_in_shared_passes(spark, personal_rows, monkeypatch):
+    in_tasks, stored = personal_scores(personal_rows, LONG_FEATURES).toPandas(), []
+
+    def store(rows, label):
+        stored.append(label)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(personal, "materialize", store)
+    with settings(spark, heavyGroupRows=int(in_tasks.case_id.value_counts().min())):
         mixed = personal_scores(personal_rows, LONG_FEATURES).toPandas()
-    both = in_tasks.merge(mixed, "outer", ["case_id", "seq"], validate="1:1")
-    np.testing.assert_allclose(both.score_x, both.score_y, atol=2e-3)
+    both = in_tasks.merge(mixed, "outer", ["case_id", "seq", "split", "y"], validate="1:1")
+    np.testing.assert_allclose(both.score_x, both.score_y, atol=1e-10)
+    assert 3 < stored.count("searches") < 12
+    for _, train in both.query("split == 'train'").groupby("case_id"):
+        alerts = [x >= brute_force.tuned_threshold(train.y, x, 0.9) for x in (train.score_x, train.score_y)]
+        assert alerts[0].equals(alerts[1])
 
 
 def test_personal_results_equal_brute_force(spark, ward_dir, personal_rows):
@@ -192,6 +217,11 @@ def test_live_alerts_from_the_reloaded_model_equal_batch_alerts(
     assert_same_rows(streamed, trained.alerts(complete).drop(*ALL_FEATURES))
 
 
+def test_a_saved_model_refuses_another_task(ward, saved_model):
+    with pytest.raises(TaskMismatchError, match="'window_sec': 60"):
+        AlertModel.load_or_train(ward, saved_model[0], task=Task(window_sec=30))
+
+
 def test_live_alerts_warn_of_drops(spark, saved_model, ward_dir, tmp_path):
     alerts = live_alerts(spark, ward_dir, saved_model[1], tmp_path).toPandas()
     assert (alerts.alert == (alerts.score >= alerts.threshold)).all()

@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from oxywarn.plans.ingest import SampleStore
+from oxywarn.config import Task
+from oxywarn.plans.ingest import ModelTableStore, SampleStore, revise_and_refresh
 from oxywarn.runtime import checkpoint_folder, materialize, once, run_concurrently, scratch_scope
 from oxywarn.sources import filesystem, keyed_table
 from oxywarn.sources.keyed_table import KeyedTable
+from oxywarn.sources.saved_task import TaskMismatchError
 from oxywarn.sources.sinks import write_json
 from oxywarn.sources.tables import read_table
 from tests.compare import assert_same_rows, run_sql
@@ -63,20 +65,39 @@ def test_compaction_keeps_the_rows_and_removes_the_join(table, rows):
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=2"}
 
 
-def test_a_long_history_is_read_from_its_latest_index_folders(spark, table, rows, monkeypatch):
-    monkeypatch.setattr(keyed_table, "FULL_INDEX_EVERY", 2)
-    table.replace(rows((4, "e")), scope=rows((2, "")).select("case_id"))
-    table.replace(rows((5, "f")), scope=rows((3, "")).select("case_id"), tag="full")
-    table.replace(rows((4, "g")))
+def test_a_long_history_is_folded_into_few_versions(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FAN_IN", 2)
+    KeyedTable(spark, tmp_path, ["case_id"]).replace(rows((1, "a"), (2, "b"), (3, "c")))
+    KeyedTable.open(spark, tmp_path).replace(rows((4, "d")), scope=rows((2, "")).select("case_id"))
+    table = KeyedTable.open(spark, tmp_path)
+    for number, note in enumerate("efghij"):
+        table.replace(rows((5 + number % 4, note)))
+    table.replace(rows((9, "k")), scope=rows((3, "")).select("case_id"), tag="eighth")
+    table.replace(rows((4, "l")))
 
     reopened = KeyedTable.open(spark, table.path)
-    assert notes(reopened) == "abfg"
-    assert {Path(file).parent.name for file in reopened.index().inputFiles()} == {"2", "3"}
-    assert {row.case_id for row in reopened.changed_by("full").collect()} == {3, 5}
+    assert notes(reopened) == "aghijkl"
+    assert {Path(file).parent.name for file in reopened.index().inputFiles()} == {"0", "8", "9"}
+    assert {row.case_id for row in reopened.changed_by("eighth").collect()} == {3, 9}
+    # Version 1 no longer counts either, but another run wrote it.
+    assert sorted(folder.name[-1] for folder in (tmp_path / "rows").iterdir()) == list("0189")
     reopened.overwrite(rows((9, "z")))
     assert notes(table) == "z"
 
 
+def test_the_versions_that_count_stay_few():
+    for version in (7, 8, 511, 4000, 8**7 - 1):
+        assert len(keyed_table._Commit(version, 0, "change").versions) <= 50
+
+
+def test_a_model_table_is_not_revised_under_another_task(spark, ward, odd_dir, tmp_path):
+    SampleStore(spark, tmp_path).load(ward)
+    ModelTableStore(spark, tmp_path, Task(window_sec=30)).build(ward)
+    with pytest.raises(TaskMismatchError, match="'window_sec': 30"):
+        revise_and_refresh(read_table(spark, odd_dir, "sample_revisions"), tmp_path)
+    assert SampleStore(spark, tmp_path).read().dropna(subset="revision_id").isEmpty()
+
+
 def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, tmp_path, ["case_id"]).read()

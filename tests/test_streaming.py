@@ -7,13 +7,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from oxywarn.config import ALL_FEATURES, Task
+from oxywarn.operators.features import feature_table
 from oxywarn.plans.ingest import ModelTableStore
 from oxywarn.queries.logged_scores import CASE, SPLIT
 from oxywarn.sources import filesystem
 from oxywarn.sources.keyed_table import KeyedTable
+from oxywarn.sources.saved_task import TaskMismatchError
 from oxywarn.sources.tables import read_table, stream_table
 from oxywarn.streaming import exports, monitors, scores
+from oxywarn.streaming.incremental import NEAR_SLOTS, SlotLog
 from tests import odd_tables
 from tests.compare import assert_same_rows, run_sql
 
@@ -105,6 +110,55 @@ def test_a_late_row_rewrites_only_the_slots_it_can_reach(spark, inbox, tmp_path)
     assert [output.changed_by(f"batch-{n}").count() for n in range(3)] == [20, 2, 0]
 
 
+def test_a_batch_reads_old_index_entries_only_of_series_that_need_them(spark, tmp_path):
+    log = SlotLog(spark, tmp_path, ["case_id"])
+    steady = spark.range(1000).selectExpr("1L AS case_id", "id AS seq", "id div 10 AS slot")
+    paused = spark.range(30).selectExpr("2L AS case_id", "id AS seq", "id div 10 AS slot")
+    log.add(steady.union(paused), 0)
+    log.add(spark.range(1, 3).selectExpr("id AS case_id", "1000L AS seq", "100L AS slot"), 1)
+    index = log._index_within_reach(log.table.changed_by("batch-1"), 1, F.lit(60))
+    assert dict(index.groupBy("case_id").count().collect()) == {1: NEAR_SLOTS + 1, 2: 4}
+
+
+def test_an_unchanged_transition_is_written_once(spark, inbox, tmp_path):
+    for first in (0, 10, 20):
+        rows = [(1, 0, "test", 1, n, 1000.0 * n, 99, 0, 0.9, None) for n in range(first, first + 10)]
+        deliver(inbox, "fold_scores", rows)
+    logged = stream_table(spark, inbox, "fold_scores", files_per_batch=1)
+    assert scores.alarms(logged, CASE, tmp_path / "out").drain().count() == 1
+    assert len(list((tmp_path / "out" / "output" / "rows").iterdir())) == 3
+    assert spark.read.parquet(str(tmp_path / "out" / "output" / "rows")).count() == 1
+
+
+def test_live_features_mask_as_batch_features_do_and_keep_to_their_task(spark, inbox, tmp_path):
+    task, samples = Task(mask_implausible=True), odd_tables.recording(41, odd_tables.steady(5000, 60))
+    samples[30] = (*samples[30][:4], 0.0)
+    deliver(inbox, "monitor_feed", odd_tables.prompt_messages(samples))
+    inputs = stream_table(spark, inbox, "monitor_feed"), read_table(spark, inbox, "case_list")
+    live = monitors.features(*inputs, tmp_path / "out", task).drain().drop("t_ms")
+    stored = spark.createDataFrame(odd_tables.as_arrow("vital_samples", samples))
+    assert_same_rows(live, feature_table(stored, ALL_FEATURES, task).select(live.columns))
+    with pytest.raises(TaskMismatchError):
+        monitors.features(*inputs, tmp_path / "out")
+
+
+def test_streams_over_empty_folders_give_typed_results_and_go_on(spark, inbox, odd_dir, tmp_path):
+    for table in ("monitor_feed", "fold_scores", "trend_lines"):
+        (inbox / f"{table}.parquet").mkdir()
+    feed, logged = stream_table(spark, inbox, "monitor_feed"), stream_table(spark, inbox, "fold_scores")
+    jobs = {
+        "stream_resample_seconds": monitors.resample(feed, tmp_path / "a"),
+        "stream_feed_ingest": monitors.ingest(feed, tmp_path / "b"),
+        "stream_alert_metrics": scores.running_metrics(logged, SPLIT, tmp_path / "c"),
+        "stream_case_files": exports.from_lines(stream_table(spark, inbox, "trend_lines"), tmp_path / "d"),
+    }
+    for name, job in jobs.items():
+        assert_same_rows(job.drain().drop("problem"), run_sql(name, odd_dir)[:0])
+    deliver(inbox, "monitor_feed", odd_tables.monitor_feed())
+    seconds = jobs["stream_resample_seconds"].drain()
+    assert_same_rows(seconds, run_sql("stream_resample_seconds", odd_dir))
+
+
 def test_case_files_are_added_as_they_arrive(spark, inbox, tmp_path):
     lines = odd_tables.trend_lines()
     paths = sorted({path for path, _, _ in lines})
