@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny jobs, which never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
