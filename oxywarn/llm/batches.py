@@ -29,13 +29,14 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 def per_text(
     text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: pa.DataType
 ) -> Column:
-    """The column that ``compute`` gives for arrays of ``whole_text``, one value per text."""
+    """The column that ``compute`` gives for arrays of ``whole_text``, one value per text.
+
+    Several such columns of one projection share a Python worker and one transfer of the text.
+    """
 
     @F.arrow_udf(from_arrow_type(result_type))
-    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = [compute(texts[part]) for part in slices(texts)]
-            yield pa.concat_arrays(parts).cast(result_type)
+    def computed(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)]).cast(result_type)
 
     return computed(whole_text(text))
 

@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from oxywarn.llm.packing import PackingRules, best_fit, pack
-from tests.llm.corpora import in_any_order
+from oxywarn.llm.shingles import copy_cluster
+from oxywarn.llm.tokenizing import TextEncoder
+from tests.llm.corpora import documents, in_any_order
 
 LABELS = st.sampled_from([None, "a", "b", "c", "d"])
 ITEMS = "doc_id long, n_tokens long, source string, cluster long"
@@ -68,6 +70,15 @@ def test_every_token_is_placed_once_without_conflicts(spark):
     assert in_any_order(pack(items.repartition(5), rules)) == in_any_order(pack(items, rules))
 
 
+def test_lengths_and_clusters_take_one_pass_through_python(spark, capsys):
+    docs = documents(spark, [(1, "one two"), (2, "One  two"), (3, None)])
+    measured = docs.select("doc_id", TextEncoder().count(), copy_cluster())
+    measured.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    first, copy, null = in_any_order(measured)
+    assert first[1] == 2 and first[2] == copy[2] and null == (3, 0, None)
+
+
 def test_nothing_to_pack_gives_no_bins(spark):
     assert pack(spark.createDataFrame([], ITEMS)).isEmpty()
 
