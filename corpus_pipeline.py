@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oxywarn.llm import curation
 from oxywarn.llm.corpus import read_corpus
-from oxywarn.runtime import materialize
+from oxywarn.runtime import scratch_path, scratch_scope
 
 STAGES = [
     ("toxicity", curation.remove_toxic),
@@ -19,9 +19,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the ``documents`` table of the folder ``sf_dir``.
 
     Each stage's result is written as Parquet below ``spark.checkpoint.dir`` and read again by the
-    next, so a lost executor costs only tasks of the stage that is running.
+    next, so a lost executor costs only tasks of the stage that is running. The tables that a stage
+    needed on the way are removed as soon as it ends.
     """
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
