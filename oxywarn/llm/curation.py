@@ -23,12 +23,12 @@ MIN_TOXICITY = 0.5
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ClassifierChain:
-    """The chain that the ``labels`` table supports: first ``spam`` (low quality), then ``toxic``."""
+    """The chain that ``labels`` supports: first ``spam`` (low quality), then ``toxic``."""
     return fit_chain(docs, labels.withColumn("spam", 1 - F.col("quality")), ["spam", "toxic"])
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a chain, fitted on the labelled ``docs``, calls toxic. Null and empty texts stay."""
+    """Drop what a chain, fitted on the labelled ``docs``, calls toxic. Wordless texts stay."""
     chain = fit_toxicity(docs, read_corpus(spark, data_dir, "labels"))
     return docs.where(chain.predict("text")["toxic"] < MIN_TOXICITY)
 

@@ -129,10 +129,10 @@ class NoticeScanner:
 
     def _verify(self, words: str, notice: Notice, start: int) -> Iterator[_Span]:
         """The runs of words that match ``notice`` if a seed puts its beginning at ``start``."""
-        pattern, slack, end = self._patterns[notice], notice.max_edits, start + self._lengths[notice]
+        slack, end = notice.max_edits, start + self._lengths[notice]
         for before in _spaces(words, start - 1 - slack, start + slack):
             for after in _spaces(words, max(before + 1, end - slack), end + slack + 1):
-                if match := pattern.fullmatch(words[before + 1 : after]):
+                if match := self._patterns[notice].fullmatch(words[before + 1 : after]):
                     yield _Span(before + 1, after, sum(match.fuzzy_counts))
 
 

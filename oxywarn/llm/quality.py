@@ -51,7 +51,7 @@ class Compressors:
     level: int
 
     def measure(self, texts: pa.Array) -> np.ndarray:
-        """A row per text: for each pair the bytes saved by the good dictionary, then the least size.
+        """A row per text: the bytes that each good dictionary saves, then the least size.
 
         All are per byte of text. The least size exposes text that mostly repeats itself, which
         draws on neither dictionary and so leaves the differences near zero.

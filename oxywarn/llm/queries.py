@@ -76,7 +76,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in 13-word passages of the benchmark, and of which items."""
+    """How many of each document's words lie in 13-word passages of which benchmark items."""
     docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
     return benchmark_overlap(docs, benchmark).select(
         "doc_id",

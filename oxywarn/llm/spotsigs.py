@@ -121,7 +121,8 @@ class SpotSigs:
 
         def chains(content: Column) -> Column:
             def signature(anchor: Column, first: Column) -> Column:
-                chain = [F.get(content, first + n * self.distance) for n in range(self.chain_length)]
+                steps = range(0, self.chain_length * self.distance, self.distance)
+                chain = [F.get(content, first + step) for step in steps]
                 return F.shiftrightunsigned(F.xxhash64(anchor, *chain), 64 - _SIGNATURE_BITS)
 
             # The n-th anchor has n anchors before it, and so ``place - n`` content words.
@@ -150,7 +151,7 @@ def length_partition(size: Column, threshold: float) -> Column:
 
 
 def likeness(a: Column, b: Column, floor: float) -> Column:
-    """The Jaccard similarity of two signature sets, or 0 if their lengths keep it below ``floor``."""
+    """The Jaccard similarity of two sets, or 0 if their lengths keep it below ``floor``."""
     size_a, size_b = F.size(a), F.size(b)
     neighbours = F.abs(length_partition(size_a, floor) - length_partition(size_b, floor)) <= 1
     hopeful = neighbours & (F.least(size_a, size_b) / F.greatest(size_a, size_b) >= floor)
@@ -186,5 +187,6 @@ def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
     met = index.withColumnRenamed("entry", "short").join(probes, ["signature", "partition"])
     short, long = F.col("short"), F.col("long")
     most = F.least(short["left"], long["left"])
-    hopeful = met.where((short < long) & (most / (short["size"] + long["size"] - most) >= threshold))
+    at_best = most / (short["size"] + long["size"] - most)
+    hopeful = met.where((short < long) & (at_best >= threshold))
     return hopeful.select(short.digest.alias("short"), long.digest.alias("long")).distinct()

@@ -119,7 +119,7 @@ def _newton_step(
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Each word's text and number, and the stems of the numbered words, one length after another."""
+    """Each word's text and number, and the stems of the numbered words, length by length."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\s]+", r" \0 ")
     split = pc.utf8_split_whitespace(spaced)
     coded = pc.dictionary_encode(split.flatten())
@@ -133,7 +133,7 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def _tally(rows: np.ndarray, words: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, stem and count of each pair of them, given a number or -1 for each stem of ``_split``."""
+    """Text, stem and count of each pair, given a number or -1 for each stem of ``_split``."""
     numbers = numbers.reshape(len(STEM_LENGTHS), len(numbers) // len(STEM_LENGTHS))
     matters = (numbers >= 0).any(axis=0)[words]
     stems = numbers[:, words[matters]]

@@ -117,7 +117,7 @@ def out_of_fold(
     usable: np.ndarray,
     penalty: float,
 ) -> np.ndarray:
-    """Each row's probability by a model of the other folds, which has ``usable`` features of its own."""
+    """Each row's probability by a model of the other folds, with its own ``usable`` features."""
     predicted = np.zeros(presence.n_rows)
     for fold, stems in enumerate(usable):
         others = np.where(folds == fold, np.nan, labels)

@@ -31,7 +31,8 @@ def words(rng: random.Random, count: int, lang: str = "north") -> list[str]:
 def prose(rng: random.Random, count: int, lang: str = "north") -> str:
     """Words, of which about a quarter are common ones."""
     common = ["the", "of", "and"] if lang == "north" else SYLLABLES[lang][:3]
-    return " ".join(rng.choice(common) if rng.random() < 0.25 else x for x in words(rng, count, lang))
+    drawn = words(rng, count, lang)
+    return " ".join(rng.choice(common) if rng.random() < 0.25 else word for word in drawn)
 
 
 def edited(rng: random.Random, text: str, n_edits: int) -> str:

@@ -64,8 +64,8 @@ def test_quality_is_recognised_in_unseen_documents(spark):
 def test_models_without_examples_say_so(spark):
     labels = spark.createDataFrame([(1, 1, 1)], "doc_id long, quality int, toxic int")
     empty, docs = documents(spark, []), documents(spark, odd_rows())
-    quality, chain = fit_quality_model(empty, labels), fit_chain(empty, labels, ["quality", "toxic"])
-    columns = [quality.score(), chain.predict()["toxic"]]
+    chain = fit_chain(empty, labels, ["quality", "toxic"])
+    columns = [fit_quality_model(empty, labels).score(), chain.predict()["toxic"]]
     assert set(in_any_order(docs.select(*columns))) == {(0.5, 0.0)}
     assert empty.select(*columns).isEmpty()
 
@@ -77,7 +77,8 @@ def test_stems_ignore_case_and_split_off_symbols():
 
 
 def test_a_stem_is_present_repeated_or_dense():
-    found = stem_features(pa.array(["zorb" + " a" * 300, "zorb zorbs" + " a" * 900, "zorb"]), ["zorb"])
+    texts = ["zorb" + " a" * 300, "zorb zorbs" + " a" * 900, "zorb"]
+    found = stem_features(pa.array(texts), ["zorb"])
     assert list(zip(found.rows, found.features)) == [(0, 0), (1, 0), (1, 1), (2, 0), (2, 2)]
 
 

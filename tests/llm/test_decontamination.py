@@ -109,7 +109,8 @@ def test_a_common_phrase_makes_no_candidates_and_no_python_runs(spark, monkeypat
     rows = [(0, f"{phrase} {rest}"), *((n, f"{phrase} {prose(rng, 9)}") for n in range(1, 50))]
     benchmark_overlap(documents(spark, rows), spark.createDataFrame(rows[:1], ITEMS)).explain()
     assert stored["candidates"].count() == 1
-    assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", capsys.readouterr().out)
+    plans = capsys.readouterr().out
+    assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", plans)
 
 
 def test_empty_tables(spark):

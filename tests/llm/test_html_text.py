@@ -41,7 +41,7 @@ PAGES = {
         f"<table><tr><td>{LINKS}<td><h1>Flood</h1>{FIRST}<br><br>Yes.<br>{LAST}"
         "<tr><td><a href=/>Home</a> | <a href=/c>Contact</a></table>"
     ),
-    "headline outside": f"{LINKS}<h1>Flood</h1><div class=share>Share</div><div>{BODY}</div>{LINKS}",
+    "title outside": f"{LINKS}<h1>Flood</h1><div class=share>Share</div><div>{BODY}</div>{LINKS}",
     "sections": (
         f"{LINKS}<section><h1>Flood</h1><p>{FIRST}<p>Yes.</section><section><p>{LAST}</section>"
     ),
@@ -52,7 +52,7 @@ PAGES = {
         f"<body class=sidebar><form><div class='has-comments content-sidebar'><nav>{LINKS}</nav>"
         f"<div><h1>Flood</h1>{BODY}</div></div></form>"
     ),
-    "broken": f"<title>T</title></div><article><h1>Flood</h1><p><b>{FIRST}<br><p>Yes.<p>{LAST}<a hr",
+    "broken": f"<title></title></div><article><h1>Flood</h1><p><b>{FIRST}<br><p>Yes.<p>{LAST}<a hr",
 }
 
 MARKUP = (

@@ -24,7 +24,7 @@ def try_every_bin(pieces: list[tuple], rules: PackingRules) -> list[tuple[int, i
             (-sum(piece[0] for piece in held), number)
             for number, held in enumerate(bins)
             if sum(piece[0] for piece in held) + length <= rules.capacity
-            and (source is None or [piece[1] for piece in held].count(source) < rules.max_per_source)
+            and (source is None or [x[1] for x in held].count(source) < rules.max_per_source)
             and (cluster is None or cluster not in [piece[2] for piece in held])
         ]
         used, number = min(fitting, default=(0, len(bins)))
@@ -64,8 +64,8 @@ def test_every_token_is_placed_once_without_conflicts(spark):
     assert (ends == in_order.bin_offset + in_order.n_tokens).all() and ends.max() == 100
     for label in ("source", "cluster"):
         assert not placed.dropna(subset=label).duplicated(["bin_id", label]).any()
-    longest_first = placed.sort_values("n_tokens", ascending=False)
-    in_one_pool = best_fit(*(list(longest_first[x]) for x in ("n_tokens", "source", "cluster")), rules)
+    pieces = placed.sort_values("n_tokens", ascending=False)
+    in_one_pool = best_fit(list(pieces.n_tokens), list(pieces.source), list(pieces.cluster), rules)
     assert placed.bin_id.nunique() < 1.06 * len({number for number, _ in in_one_pool})
     assert in_any_order(pack(items.repartition(5), rules)) == in_any_order(pack(items, rules))
 

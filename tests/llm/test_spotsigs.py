@@ -47,8 +47,8 @@ def test_spare_anchors_tell_texts_without_common_words_apart(spark):
     rng = random.Random(2)
     pair = [" | ".join(["same", "first", "words", *words(rng, 300, "east")]) for _ in range(2)]
     table = spark.createDataFrame([pair], ["text", "other"])
-    alike = [x.compare(table, "text", {"other": "v"}, 0.01).first().v for x in (CLASSIC, SpotSigs())]
-    assert alike[0] == 1 and alike[1] < 0.2
+    assert CLASSIC.compare(table, "text", {"other": "alike"}, 0.01).first().alike == 1
+    assert SpotSigs().compare(table, "text", {"other": "alike"}, 0.01).first().alike < 0.2
 
 
 @pytest.mark.parametrize("threshold", [0.44, 0.75])
@@ -62,7 +62,8 @@ def test_matching_loses_no_pair(spark, threshold):
     named = sorted(((row[0], spots(row[1])) for row in rows if row[0] is not None), reverse=True)
     classes = {signatures: doc_id for doc_id, signatures in named}
     assert in_any_order(members) == in_any_order((n, classes[own]) for n, own in named)
-    expected = [(*sorted((classes[a], classes[b])), jaccard(a, b)) for a, b in combinations(classes, 2)]
+    every_pair = combinations(classes, 2)
+    expected = [(*sorted((classes[a], classes[b])), jaccard(a, b)) for a, b in every_pair]
     alike = [pair for pair in expected if pair[2] >= threshold]
     assert len(alike) > 20 and in_any_order(pairs) == in_any_order(alike)
 
