@@ -15,7 +15,7 @@ TOLERANCE = 1e-12
 
 
 class Search(NamedTuple):
-    """The ``coefficients`` to try next (the intercept last), a ``step`` from the ``best`` so far."""
+    """The ``coefficients`` to try next (intercept last), a ``step`` from the ``best`` so far."""
 
     coefficients: np.ndarray
     step: np.ndarray

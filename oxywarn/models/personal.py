@@ -19,6 +19,7 @@ from oxywarn.runtime import materialize
 cloudpickle.register_pickle_by_value(newton)
 
 _SEARCH = "case_id long, coefficients array<double>, step array<double>, best double, done boolean"
+_SUMS = "case_id long, term long, value double"
 
 
 def personal_scores(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -94,7 +95,7 @@ def _search(designed: DataFrame, width: int, heavy: HeavyGroups) -> DataFrame:
         trials = searches.where(~F.col("done")).select("case_id", "coefficients")
         if trials.isEmpty():
             break
-        parts = heavy.join(train, trials).mapInArrow(add_up, "case_id long, term long, value double")
+        parts = heavy.join(train, trials).mapInArrow(add_up, _SUMS)
         totals = parts.groupBy("case_id", "term").agg(F.sum("value").alias("value"))
         paired = searches.groupBy("case_id").cogroup(totals.groupBy("case_id"))
         searches = materialize(paired.applyInArrow(advance, _SEARCH), "searches")

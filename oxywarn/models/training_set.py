@@ -47,7 +47,7 @@ class TrainingSet:
         return dict(zip(self.features, map(tuple, moments)))
 
     def weighted(self) -> DataFrame:
-        """All rows with a label-balancing ``weight``, in an arrangement that only their keys decide.
+        """All rows with a label-balancing ``weight``, arranged by nothing but their keys.
 
         MLlib draws its random numbers by position. A fixed arrangement gives the same model for any
         file layout, and the same draws when a lost partition is computed again.

@@ -32,7 +32,9 @@ class HeavyGroups:
         """The rows of all other groups."""
         return self.join(rows, self.members, "left_anti").select(rows["*"])
 
-    def join(self, rows: DataFrame, facts: DataFrame, how: str = "inner", *also_on: str) -> DataFrame:
+    def join(
+        self, rows: DataFrame, facts: DataFrame, how: str = "inner", *also_on: str
+    ) -> DataFrame:
         """Join ``facts``, about one row per heavy group, without bringing a group into one task."""
         keys = [*self.members.columns, *also_on]
         if self.n_groups <= MAX_BROADCAST_GROUPS:

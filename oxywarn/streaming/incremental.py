@@ -84,7 +84,7 @@ class SlotLog:
         )
 
     def _index_within_reach(self, added: DataFrame, batch_id: int, reach: Column) -> DataFrame:
-        """Index entries of the ``added`` series, from at least ``reach`` rows before the batch on."""
+        """Index entries of the ``added`` series, back to ``reach`` rows before the batch."""
         is_near = F.col("slot") >= (added.agg(F.min("slot")).first()[0] or 0) - NEAR_SLOTS
         near = materialize(self.table.index(added.select(self.keys)).where(is_near), "index")
         touched = F.when(F.col("batch") == batch_id, F.col("slot"))

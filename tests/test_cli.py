@@ -63,8 +63,8 @@ def test_studies_get_their_settings(spark, exports, tmp_path, monkeypatch):
 def test_over_long_lines_can_be_skipped_before_any_job(spark, odd_dir, tmp_path):
     run("load", "--tables", odd_dir, "--on-overlong", "skip", "--output", tmp_path)
     loaded = set(SampleStore(spark, tmp_path).read().select("case_id", "seq").collect())
-    timed, overlong = (run_sql(x, odd_dir) for x in ("clean_vitals_ingest", "overlong_row_quarantine"))
-    timed, overlong = (set(zip(x[0].to_pylist(), x[1].to_pylist())) for x in (timed, overlong))
+    tables = [run_sql(name, odd_dir) for name in ("clean_vitals_ingest", "overlong_row_quarantine")]
+    timed, overlong = (set(zip(x[0].to_pylist(), x[1].to_pylist())) for x in tables)
     assert timed & overlong and loaded == timed - overlong
 
 

@@ -138,7 +138,8 @@ def test_the_forest_scores_as_its_mllib_groves_do(spark, ward):
     for number, grove in enumerate(forest.groves()):
         rows = with_score(rows, grove.fit(everything)).withColumnRenamed("score", f"grove{number}")
     scores = rows.toPandas()
-    np.testing.assert_allclose(scores.whole, (2 * scores.grove0 + 3 * scores.grove1) / 5, atol=1e-12)
+    expected = (2 * scores.grove0 + 3 * scores.grove1) / 5
+    np.testing.assert_allclose(scores.whole, expected, atol=1e-12)
 
 
 def test_nothing_is_fitted_without_both_labels(ward):
@@ -154,7 +155,7 @@ def personal_rows(ward):
     return materialize(rows.select("case_id", "seq", "split", "y", *LONG_FEATURES), "rows")
 
 
-def test_heavy_cases_get_the_same_personal_models_in_shared_passes(spark, personal_rows, monkeypatch):
+def test_heavy_cases_get_the_same_models_in_shared_passes(spark, personal_rows, monkeypatch):
     in_tasks, stored = personal_scores(personal_rows, LONG_FEATURES).toPandas(), []
 
     def store(rows, label):
@@ -168,7 +169,8 @@ def test_heavy_cases_get_the_same_personal_models_in_shared_passes(spark, person
     np.testing.assert_allclose(both.score_x, both.score_y, atol=1e-10)
     assert 3 < stored.count("searches") < 12
     for _, train in both.query("split == 'train'").groupby("case_id"):
-        alerts = [x >= brute_force.tuned_threshold(train.y, x, 0.9) for x in (train.score_x, train.score_y)]
+        ways = (train.score_x, train.score_y)
+        alerts = [score >= brute_force.tuned_threshold(train.y, score, 0.9) for score in ways]
         assert alerts[0].equals(alerts[1])
 
 

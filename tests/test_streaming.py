@@ -121,9 +121,9 @@ def test_a_batch_reads_old_index_entries_only_of_series_that_need_them(spark, tm
 
 
 def test_an_unchanged_transition_is_written_once(spark, inbox, tmp_path):
+    rows = [(1, 0, "test", 1, n, 1000.0 * n, 99, 0, 0.9, None) for n in range(30)]
     for first in (0, 10, 20):
-        rows = [(1, 0, "test", 1, n, 1000.0 * n, 99, 0, 0.9, None) for n in range(first, first + 10)]
-        deliver(inbox, "fold_scores", rows)
+        deliver(inbox, "fold_scores", rows[first : first + 10])
     logged = stream_table(spark, inbox, "fold_scores", files_per_batch=1)
     assert scores.alarms(logged, CASE, tmp_path / "out").drain().count() == 1
     assert len(list((tmp_path / "out" / "output" / "rows").iterdir())) == 3
@@ -131,7 +131,8 @@ def test_an_unchanged_transition_is_written_once(spark, inbox, tmp_path):
 
 
 def test_live_features_mask_as_batch_features_do_and_keep_to_their_task(spark, inbox, tmp_path):
-    task, samples = Task(mask_implausible=True), odd_tables.recording(41, odd_tables.steady(5000, 60))
+    task = Task(mask_implausible=True)
+    samples = odd_tables.recording(41, odd_tables.steady(5000, 60))
     samples[30] = (*samples[30][:4], 0.0)
     deliver(inbox, "monitor_feed", odd_tables.prompt_messages(samples))
     inputs = stream_table(spark, inbox, "monitor_feed"), read_table(spark, inbox, "case_list")
@@ -143,14 +144,15 @@ def test_live_features_mask_as_batch_features_do_and_keep_to_their_task(spark, i
 
 
 def test_streams_over_empty_folders_give_typed_results_and_go_on(spark, inbox, odd_dir, tmp_path):
-    for table in ("monitor_feed", "fold_scores", "trend_lines"):
+    tables = ("monitor_feed", "fold_scores", "trend_lines")
+    for table in tables:
         (inbox / f"{table}.parquet").mkdir()
-    feed, logged = stream_table(spark, inbox, "monitor_feed"), stream_table(spark, inbox, "fold_scores")
+    feed, logged, lines = (stream_table(spark, inbox, table) for table in tables)
     jobs = {
         "stream_resample_seconds": monitors.resample(feed, tmp_path / "a"),
         "stream_feed_ingest": monitors.ingest(feed, tmp_path / "b"),
         "stream_alert_metrics": scores.running_metrics(logged, SPLIT, tmp_path / "c"),
-        "stream_case_files": exports.from_lines(stream_table(spark, inbox, "trend_lines"), tmp_path / "d"),
+        "stream_case_files": exports.from_lines(lines, tmp_path / "d"),
     }
     for name, job in jobs.items():
         assert_same_rows(job.drain().drop("problem"), run_sql(name, odd_dir)[:0])

@@ -131,4 +131,5 @@ def test_the_summary_of_a_five_case_evaluation(spark):
     skipped = spark.sql("SELECT 2L AS case_id, 'one_class_test' AS status")
     every = results.withColumn("status", F.lit("ok")).unionByName(skipped, allowMissingColumns=True)
     expected = [0.7729840899, 0.4156141348, 0.4786721294, 0.4248483254, 1216.5, 856.25, 4, 5, 0.8]
-    assert list(metrics.summarize_valid(every, [], 0.8).first()) == pytest.approx(expected, abs=1e-9)
+    summary = metrics.summarize_valid(every, [], 0.8).first()
+    assert list(summary) == pytest.approx(expected, abs=1e-9)
