@@ -54,6 +54,9 @@ _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A character reference with more digits than Python will convert. Like "&#0", it means U+FFFD.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,}")
+
 
 @dataclass(eq=False, slots=True)
 class Block:
@@ -84,7 +87,7 @@ def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     """
     reader = _LineReader()
     # Browsers read a marked section as a comment, whereas the parser rejects unknown ones.
-    reader.feed(html.replace("<![", "<!-["))
+    reader.feed(_ENDLESS_NUMBER.sub("&#0", html).replace("<![", "<!-["))
     reader.finish()
     return reader.lines, reader.blocks
 

@@ -8,6 +8,7 @@ furniture.
 """
 
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ from pyspark.sql import Column
 from oxywarn.llm.batches import per_text
 from oxywarn.llm.html_lines import HEADINGS, PROSE, Block, Line, read_lines
 
+# Text counts this many times over where the page presents it as its article.
+_EMPHASIS = 10
+
 
 def main_text(html: Column | str = "html", sigma: float = 1.0) -> Column:
     """The article of each whole page, however long, as lines joined by a line feed.
@@ -44,11 +48,12 @@ def extract(html: str, sigma: float = 1.0) -> str:
     prose[furniture] = 0
     if not prose.any():
         return ""
-    ratios = prose / [max(1, line.n_tags) for line in lines]
+    weights = prose * _emphasis(lines, blocks, furniture)
+    ratios = weights / [max(1, line.n_tags) for line in lines]
     # On a logarithmic scale, one very long paragraph cannot make the others look sparse.
     dense = upper_cluster(smoothed(np.log1p(ratios), sigma)) & (prose > 0)
-    kept = _region(lines, blocks, prose * dense if dense.any() else prose) & ~furniture
-    kept &= ~_link_lists(lines)
+    kept = _region(lines, blocks, weights * dense if dense.any() else weights)
+    kept &= ~furniture & ~_link_lists(lines)
     _add_title(lines, kept, furniture)
     return "\n".join(line.text for line, is_kept in zip(lines, kept) if is_kept)
 
@@ -73,17 +78,19 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
 def _furniture(lines: list[Line], blocks: list[Block], prose: np.ndarray) -> np.ndarray:
     """Which lines the markup declares not to be the article.
 
-    A marked element that holds the headline and most of the page's prose is a wrapper around the
-    page, whatever it is called. The headings in an article's own header belong to the article.
+    A marked element that holds the headline and most of the page's other prose is a wrapper around
+    the page, whatever it is called. The headings in an article's own header belong to the article.
     """
-    prose_before = np.append(0, np.cumsum(prose))
-    titles_before = np.cumsum([0, *(line.block.tag == "h1" for line in lines)])
+    is_title = np.array([line.block.tag == "h1" for line in lines], bool)
+    titles_before = np.append(0, np.cumsum(is_title))
+    prose_before = np.append(0, np.cumsum(prose * ~is_title))
     marks, in_article = {None: None}, {None: False}
     for block in blocks:
         wraps = (
-            2 * (prose_before[block.last] - prose_before[block.first]) > prose_before[-1]
-            and titles_before[block.last] - titles_before[block.first] >= min(1, titles_before[-1])
-            and (block.tag == "form" or titles_before[-1] > 0 and block.tag != "header")
+            block.is_furniture
+            and not _is_header(block)
+            and titles_before[block.last] > titles_before[block.first]
+            and 2 * (prose_before[block.last] - prose_before[block.first]) > prose_before[-1]
         )
         marks[block] = marks[block.parent] or (block if block.is_furniture and not wraps else None)
         in_article[block] = in_article[block.parent] or block.tag in ("article", "main")
@@ -91,12 +98,38 @@ def _furniture(lines: list[Line], blocks: list[Block], prose: np.ndarray) -> np.
     def is_furniture(block: Block) -> bool:
         if (mark := marks[block]) is None:
             return False
-        heads_article = in_article[mark] and "header" in f"{mark.tag} {mark.style}".lower()
-        return not (heads_article and block.tag in HEADINGS)
+        return not (in_article[mark] and _is_header(mark) and block.tag in HEADINGS)
 
     return np.array([is_furniture(line.block) for line in lines], bool)
 
 
+def _is_header(block: Block) -> bool:
+    return "header" in f"{block.tag} {block.style}".lower()
+
+
+def _emphasis(lines: list[Line], blocks: list[Block], furniture: np.ndarray) -> np.ndarray:
+    """How much each line's text counts, so that a short article can beat long unmarked comments.
+
+    Emphasised are a page's only ``article``, its ``main``, and the paragraphs beside a headline.
+    """
+    shown = [block for block in blocks if not furniture[block.first : block.last].all()]
+    articles = [block for block in shown if block.tag == "article"]
+    with_title = {block.parent for block in shown if block.tag == "h1"}
+    with_paragraph = {block.parent for block in shown if block.tag == "p"}
+    presented = [block for block in shown if block.tag == "main"] + articles * (len(articles) == 1)
+    emphasis = np.ones(len(lines))
+    for kind in (presented, with_title & with_paragraph):
+        emphasis *= np.where(_lines_of(kind, len(lines)), _EMPHASIS, 1)
+    return emphasis
+
+
+def _lines_of(blocks: Iterable[Block], n_lines: int) -> np.ndarray:
+    inside = np.zeros(n_lines, bool)
+    for block in blocks:
+        inside[block.first : block.last] = True
+    return inside
+
+
 def _region(lines: list[Line], blocks: list[Block], weights: np.ndarray) -> np.ndarray:
     """The lines of the element with the greatest weight of text, and of its like-styled siblings.
 
@@ -114,15 +147,10 @@ def _region(lines: list[Line], blocks: list[Block], weights: np.ndarray) -> np.n
         votes[near.parent or near] += weight / 2 if near.parent else 0
     best = max(votes, key=votes.get)
 
-    inside = np.zeros(len(lines), bool)
-    if article[best]:
-        inside[article[best].first : article[best].last] = True
-        return inside
-    repeats = best.style or best.tag == "section"
-    for block in blocks if repeats else [best]:
-        if (block.parent, block.tag, block.style) == (best.parent, best.tag, best.style):
-            inside[block.first : block.last] = True
-    return inside
+    if article[best] or not (best.style or best.tag == "section"):
+        return _lines_of([article[best] or best], len(lines))
+    kind = (best.parent, best.tag, best.style)
+    return _lines_of([x for x in blocks if (x.parent, x.tag, x.style) == kind], len(lines))
 
 
 def _around(block: Block, holder: dict[Block | None, Block | None]) -> Block:

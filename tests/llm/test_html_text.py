@@ -28,6 +28,9 @@ PAGES = {
         f"<div class=c3><h1>Flood</h1>{BODY}</div><div class=e5>"
         + f"<div class=f6><div><a href=/u>sam</a></div><p>{COMMENT}</p></div>" * 3
     ),
+    "long unmarked comments": (
+        f"<div class=c3><h1>Flood</h1>{BODY}</div><div class=e5>" + f"<p>{COMMENT * 3}</p>" * 4
+    ),
     "comments longer than the article": (
         f"<main><article><h1>Flood</h1>{BODY}<section id=readerComments>"
         + f"<article><p>{COMMENT * 4}</p></article>" * 5
@@ -71,6 +74,15 @@ def test_references_are_decoded_and_white_space_is_joined():
     assert extract(page) == "Fish & chips €5 <b> here\nR&D"
 
 
+def test_a_page_of_furniture_has_no_article():
+    page = f"<div id=top class=header><h1>Site</h1><p>News</div>{LINKS}<form><p>{COMMENT}</form>"
+    assert extract(page) == ""
+
+
+def test_an_endless_character_reference_is_a_replacement_character():
+    assert extract(f"<p>a&#{'9' * 5000};b") == "a\ufffdb"
+
+
 def test_smoothing_and_clustering():
     np.testing.assert_allclose(smoothed(np.full(3, 4.0), 1), 4)
     values = smoothed(np.array([0, 0, 0, 0, 9, 9, 0, 9, 9, 0, 0, 0, 0.0]), 1)
