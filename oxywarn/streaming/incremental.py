@@ -90,8 +90,10 @@ class SlotLog:
         touched = F.when(F.col("batch") == batch_id, F.col("slot"))
         is_earlier = F.col("slot") < F.min(touched).over(Window.partitionBy(self.keys))
         earlier = near.withColumn("n_rows", F.when(is_earlier, F.col("n_rows")).otherwise(0))
-        history = earlier.groupBy(self.keys).agg(F.sum("n_rows").alias("n_rows"))
-        short = history.where(F.col("n_rows") < reach).select(self.keys)
+        slots = earlier.groupBy(self.slot_keys).agg(F.sum("n_rows").alias("n_rows"))
+        # Slots are recomputed whole, so one that is barely reached looks back from its first row.
+        spare = (F.sum("n_rows") - F.max("n_rows")).alias("spare")
+        short = slots.groupBy(self.keys).agg(spare).where(F.col("spare") < reach).select(self.keys)
         return near.unionByName(self.table.index(short).where(~is_near))
 
 
