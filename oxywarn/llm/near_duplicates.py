@@ -9,8 +9,9 @@ meet in a *bucket*. A bucket may hold a third of the corpus, so its pairs are ne
    Members with too few of those leave, which settles a bucket that only shares a passage.
 3. Members outside the largest component of a bucket that is still contested meet many more probes
    in the next pass, and at last all other members. So no link that would merge two groups is lost.
-   A meeting compares two small bitmaps (Sandes, Teodoro and Melo 2020), which rule out nearly all
-   pairs below the threshold and none above it. Whole sets are fetched only for the rest.
+
+Two nodes first compare small bitmaps of their sets (Sandes, Teodoro and Melo 2020), which rule out
+most pairs below the threshold and none above it. Whole sets are brought together only for the rest.
 
 Hot buckets, shingles and components meet only in aggregations that combine before the shuffle, and
 in plain joins, which adaptive execution splits.
@@ -33,6 +34,7 @@ from oxywarn.runtime import materialize
 
 _LONGS = pa.list_(pa.int64())
 _SKETCH = pa.struct([("size", pa.int64()), ("digest", pa.binary()), ("bands", _LONGS)])
+_WHOLE_SET = pa.struct([("shingles", _LONGS), ("bitmap", _LONGS)])
 
 # Each pass has this many times the probes of the one before.
 _PROBE_GROWTH = 32
@@ -40,8 +42,8 @@ _PROBE_GROWTH = 32
 # A bucket with at most this many members per probe is finished in that pass.
 _MEMBERS_PER_PROBE = 4
 
-# The 64-bit words of a member's bitmap.
-_BITMAP_WORDS = 8
+# The 64-bit words of a set's bitmap, in which each of its shingles flips one bit.
+_BITMAP_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,8 @@ class Resemblance:
 
     def links(self, overlap: Column, size_a: Column, size_b: Column) -> Column:
         """Whether sets of these sizes are linked if they have ``overlap`` shingles in common."""
-        return 100 * overlap.cast("long") >= self.min_percent * (size_a + size_b - overlap)
+        percent = self.min_percent
+        return (100 + percent) * overlap.cast("long") >= percent * (size_a + size_b)
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
@@ -105,7 +108,7 @@ def _with_first_of_group(docs: DataFrame, rule: Resemblance) -> DataFrame:
     banded = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     shared = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
     members = materialize(banded.join(shared, "bucket", "left_semi"), "members")
-    candidates = nodes.select("node", "key").join(members, "node", "left_semi")
+    candidates = nodes.select("node", "key", "size").join(members, "node", "left_semi")
     components = _merge(members, _whole_sets(docs, materialize(candidates, "nodes"), rule), rule)
 
     unmerged = nodes.select("digest", "key", F.col("node").alias("component"))
@@ -126,22 +129,24 @@ def _sketch(rule: Resemblance) -> Column:
 
 
 def _whole_sets(docs: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFrame:
-    """The ``shingles`` of some nodes. Sets outweigh their texts, so no others are ever stored."""
+    """The ``shingles`` and ``bitmap`` of some nodes. Sets outweigh texts, so few are stored."""
 
     def shingle(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, rule.shingle_words)
-        return pa.array([shingles.view(np.int64) for shingles in sets], _LONGS)
+        sets = [shingles.view(np.int64) for shingles in shingle_sets(texts, rule.shingle_words)]
+        n_bits = 64 * _BITMAP_WORDS
+        flips = (np.bincount(shingles % n_bits, minlength=n_bits) for shingles in sets)
+        return struct_of(_WHOLE_SET, sets, [np.packbits(n % 2).view(np.int64) for n in flips])
 
     texts = only_rows(docs, nodes).select(row_key().alias("key"), "text").distinct()
-    shingles = per_text("text", shingle, _LONGS).alias("shingles")
-    return materialize(texts.join(nodes, "key").select("node", shingles), "sets")
+    computed = texts.join(nodes, "key").withColumn("set", per_text("text", shingle, _WHOLE_SET))
+    return materialize(computed.select("node", "size", "set.*"), "sets")
 
 
 def _merge(members: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     """The components that the links within all buckets make.
 
-    A member's ``reach`` is the most shingles that it can have in common with another component.
-    Each of those flips one bit of its ``bitmap``, which is not known in the first pass.
+    A member's ``reach`` is the most shingles that it can have in common with another component. In
+    the first pass, members are too many to carry their bitmaps.
     """
     unknown = F.lit(None).cast("array<bigint>")
     alone = {"component": F.col("node"), "reach": F.col("size"), "bitmap": unknown}
@@ -149,11 +154,14 @@ def _merge(members: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     while True:
         links.append(materialize(_confirmed(_pairs(members, n_probes, rule), sets, rule), "links"))
         components = connected_components(union_all(links))
-        unfinished = members.where(~_finishes(n_probes)).select("bucket", "node", "size")
+        unfinished = members.where(~_finishes(n_probes)).select("bucket", "node")
         if unfinished.isEmpty():
             return components
-        members = _contested(_with_reach(unfinished, components, sets, rule), rule)
-        if members.isEmpty():
+        involved = sets.join(unfinished, "node", "left_semi").withColumn("component", F.col("node"))
+        sets = materialize(renamed(involved, "component", components), "sets")
+        reaching = materialize(unfinished.join(_far_reaching(sets, rule), "node"), "members")
+        members = _contested(reaching, rule)
+        if members.where("is_guest").isEmpty():
             return components
         n_probes *= _PROBE_GROWTH
 
@@ -197,40 +205,39 @@ def _pairs(members: DataFrame, n_probes: int, rule: Resemblance) -> DataFrame:
     guests = members.where("is_guest").select("bucket", member.alias("guest"))
 
     guest, probe = F.col("guest"), F.col("probe")
-    hopeful = rule.links(_most_in_common(guest, probe), guest["size"], probe["size"])
+    most = F.least(guest.reach, probe.reach, _most_in_common(guest, probe))
+    hopeful = rule.links(most, guest["size"], probe["size"])
     met = guests.join(probes, "bucket").where((guest.component != probe.component) & hopeful)
     outer, central = F.greatest(guest, probe), F.least(guest, probe)
     return met.select(outer.node.alias("a"), central.node.alias("b")).distinct()
 
 
 def _most_in_common(a: Column, b: Column) -> Column:
-    """Each bit in which two members differ stands for a shingle that only one of them has."""
+    """Each bit in which two bitmaps differ stands for a shingle that only one of the sets has."""
     differing = sum(F.bit_count(a.bitmap[n].bitwiseXOR(b.bitmap[n])) for n in range(_BITMAP_WORDS))
-    return F.least(a.reach, b.reach, F.shiftright(a.reach + b.reach - differing, 1))
+    return F.shiftright(a["size"] + b["size"] - differing, 1)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
+    """The pairs whose whole sets are linked."""
+
+    def side(name: str, *columns: str) -> DataFrame:
+        return sets.select("node", F.struct("size", *columns)).toDF(name, f"of_{name}")
+
+    a, b = F.col("of_a"), F.col("of_b")
+    outlined = pairs.join(side("b", "bitmap"), "b").join(side("a", "bitmap", "shingles"), "a")
+    hopeful = outlined.where(rule.links(_most_in_common(a, b), a["size"], b["size"]))
     # Probes are joined last. Their many rows are wide by then, so the skew is seen and split.
-    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-    overlap = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(rule.links(overlap, F.size("of_a"), F.size("of_b"))).select("a", "b")
-
-
-def _with_reach(
-    members: DataFrame, components: DataFrame, sets: DataFrame, rule: Resemblance
-) -> DataFrame:
-    """Add ``component``, ``reach`` and ``bitmap`` to the members that reach far enough to link."""
-    involved = sets.join(members, "node", "left_semi").withColumn("component", F.col("node"))
-    held = renamed(involved, "component", components).select(
-        "node", "component", F.explode("shingles").alias("shingle")
-    )
+    both = hopeful.drop("of_b").join(side("b", "shingles"), "b")
+    overlap = F.size(F.array_intersect(a.shingles, b.shingles))
+    return both.where(rule.links(overlap, a["size"], b["size"])).select("a", "b")
+
+
+def _far_reaching(sets: DataFrame, rule: Resemblance) -> DataFrame:
+    """The nodes whose ``reach`` is enough for a link, without their shingles."""
+    held = sets.select("node", "component", F.explode("shingles").alias("shingle"))
     is_shared = (F.min("component") < F.max("component")).alias("is_shared")
     shared = materialize(held.groupBy("shingle").agg(is_shared).where("is_shared"), "shared")
-
-    word = F.pmod(F.shiftright("shingle", 6), F.lit(_BITMAP_WORDS))
-    bit = F.expr("shiftleft(1L, int(shingle & 63))")
-    words = [F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_BITMAP_WORDS)]
-    by_node = held.join(shared, "shingle", "left_semi").groupBy("node", "component")
-    reaches = by_node.agg(F.count("*").alias("reach"), F.array(*words).alias("bitmap"))
-    hopeful = rule.links(F.col("reach"), F.col("size"), F.col("reach"))
-    return materialize(members.join(reaches, "node").where(hopeful), "members")
+    by_node = held.join(shared, "shingle", "left_semi").groupBy("node")
+    measured = sets.drop("shingles").join(by_node.agg(F.count("*").alias("reach")), "node")
+    return measured.where(rule.links(F.col("reach"), F.col("size"), F.col("reach")))
