@@ -59,6 +59,11 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | Non
     return HeavyGroups(stored.select(*keys), *stored.agg(F.count("*"), F.sum("count")).first())
 
 
+def fits_broadcast(facts: DataFrame) -> bool:
+    """Whether a stored table of short values has at most ``spark.oxywarn.broadcastValues``."""
+    return facts.count() * _n_values(facts.schema) <= setting(facts.sparkSession, "broadcastValues")
+
+
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join each group's facts, such as a fold's threshold, onto all rows of the group.
 
@@ -70,7 +75,7 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
         how: ``"inner"``, ``"left"``, ``"left_semi"`` or ``"left_anti"``.
     """
     keys = list(keys)
-    if facts.count() * _n_values(facts.schema) <= setting(rows.sparkSession, "broadcastValues"):
+    if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), keys, how)
     heavy = find_heavy_groups(rows, keys)
     if heavy is None:
