@@ -6,12 +6,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # Working arrays are many times the size of their text, so a task handles this much at a time.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
+
+# A batch on its way to Python exists several times over, all of them outside the Java heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * SLICE_BYTES
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -19,6 +23,12 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python small batches, unless it names a size of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of whole texts, each at most ``SLICE_BYTES`` longer than its first."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
@@ -33,10 +43,13 @@ def per_text(
 
     Several such columns of one projection share a Python worker and one transfer of the text.
     """
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(from_arrow_type(result_type))
     def computed(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)]).cast(result_type)
+        parts = [compute(texts[part]) for part in slices(texts)]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(parts).cast(result_type)
 
     return computed(whole_text(text))
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oxywarn.llm.batches import slices
+from oxywarn.llm.batches import limit_batches, slices
 from oxywarn.runtime import materialize
 
 # The bits of a character about which a model knows nothing at all.
@@ -164,6 +164,7 @@ def count_ngrams(texts: DataFrame, reader: NgramReader) -> DataFrame:
             columns = [parts.dictionary.take(part), grams.take(numbers), counts]
             yield pa.record_batch(columns, names=["part", "gram", "count"])
 
+    limit_batches(texts.sparkSession)
     partial = texts.select("part", "text").mapInArrow(count, "part string, gram string, count long")
     return partial.groupBy("part", "gram").agg(F.sum("count").alias("count"))
 
