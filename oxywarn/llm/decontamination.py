@@ -22,7 +22,9 @@ from oxywarn.llm.expressions import let, positions
 from oxywarn.operators.skew import attach
 from oxywarn.runtime import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tests listed characters with one table lookup, but ranges of them one after another.
+_SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 # The benchmark's shingles are broadcast as a Bloom filter of at most this many 64-bit cells. It
 # passes about one stray shingle in a hundred at ten million, and any number of them is harmless.
@@ -70,7 +72,7 @@ def benchmark_overlap(
     Whole texts count, however long. A null text has no words, in either table. Rows that share an
     id or have none are judged each by its own text, and a repeated row is answered as often as it
     occurs. An item counts once however often it is listed; one without an id hits words but is not
-    named. An empty benchmark hits nothing, no documents give no rows, and other columns are ignored.
+    named. An empty benchmark hits nothing and no documents give no rows. Other columns are ignored.
 
     Returns:
         ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurring window), ``spans`` (the runs
@@ -185,7 +187,7 @@ def _verified(docs: DataFrame, candidates: DataFrame, rule: Contamination) -> Da
     def occurs(words: Column, place: Column) -> Column:
         def is_intact(offset: Column) -> Column:
             steps = F.sequence(offset, offset + rule.width(place.window) - 1)
-            return F.forall(steps, lambda n: F.get(words, place.start + n) == F.get(place.window, n))
+            return F.forall(steps, lambda n: F.get(words, place.start + n) == place.window[n])
 
         intact = F.filter(positions(rule.n_shingles(place.window)), is_intact)
         return F.size(intact) >= rule.n_needed(place.window)
