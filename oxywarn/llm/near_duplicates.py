@@ -30,6 +30,7 @@ from oxywarn.llm.batches import per_text, struct_of
 from oxywarn.llm.components import connected_components, renamed
 from oxywarn.llm.corpus import only_rows, row_key, without_rows
 from oxywarn.llm.shingles import SHINGLE_WORDS, MinMaxHash, shingle_sets
+from oxywarn.operators.skew import fits_broadcast
 from oxywarn.runtime import materialize
 
 _LONGS = pa.list_(pa.int64())
@@ -106,7 +107,9 @@ def _with_first_of_group(docs: DataFrame, rule: Resemblance) -> DataFrame:
     nodes = materialize(numbered.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     banded = nodes.select("node", "size", F.explode("bands").alias("bucket"))
-    shared = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
+    repeated = banded.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = materialize(repeated.select("bucket"), "buckets")
+    shared = F.broadcast(shared) if fits_broadcast(shared) else shared
     members = materialize(banded.join(shared, "bucket", "left_semi"), "members")
     candidates = nodes.select("node", "key", "size").join(members, "node", "left_semi")
     components = _merge(members, _whole_sets(docs, materialize(candidates, "nodes"), rule), rule)
