@@ -160,7 +160,7 @@ def write_token_store(
     frames = docs.select(blocks.block(doc_id).alias("block"), doc_id, encoded)
     in_order = (
         frames.select("block", "doc_id", "encoded.*")
-        .repartition("block")
+        .repartitionById(blocks.last + 1, "block")
         .sortWithinPartitions("block", F.asc_nulls_last("doc_id"), "n_tokens", "frame")
     )
     written = in_order.mapInArrow(partial(_write_shards, folder=folder), f"block long, {_INDEX}")
