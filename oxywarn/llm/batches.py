@@ -37,21 +37,22 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 
 
 def per_text(
-    text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: pa.DataType
+    text: Column | str, compute: Callable[..., pa.Array], result_type: pa.DataType, *others: Column
 ) -> Column:
     """The column that ``compute`` gives for arrays of ``whole_text``, one value per text.
 
-    Several such columns of one projection share a Python worker and one transfer of the text.
+    Several such columns of one projection share a Python worker and one transfer of the text. The
+    values of any ``others`` are passed on after the texts.
     """
     limit_batches(SparkSession.active())
 
     @F.arrow_udf(from_arrow_type(result_type))
-    def computed(texts: pa.Array) -> pa.Array:
-        parts = [compute(texts[part]) for part in slices(texts)]
+    def computed(*columns: pa.Array) -> pa.Array:
+        parts = [compute(*(values[part] for values in columns)) for part in slices(columns[0])]
         pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts).cast(result_type)
 
-    return computed(whole_text(text))
+    return computed(whole_text(text), *others)
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -35,7 +35,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def remove_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that fit none of the languages of ``docs``, are null, or have no letter."""
-    return docs.where(~fit_language_identifier(docs).identify("text")["rejected"])
+    return fit_language_identifier(docs).drop_rejected(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

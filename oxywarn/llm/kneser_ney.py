@@ -1,14 +1,21 @@
 """Interpolated Kneser-Ney models of characters (Chen and Goodman 1998), one for each language.
 
 A text is read as its lower-case letters and marks, with one space for every run of anything else.
-N-grams are counted and smoothed by Spark. A model is then two sorted arrays of hashes with a number
-for each hash, which tasks search by bisection.
+N-grams are counted and smoothed by Spark, and none is pruned. A model is a table of *terms*: the
+bits of a character are ``UNIFORM_BITS`` plus one term for each known n-gram that ends in it and one
+for each known context before it.
+
+The common terms travel with the tasks, in sorted arrays of hashes that are searched by bisection.
+If there are too many for that, the rare ones stay in the table and are joined with the texts that
+have them. Terms simply add up, so the result does not depend on where that line is drawn.
 """
 
 import unicodedata
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oxywarn.llm.batches import limit_batches, slices
+from oxywarn.functions.reshape import union_all
+from oxywarn.llm.batches import limit_batches, per_text, slices, whole_text
+from oxywarn.operators.skew import attach
 from oxywarn.runtime import materialize
 
 # The bits of a character about which a model knows nothing at all.
@@ -43,6 +52,15 @@ class Ngrams:
     numbers: np.ndarray
     lengths: np.ndarray
 
+    def tally(self, owners: np.ndarray) -> pa.Table:
+        """The ``count`` of each ``gram`` per ``owner``, given the number of each text's owner."""
+        n_owners, order = np.int64(owners.max() + 1), self.distinct.shape[1]
+        paired = self.numbers * n_owners + np.repeat(owners, self.lengths)
+        cells, counts = pc.value_counts(paired).flatten()
+        numbers, owner = np.divmod(cells.to_numpy(), n_owners)
+        grams = pa.array(self.distinct.view(f"<U{order}").ravel(), pa.string())
+        return pa.table({"owner": owner, "gram": grams.take(numbers), "count": counts})
+
 
 @dataclass(frozen=True)
 class NgramReader:
@@ -98,24 +116,72 @@ class HashArray:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """One language.
+    """The terms of one language: what n-grams of any length save, and what contexts cost."""
+
+    grams: HashArray
+    contexts: HashArray
+
+    @classmethod
+    def of(cls, terms: pa.Table, order: int) -> "CharacterModel":
+        """From the ``bits`` of each ``gram``, and whether it ``is_context``."""
+
+        def hashed(part: pa.Table) -> HashArray:
+            points = _code_points("".join(pc.utf8_lpad(part["gram"], order, "\0").to_pylist()))
+            keys = _keys(points.reshape(-1, order))
+            return HashArray(np.sort(keys), part["bits"].to_numpy()[np.argsort(keys)])
+
+        is_context = pc.field("is_context")
+        return cls(hashed(terms.filter(~is_context)), hashed(terms.filter(is_context)))
+
+
+@dataclass(frozen=True)
+class LanguageModels:
+    """The models of all languages.
 
     Attributes:
-        shares: The discounted share that each n-gram, of any length, has of its context.
-        leftovers: What each context leaves to the next shorter one.
+        common: By language, in order of name, the terms that travel with the tasks.
+        rare: The stored table of the other terms, if there are any. An n-gram or a context is
+            common in all languages or in none.
     """
 
-    shares: HashArray
-    leftovers: HashArray
-
-    @classmethod
-    def of(cls, grams: np.ndarray, shares: np.ndarray) -> "CharacterModel":
-        """From rows of code points, the shorter ones led by zeros, and their shares."""
-        by_key = np.argsort(_keys(grams))
-        grams, shares = grams[by_key], shares[by_key]
-        contexts, numbers = np.unique(_keys(grams[:, :-1]), return_inverse=True)
-        leftovers = 1 - np.bincount(numbers, shares, len(contexts))
-        return cls(HashArray(_keys(grams), shares), HashArray(contexts, leftovers))
+    reader: NgramReader
+    common: Mapping[str, CharacterModel]
+    rare: DataFrame | None
+
+    def measure(
+        self,
+        rows: DataFrame,
+        name: str,
+        compute: Callable[[np.ndarray, np.ndarray], pa.Array],
+        result_type: pa.DataType,
+    ) -> DataFrame:
+        """Add what ``compute`` makes of each ``text``'s ``cross_entropies`` and its length."""
+        reader, models = self.reader, list(self.common.values())
+
+        def measured(texts: pa.Array, *rare_bits: pa.Array) -> pa.Array:
+            ngrams = reader.read(texts)
+            entropies = cross_entropies(models, ngrams)
+            for column, bits in enumerate(rare_bits):
+                entropies[:, column] += bits.to_numpy() / np.maximum(ngrams.lengths, 1)
+            return compute(entropies, ngrams.lengths)
+
+        if self.rare is None:
+            return rows.withColumn(name, per_text("text", measured, result_type))
+        digest = F.unhex(F.md5(whole_text()))
+        sums = self._rare_bits(rows.select(digest.alias("key"), whole_text().alias("text")))
+        key, *totals = (f"own_{uuid.uuid4().hex}" for _ in sums.columns)
+        joined = attach(rows.withColumn(key, digest), sums.toDF(key, *totals), [key], "left")
+        result = per_text("text", measured, result_type, *map(F.zeroifnull, totals))
+        return joined.withColumn(name, result).drop(key, *totals)
+
+    def _rare_bits(self, texts: DataFrame) -> DataFrame:
+        """For the ``key`` of each text with rare terms, their sum in each language."""
+        wanted = _uncommon_terms(texts, self.reader, list(self.common.values())).distinct()
+        found = wanted.join(self.rare, ["gram", "is_context"])
+        bits = F.col("count") * F.col("bits")
+        sums = [F.sum(F.when(F.col("lang") == language, bits)) for language in self.common]
+        named = [total.alias(f"bits_{number}") for number, total in enumerate(sums)]
+        return materialize(found.groupBy("key").agg(*named), "rare-bits")
 
 
 @cache
@@ -141,11 +207,11 @@ def cross_entropies(models: Sequence[CharacterModel], ngrams: Ngrams) -> np.ndar
     starts = (np.cumsum(ngrams.lengths) - ngrams.lengths)[worded]
     entropies = np.zeros((len(ngrams.lengths), len(models)))
     for column, model in enumerate(models):
-        p = np.full(len(grams), 2**-UNIFORM_BITS)
+        costs = np.full(len(grams), UNIFORM_BITS)
         for (keys, of_gram), (contexts, of_context) in levels:
-            p *= model.leftovers.get(contexts, 1.0)[of_context]
-            p += model.shares.get(keys, 0.0)[of_gram]
-        bits = np.add.reduceat((-np.log2(p)).take(ngrams.numbers), starts)
+            costs += model.contexts.get(contexts, 0.0)[of_context]
+            costs += model.grams.get(keys, 0.0)[of_gram]
+        bits = np.add.reduceat(costs.take(ngrams.numbers), starts)
         entropies[worded, column] = bits / ngrams.lengths[worded]
     return entropies
 
@@ -155,51 +221,103 @@ def count_ngrams(texts: DataFrame, reader: NgramReader) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-            ngrams, parts = reader.read(rows["text"]), pc.dictionary_encode(rows["part"])
-            n_parts = len(parts.dictionary)
-            part = np.repeat(parts.indices.to_numpy(), ngrams.lengths)
-            cells, counts = pc.value_counts(ngrams.numbers * np.int64(n_parts) + part).flatten()
-            numbers, part = np.divmod(cells.to_numpy(), n_parts)
-            grams = pa.array(ngrams.distinct.view(f"<U{reader.order}").ravel(), pa.string())
-            columns = [parts.dictionary.take(part), grams.take(numbers), counts]
-            yield pa.record_batch(columns, names=["part", "gram", "count"])
+            parts = pc.dictionary_encode(rows["part"])
+            counted = reader.read(rows["text"]).tally(parts.indices.to_numpy())
+            named = counted.set_column(0, "part", parts.dictionary.take(counted["owner"]))
+            yield from named.to_batches()
 
     limit_batches(texts.sparkSession)
     partial = texts.select("part", "text").mapInArrow(count, "part string, gram string, count long")
     return partial.groupBy("part", "gram").agg(F.sum("count").alias("count"))
 
 
-def estimate(
-    counts: DataFrame, order: int, discount: float, max_entries: int
-) -> dict[str, CharacterModel]:
+def estimate(counts: DataFrame, order: int, discount: float, max_common: int) -> LanguageModels:
     """Smooth the ``count`` of each ``lang`` and ``gram`` of ``order`` characters into models.
 
-    All counts enter the estimate. If the models would hold more than ``max_entries`` n-grams, the
-    longest and rarest leave their share to the shorter context, so probabilities still sum to 1.
+    At most ``max_common`` terms, the shortest and most frequent, are fetched to be sent to tasks.
     """
+    if not 0 < discount <= 1:
+        raise ValueError("discount must be above 0 and at most 1")
+    frequency = F.sum("count").over(Window.partitionBy("gram", "is_context"))
+    tier = 1000 * (F.length("gram") + 1) - F.floor(4 * F.log2(frequency))
+    terms = materialize(_terms(counts, order, discount).withColumn("tier", tier), "terms")
+
+    tiers = terms.groupBy("tier").count().toArrow().sort_by("tier")
+    fitting = tiers["tier"].to_numpy()[np.cumsum(tiers["count"].to_numpy()) <= max_common]
+    is_common = F.col("tier") <= int(fitting.max(initial=0))
+    table = terms.where(is_common).drop("tier", "count").toArrow()
+    languages = sorted(row.lang for row in terms.where(F.col("gram") == "").collect())
+    common = {x: CharacterModel.of(table.filter(pc.field("lang") == x), order) for x in languages}
+    rare = terms.where(~is_common).drop("tier", "count") if len(fitting) < len(tiers) else None
+    return LanguageModels(ngram_reader(order), common, rare)
+
+
+def _terms(counts: DataFrame, order: int, discount: float) -> DataFrame:
+    """The ``bits`` and ``count`` of each ``lang`` and ``gram``, and whether it ``is_context``."""
     endings = F.array(*[F.right("gram", F.lit(n)) for n in range(2, order + 1)])
     seen = counts.select("lang", F.explode(endings).alias("gram")).distinct()
+    length, shorter = F.length("gram"), F.substr("gram", F.lit(2))
     # A shorter n-gram counts the different characters that precede it.
-    continued = seen.groupBy("lang", F.substr("gram", F.lit(2)).alias("gram")).count()
-
-    length = F.length("gram")
-    context = Window.partitionBy("lang", F.left("gram", length - 1))
-    share = (F.col("count") - discount) / F.sum("count").over(context)
-    smoothed = counts.unionByName(continued).withColumn("share", share)
-    sizes = counts.groupBy("lang").agg(F.sum("count").alias("size"))
-    tier = 1000 * length + F.floor(4 * F.log2(F.col("size") / F.col("count")))
-    tiered = smoothed.join(sizes, "lang").select("lang", "gram", "share", tier.alias("tier"))
-    entries = materialize(tiered, "n-grams")
-
-    tiers = entries.groupBy("tier").count().toArrow().sort_by("tier")
-    fitting = tiers["tier"].to_numpy()[np.cumsum(tiers["count"].to_numpy()) <= max_entries]
-    table = entries.where(F.col("tier") <= int(fitting.max(initial=0))).drop("tier").toArrow()
-    models = {}
-    for language in sorted(pc.unique(table["lang"]).to_pylist()):
-        own = table.filter(pc.equal(table["lang"], language))
-        grams = _code_points("".join(pc.utf8_lpad(own["gram"], order, "\0").to_pylist()))
-        models[language] = CharacterModel.of(grams.reshape(-1, order), own["share"].to_numpy())
-    return models
+    continued = seen.groupBy("lang", shorter.alias("gram")).count()
+
+    # A context has at most one n-gram per character, so no window and no join key below is hot.
+    context = F.left("gram", length - 1)
+    peers = Window.partitionBy("lang", context)
+    total = F.sum("count").over(peers)
+    weights = {
+        "share": (F.col("count") - discount) / total,
+        "leftover": discount * F.count("*").over(peers) / total,
+    }
+    smoothed = materialize(counts.unionByName(continued).withColumns(weights), "n-grams")
+
+    inherited = F.col("leftover") * F.col("lower")
+    levels = [smoothed.where(length == 1).withColumn("lower", F.lit(2**-UNIFORM_BITS))]
+    for n in range(2, order + 1):
+        below = levels[-1].select("lang", "gram", F.col("share") + inherited)
+        level = smoothed.where(length == n).withColumn("ending", shorter)
+        joined = level.join(below.toDF("lang", "ending", "lower"), ["lang", "ending"])
+        levels.append(joined.select(levels[0].columns))
+
+    saved = F.log2(inherited / (F.col("share") + inherited))
+    grams = union_all(levels).select("lang", "gram", "count", saved.alias("bits"))
+    cost = -F.log2(F.max("leftover"))
+    contexts = smoothed.groupBy("lang", context).agg(F.sum("count"), cost).toDF(*grams.columns)
+    kinds = {False: grams, True: contexts}
+    return union_all(terms.withColumn("is_context", F.lit(kind)) for kind, terms in kinds.items())
+
+
+def _uncommon_terms(
+    texts: DataFrame, reader: NgramReader, models: Sequence[CharacterModel]
+) -> DataFrame:
+    """The ``count``, in the text of each ``key``, of the n-grams and contexts that no model has."""
+
+    def any_of(arrays: Iterable[HashArray]) -> HashArray:
+        keys = np.unique(np.concatenate([array.keys for array in arrays]))
+        return HashArray(keys, np.ones(len(keys), bool))
+
+    known = {False: any_of(x.grams for x in models), True: any_of(x.contexts for x in models)}
+
+    def lacking(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+            counted = reader.read(rows["text"]).tally(np.arange(len(rows)))
+            coded = pc.dictionary_encode(counted["gram"].combine_chunks())
+            points = _code_points("".join(coded.dictionary.to_pylist())).reshape(-1, reader.order)
+            for start, is_context in product(range(reader.order), known):
+                stop = reader.order - is_context
+                is_known = known[is_context].get(_keys(points[:, start:stop]), False)
+                left = counted.filter(~is_known[coded.indices.to_numpy()])
+                cut = left.set_column(1, "gram", pc.utf8_slice_codeunits(left["gram"], start, stop))
+                summed = cut.group_by(["owner", "gram"], False).aggregate([("count", "sum")])
+                columns = {
+                    "key": rows["key"].take(summed["owner"]),
+                    "gram": summed["gram"],
+                    "is_context": np.full(len(summed), is_context),
+                    "count": summed["count_sum"],
+                }
+                yield from pa.table(columns).to_batches()
+
+    limit_batches(texts.sparkSession)
+    return texts.mapInArrow(lacking, "key binary, gram string, is_context boolean, count long")
 
 
 def _keys(grams: np.ndarray) -> np.ndarray:

@@ -65,7 +65,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned without the held-out documents."""
     docs = read_corpus(spark, data_dir)
     identifier = fit_language_identifier(docs.where(~is_held_out()))
-    return docs.select("doc_id", identifier.identify().alias("verdict")).select(
+    return identifier.identify(docs).select(
         "doc_id",
         is_held_out().alias("held_out"),
         F.col("verdict.lang").alias("lang_pred"),
