@@ -14,6 +14,9 @@ from oxywarn.operators.cleaning import SAMPLE_KEY
 _MIN_TASK_ROWS = 100_000
 _MAX_TASK_ROWS = 1_000_000
 
+# Unless the label says how many classes there are, every fit of a forest makes a pass to find out.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -54,7 +57,7 @@ class TrainingSet:
         """
         weight = balanced_weight(F.lit(self.n_rows), F.lit(self.n_pos)).alias("weight")
         rows = self.rows.repartition(self.n_tasks, *SAMPLE_KEY).sortWithinPartitions(*SAMPLE_KEY)
-        return rows.select(*self.features, "y", weight)
+        return rows.select(*self.features, F.col("y").alias("y", metadata=_TWO_CLASSES), weight)
 
 
 def center_and_scale(feature: str) -> Column:
