@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from oxywarn.llm.corpus import read_corpus
 from oxywarn.llm.decontamination import drop_contaminated
 from oxywarn.llm.language import fit_language_identifier
-from oxywarn.llm.near_duplicates import drop_near_duplicates
+from oxywarn.llm.near_duplicates import drop_near_duplicates, select_with_cluster
 from oxywarn.llm.packing import pack
-from oxywarn.llm.shingles import copy_cluster
 from oxywarn.llm.tokenizing import TextEncoder
 from oxywarn.llm.toxicity import ClassifierChain, fit_chain
 
@@ -49,6 +48,6 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``pack`` each text's tokens and one end token, keeping copies and sources apart."""
+    """``pack`` each text's tokens and one end token, keeping near duplicates and sources apart."""
     n_tokens = (TextEncoder().count("text") + 1).alias("n_tokens")
-    return pack(docs.select("doc_id", "source", n_tokens, copy_cluster("text").alias("cluster")))
+    return pack(select_with_cluster(docs, ["doc_id", "source", n_tokens]))

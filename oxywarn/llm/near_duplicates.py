@@ -17,6 +17,7 @@ Hot buckets, shingles and components meet only in aggregations that combine befo
 in plain joins, which adaptive execution splits.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -98,10 +99,28 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     return without_rows(docs, surplus).union(once)
 
 
-def _with_first_of_group(docs: DataFrame, rule: Resemblance) -> DataFrame:
-    """Each row's ``key``, the ``size`` of its set, and the ``first`` key of its group."""
-    sketched = docs.select(row_key().alias("key"), _sketch(rule).alias("sketch"))
-    sketches = materialize(sketched.select("key", "sketch.*"), "sketches")
+def select_with_cluster(
+    docs: DataFrame, columns: Sequence[Column | str], rule: Resemblance = Resemblance()
+) -> DataFrame:
+    """Each row's ``columns``, which should be short, and the ``cluster`` of its near duplicates.
+
+    The cluster is the ``component_id`` of ``near_duplicate_groups`` as a string. A group without
+    any id is named after the hash of one of its texts, and a wordless text has no cluster.
+    """
+    grouped = _with_first_of_group(docs, rule, selected=F.struct(*columns))
+    unnamed = F.concat(F.lit("text:"), F.col("first.text_hash").cast("string"))
+    name = F.coalesce(F.col("first.doc_id").cast("string"), unnamed)
+    return grouped.select("selected.*", F.when(F.col("size") > 0, name).alias("cluster"))
+
+
+def _with_first_of_group(docs: DataFrame, rule: Resemblance, **carried: Column) -> DataFrame:
+    """Each row's ``key``, the ``size`` of its set, and the ``first`` key of its group.
+
+    Any ``carried`` columns are computed in the same pass over the texts as the signatures.
+    """
+    extras = [column.alias(name) for name, column in carried.items()]
+    sketched = docs.select(row_key().alias("key"), _sketch(rule).alias("sketch"), *extras)
+    sketches = materialize(sketched.select("key", "sketch.*", *carried), "sketches")
     equal_sets = sketches.where(F.col("size") > 0).groupBy("digest", "size", "bands")
     numbered = equal_sets.agg(F.min("key").alias("key"))
     nodes = materialize(numbered.withColumn("node", F.monotonically_increasing_id()), "nodes")
@@ -119,7 +138,7 @@ def _with_first_of_group(docs: DataFrame, rule: Resemblance) -> DataFrame:
     firsts = materialize(grouped.groupBy("component").agg(F.min("key").alias("first")), "firsts")
     by_set = grouped.join(firsts, "component").select("digest", "first")
     answered = sketches.join(by_set, "digest", "left")
-    return answered.select("key", "size", F.coalesce("first", "key").alias("first"))
+    return answered.select("key", "size", F.coalesce("first", "key").alias("first"), *carried)
 
 
 def _sketch(rule: Resemblance) -> Column:

@@ -12,9 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
-
-from oxywarn.llm.batches import per_text
 
 SHINGLE_WORDS = 5
 
@@ -38,19 +35,6 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray
     return sets
 
 
-def copy_cluster(text: Column | str = "text") -> Column:
-    """A cheap name for each text's group of copies: its least shingle, or null without words.
-
-    Copies always share the name, and two other texts with the probability of their similarity.
-    """
-
-    def least(texts: pa.Array) -> pa.Array:
-        names = [x.view(np.int64)[0] if len(x) else None for x in shingle_sets(texts)]
-        return pa.array(names, pa.int64())
-
-    return per_text(text, least, pa.int64())
-
-
 @dataclass(frozen=True)
 class MinMaxHash:
     """Signatures of the least and the greatest shingle under each of some random permutations.

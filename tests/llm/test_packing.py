@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from oxywarn.llm import near_duplicates
 from oxywarn.llm.packing import PackingRules, best_fit, pack
-from oxywarn.llm.shingles import copy_cluster
 from oxywarn.llm.tokenizing import TextEncoder
+from oxywarn.runtime import materialize
 from tests.llm.corpora import documents, in_any_order
 
 LABELS = st.sampled_from([None, "a", "b", "c", "d"])
@@ -70,9 +71,15 @@ def test_every_token_is_placed_once_without_conflicts(spark):
     assert in_any_order(pack(items.repartition(5), rules)) == in_any_order(pack(items, rules))
 
 
-def test_lengths_and_clusters_take_one_pass_through_python(spark, capsys):
+def test_lengths_and_clusters_take_one_pass_through_python(spark, capsys, monkeypatch):
+    def explained(rows, label):
+        if label == "sketches":
+            rows.explain()
+        return materialize(rows, label)
+
+    monkeypatch.setattr(near_duplicates, "materialize", explained)
     docs = documents(spark, [(1, "one two"), (2, "One  two"), (3, None)])
-    measured = docs.select("doc_id", TextEncoder().count(), copy_cluster())
+    measured = near_duplicates.select_with_cluster(docs, ["doc_id", TextEncoder().count()])
     measured.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     first, copy, null = in_any_order(measured)
