@@ -4,10 +4,15 @@ zstandard dictionaries are built from text labelled good and from text labelled
 that resembles the good text comes out smaller with the good dictionary than with the bad one. That
 difference per byte of text is calibrated, on labelled documents that built no dictionary, into the
 probability that the document is good.
+
+A dictionary helps only near the start of a frame; further on, a text draws on itself. So the
+difference is summed over short consecutive pieces, and every part of a long document counts alike.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +30,9 @@ _PRIOR_BYTES = 64
 # The trainer weighs examples equally, so texts are given to it in parts of equal size.
 _EXAMPLE_BYTES = 2048
 
+# The longest piece of a text on which the dictionaries are compared.
+_PIECE_BYTES = 2048
+
 
 @dataclass(frozen=True)
 class QualityTraining:
@@ -54,19 +62,27 @@ class Compressors:
         """A row per text: the bytes that each good dictionary saves, then the least size.
 
         All are per byte of text. The least size exposes text that mostly repeats itself, which
-        draws on neither dictionary and so leaves the differences near zero.
+        draws on neither dictionary and so leaves the differences near zero. It is that of the text
+        in one frame, since a repeated passage may be longer than a piece.
         """
         data = as_bytes(texts)
         sizes = np.array([[self._sizes(data, side) for side in pair] for pair in self.pairs])
+        whole, in_pieces = sizes[:, :, 0], sizes[:, :, 1]
         lengths = np.array([len(text) for text in data]) + _PRIOR_BYTES
-        least = sizes.min(axis=(0, 1)) + _PRIOR_BYTES / 2
-        return (np.vstack([sizes[:, 0] - sizes[:, 1], least]) / lengths).T
+        least = whole.min(axis=(0, 1)) + _PRIOR_BYTES / 2
+        return (np.vstack([in_pieces[:, 0] - in_pieces[:, 1], least]) / lengths).T
 
-    def _sizes(self, data: list[bytes], dictionary: bytes) -> list[int]:
+    def _sizes(self, data: list[bytes], dictionary: bytes) -> tuple[list[int], list[int]]:
+        """Each text's compressed size in one frame, and as the sum over its pieces."""
         bare = {"write_dict_id": False, "write_content_size": False}
         shared = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(self.level, shared, **bare)
-        return [len(compressor.compress(text)) for text in data]
+        whole = [len(compressor.compress(text)) for text in data]
+        in_pieces = [
+            sum(map(len, map(compressor.compress, _pieces(x)))) if len(x) > _PIECE_BYTES else size
+            for x, size in zip(data, whole)
+        ]
+        return whole, in_pieces
 
 
 @dataclass(frozen=True)
@@ -117,6 +133,13 @@ def fit_quality_model(
     return QualityModel(compressors, Calibration.fit(measurements, table["quality"].to_numpy()))
 
 
+def _pieces(text: bytes) -> list[bytes]:
+    """All of a non-empty ``text``, in the fewest equal pieces of at most ``_PIECE_BYTES``."""
+    n_pieces = math.ceil(len(text) / _PIECE_BYTES)
+    cuts = [len(text) * number // n_pieces for number in range(n_pieces + 1)]
+    return [text[first:last] for first, last in pairwise(cuts)]
+
+
 def _dictionary(text: bytes, size: int, level: int) -> bytes:
     """The most useful ``size`` bytes of ``text``; too little to choose from is used as it is."""
     if len(text) <= max(size, 8 * _EXAMPLE_BYTES):

@@ -8,10 +8,10 @@ import pytest
 
 from oxywarn.llm.calibration import Calibration
 from oxywarn.llm.corpus import agreed_labels, collect_sample, sample_texts
-from oxywarn.llm.quality import fit_quality_model
+from oxywarn.llm.quality import Compressors, fit_quality_model
 from oxywarn.llm.stems import Presence, distinct_stems, fit_linear_model, stem_features
 from oxywarn.llm.toxicity import fit_chain, out_of_fold
-from tests.llm.corpora import documents, in_any_order, odd_rows, prose
+from tests.llm.corpora import documents, in_any_order, odd_rows, prose, words
 
 JUNK = [
     lambda text: text.upper().replace(" ", "!! "),
@@ -61,6 +61,20 @@ def test_quality_is_recognised_in_unseen_documents(spark):
     assert by_id.max()[9001] == by_id.max()[9002] and by_id.nunique()[9007] == 1
 
 
+def test_every_part_of_a_long_text_counts_alike():
+    # Both vocabularies are made up for the test.
+    rng = random.Random(1)
+    bad, good = words(rng, 300, "south"), words(rng, 300)
+    pair = (" ".join(bad).encode(), " ".join(good).encode())
+    texts = [" ".join(rng.choices(kind, k=n)) for kind in (good, bad) for n in (220, 50_000)]
+    texts.append(" ".join(rng.choices(good, k=600)) * 50)
+    saved, least = Compressors([pair], 3).measure(pa.array(texts)).T
+
+    assert saved[0] > 0 > saved[2]
+    np.testing.assert_allclose(saved[[1, 3]], saved[[0, 2]], rtol=0.5)
+    assert least[4] < least[1] / 10
+
+
 def test_models_without_examples_say_so(spark):
     labels = spark.createDataFrame([(1, 1, 1)], "doc_id long, quality int, toxic int")
     empty, docs = documents(spark, []), documents(spark, odd_rows())
