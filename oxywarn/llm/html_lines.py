@@ -92,6 +92,11 @@ def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     return reader.lines, reader.blocks
 
 
+def name_words(name: str) -> set[str]:
+    """The words of a class or an id, in lower case."""
+    return {word.lower() for word in _NAME_WORD.findall(name)}
+
+
 @dataclass(slots=True)
 class _Open:
     """An element whose end has not come yet, with what it inherits from those around it."""
@@ -180,7 +185,7 @@ def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     # The id of a heading is usually made from its text.
     names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
     for name in names.split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        words = name_words(name)
         if words & _FURNITURE_WORDS and not words & _DESCRIBING_WORDS:
             return True
     return False

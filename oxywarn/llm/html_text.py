@@ -2,9 +2,9 @@
 
 Articles have much text per tag; menus and other furniture have little. Each line's ratio is
 smoothed with those of its neighbours, and the lines are split into a dense and a sparse cluster.
-The element that holds most of the dense text is the article. All its lines are kept, so short
-paragraphs and headings survive, except for lists of links and what the markup itself calls
-furniture.
+The article is the element that holds most of the dense text, with the siblings that hold dense text
+too. All their lines are kept, so short paragraphs and headings survive, except for lists of links
+and what the markup itself calls furniture.
 """
 
 from collections import Counter
@@ -15,11 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from oxywarn.llm.batches import per_text
-from oxywarn.llm.html_lines import HEADINGS, PROSE, Block, Line, read_lines
+from oxywarn.llm.html_lines import HEADINGS, PROSE, Block, Line, name_words, read_lines
 
 # Text counts this many times over where the page presents it as its article.
 _EMPHASIS = 10
 
+# Words in a class that name the opening of an article, and those that name any part of one.
+_OPENING_WORDS = frozenset("abstract intro introduction lead lede standfirst summary".split())
+_PART_WORDS = _OPENING_WORDS | set("article body content entry main part story text".split())
+
 
 def main_text(html: Column | str = "html", sigma: float = 1.0) -> Column:
     """The article of each whole page, however long, as lines joined by a line feed.
@@ -48,11 +52,16 @@ def extract(html: str, sigma: float = 1.0) -> str:
     prose[furniture] = 0
     if not prose.any():
         return ""
-    weights = prose * _emphasis(lines, blocks, furniture)
+    emphasis = _emphasis(lines, blocks, furniture)
+    weights = prose * emphasis
     ratios = weights / [max(1, line.n_tags) for line in lines]
     # On a logarithmic scale, one very long paragraph cannot make the others look sparse.
-    dense = upper_cluster(smoothed(np.log1p(ratios), sigma)) & (prose > 0)
-    kept = _region(lines, blocks, weights * dense if dense.any() else weights)
+    density = smoothed(np.log1p(ratios), sigma)
+    dense = upper_cluster(density) & (prose > 0)
+    best = _heaviest(lines, blocks, weights * dense if dense.any() else weights)
+    # Without empty lines to compare with, a page that has no menus would have its prose split.
+    dense |= upper_cluster(np.append(density, np.zeros(len(lines))))[: len(lines)] & (prose > 0)
+    kept = _region(best, blocks, prose, dense, emphasis)
     kept &= ~furniture & ~_link_lists(lines)
     _add_title(lines, kept, furniture)
     return "\n".join(line.text for line, is_kept in zip(lines, kept) if is_kept)
@@ -130,8 +139,8 @@ def _lines_of(blocks: Iterable[Block], n_lines: int) -> np.ndarray:
     return inside
 
 
-def _region(lines: list[Line], blocks: list[Block], weights: np.ndarray) -> np.ndarray:
-    """The lines of the element with the greatest weight of text, and of its like-styled siblings.
+def _heaviest(lines: list[Line], blocks: list[Block], weights: np.ndarray) -> Block:
+    """The element with the greatest weight of text, or the ``article`` that it lies in.
 
     A line counts for the element around its paragraph, and half as much for the next one out.
     """
@@ -146,11 +155,46 @@ def _region(lines: list[Line], blocks: list[Block], weights: np.ndarray) -> np.n
         votes[near] += weight
         votes[near.parent or near] += weight / 2 if near.parent else 0
     best = max(votes, key=votes.get)
+    return article[best] or best
+
+
+def _region(
+    best: Block, blocks: list[Block], prose: np.ndarray, dense: np.ndarray, emphasis: np.ndarray
+) -> np.ndarray:
+    """The lines of ``best``, of its like-styled siblings, and of all siblings with dense lines.
 
-    if article[best] or not (best.style or best.tag == "section"):
-        return _lines_of([article[best] or best], len(lines))
-    kind = (best.parent, best.tag, best.style)
-    return _lines_of([x for x in blocks if (x.parent, x.tag, x.style) == kind], len(lines))
+    An ``article`` is complete as it is. Wrappers that add no prose do not stand between siblings.
+    """
+    kept = _lines_of([best], len(prose))
+    if best.tag == "article":
+        return kept
+    if best.style or best.tag == "section":
+        kind = (best.parent, best.tag, best.style)
+        kept |= _lines_of([x for x in blocks if (x.parent, x.tag, x.style) == kind], len(prose))
+
+    others_before = np.append(0, np.cumsum(prose * ~_lines_of([best], len(prose))))
+    part, outer = best, best.parent
+    while outer and others_before[outer.last] == others_before[outer.first] and part.tag != "main":
+        part, outer = outer, outer.parent
+    if outer is None or part.tag == "main":
+        return kept
+    siblings = [block for block in blocks if block.parent is outer]
+    on_a_par = dense & (emphasis >= emphasis[best.first : best.last].min())
+    for sibling in siblings:
+        span = slice(sibling.first, sibling.last)
+        kept[span] |= (dense if _continues(part, sibling) else on_a_par)[span].any()
+    loose = _lines_of([outer], len(prose)) & ~_lines_of(siblings, len(prose))
+    return kept | loose & on_a_par
+
+
+def _continues(part: Block, sibling: Block) -> bool:
+    """Whether the markup joins two elements, even if only ``part`` is emphasised by the headline.
+
+    Density cannot tell the rest of an article from unmarked comments below a complete one.
+    """
+    return (part.tag, part.style) == (sibling.tag, sibling.style) or bool(
+        name_words(part.style) & _OPENING_WORDS or name_words(sibling.style) & _PART_WORDS
+    )
 
 
 def _around(block: Block, holder: dict[Block | None, Block | None]) -> Block:

@@ -69,6 +69,25 @@ def test_the_article_is_found(layout):
     assert extract(PAGES[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("menu", ["", LINKS], ids=["bare", "menus"])
+@pytest.mark.parametrize("sizes", [(2, 5), (5, 2)])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<h1>Flood</h1><div class=intro>{}</div><div class=body>{}</div>",
+        "<div class=intro><h1>Flood</h1>{}</div><div class=body>{}</div>",
+        "<h1>Flood</h1><div>{}</div><div>{}</div>",
+        "<div><h1>Flood</h1>{}</div><div>{}</div>",
+        "<h1>Flood</h1><div class=a1>{}</div><div class=ad>Buy boats.</div><div class=b2>{}</div>",
+        "<h1>Flood</h1><div class=a1><div>{}</div></div><section><div>{}</div></section>",
+    ],
+)
+def test_an_article_split_over_containers_is_kept_whole(layout, sizes, menu):
+    page = layout.format(f"<p>{FIRST}</p>" * sizes[0], f"<p>{LAST}</p>" * sizes[1])
+    expected = ["Flood", *[FIRST] * sizes[0], *[LAST] * sizes[1]]
+    assert extract(menu + page + menu).split("\n") == expected
+
+
 def test_references_are_decoded_and_white_space_is_joined():
     page = "<p> Fish\n&amp;\t<i>chi</i>ps&nbsp;&#8364;5 &lt;b&gt; <a href=x>here</a></p><p>R&D"
     assert extract(page) == "Fish & chips €5 <b> here\nR&D"
