@@ -20,36 +20,40 @@ class Calibration:
     intercept: float
 
     @classmethod
-    def fit(cls, measurements: np.ndarray, labels: np.ndarray) -> "Calibration":
+    def fit(
+        cls, measurements: np.ndarray, labels: np.ndarray, counts: np.ndarray | None = None
+    ) -> "Calibration":
         """Fit on one row of measurements per 0/1 label; with no rows, all probabilities are 1/2.
 
         Labels are softened by the rule of succession, so that separable examples do not make the
-        curve a step.
+        curve a step. With ``counts``, each row stands for that many examples.
         """
         if len(labels) == 0:
             return cls(np.zeros(measurements.shape[1]), 0.0)
-        n_pos, n_neg = np.count_nonzero(labels), np.count_nonzero(labels == 0)
+        counts = np.ones(len(labels)) if counts is None else counts
+        n_pos, n_neg = counts[labels != 0].sum(), counts[labels == 0].sum()
         targets = np.where(labels, (n_pos + 1) / (n_pos + 2), 1 / (n_neg + 2))
         center = measurements.mean(axis=0)
         scale = np.where(np.ptp(measurements, axis=0) > 0, measurements.std(axis=0), 1.0)
         design = np.column_stack([(measurements - center) / scale, np.ones(len(labels))])
-        *weights, intercept = _minimise_log_loss(design, targets)
+        *weights, intercept = _minimise_log_loss(design, targets, counts)
         return cls(weights / scale, float(intercept - center @ (weights / scale)))
 
     def probability(self, measurements: np.ndarray) -> np.ndarray:
         return sigmoid((measurements * self.slopes).sum(axis=1) + self.intercept)
 
 
-def _minimise_log_loss(design: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def _minimise_log_loss(design: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
     def loss(weights: np.ndarray) -> float:
         margins = design @ weights
-        return (np.logaddexp(0, margins) - targets * margins).sum() + _RIDGE * weights @ weights / 2
+        losses = np.logaddexp(0, margins) - targets * margins
+        return (counts * losses).sum() + _RIDGE * weights @ weights / 2
 
     weights = np.zeros(design.shape[1])
     for _ in range(_MAX_STEPS):
         p = sigmoid(design @ weights)
-        gradient = design.T @ (p - targets) + _RIDGE * weights
-        hessian = (design.T * (p * (1 - p))) @ design + _RIDGE * np.eye(len(weights))
+        gradient = design.T @ (counts * (p - targets)) + _RIDGE * weights
+        hessian = (design.T * (counts * p * (1 - p))) @ design + _RIDGE * np.eye(len(weights))
         step, current = np.linalg.solve(hessian, gradient), loss(weights)
         if gradient @ step <= 1e-10 * current:
             break

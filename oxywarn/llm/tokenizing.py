@@ -2,6 +2,7 @@
 
 import json
 import os
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,10 @@ _IDS = pa.large_list(pa.uint32())
 _MAX_REMEMBERED_BYTES = 32 * 2**20
 _PIECES_PER_CALL = 64
 
+# Letters after at most one space, which the library's splitter leaves whole. Its Unicode version
+# may differ from Arrow's, so only long-settled blocks count: Latin, Greek and Cyrillic.
+_ONE_WORD = r"^ ?[^\P{L}\x{0528}-\x{10FFFF}]+$"
+
 
 class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
@@ -34,24 +39,31 @@ class TextEncoder:
     def __init__(self, path: str | None = None) -> None:
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         self.definition = Path(path).read_text(encoding="utf-8")
-        self.vocabulary_size = Tokenizer.from_str(self.definition).get_vocab_size()
         self._kind = _ByPiece if _ends_tokens_with_words(json.loads(self.definition)) else _ByText
         self._started: _ByText | None = None
 
     def __getstate__(self) -> dict:
         return vars(self) | {"_started": None}
 
+    @property
+    def vocabulary_size(self) -> int:
+        """How many ids there are. Nothing else spends the driver's memory on a tokenizer."""
+        return Tokenizer.from_str(self.definition).get_vocab_size()
+
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each of the non-null ``texts``."""
+        return self._start().encode(texts.cast(pa.large_string()))
+
+    def count(self, text: Column | str = "text") -> Column:
+        """The number of ids of each whole text; 0 for a null or empty one."""
+        return per_text(text, lambda x: self._start().count(x.cast(pa.large_string())), pa.int64())
+
+    def _start(self) -> "_ByText":
         if self._started is None:
             # Spark gives a task one core, which the library would otherwise not keep to.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._started = self._kind(Tokenizer.from_str(self.definition))
-        return self._started.encode(texts.cast(pa.large_string()))
-
-    def count(self, text: Column | str = "text") -> Column:
-        """The number of ids of each whole text; 0 for a null or empty one."""
-        return per_text(text, lambda texts: self.encode(texts).value_lengths(), pa.int64())
+        return self._started
 
 
 class _ByText:
@@ -61,6 +73,9 @@ class _ByText:
     def encode(self, texts: pa.LargeStringArray) -> pa.LargeListArray:
         return pa.array(map(self._ids, texts.to_pylist()), _IDS)
 
+    def count(self, texts: pa.LargeStringArray) -> pa.Int64Array:
+        return self.encode(texts).value_lengths()
+
     def _ids(self, text: str | list[str]) -> list[int]:
         options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
         return self._tokenizer.encode_batch_fast([text], **options)[0].ids
@@ -72,9 +87,12 @@ class _ByPiece(_ByText):
         added = tokenizer.get_added_tokens_decoder()
         self._markers = [token.content for token in added.values()]
         # In a byte-level vocabulary, each character of a token stands for one byte.
-        widths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-        widths |= {number: len(token.content.encode()) for number, token in added.items()}
-        self._token_bytes = np.array([widths.get(number, 0) for number in range(max(widths) + 1)])
+        visible = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xA1:0xAD, 0xAE:0x100])
+        self._alphabet = np.where(visible, np.arange(256), 255 + np.cumsum(~visible)).astype("<u2")
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+        self._token_bytes = np.zeros(max([*vocabulary.values(), *added]) + 1, int)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._token_bytes[list(added)] = [len(marker.encode()) for marker in self._markers]
         self._forget()
 
     def encode(self, texts: pa.LargeStringArray) -> pa.LargeListArray:
@@ -83,6 +101,12 @@ class _ByPiece(_ByText):
         ids = self._recall(coded.dictionary).take(coded.indices)
         return pa.LargeListArray.from_arrays(ids.offsets.take(first_piece), ids.values)
 
+    def count(self, texts: pa.LargeStringArray) -> pa.Int64Array:
+        pieces, first_piece = self._cut(texts)
+        coded = pc.dictionary_encode(pieces)
+        lengths = self._recall(coded.dictionary).value_lengths().take(coded.indices)
+        return pa.array(np.diff(np.append(0, np.cumsum(lengths))[first_piece]))
+
     def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
         """The pieces of all texts in order, and the position of each text's first piece."""
         _, offsets, content = texts.buffers()
@@ -112,19 +136,36 @@ class _ByPiece(_ByText):
         found = pc.index_in(self._pieces, pieces)
         slots = np.full(len(pieces), -1)
         slots[found.drop_null()] = np.flatnonzero(found.is_valid())
-        new = pieces.filter(slots < 0)
-        slots[slots < 0] = len(self._pieces) + np.arange(len(new))
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        self._piece_ids = pa.concat_arrays([self._piece_ids, self._encode_pieces(new)])
+        places = np.flatnonzero(slots < 0)
+        new = pieces.take(places)
+        is_word = np.array(pc.match_substring_regex(new, _ONE_WORD))
+        for marker in self._markers:
+            is_word &= ~np.array(pc.match_substring(new, marker))
+        words, others = new.filter(is_word), new.filter(~is_word)
+        slots[np.r_[places[is_word], places[~is_word]]] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, words, others])
+        ids = [self._piece_ids, self._encode_words(words), self._encode_pieces(others)]
+        self._piece_ids = pa.concat_arrays(ids)
         return self._piece_ids.take(slots)
 
     def _forget(self) -> None:
         self._pieces, self._piece_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
+    def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """Words go straight to the library's model; its splitter would cost more than merging."""
+        ends = np.cumsum(pc.binary_length(words))
+        data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[: ends.max(initial=0)]
+        spelled = np.insert(self._alphabet[data], ends, ord(" ")).tobytes().decode("utf-16-le")
+        tokens = chain.from_iterable(map(self._tokenizer.model.tokenize, spelled.split()))
+        return self._by_piece([token.id for token in tokens], words)
+
     def _encode_pieces(self, pieces: pa.LargeStringArray) -> pa.LargeListArray:
         words, flat = pieces.to_numpy(zero_copy_only=False).tolist(), []
         for first in range(0, len(words), _PIECES_PER_CALL):
             flat += self._ids(words[first : first + _PIECES_PER_CALL])
+        return self._by_piece(flat, pieces)
+
+    def _by_piece(self, flat: list[int], pieces: pa.LargeStringArray) -> pa.LargeListArray:
         ids = np.array(flat, np.uint32)
         token_starts = np.append(0, np.cumsum(self._token_bytes[ids]))
         piece_starts = np.append(0, np.cumsum(pc.binary_length(pieces)))

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from oxywarn.llm.calibration import Calibration
 from oxywarn.llm.kneser_ney import Ngrams, count_ngrams, cross_entropies, estimate, ngram_reader
 from oxywarn.llm.language import LanguageTraining, fit_language_identifier
 from oxywarn.runtime import materialize
@@ -117,3 +118,18 @@ def test_without_examples_no_language_is_known(spark):
     identifier = fit_language_identifier(documents(spark, []))
     verdicts = identifier.identify(documents(spark, [(1, "hello"), (2, None)]), "v")
     assert in_any_order(verdicts.select("v.lang", "v.rejected")) == [("und", False), ("und", True)]
+
+
+def test_every_document_with_letters_calibrates(spark):
+    rng = random.Random(3)
+    rows = [(n, prose(rng, 20, x), x) for n, x in enumerate(["north", "south"] * 60)]
+    docs = documents(spark, [*rows, rows[0], (None, rows[1][1], "south"), (500, "12 ?", "north")])
+    assert fit_language_identifier(docs).rejection.n_documents == len(rows) + 2
+
+
+def test_counted_examples_calibrate_like_repeated_ones():
+    values, labels = np.array([[0.0], [1.0], [0.5], [3.0]]), np.array([1, 1, 0, 0])
+    counts = np.array([7, 2, 1, 4])
+    counted = Calibration.fit(values, labels, counts)
+    repeated = Calibration.fit(values.repeat(counts, axis=0), labels.repeat(counts))
+    np.testing.assert_allclose(counted.probability(values), repeated.probability(values), atol=1e-4)

@@ -10,6 +10,7 @@ from oxywarn.operators.ordered import per_case
 from oxywarn.operators.skew import attach
 from oxywarn.queries import logged_scores, recordings
 from oxywarn.runtime import materialize
+from tests.compare import assert_same_rows, run_sql
 from tests.conftest import settings, spark_conf
 
 
@@ -106,3 +107,27 @@ def test_facts_too_large_to_broadcast_are_broadcast_for_heavy_groups_only(spark,
         joined = attach(skewed, facts, ["case_id"])
         assert {"SortMergeJoin", "BroadcastHashJoin", "Union"} <= set(operators(plan_of(joined)))
         assert joined.count() == skewed.count()
+
+
+def test_more_rows_take_more_tasks_rather_than_larger_ones(spark, skewed):
+    def add_up(rows, windows):
+        summed = windows.running(rows, n=(F.sum, F.lit(1)))
+        return summed.withColumn("task", F.spark_partition_id())
+
+    with settings(spark, heavyGroupRows=2000, pieceRows=100, taskRows=600):
+        rows = per_case(skewed, add_up).toPandas()
+    assert (rows.n == rows.groupby("case_id").seq.rank()).all()
+    # The light cases and the heavy one number their tasks separately.
+    assert rows.groupby([rows.case_id == 0, "task"]).size().max() <= 2000
+
+
+def test_counted_tasks_still_share_one_shuffle(spark, small_dir, plan_of):
+    with settings(spark, taskRows=500):
+        used = operators(plan_of(recordings.rolling_features(spark, small_dir)))
+    assert [used.count(name) for name in ("Scan", "Exchange", "Sort", "MapInArrow")] == [1, 1, 2, 1]
+
+
+def test_counted_tasks_change_no_feature(spark, odd_dir):
+    with settings(spark, heavyGroupRows=300, pieceRows=100, taskRows=500):
+        features = recordings.rolling_features(spark, odd_dir)
+        assert_same_rows(features, run_sql("rolling_features", odd_dir))
