@@ -13,6 +13,7 @@ from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
+    LogisticRegressionModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -21,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oxywarn.config import SEED
-from oxywarn.models import boosting
+from oxywarn.models import boosting, logistic
 from oxywarn.models.training_set import TrainingSet
 from oxywarn.models.tree_arrays import TreeArrays, as_arrays, mean_probability
-from oxywarn.runtime import checkpoint_folder, run_concurrently
+from oxywarn.runtime import checkpoint_folder, run_concurrently, setting
 
 # Adds a fitted model's probability of a coming drop to some rows, under the given name.
 Scorer = Callable[[DataFrame, str], DataFrame]
@@ -32,6 +33,12 @@ Scorer = Callable[[DataFrame, str], DataFrame]
 # The most rows per core that fits which run side by side may cache together.
 _CACHED_ROWS_PER_CORE = 4_000_000
 
+# The models that can score columns of features, which spares a vector for each row.
+_PROBABILITY = {
+    GBTClassificationModel: boosting.probability,
+    LogisticRegressionModel: logistic.probability,
+}
+
 
 class Learner(ABC):
     """A kind of classifier with its hyperparameters."""
@@ -79,14 +86,15 @@ class Boosted(Learner):
 class Logistic(Learner):
     """Class-balanced logistic regression on standardised features.
 
-    It minimises the weighted sum of log losses plus half the sum of squared coefficients.
+    It minimises the weighted sum of log losses plus half the sum of squared coefficients. MLlib
+    fits up to ``spark.oxywarn.cachedFitRows`` rows, which it caches; more take ``logistic.fit``.
     """
 
     max_iterations: int = 2000
     tolerance: float = 1e-8
 
     def scorers(self, spark: SparkSession, trainings: Sequence[TrainingSet]) -> list[Scorer]:
-        """MLlib caches a copy of each fit's rows, so large fits take turns."""
+        """A fit may cache a copy of its rows, so large fits take turns."""
         room = _CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
         at_once = max(1, room // max((training.n_rows for training in trainings), default=1))
         scorers = []
@@ -102,6 +110,8 @@ class Logistic(Learner):
             name: f"({name} - {center!r}D) / {scale!r}D"
             for name, (center, scale) in training.scaling.items()
         }
+        if training.n_rows > setting(training.rows.sparkSession, "cachedFitRows"):
+            return [*_inputs(scaled), logistic.fit(training, self.max_iterations, self.tolerance)]
         classifier = LogisticRegression(
             labelCol="y",
             weightCol="weight",
@@ -189,8 +199,8 @@ def without_scores(rows: DataFrame, features: Sequence[str], *names: str) -> Dat
 
 def _scored(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     *preparation, assembler, classifier = model.stages
-    if isinstance(classifier, GBTClassificationModel):
-        score = boosting.probability(classifier, list(map(F.col, assembler.getInputCols())))
+    if from_columns := _PROBABILITY.get(type(classifier)):
+        score = from_columns(classifier, list(map(F.col, assembler.getInputCols())))
         return PipelineModel(preparation).transform(rows).select(*rows.columns, score.alias(name))
     probability = vector_to_array(F.col("probability"))[1]
     return model.transform(rows).select(*rows.columns, probability.alias(name))

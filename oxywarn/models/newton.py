@@ -1,10 +1,10 @@
-"""Newton's method for the model of ``learners.Logistic``, for when every case needs its own.
+"""Newton's method for the model of ``learners.Logistic``, for very many or very large fits.
 
 A step needs only three sums over the rows, so it is the same whether one task holds a case or
 Spark adds them up. This module depends on NumPy and Arrow only and travels with the tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,9 @@ class Search(NamedTuple):
     best: float
     done: bool
 
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> "Search":
+    def advance(
+        self, loss: float, gradient: np.ndarray, hessian: np.ndarray, tolerance: float = TOLERANCE
+    ) -> "Search":
         """Go on, given the weighted log loss and its derivatives at ``coefficients``."""
         penalty = np.append(np.ones(len(gradient) - 1), 0.0)
         objective = loss + penalty @ self.coefficients**2 / 2
@@ -30,7 +32,7 @@ class Search(NamedTuple):
             return Search(self.coefficients + self.step / 2, self.step / 2, self.best, False)
         gradient = gradient + penalty * self.coefficients
         step = np.linalg.solve(hessian + np.diag(penalty), gradient)
-        done = bool(gradient @ step <= TOLERANCE * objective)
+        done = bool(gradient @ step <= tolerance * objective)
         return Search(self.coefficients - step, step, objective, done)
 
 
@@ -47,6 +49,14 @@ def score_case(case: pa.Table, features: Sequence[str]) -> pa.Table:
     return case.drop_columns(list(features)).append_column("score", pa.array(scores))
 
 
+def design_of(
+    rows: pa.Table | pa.RecordBatch, scaling: Mapping[str, tuple[float, float]]
+) -> np.ndarray:
+    """A column for each feature, less its center and over its scale, and then one of ones."""
+    scaled = [(rows[name].to_numpy() - center) / scale for name, (center, scale) in scaling.items()]
+    return np.array([*scaled, np.ones(len(rows))]).T
+
+
 def fit(design: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Minimise the balanced, penalised log loss. The last column of ``design`` is the intercept."""
     weights = len(y) / (2 * np.bincount(y)[y])

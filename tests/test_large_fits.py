@@ -3,13 +3,20 @@
 import time
 
 import numpy as np
+import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 
 from oxywarn.config import BASIC_FEATURES
-from oxywarn.models import training_set
-from oxywarn.models.learners import Logistic
+from oxywarn.models import logistic, training_set
+from oxywarn.models.learners import Logistic, with_score
 from oxywarn.models.training_set import TrainingSet
 from oxywarn.operators.features import model_rows
 from oxywarn.runtime import materialize
+from tests import brute_force
+from tests.compare import assert_same_rows
+from tests.conftest import settings
 
 
 def test_a_logistic_fit_of_several_tasks_shuffles_no_row(ward, monkeypatch):
@@ -38,3 +45,42 @@ def test_large_folds_are_cached_one_at_a_time(spark, ward, monkeypatch):
     folds = [TrainingSet(ward, BASIC_FEATURES, 10**10, 10**9)] * 5
     assert len(Logistic().scorers(spark, folds)) == 5
     assert seen == [1] * 5
+
+
+@pytest.fixture(scope="module")
+def training(ward) -> TrainingSet:
+    return TrainingSet.of(materialize(model_rows(ward), "rows"), BASIC_FEATURES)
+
+
+@pytest.mark.parametrize("guess_rows", [1, 200])
+def test_a_large_fit_reaches_the_optimum_without_a_cache(spark, training, monkeypatch, guess_rows):
+    cached, fit = [], LogisticRegression._fit
+
+    def counted_fit(classifier, rows):
+        cached.append(rows.count())
+        return fit(classifier, rows)
+
+    monkeypatch.setattr(LogisticRegression, "_fit", counted_fit)
+    monkeypatch.setattr(logistic, "_GUESS_ROWS", guess_rows)
+    with settings(spark, cachedFitRows=100):
+        model = Logistic().fit(training).stages[-1]
+    assert sum(cached) <= 100
+    rows = training.rows.toPandas()
+    values, y = rows[list(BASIC_FEATURES)].to_numpy(), rows.y.to_numpy()
+    values = (values - values.mean(axis=0)) / values.std(axis=0)
+    reached, of_mllib = (
+        brute_force.logistic_objective(values, y, np.append(x.coefficients, x.intercept))[0]
+        for x in (model, Logistic().fit(training).stages[-1])
+    )
+    assert reached <= of_mllib * (1 + 1e-10)
+
+
+def test_logistic_scores_need_no_vector_and_equal_mllibs(spark, training, tmp_path, capsys):
+    with settings(spark, cachedFitRows=100):
+        Logistic().fit(training).save(str(tmp_path / "model"))
+    model = PipelineModel.load(str(tmp_path / "model"))
+    scored = with_score(training.rows, model)
+    scored.explain()
+    assert "UDF" not in capsys.readouterr().out
+    score = vector_to_array("probability")[1].alias("score")
+    assert_same_rows(scored, model.transform(training.rows).select(*training.rows.columns, score))
