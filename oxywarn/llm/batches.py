@@ -10,11 +10,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from oxywarn.runtime import batch_by_bytes
+
 # Working arrays are many times the size of their text, so a task handles this much at a time.
 SLICE_BYTES = 2**20
 
 # A batch on its way to Python exists several times over, all of them outside the Java heap.
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * SLICE_BYTES
 
 
@@ -25,8 +26,7 @@ def whole_text(text: Column | str = "text") -> Column:
 
 def limit_batches(spark: SparkSession) -> None:
     """Have the session send Python small batches, unless it names a size of its own."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    batch_by_bytes(spark, _BATCH_BYTES)
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:

@@ -25,7 +25,7 @@ from oxywarn.config import SEED
 from oxywarn.models import boosting, logistic
 from oxywarn.models.training_set import TrainingSet
 from oxywarn.models.tree_arrays import TreeArrays, as_arrays, mean_probability
-from oxywarn.runtime import checkpoint_folder, run_concurrently, setting
+from oxywarn.runtime import batch_by_rows, checkpoint_folder, run_concurrently, setting
 
 # Adds a fitted model's probability of a coming drop to some rows, under the given name.
 Scorer = Callable[[DataFrame, str], DataFrame]
@@ -47,6 +47,7 @@ class Learner(ABC):
         """Fit a pipeline that knows its feature order and can be saved."""
         # MLlib cuts the lineage of a long fit only if Spark has a checkpoint folder.
         checkpoint_folder(training.rows.sparkSession)
+        batch_by_rows(training.rows.sparkSession)
         return Pipeline(stages=self._stages(training)).fit(self._rows(training))
 
     def scorers(self, spark: SparkSession, trainings: Sequence[TrainingSet]) -> list[Scorer]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from oxywarn.functions import rolling
+from oxywarn.runtime import batch_by_rows
 
 # Lets the statistics run on executors that do not have this package installed.
 cloudpickle.register_pickle_by_value(rolling)
@@ -65,6 +66,7 @@ class Frames:
         """
         if not statistics:
             return rows
+        batch_by_rows(rows.sparkSession)
         used = sorted({statistic.length for statistic in statistics.values()})
         sized = rows.withColumns({name: F.lit(lengths[name]) for name in used})
         layout = [self.n_tasks, *self.partition] if self.n_tasks else self.partition

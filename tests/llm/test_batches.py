@@ -3,7 +3,9 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from oxywarn.llm.batches import SLICE_BYTES, per_text, slices
+from oxywarn.llm.batches import SLICE_BYTES, limit_batches, per_text, slices
+from oxywarn.operators.features import feature_table
+from oxywarn.sources.tables import read_table
 
 
 def test_slices_cover_all_texts_and_keep_long_ones_whole():
@@ -20,3 +22,17 @@ def test_a_task_receives_its_texts_in_small_batches(spark):
     rows = spark.range(3000, numPartitions=1).select(F.lpad("id", 10_000, "x").alias("text"))
     sizes = rows.select(per_text("text", batch_bytes, pa.int64()).alias("n"))
     assert sizes.agg(F.max("n")).first()[0] < 6 * SLICE_BYTES
+
+
+def test_only_a_session_without_texts_batches_by_rows_alone(spark, ward_dir):
+    session, name = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    try:
+        samples = read_table(session, ward_dir, "vital_samples")
+        feature_table(samples, ["y"])
+        assert session.conf.get(name) == f"{2**31 - 1}b"
+        limit_batches(session)
+        feature_table(samples, ["y"])
+        assert session.conf.get(name) == str(4 * SLICE_BYTES)
+    finally:
+        # Making a table turns the shared session into the active one again.
+        spark.createDataFrame([], "id long")
