@@ -7,6 +7,7 @@ half of the table that it is not in. Each shows how a known language looks (unde
 and how an unknown one would (under its second best).
 """
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -49,7 +50,8 @@ class LanguageTraining:
         order: The characters in an n-gram.
         max_common: The most terms of all models together that are sent to the executors. The rest
             are joined, so it changes the plan and not the result.
-        false_rejections: At most this share of the calibrating documents is rejected.
+        false_rejections: At most this share of the calibrating documents is rejected, rounded up to
+            a whole document so that one odd text cannot turn rejection off in a small corpus.
     """
 
     order: int = 4
@@ -187,7 +189,7 @@ def _fit_rejection(tally: pa.Table, n_languages: int, false_rejections: float) -
     excess = (bits - usual[language])[:, None]
     calibration = Calibration.fit(excess, is_best, counts)
     n_documents = int(counts[is_best].sum())
-    rank = int(false_rejections * (n_documents - 1))
+    rank = math.ceil(false_rejections * (n_documents - 1))
     (lowest,) = _at_ranks(calibration.probability(excess[is_best]), counts[is_best], rank)
     return Rejection(usual, calibration, min(0.5, float(lowest)), n_documents)
 

@@ -133,3 +133,11 @@ def test_counted_examples_calibrate_like_repeated_ones():
     counted = Calibration.fit(values, labels, counts)
     repeated = Calibration.fit(values.repeat(counts, axis=0), labels.repeat(counts))
     np.testing.assert_allclose(counted.probability(values), repeated.probability(values), atol=1e-4)
+
+
+def test_one_odd_training_text_does_not_let_foreign_ones_pass(spark):
+    rng = random.Random(4)
+    rows = [(n, prose(rng, 80, x), x) for n, x in enumerate(["north", "south"] * 60)]
+    identifier = fit_language_identifier(documents(spark, [*rows, (500, "x", "north")]))
+    assert identifier.rejection.threshold == 0.5
+    assert identifier.drop_rejected(documents(spark, [(1, "ΣΊΣΥΦΟΣ 漢字 Straße")])).isEmpty()
