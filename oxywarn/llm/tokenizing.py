@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from oxywarn.llm.batches import per_text
@@ -56,7 +56,16 @@ class TextEncoder:
 
     def count(self, text: Column | str = "text") -> Column:
         """The number of ids of each whole text; 0 for a null or empty one."""
-        return per_text(text, lambda x: self._start().count(x.cast(pa.large_string())), pa.int64())
+        # A Python worker keeps its copy of a broadcast while its tasks use it, so the pieces that
+        # one task has encoded serve the next.
+        kept = SparkSession.active().sparkContext.broadcast([])
+
+        def counted(texts: pa.Array) -> pa.Int64Array:
+            if not kept.value:
+                kept.value.append(self._start())
+            return kept.value[0].count(texts.cast(pa.large_string()))
+
+        return per_text(text, counted, pa.int64())
 
     def _start(self) -> "_ByText":
         if self._started is None:
