@@ -130,7 +130,7 @@ class CharacterModel:
             keys = _keys(points.reshape(-1, order))
             return HashArray(np.sort(keys), part["bits"].to_numpy()[np.argsort(keys)])
 
-        is_context = pc.field("is_context")
+        is_context = terms["is_context"].to_numpy()
         return cls(hashed(terms.filter(~is_context)), hashed(terms.filter(is_context)))
 
 
@@ -189,9 +189,9 @@ def ngram_reader(order: int) -> NgramReader:
     """The reader for all of Unicode."""
     if order < 2:
         raise ValueError("order must be at least 2")
-    characters = [chr(point) for point in range(_LAST_LETTER + 2)]
-    kinds = np.array([unicodedata.category(character)[0] for character in characters])
-    lower = np.array([ord(character.lower()[0]) for character in characters], np.uint32)
+    points = range(_LAST_LETTER + 2)
+    kinds = np.fromiter((unicodedata.category(chr(point))[0] for point in points), "U1")
+    lower = np.fromiter((ord(chr(point).lower()[0]) for point in points), np.uint32)
     symbols = np.where(np.isin(kinds, ["L", "M"]), lower, np.uint32(_SPACE))
     return NgramReader(order, symbols, kinds == "L")
 
@@ -247,7 +247,9 @@ def estimate(counts: DataFrame, order: int, discount: float, max_common: int) ->
     is_common = F.col("tier") <= int(fitting.max(initial=0))
     table = terms.where(is_common).drop("tier", "count").toArrow()
     languages = sorted(row.lang for row in terms.where(F.col("gram") == "").collect())
-    common = {x: CharacterModel.of(table.filter(pc.field("lang") == x), order) for x in languages}
+    # Filtering by an expression would start a pool of threads, each keeping memory of its own.
+    parts = (table.filter(pc.equal(table["lang"], language)) for language in languages)
+    common = {x: CharacterModel.of(part, order) for x, part in zip(languages, parts)}
     rare = terms.where(~is_common).drop("tier", "count") if len(fitting) < len(tiers) else None
     return LanguageModels(ngram_reader(order), common, rare)
 
@@ -260,7 +262,7 @@ def _terms(counts: DataFrame, order: int, discount: float) -> DataFrame:
     # A shorter n-gram counts the different characters that precede it.
     continued = seen.groupBy("lang", shorter.alias("gram")).count()
 
-    # A context has at most one n-gram per character, so no window and no join key below is hot.
+    # A context has at most one n-gram per character, so no window below is hot.
     context = F.left("gram", length - 1)
     peers = Window.partitionBy("lang", context)
     total = F.sum("count").over(peers)
@@ -271,15 +273,16 @@ def _terms(counts: DataFrame, order: int, discount: float) -> DataFrame:
     smoothed = materialize(counts.unionByName(continued).withColumns(weights), "n-grams")
 
     inherited = F.col("leftover") * F.col("lower")
-    levels = [smoothed.where(length == 1).withColumn("lower", F.lit(2**-UNIFORM_BITS))]
+    probability = F.col("share") + inherited
+    # An n-gram meets its ending in a window, since a join would send small levels via the driver.
+    levels = smoothed.where(length == 1).withColumn("lower", F.lit(2**-UNIFORM_BITS))
     for n in range(2, order + 1):
-        below = levels[-1].select("lang", "gram", F.col("share") + inherited)
-        level = smoothed.where(length == n).withColumn("ending", shorter)
-        joined = level.join(below.toDF("lang", "ending", "lower"), ["lang", "ending"])
-        levels.append(joined.select(levels[0].columns))
+        family = Window.partitionBy("lang", F.right("gram", F.lit(n - 1)))
+        of_ending = F.max(probability).over(family)
+        levels = union_all([levels, smoothed.where(length == n)])
+        levels = levels.withColumn("lower", F.coalesce("lower", of_ending))
 
-    saved = F.log2(inherited / (F.col("share") + inherited))
-    grams = union_all(levels).select("lang", "gram", "count", saved.alias("bits"))
+    grams = levels.select("lang", "gram", "count", F.log2(inherited / probability).alias("bits"))
     cost = -F.log2(F.max("leftover"))
     contexts = smoothed.groupBy("lang", context).agg(F.sum("count"), cost).toDF(*grams.columns)
     kinds = {False: grams, True: contexts}

@@ -29,7 +29,7 @@ from oxywarn.llm.kneser_ney import (
     estimate,
     ngram_reader,
 )
-from oxywarn.runtime import materialize, run_concurrently
+from oxywarn.runtime import materialize
 
 UNDETERMINED = "und"
 
@@ -123,7 +123,9 @@ def fit_language_identifier(
         return estimate(summed, training.order, training.discount, training.max_common)
 
     others = [counts.where(~counts.part.startswith(str(own))) for own in range(2)]
-    models, *provisional = run_concurrently(docs.sparkSession, models_of, [counts, *others])
+    # In turn, so that the driver never holds the fetched terms of more than one set of models.
+    models, *provisional = map(models_of, [counts, *others])
+    pa.default_memory_pool().release_unused()
     languages = list(models.common)
     if not all(other.common for other in provisional):
         never = Rejection(np.zeros(len(languages)), Calibration(np.zeros(1), 0.0), 0.0, 0)

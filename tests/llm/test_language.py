@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from oxywarn.llm import kneser_ney
 from oxywarn.llm.calibration import Calibration
 from oxywarn.llm.kneser_ney import Ngrams, count_ngrams, cross_entropies, estimate, ngram_reader
 from oxywarn.llm.language import LanguageTraining, fit_language_identifier
@@ -141,3 +142,30 @@ def test_one_odd_training_text_does_not_let_foreign_ones_pass(spark):
     identifier = fit_language_identifier(documents(spark, [*rows, (500, "x", "north")]))
     assert identifier.rejection.threshold == 0.5
     assert identifier.drop_rejected(documents(spark, [(1, "ΣΊΣΥΦΟΣ 漢字 Straße")])).isEmpty()
+
+
+def test_smoothing_broadcasts_nothing(counts, monkeypatch, capsys):
+    def explained(rows, label):
+        rows.explain()
+        return materialize(rows, label)
+
+    monkeypatch.setattr(kneser_ney, "materialize", explained)
+    estimate(counts, 3, 0.75, 1000)
+    plans = capsys.readouterr().out
+    assert "Window" in plans and "Broadcast" not in plans
+
+
+def test_one_set_of_models_is_fetched_at_a_time(spark, monkeypatch):
+    running, seen = [], []
+
+    def watched(*arguments):
+        running.append(arguments)
+        models = estimate(*arguments)
+        seen.append(len(running))
+        running.pop()
+        return models
+
+    monkeypatch.setattr("oxywarn.llm.language.estimate", watched)
+    rows = [(number, text, "en") for number, text in enumerate(TRAINING * 3)]
+    fit_language_identifier(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert seen == [1, 1, 1]
