@@ -33,6 +33,9 @@ _BLOCK_CELLS = 60_000
 # Storing margins costs more than applying a few trees again, so it waits for this many.
 _TREES_PER_STORE = 5
 
+# Blocks are read hundreds of times, so they are kept as they are sent, without compression.
+_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
+
 _SAVED_NODE = """
     treeID int, nodeData struct<
         id: int, prediction: double, impurity: double, impurityStats: array<double>,
@@ -54,7 +57,7 @@ def fit(training: TrainingSet, classifier: GBTClassifier) -> GBTClassificationMo
         arranged = training.weighted().select(columns[:-1])
         edges = _bin_edges(arranged, training.n_rows, n_bins, classifier.getSeed())
         cells = materialize(_cells(training.rows.select(columns), edges, n_bins), "cells")
-        n_tasks = math.ceil(cells.count() / setting(spark, "boostingCells"))
+        n_tasks = _n_tasks(spark, cells.count(), training.n_fits)
         blocks = _blocks(cells, n_tasks, n_bins)
         boost = _boost_in_task if n_tasks == 1 else _boost_across_tasks
         trees = boost(blocks, weights, classifier.getMaxDepth(), n_bins)
@@ -144,6 +147,12 @@ def _cells(rows: DataFrame, edges: Sequence[np.ndarray], n_bins: int) -> DataFra
     return rows.mapInArrow(binned, "cell binary").groupBy("cell").count()
 
 
+def _n_tasks(spark: SparkSession, n_cells: int, n_fits: int) -> int:
+    """One task if it holds all cells. Otherwise enough, and at least this fit's share of cores."""
+    needed = math.ceil(n_cells / setting(spark, "boostingCells"))
+    return max(needed, spark.sparkContext.defaultParallelism // n_fits) if needed > 1 else needed
+
+
 def _blocks(cells: DataFrame, n_tasks: int, n_bins: int) -> RDD:
     """The cells as blocks, arranged by nothing but their content so that sums round alike."""
     kind = np.min_scalar_type(n_bins)
@@ -174,14 +183,13 @@ def _blocks(cells: DataFrame, n_tasks: int, n_bins: int) -> RDD:
 
 def _boost_across_tasks(blocks: RDD, weights: list[float], depth: int, n_bins: int) -> list[Tree]:
     """One job per level. The driver receives only histograms."""
-    trees, pending, stored = [], (), [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+    trees, pending, stored = [], (), [blocks.persist(_STORAGE)]
 
     def measure(tree: Tree, nodes: list[int]) -> np.ndarray:
         is_first = not trees
 
         def of_block(block: dict) -> np.ndarray:
-            current = tree_growth.advanced(block, pending)
-            return tree_growth.histograms(current, tree, nodes, is_first, n_bins)
+            return tree_growth.histograms(block, tree, nodes, is_first, n_bins, pending)
 
         total = stored[-1].map(of_block).reduce(np.add)
         if len(stored) > 1:
@@ -192,7 +200,7 @@ def _boost_across_tasks(blocks: RDD, weights: list[float], depth: int, n_bins: i
         for weight in weights:
             if len(pending) == _TREES_PER_STORE:
                 renewed = stored[-1].map(partial(tree_growth.advanced, trees=pending))
-                stored.append(renewed.persist(StorageLevel.MEMORY_AND_DISK))
+                stored.append(renewed.persist(_STORAGE))
                 pending = ()
             trees.append(tree_growth.grow(measure, depth, weight))
             pending += (trees[-1],)

@@ -52,7 +52,8 @@ class Learner(ABC):
 
     def scorers(self, spark: SparkSession, trainings: Sequence[TrainingSet]) -> list[Scorer]:
         """Fit on each training set. One fit is a chain of short jobs, so several run at once."""
-        return [partial(_scored, model) for model in run_concurrently(spark, self.fit, trainings)]
+        sharing = [replace(training, n_fits=len(trainings)) for training in trainings]
+        return [partial(_scored, model) for model in run_concurrently(spark, self.fit, sharing)]
 
     def _rows(self, training: TrainingSet) -> DataFrame:
         return training.weighted()

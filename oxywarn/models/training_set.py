@@ -20,12 +20,13 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Model rows to learn from, with their counts."""
+    """Model rows to learn from, with their counts and the ``n_fits`` that share the cores."""
 
     rows: DataFrame
     features: Sequence[str]
     n_rows: int
     n_pos: int
+    n_fits: int = 1
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str]) -> "TrainingSet":

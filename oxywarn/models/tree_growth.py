@@ -46,23 +46,32 @@ def advanced(block: Block, trees: Sequence[Tree]) -> Block:
 
 
 def histograms(
-    block: Block, tree: Tree, nodes: Sequence[int], is_first: bool, n_bins: int
+    block: Block,
+    tree: Tree,
+    nodes: Sequence[int],
+    is_first: bool,
+    n_bins: int,
+    pending: Sequence[Tree] = (),
 ) -> np.ndarray:
-    """For some ``nodes`` of a growing tree, the rows and summed residuals by feature and bin."""
+    """For some ``nodes`` of a growing tree, the rows and summed residuals by feature and bin.
 
-    def residuals(rows: np.ndarray | slice) -> np.ndarray:
-        sign = block["sign"][rows].astype(float)
-        each = sign if is_first else 4 * sign / (1 + np.exp(2 * sign * block["margin"][rows]))
-        return each * block["count"][rows]
+    The ``pending`` trees, which the block's margins lack, are applied only to the nodes' cells.
+    """
+
+    def residuals(cells: Block) -> np.ndarray:
+        sign, margin = cells["sign"].astype(float), advanced(cells, pending)["margin"]
+        each = sign if is_first else 4 * sign / (1 + np.exp(2 * sign * margin))
+        return each * cells["count"]
 
     if len(tree) == 1:
-        (sums,) = _by_bin(block["bins"], [residuals(slice(None))], n_bins)
+        (sums,) = _by_bin(block["bins"], [residuals(block)], n_bins)
         return np.array([[block["totals"], sums]])
     members, found = _members(block["bins"], tree), []
     for node in nodes:
         rows = np.flatnonzero(members[node])
-        values = [block["count"][rows].astype(float), residuals(rows)]
-        found.append(_by_bin(block["bins"].take(rows, axis=1), values, n_bins))
+        cells = {name: x.take(rows, axis=-1) for name, x in block.items() if name != "totals"}
+        values = [cells["count"].astype(float), residuals(cells)]
+        found.append(_by_bin(cells["bins"], values, n_bins))
     return np.array(found)
 
 

@@ -1,11 +1,13 @@
 """Boosting from histograms gives the model that MLlib would fit, in far fewer jobs."""
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from oxywarn.models import boosting, tree_growth
 from oxywarn.models.learners import Boosted, with_score
 from oxywarn.models.training_set import TrainingSet
 from oxywarn.runtime import materialize
@@ -49,3 +51,35 @@ def test_few_cells_need_no_job_per_tree(spark, training):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < len(context.statusTracker().getJobIdsForGroup("boosting")) < 50
+
+
+def test_a_lone_fit_of_many_cells_uses_every_core(spark, training, monkeypatch):
+    sizes, boost = [], boosting._boost_across_tasks
+
+    def counted(blocks, *arguments):
+        sizes.append(blocks.getNumPartitions())
+        return boost(blocks, *arguments)
+
+    monkeypatch.setattr(boosting, "_boost_across_tasks", counted)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    with settings(spark, boostingCells=2_000):
+        Boosted(n_trees=1).fit(training)
+        Boosted(n_trees=1).scorers(spark, [training, training])
+    assert sizes == [12, 6, 6]
+
+
+def test_pending_trees_are_applied_only_to_the_measured_cells(monkeypatch):
+    rng = np.random.default_rng(5)
+    bins = rng.integers(0, 8, (3, 500), np.uint8)
+    block = tree_growth.new_block(bins, bins[0] > rng.integers(0, 8, 500), np.ones(500, int), 8)
+    first = tree_growth.grow(lambda *level: tree_growth.histograms(block, *level, True, 8), 2, 1.0)
+    advanced, sizes = tree_growth.advanced, []
+    expected = tree_growth.histograms(advanced(block, [first]), first, [1], False, 8)
+
+    def counted(cells, trees):
+        sizes.append(len(cells["margin"]))
+        return advanced(cells, trees)
+
+    monkeypatch.setattr(tree_growth, "advanced", counted)
+    assert (tree_growth.histograms(block, first, [1], False, 8, [first]) == expected).all()
+    assert sizes == [first[1]["count"]]
