@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from oxywarn.operators import curves, thresholds
-from oxywarn.operators.thresholds import Target, tune
+from oxywarn.operators.thresholds import Target, tune, tune_cascade
 from oxywarn.runtime import materialize
 from tests import brute_force
 from tests.conftest import settings
@@ -45,3 +45,25 @@ def test_heavy_folds_get_exact_thresholds_from_few_points(spark, scores, monkeyp
     assert points[0] < 750
     good = scores[scores.fold == 0]
     assert tuned[0].high == brute_force.tuned_threshold(good.y, good.score, 0.8)
+
+
+@pytest.mark.parametrize("final_recall", [0.3, 0.75, 0.95])
+def test_heavy_cascades_get_exact_thresholds_from_few_points(
+    spark, scores, monkeypatch, final_recall
+):
+    # In the second fold, the second model does worse than alerting on everything.
+    lift = np.where(scores.fold == 1, -0.5, 0.5) * scores.y
+    both = scores.assign(score2=np.random.default_rng(4).random(len(scores)) ** (1 - lift))
+    train, points = materialize(spark.createDataFrame(both).replace(np.nan, None), "scores"), []
+    expected = sorted(tune_cascade(train, ["fold"], 0.8, final_recall).collect())
+
+    def counted_curve(rows, keys, score, census):
+        points.append(rows.where("fold = 0").select(score).distinct().count())
+        return curves.pr_curve(rows, keys, score, census)
+
+    monkeypatch.setattr(thresholds, "pr_curve", counted_curve)
+    monkeypatch.setattr(thresholds, "_BANDS", 128)
+    with settings(spark, heavyGroupRows=2000):
+        tuned = sorted(tune_cascade(train, ["fold"], 0.8, final_recall).collect())
+    assert tuned == expected
+    assert max(points) < 750
