@@ -13,6 +13,7 @@ from oxywarn.models import logistic, training_set
 from oxywarn.models.learners import Logistic, with_score
 from oxywarn.models.training_set import TrainingSet
 from oxywarn.operators.features import model_rows
+from oxywarn.plans.training import logistic_terms
 from oxywarn.runtime import materialize
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -84,3 +85,15 @@ def test_logistic_scores_need_no_vector_and_equal_mllibs(spark, training, tmp_pa
     assert "UDF" not in capsys.readouterr().out
     score = vector_to_array("probability")[1].alias("score")
     assert_same_rows(scored, model.transform(training.rows).select(*training.rows.columns, score))
+
+
+def test_the_baseline_stores_no_raw_readings(ward, monkeypatch):
+    stored = []
+
+    def store(rows, label):
+        stored.append(rows.columns)
+        return materialize(rows, label)
+
+    monkeypatch.setattr("oxywarn.plans.training.materialize", store)
+    assert logistic_terms(ward, features=BASIC_FEATURES).count() == len(BASIC_FEATURES) + 1
+    assert stored == [["case_id", "seq", "y", *BASIC_FEATURES]]
