@@ -83,3 +83,10 @@ def test_pending_trees_are_applied_only_to_the_measured_cells(monkeypatch):
     monkeypatch.setattr(tree_growth, "advanced", counted)
     assert (tree_growth.histograms(block, first, [1], False, 8, [first]) == expected).all()
     assert sizes == [first[1]["count"]]
+
+
+def test_a_draw_of_more_rows_than_expected_still_counts_every_row(training):
+    understated = TrainingSet(training.rows, training.features, 24_000, training.n_pos)
+    scores = with_score(training.rows, Boosted(n_trees=1).fit(understated)).toPandas()
+    margins = np.log(scores.score / (1 - scores.score)) / 2
+    assert margins.mean() == pytest.approx(2 * scores.y.mean() - 1)
