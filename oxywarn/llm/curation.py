@@ -4,6 +4,8 @@ Each step takes the session, the documents that the step before it kept, and the
 other tables. It judges just those documents. All but the last return some of the rows unchanged,
 with every column that they came with, whatever its name. No step fails on nulls, repeated rows or
 an empty table; the operators that they call say what becomes of each.
+
+Some steps need Java's memory and others Python's, so each later one first releases unused heap.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from oxywarn.llm.near_duplicates import drop_near_duplicates, select_with_cluste
 from oxywarn.llm.packing import pack
 from oxywarn.llm.tokenizing import TextEncoder
 from oxywarn.llm.toxicity import ClassifierChain, fit_chain
+from oxywarn.runtime import release_heap
 
 # A document is toxic from this probability on.
 MIN_TOXICITY = 0.5
@@ -34,20 +37,24 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def remove_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that fit none of the languages of ``docs``, are null, or have no letter."""
+    release_heap(spark)
     return fit_language_identifier(docs).drop_rejected(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates or repeated rows. Wordless texts all stay."""
+    release_heap(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts of which 5% or more stands in the ``benchmark`` table. Wordless texts stay."""
+    release_heap(spark)
     return drop_contaminated(docs, read_corpus(spark, data_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``pack`` each text's tokens and one end token, keeping near duplicates and sources apart."""
+    release_heap(spark)
     n_tokens = (TextEncoder().count("text") + 1).alias("n_tokens")
     return pack(select_with_cluster(docs, ["doc_id", "source", n_tokens]))

@@ -175,7 +175,10 @@ def _leaders(docs: DataFrame, models: LanguageModels, languages: Sequence[str])
         pairs = struct_of(_LEADER, is_best, leaders.ravel(), steps.ravel())
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(2 * worded)), pairs)
 
-    return models.measure(docs, "leaders", best_two, pa.list_(_LEADER)).select(F.inline("leaders"))
+    measured = models.measure(docs, "leaders", best_two, pa.list_(_LEADER))
+    # Before a plain ``inline``, Spark would find the empty lists by measuring every text once more,
+    # in a second Python worker for each task.
+    return measured.select(F.inline_outer("leaders")).dropna(subset="is_best")
 
 
 def _fit_rejection(tally: pa.Table, n_languages: int, false_rejections: float) -> Rejection:

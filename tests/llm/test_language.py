@@ -12,7 +12,7 @@ import pytest
 from oxywarn.llm import kneser_ney
 from oxywarn.llm.calibration import Calibration
 from oxywarn.llm.kneser_ney import Ngrams, count_ngrams, cross_entropies, estimate, ngram_reader
-from oxywarn.llm.language import LanguageTraining, fit_language_identifier
+from oxywarn.llm.language import LanguageTraining, _leaders, fit_language_identifier
 from oxywarn.runtime import materialize
 from tests.llm.corpora import SYLLABLES, documents, in_any_order, odd_rows, prose
 
@@ -169,3 +169,11 @@ def test_one_set_of_models_is_fetched_at_a_time(spark, monkeypatch):
     rows = [(number, text, "en") for number, text in enumerate(TRAINING * 3)]
     fit_language_identifier(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert seen == [1, 1, 1]
+
+
+def test_calibration_measures_a_text_once_in_one_worker(spark, counts, capsys):
+    texts = materialize(spark.createDataFrame([("the rat",), ("?",), (None,)], ["text"]), "texts")
+    leaders = _leaders(texts, estimate(counts, 3, 0.75, 1000), ["en"])
+    leaders.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [row.is_best for row in leaders.collect()] == [True, False]
