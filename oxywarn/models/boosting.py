@@ -68,20 +68,19 @@ def fit(training: TrainingSet, classifier: GBTClassifier) -> GBTClassificationMo
 
 def probability(model: GBTClassificationModel, features: Sequence[Column]) -> Column:
     """The model's probability of label 1 for non-null ``features``."""
-    trees = _trees_of(model)
+    trees, edges = _trees_of(model)
 
     @F.arrow_udf("double")
     def scored(*columns: pa.Array) -> pa.Array:
-        values = np.array([column.to_numpy() for column in columns], float)
-        rows = tree_growth.advanced({"bins": values, "margin": np.zeros(values.shape[1])}, trees)
-        return pa.array(1 / (1 + np.exp(-2 * rows["margin"])))
+        bins = tree_growth.binned([column.to_numpy() for column in columns], edges)
+        return pa.array(tree_growth.probabilities(bins, trees))
 
     return scored(*features)
 
 
 @once
-def _trees_of(model: GBTClassificationModel) -> list[Tree]:
-    """The trees that the model saves, with each ``cut`` a feature's value instead of its bin."""
+def _trees_of(model: GBTClassificationModel) -> tuple[list[Tree], list[np.ndarray]]:
+    """The trees that the model saves, and for each feature the edges of the bins that they cut."""
     spark = SparkSession.active()
     with scratch_scope(spark):
         path = scratch_path(spark, "trees")
@@ -99,7 +98,12 @@ def _trees_of(model: GBTClassificationModel) -> list[Tree]:
                 found += [nodes[number, node.leftChild], nodes[number, node.rightChild]]
         tree[0]["weight"] = weight
         trees.append(tree)
-    return trees
+    splits = [node for tree in trees for node in tree if "left" in node]
+    cuts = ([x["cut"] for x in splits if x["feature"] == n] for n in range(model.numFeatures))
+    edges = list(map(np.unique, cuts))
+    for split in splits:
+        split["cut"] = int(edges[split["feature"]].searchsorted(split["cut"]))
+    return trees, edges
 
 
 def _bin_edges(rows: DataFrame, n_rows: int, n_bins: int, seed: int) -> list[np.ndarray]:

@@ -21,6 +21,21 @@ Tree = list[dict]
 _TIE = 1e-12
 
 
+def binned(columns: Sequence[np.ndarray], edges: Sequence[np.ndarray]) -> np.ndarray:
+    """A row per feature of how many of its ``edges`` each value exceeds; NaN exceeds them all."""
+    bins = np.empty((len(edges), len(columns[0])), np.min_scalar_type(max(map(len, edges))))
+    for target, column, own in zip(bins, columns, edges):
+        within = column.astype(float) <= own[:, None]
+        target[:] = len(own) - within.view(np.uint8).sum(axis=0, dtype=bins.dtype)
+    return bins
+
+
+def probabilities(bins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
+    """The probability of label 1 that ``trees`` give each of some ``binned`` rows."""
+    cells = advanced({"bins": bins, "margin": np.zeros(bins.shape[1])}, trees)
+    return 1 / (1 + np.exp(-2 * cells["margin"]))
+
+
 def new_block(bins: np.ndarray, y: np.ndarray, count: np.ndarray, n_bins: int) -> Block:
     """Cells that no tree has seen yet."""
     return {
@@ -36,12 +51,8 @@ def advanced(block: Block, trees: Sequence[Tree]) -> Block:
     """The block with more ``trees`` added to its margins."""
     margin = block["margin"]
     for tree in trees:
-        leaves = np.zeros(len(margin), np.min_scalar_type(len(tree)))
-        for number, inside in enumerate(_members(block["bins"], tree)):
-            if "left" not in tree[number]:
-                leaves += inside.view(np.uint8) * leaves.dtype.type(number)
         values = np.array([node["value"] for node in tree]) * tree[0]["weight"]
-        margin = margin + values.take(leaves)
+        margin = margin + values.take(_leaves(block["bins"], tree), mode="clip")
     return block | {"margin": margin}
 
 
@@ -69,7 +80,8 @@ def histograms(
     members, found = _members(block["bins"], tree), []
     for node in nodes:
         rows = np.flatnonzero(members[node])
-        cells = {name: x.take(rows, axis=-1) for name, x in block.items() if name != "totals"}
+        # No index is out of range, and clipping is faster than checking.
+        cells = {x: block[x].take(rows, -1, mode="clip") for x in block.keys() - {"totals"}}
         values = [cells["count"].astype(float), residuals(cells)]
         found.append(_by_bin(cells["bins"], values, n_bins))
     return np.array(found)
@@ -116,6 +128,17 @@ def _node(count: float, total: float) -> dict:
     return {"count": int(count), "value": float(total / count)}
 
 
+def _leaves(bins: np.ndarray, tree: Tree) -> np.ndarray:
+    """The number of each cell's leaf. From the bottom up, a node takes one child's answer."""
+    reached = list(np.arange(len(tree), dtype=np.min_scalar_type(len(tree))))
+    for number, node in reversed(list(enumerate(tree))):
+        if "left" in node:
+            left, right = reached[node["left"] : node["left"] + 2]
+            is_low = bins[node["feature"]] <= node["cut"]
+            reached[number] = right ^ (is_low.view(np.uint8) * (left ^ right))
+    return reached[0]
+
+
 def _members(bins: np.ndarray, tree: Tree) -> list[np.ndarray]:
     """For each node, which cells reach it."""
     members = [np.ones(bins.shape[1], bool)] * len(tree)

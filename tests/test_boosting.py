@@ -90,3 +90,12 @@ def test_a_draw_of_more_rows_than_expected_still_counts_every_row(training):
     scores = with_score(training.rows, Boosted(n_trees=1).fit(understated)).toPandas()
     margins = np.log(scores.score / (1 - scores.score)) / 2
     assert margins.mean() == pytest.approx(2 * scores.y.mean() - 1)
+
+
+@pytest.mark.parametrize("n_edges", [0, 31, 300])
+def test_rows_are_scored_by_narrow_bins_that_keep_ties_on_the_left(n_edges):
+    edges = np.arange(n_edges) / 10
+    values = np.array([*edges, -np.inf, np.inf, np.nan, 0.05], np.float32)
+    (bins,) = tree_growth.binned([values], [edges])
+    assert (bins == edges.searchsorted(values)).all()
+    assert bins.itemsize == 1 + (n_edges > 255)
