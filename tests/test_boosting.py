@@ -99,3 +99,15 @@ def test_rows_are_scored_by_narrow_bins_that_keep_ties_on_the_left(n_edges):
     (bins,) = tree_growth.binned([values], [edges])
     assert (bins == edges.searchsorted(values)).all()
     assert bins.itemsize == 1 + (n_edges > 255)
+
+
+def test_a_fitted_model_scores_like_its_saved_copy_without_saving(training, tmp_path, monkeypatch):
+    model = Boosted(n_trees=4).fit(training)
+    model.save(str(tmp_path / "model"))
+    expected = with_score(training.rows, PipelineModel.load(str(tmp_path / "model")))
+
+    def refuse(*_):
+        raise AssertionError("the model was saved")
+
+    monkeypatch.setattr(type(model.stages[-1]), "save", refuse)
+    assert sorted(with_score(training.rows, model).collect()) == sorted(expected.collect())
