@@ -111,3 +111,14 @@ def test_a_fitted_model_scores_like_its_saved_copy_without_saving(training, tmp_
 
     monkeypatch.setattr(type(model.stages[-1]), "save", refuse)
     assert sorted(with_score(training.rows, model).collect()) == sorted(expected.collect())
+
+
+def test_rows_of_one_cell_leave_python_as_one_count(spark):
+    rows = spark.range(1000, numPartitions=1).selectExpr("float(id) AS x", "int(id % 2) AS y")
+    cells = boosting._cells_by_batch(rows, [np.array([99.0])], 32).collect()
+    assert sorted((*cell, count) for cell, count in cells) == [
+        (0, 0, 50),
+        (0, 1, 50),
+        (1, 0, 450),
+        (1, 1, 450),
+    ]
