@@ -122,3 +122,19 @@ def test_rows_of_one_cell_leave_python_as_one_count(spark):
         (1, 0, 450),
         (1, 1, 450),
     ]
+
+
+def test_consecutive_rows_with_equal_bins_pass_through_the_trees_once(monkeypatch):
+    stump = [{"weight": 1.0, "value": 0.0, "feature": 1, "cut": 0, "left": 1}]
+    stump += [{"value": -1.0}, {"value": 1.0}]
+    bins = np.array([[0, 0, 0, 0, 1, 1], [0, 0, 1, 1, 1, 0]], np.uint8)
+    advanced, sizes = tree_growth.advanced, []
+
+    def counted(cells, trees):
+        sizes.append(len(cells["margin"]))
+        return advanced(cells, trees)
+
+    monkeypatch.setattr(tree_growth, "advanced", counted)
+    expected = 1 / (1 + np.exp(np.where(bins[1], -2, 2)))
+    assert (tree_growth.probabilities(bins, [stump]) == expected).all()
+    assert sizes == [4]
