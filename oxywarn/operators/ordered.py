@@ -67,7 +67,8 @@ class Windows:
 
     def settled(self, rows: DataFrame) -> DataFrame:
         """Make an intermediate result the starting point of further calculations."""
-        return rows
+        # Spark forgets how rows are spread when they pass through Python.
+        return dealt(rows, self.n_tasks, *self.keys)
 
     def reordered(self, rows: DataFrame, *order: str) -> tuple[DataFrame, "Windows"]:
         """Start anew on a table derived from the groups, which has another order or fewer rows."""
