@@ -11,6 +11,7 @@ from oxywarn.operators.cleaning import (
     normalized,
     require_columns,
 )
+from oxywarn.runtime import dealt, tasks_for
 
 REVISION_COLUMNS = ("revision_id", "revised_at")
 
@@ -25,14 +26,19 @@ def apply_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """The latest state of every sample in either input. A revision replaces all its values.
 
     Samples remember the revision they came from, so revisions can be applied twice, in any order
-    and in any batches. The rank limit runs before the shuffle, which thins out repeated revisions.
+    and in any batches. Repeated revisions are thinned out first, so no sample crowds a task.
     """
     columns = [*SAMPLE_COLUMNS, *REVISION_COLUMNS]
     require_columns(revisions, columns)
     cleaned = revisions.withColumns({name: finite(F.col(name)) for name in MEASURES})
+    candidates = stored.select(columns).unionByName(_latest(cleaned.select(columns)))
+    n_tasks = tasks_for(stored.sparkSession, stored.count() + revisions.count())
+    return _latest(dealt(candidates, n_tasks, *SAMPLE_KEY))
+
+
+def _latest(candidates: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy(*SAMPLE_KEY).orderBy(
         F.desc_nulls_last("revised_at"), F.desc_nulls_last("revision_id")
     )
-    candidates = stored.select(columns).unionByName(cleaned.select(columns))
     ranked = candidates.withColumn("rank", F.row_number().over(latest_first))
     return ranked.where(F.col("rank") == 1).drop("rank")

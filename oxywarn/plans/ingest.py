@@ -12,7 +12,7 @@ from oxywarn.operators.file_checks import well_formedness
 from oxywarn.operators.revisions import apply_revisions, unrevised
 from oxywarn.operators.series import prepared_series
 from oxywarn.operators.skew import attach
-from oxywarn.runtime import materialize, run_concurrently
+from oxywarn.runtime import materialize, run_concurrently, tasks_for
 from oxywarn.sources import filesystem
 from oxywarn.sources.case_files import FILE_NOT_FOUND, SCAN_COLUMNS, CaseFiles, is_overlong
 from oxywarn.sources.keyed_table import KeyedTable
@@ -33,6 +33,8 @@ class SampleStore:
     def load(self, samples: DataFrame, cases: DataFrame | None = None) -> None:
         """Replace all rows of ``cases``, by default the cases in ``samples``."""
         scope = samples.select("case_id").distinct() if cases is None else cases.select("case_id")
+        if n_tasks := tasks_for(self.table.spark, samples.count()):
+            samples = samples.repartitionByRange(n_tasks, *SAMPLE_KEY)
         in_order = samples.sortWithinPartitions(*SAMPLE_KEY)
         self.table.replace(_with_segment(unrevised(in_order)), scope)
 

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oxywarn.operators.folds import chronological_split
+from oxywarn.operators.revisions import apply_revisions, unrevised
+from oxywarn.plans.ingest import SampleStore
 from oxywarn.runtime import materialize
 from tests.compare import assert_same_rows
 from tests.conftest import settings
@@ -35,3 +37,22 @@ def test_a_split_numbers_its_rows_in_counted_tasks(spark, samples):
         split = chronological_split(samples, features=["hr_min"])
     assert 0 < largest_task(split) <= 2 * TASK_ROWS
     assert_same_rows(split, expected)
+
+
+def test_a_store_does_not_sort_a_whole_file_in_one_task(spark, samples, tmp_path):
+    store = SampleStore(spark, str(tmp_path))
+    with settings(spark, taskRows=TASK_ROWS):
+        store.load(samples)
+    files = store.read().groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] <= 2 * TASK_ROWS
+    assert_same_rows(store.read().select(samples.columns), samples)
+
+
+def test_revisions_are_applied_in_counted_tasks(spark, samples):
+    changes = {"hr": F.lit(50.0), "revision_id": F.lit(1), "revised_at": F.timestamp_seconds("seq")}
+    revisions = samples.where("seq = 3").withColumns(changes)
+    with settings(spark, taskRows=TASK_ROWS):
+        revised = apply_revisions(unrevised(samples), revisions.union(revisions))
+    assert largest_task(revised) <= 2 * TASK_ROWS
+    expected = samples.withColumn("hr", F.expr("IF(seq = 3, 50D, hr)"))
+    assert_same_rows(revised.select(samples.columns), expected)
