@@ -8,6 +8,7 @@ from oxywarn.operators.folds import chronological_split
 from oxywarn.operators.revisions import apply_revisions, unrevised
 from oxywarn.plans.ingest import SampleStore
 from oxywarn.runtime import materialize
+from oxywarn.sources.case_files import CaseFiles
 from tests.compare import assert_same_rows
 from tests.conftest import settings
 
@@ -56,3 +57,20 @@ def test_revisions_are_applied_in_counted_tasks(spark, samples):
     assert largest_task(revised) <= 2 * TASK_ROWS
     expected = samples.withColumn("hr", F.expr("IF(seq = 3, 50D, hr)"))
     assert_same_rows(revised.select(samples.columns), expected)
+
+
+def test_headers_are_found_without_sorting_the_text_of_other_lines(spark, monkeypatch):
+    rows = [(path, n, "a,b" if n == 2 else "1") for path in ("x.csv", None) for n in range(2, 50)]
+    lines = spark.createDataFrame(rows * 2, "path string, line_no long, line_text string")
+    grouped, sizes = type(lines.groupBy()), []
+    aggregate = grouped.agg
+
+    def counted(groups, *columns):
+        if "line_text" in str(columns):
+            sizes.extend(row["count"] for row in groups.count().collect())
+        return aggregate(groups, *columns)
+
+    monkeypatch.setattr(grouped, "agg", counted)
+    headers = CaseFiles(lines).headers.select("path", "n_lines", "header_line", "n_columns")
+    assert headers.orderBy("path").collect() == [(None, 96, 2, 2), ("x.csv", 96, 2, 2)]
+    assert sizes == [2, 2]
